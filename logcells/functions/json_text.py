@@ -1,10 +1,9 @@
-"""Members of JSON objects and arrays as text, spelled the way the sender wrote them.
+"""JSON values as text, spelled the way the sender wrote them.
 
 The text of a string is its content, and that of any other value its JSON without spaces between
-tokens. ``from_json`` gives exactly that for most documents, but it respells some tokens: ``1.50``
-becomes ``1.5``, long decimals lose digits, and nested strings get other escapes. The functions
-here hide such tokens from the parser and bring them back afterwards. That costs time, so callers
-use :func:`keeps_spelling` to stay with plain ``from_json`` for the usual document.
+tokens. ``from_json`` comes close to that, but it respells some tokens: ``1.50`` becomes ``1.5``,
+long decimals lose digits, and nested strings get other escapes. So a document that may have such
+tokens is masked before it is taken apart, and its parts are unmasked afterwards.
 """
 
 from __future__ import annotations
@@ -15,28 +14,24 @@ from pyspark.sql import functions as F
 _NUMBER = r"[-\d][-+.\deE]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# Numbers that certainly keep their spelling: integers, and short decimals without needless zeros.
+_SAFE_NUMBER = r"-?[1-9]\d*+|0|-?\d{1,7}+\.(?:\d{0,2}[1-9]|0)"
+_OTHER_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?!(?:{_SAFE_NUMBER})[,}}\]\s])"
 
-def keeps_spelling(document: Column) -> Column:
-    """Whether Spark writes the document back token for token, so that no value is respelled."""
-    space = F.lit(" ")
-    rewritten = F.get_json_object(document, "$")
-    equal_but_for_spaces = F.replace(rewritten, space).eqNullSafe(F.replace(document, space))
-    return rewritten.eqNullSafe(document) | equal_but_for_spaces
-
-
-def verbatim_members(document: Column) -> Column:
-    """A valid JSON object as a map from key to value text; JSON nulls are null."""
-    members = F.from_json(_hide_tokens(document), "map<string,string>")
-    members = F.transform_keys(members, lambda key, _: _restore_tokens(key))
-    return F.transform_values(members, lambda _, value: _restore_tokens(value))
 
+def needs_no_mask(document: Column) -> Column:
+    """Whether ``from_json`` respells no token of a valid document.
 
-def verbatim_elements(document: Column) -> Column:
-    """A valid JSON array as an array of value texts; JSON nulls are null."""
-    return F.transform(F.from_json(_hide_tokens(document), "array<string>"), _restore_tokens)
+    A quick scan clears most documents. The others are parsed and written back to find out.
+    """
+    is_ascii = F.length(document) == F.octet_length(document)
+    is_clear = is_ascii & ~document.contains("\\") & ~document.rlike(_OTHER_NUMBER)
+    space = F.lit(" ")
+    rewritten = F.get_json_object(document, "$")
+    return is_clear | F.replace(rewritten, space).eqNullSafe(F.replace(document, space))
 
 
-def _hide_tokens(document: Column) -> Column:
+def mask(document: Column) -> Column:
     r"""Escape every escape once more, and turn every number into a string that ends in ``\#``.
 
     ``\#`` is no JSON escape, so no string of a valid document can be mistaken for a number.
@@ -46,10 +41,29 @@ def _hide_tokens(document: Column) -> Column:
     return F.regexp_replace(escaped, next_number, r'$1"$2\\\\#"')
 
 
-def _restore_tokens(text: Column) -> Column:
-    """Undo :func:`_hide_tokens` in one parsed key or value."""
-    hidden_number = rf'\A({_NUMBER})\\#\z|"({_NUMBER})\\\\#"'
-    with_numbers = F.regexp_replace(text, hidden_number, "$1$2")
+def members(masked_object: Column) -> Column:
+    """A map from each key of a masked object to its value, which is still masked."""
+    parsed = F.from_json(masked_object, "map<string,string>")
+    return F.transform_keys(parsed, lambda key, _: unmask(key))
+
+
+def elements(masked_array: Column) -> Column:
+    """The elements of a masked array, which are still masked."""
+    return F.from_json(masked_array, "array<string>")
+
+
+def unmask(value: Column) -> Column:
+    """The text of one masked key, member or element; a JSON null is null."""
+    with_numbers = F.regexp_replace(value, rf'"({_NUMBER})\\\\#"', "$1")
     as_string = F.regexp_replace(with_numbers, r'\\(.)|(")', r"\\$1$2")
-    unescaped = F.get_json_object(F.format_string('["%s"]', as_string), "$[0]")
-    return F.when(text.contains("\\"), unescaped).otherwise(text)
+    unescaped = F.get_json_object(F.concat(F.lit('["'), as_string, F.lit('"]')), "$[0]")
+    return (
+        F.when(~value.contains("\\"), value)
+        .when(value.rlike(rf"\A{_NUMBER}\\#\z"), F.substring_index(value, "\\", 1))
+        .otherwise(unescaped)
+    )
+
+
+def member_texts(masked_object: Column) -> Column:
+    """A map from each key of a masked object to the text of its value."""
+    return F.transform_values(members(masked_object), lambda _, value: unmask(value))

@@ -7,6 +7,8 @@ writes over 256 key ranges; within a salt, rows are ordered by time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ _SALTED_KEY = rf"\A[0-9a-f]{{2}}\|{DATE_PATTERN} {CLOCK_PATTERN}:\d{{3}}\|[0-9a-
 
 def has_identity(ids: Sequence[Column]) -> Column:
     """Whether at least one id isn't blank."""
-    return not_blank(F.concat_ws("", *ids))
+    return reduce(or_, map(not_blank, ids))
 
 
 def identity_text(ids: Sequence[Column], event_type: Column) -> Column:
@@ -44,10 +46,12 @@ def identity_hash(identity: Column) -> Column:
 
 
 def salt(hash_or_key: Column) -> Column:
+    """The two leading hex digits of an identity's hash or of a salted key."""
     return F.substring(hash_or_key, 1, 2)
 
 
 def salted_key(hash_text: Column, time: Column) -> Column:
+    """The row key of an event, from the hash of its identity and its time."""
     return F.concat_ws("|", salt(hash_text), to_millis_text(time), F.substring(hash_text, 3, 6))
 
 
@@ -60,3 +64,13 @@ def key_time(row_key: Column) -> Column:
     """The time in a salted key; null for any other key, also one that only looks salted."""
     time_text = F.overlay(F.substring(row_key, 4, 23), F.lit("."), 20)
     return F.when(row_key.rlike(_SALTED_KEY), time_text.try_cast("timestamp_ntz"))
+
+
+def key_time_text(row_key: Column) -> Column:
+    """The time in a salted key as ``yyyy-MM-ddTHH:mm:ss``, the form of the ``time`` cell."""
+    return F.overlay(F.substring(row_key, 4, 19), F.lit("T"), 11)
+
+
+def key_hour(row_key: Column) -> Column:
+    """The part of a key that is ``yyyy-MM-dd HH`` if the key is salted. It sorts by time."""
+    return F.substring(row_key, 4, 13)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logcells.functions.evaluation import with_fields_of
 
-def count_not_above(bounds: Column, size: int, value: Column) -> Column:
-    """How many of ``size`` ascending ``bounds`` are less than or equal to ``value``."""
-    steps = [1 << bit for bit in reversed(range(max(size, 1).bit_length()))]
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= value, found + step).otherwise(found)
+def with_range_no(rows: DataFrame, name: str, value: Column, bounds: Column, size: int) -> DataFrame:
+    """Add how many of ``size`` ascending ``bounds`` are less than or equal to ``value``.
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each halving is a projection of its own. Spark compiles these into one loop body, where it
+    would interpret the same steps written with ``aggregate``, at ten times the cost.
+    """
+    sought, found = F.col("_sought"), F.col("_found")
+    searched = rows.withColumns({"_sought": value, "_found": F.lit(0)})
+    for bit in reversed(range(size.bit_length())):
+        further = found + (1 << bit)
+        is_passed = F.get(bounds, further - 1) <= sought
+        searched = searched.withColumn("_found", F.when(is_passed, further).otherwise(found))
+    return with_fields_of(searched, F.struct(found.alias(name))).drop("_sought", "_found")

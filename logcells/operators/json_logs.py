@@ -7,9 +7,10 @@ A line looks like this; ``device``, ``ext`` and the list items take any keys::
               "device": {"os": "..."},
               "ext": {"uid": "...", "tid": "...", "type": "show", "list": [{"pos": 1}]}}}
 
-Every function takes rows with a ``raw_line`` column and keeps their other columns. Types are
-checked on a variant, which alone can tell an object from a string that looks like one. Values
-come from a second parse to text, which only lines that passed the checks pay for.
+Every function takes rows with a ``raw_line`` column and keeps their other columns. A line is
+judged as a variant, which alone refuses repeated keys and can tell an object from a string that
+spells one. Only the lines that pass are read as text, by ``from_json``, which is much faster at
+that and doesn't sort nested keys.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logcells.functions import keys
-from logcells.functions.json_text import keeps_spelling, verbatim_elements, verbatim_members
+from logcells.functions import json_text, keys
+from logcells.functions.evaluation import using, with_fields_of
 from logcells.functions.text import not_blank
-from logcells.functions.times import UTC, change_zone, from_epoch_millis, to_time_text
+from logcells.functions.times import UTC, change_zone, from_epoch_millis
 from logcells.schema import ACCEPTED
 
 # Verdicts of lines that have no usable time and data.
@@ -30,28 +31,25 @@ NO_ENVELOPE = ("blank_line", "malformed", "no_data", "no_time")
 
 LIST_KEY = "list"
 
-_SHAPE = """struct<
-    ti: variant,
-    data: struct<
-        device: variant,
-        ext: struct<
-            uid: string, uid2: string, tid: string, tid2: string, type: string, list: variant>>>"""
+# Casting a variant to this type turns each part that is missing, or of another kind, into null.
+_SHAPE = "struct<data: struct<device: struct< >, ext: struct<list: array<struct< >>>>>"
 _TEXTS = "data struct<v: string, v2: string, device: map<string,string>, ext: map<string,string>>"
-_ANY_OBJECT = "struct<>"
 
 
 def validate(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict``: the first rule it breaks, or ``accepted``. No line raises.
 
-    Also adds what the checks found out: ``document`` (the line as a variant), ``event_time``
-    (UTC), ``has_device`` and ``item_indexes``, the positions of the objects in ``ext.list``.
+    Also adds what the checks found out: ``document`` (the line as a variant), ``shape`` (which of
+    its parts are objects) and ``event_time`` (UTC).
     """
-    parsed = lines.withColumn("document", F.try_parse_json("raw_line"))
-    shaped = parsed.withColumn("shape", F.try_variant_get("document", "$", _SHAPE))
-    return _compute_once(shaped.withColumns(_findings()), _verdict()).drop("shape")
+    rows = lines.withColumn("document", F.try_parse_json("raw_line"))
+    rows = rows.withColumns({"shape": _part("$", _SHAPE), "millis": _millis()})
+    rows = rows.withColumn("event_time", from_epoch_millis(F.col("millis"))).drop("millis")
+    return with_fields_of(rows, _verdict())
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The validated lines that break no rule."""
     return validate(lines).where(F.col("verdict") == ACCEPTED)
 
 
@@ -65,122 +63,120 @@ def envelopes(lines: DataFrame) -> DataFrame:
 
 
 def events(lines: DataFrame, zone: str = UTC) -> DataFrame:
-    """The accepted lines, parsed and keyed; see :func:`parse_validated`."""
-    return parse_validated(accepted_lines(lines), zone)
+    """The accepted lines, read and keyed; see :func:`read_validated`."""
+    return read_validated(accepted_lines(lines), zone)
 
 
-def parse_validated(validated: DataFrame, zone: str = UTC) -> DataFrame:
-    """Add ``v``, ``v2``, ``device``, ``ext`` and ``items`` as text, the identity and ``row_key``.
+def read_validated(validated: DataFrame, zone: str = UTC) -> DataFrame:
+    """Add the content and the key of accepted lines. Others pass through with null ``items``.
 
-    ``row_key`` and ``time_text`` carry the event time on the clock of ``zone``. Rejected lines
-    pass through with null ``items``.
+    ``v``, ``v2``, ``device`` and ``ext`` are text. ``items`` holds the objects of the list, which
+    are ``item_count`` many and stand at ``item_indexes`` among its elements. ``row_key`` is made
+    from ``identity_text``, by way of ``identity_hash``, and the time on the clock of ``zone``.
     """
-    rows = _with_texts(validated).withColumns(_event_columns(zone))
-    return _compute_once(rows.withColumn("identity_hash", _identity_hash()), *_key_columns())
-
-
-def _compute_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add columns through a one-row generator, so that they are computed once per line.
-
-    From a plain projection, Spark would paste their expressions, JSON parse included, into every
-    filter on them, or put them off until the loop over a line's cells.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    rows = _with_texts(validated).withColumns({**_items(), "identity_text": _identity()})
+    rows = rows.withColumn("identity_hash", keys.identity_hash(F.col("identity_text")))
+    return with_fields_of(rows, _row_key(zone))
 
 
 def _with_texts(validated: DataFrame) -> DataFrame:
-    return validated.withColumn("is_plain", _is_plain()).select("*", F.inline(_texts()))
+    return with_fields_of(validated.withColumn("is_plain", _is_plain()), _texts())
 
 
-# The expressions below take hundreds of calls into the JVM to build, so each is built once.
+def _part(path: str, data_type: str) -> Column:
+    return F.try_variant_get("document", path, data_type)
 
 
-@cache
-def _findings() -> dict[str, Column]:
-    ti = F.col("shape.ti")
-    is_number = F.schema_of_variant(ti).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    is_quoted_integer = F.try_variant_get(ti, "$", "string").rlike(r"\A[-+]?\d+\z")
-    millis = F.try_variant_get(ti, "$", "bigint")
-    objects = F.try_variant_get("shape.data.ext.list", "$", f"array<{_ANY_OBJECT} >")
-    indexes = F.transform(objects, lambda element, index: F.when(element.isNotNull(), index))
-    return {
-        "event_time": F.when(is_number | is_quoted_integer, from_epoch_millis(millis)),
-        "has_device": F.try_variant_get("shape.data.device", "$", _ANY_OBJECT).isNotNull(),
-        "item_indexes": F.array_compact(indexes),
-        "list_size": F.size(objects),
-    }
+# The expressions below take hundreds of calls into the JVM to build, so each is built once.
 
 
 @cache
 def _verdict() -> Column:
-    shape, data, ext = F.col("shape"), F.col("shape.data"), F.col("shape.data.ext")
+    """The rules for a line, in the order in which they are tried."""
+    ids = [_part(f"$.data.ext.{name}", "string") for name in keys.ID_FIELDS]
+    no_array = F.isnull("shape.data.ext.list")
     unparsed = F.when(not_blank(F.col("raw_line")), "malformed").otherwise("blank_line")
-    return (
-        F.when(shape.isNull(), unparsed)
-        .when(data.isNull(), "no_data")
+    verdict = (
+        F.when(F.isnull("shape"), unparsed)
+        .when(F.isnull("shape.data"), "no_data")
         .when(F.isnull("event_time"), "no_time")
-        .when(ext.isNull(), "no_ext")
-        .when(ext[LIST_KEY].isNull(), "no_list")
-        .when(~keys.has_identity([ext[name] for name in keys.ID_FIELDS]), "no_identity")
-        .when(~not_blank(ext["type"]), "no_type")
-        .when(F.isnull("item_indexes"), "bad_list")
-        .when(data["device"].isNotNull() & ~F.col("has_device"), "bad_device")
+        .when(F.isnull("shape.data.ext"), "no_ext")
+        .when(no_array & _part("$.data.ext.list", "variant").isNull(), "no_list")
+        .when(~keys.has_identity(ids), "no_identity")
+        .when(~not_blank(_part("$.data.ext.type", "string")), "no_type")
+        .when(no_array, "bad_list")
+        .when(_has_bad_device(), "bad_device")
         .otherwise(ACCEPTED)
-        .alias("verdict")
     )
+    return F.struct(verdict.alias("verdict"))
+
+
+@cache
+def _millis() -> Column:
+    """``ti`` counts as a number, whose fraction is dropped, or as a quoted integer."""
+    is_number = F.schema_of_variant(_part("$.ti", "variant")).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    is_quoted_integer = _part("$.ti", "string").rlike(r"\A[-+]?\d+\z")
+    return F.when(is_number | is_quoted_integer, _part("$.ti", "bigint"))
+
+
+@cache
+def _has_bad_device() -> Column:
+    return F.isnull("shape.data.device") & _part("$.data.device", "variant").isNotNull()
 
 
 @cache
 def _is_plain() -> Column:
-    """Whether one typed ``from_json`` reads the line exactly."""
-    verdict = F.col("verdict")
-    well_typed = (verdict == ACCEPTED) | (F.col("has_device") & (verdict != "no_ext"))
-    return well_typed & keeps_spelling(F.col("raw_line"))
+    """Whether one ``from_json`` with the expected types reads the line exactly."""
+    well_typed = F.isnotnull("shape.data.ext") & (
+        (F.col("verdict") == ACCEPTED) | F.isnotnull("shape.data.device")
+    )
+    return well_typed & json_text.needs_no_mask(F.col("raw_line"))
 
 
 @cache
 def _texts() -> Column:
-    """The members of ``data`` as text, in an array of one struct."""
+    """The members of ``data`` as text. The rare line that isn't plain is read under a mask."""
+
+    def unmasked(data: Column) -> Column:
+        def as_map(name: str) -> Column:
+            return json_text.member_texts(F.when(F.isnotnull(f"shape.data.{name}"), data[name]))
 
-    def level_by_level(data: Column) -> Column:
-        device = F.when(F.col("has_device"), verbatim_members(data["device"]))
-        ext = F.when(F.col("verdict") != "no_ext", verbatim_members(data["ext"]))
         return F.struct(
-            data["v"].alias("v"), data["v2"].alias("v2"), device.alias("device"), ext.alias("ext")
+            *(json_text.unmask(data[name]).alias(name) for name in ("v", "v2")),
+            *(as_map(name).alias(name) for name in ("device", "ext")),
         )
 
-    line = F.when(~F.col("verdict").isin(*NO_ENVELOPE), F.col("raw_line"))
-    data = verbatim_members(verbatim_members(line)["data"])
-    plain = F.array(F.from_json("raw_line", _TEXTS)["data"])
-    return F.when(F.col("is_plain"), plain).otherwise(F.transform(F.array(data), level_by_level))
+    masked_data = json_text.members(json_text.members(json_text.mask(F.col("raw_line")))["data"])
+    return F.when(F.col("is_plain"), F.from_json("raw_line", _TEXTS)["data"]).when(
+        F.isnotnull("shape.data"), using(masked_data, unmasked)
+    )
 
 
 @cache
-def _event_columns(zone: str) -> dict[str, Column]:
-    def object_elements(elements: Column) -> Column:
-        return F.transform("item_indexes", lambda index: verbatim_members(elements[index]))
-
-    ext, item_count = F.col("ext"), F.size("item_indexes")
-    items = F.when(
-        F.col("is_plain") & (item_count == F.col("list_size")),
-        F.from_json(ext[LIST_KEY], "array<map<string,string>>"),
-    ).otherwise(F.transform(F.array(verbatim_elements(ext[LIST_KEY])), object_elements)[0])
-    identity = keys.identity_text([ext[name] for name in keys.ID_FIELDS], ext["type"])
-    return {
-        "items": F.when(F.col("verdict") == ACCEPTED, items),
-        "item_count": item_count,
-        "identity_text": identity,
-        "local_time": change_zone(F.col("event_time"), UTC, zone),
-    }
+def _items() -> dict[str, Column]:
+    elements, list_text = F.col("shape.data.ext.list"), F.col("ext")[LIST_KEY]
+    indexes = F.array_compact(F.transform(elements, lambda item, no: F.when(item.isNotNull(), no)))
+    item_count = F.size(F.array_compact(elements))
+
+    def objects_among(masked: Column) -> Column:
+        return F.transform(indexes, lambda index: json_text.member_texts(masked[index]))
+
+    only_plain_objects = F.col("is_plain") & (item_count == F.size(elements))
+    items = (
+        F.when(F.col("verdict") != ACCEPTED, None)
+        .when(only_plain_objects, F.from_json(list_text, "array<map<string,string>>"))
+        .otherwise(using(json_text.elements(json_text.mask(list_text)), objects_among))
+    )
+    return {"items": items, "item_count": item_count, "item_indexes": indexes}
 
 
 @cache
-def _identity_hash() -> Column:
-    return keys.identity_hash(F.col("identity_text"))
+def _identity() -> Column:
+    ext = F.col("ext")
+    return keys.identity_text([ext[name] for name in keys.ID_FIELDS], ext["type"])
 
 
 @cache
-def _key_columns() -> tuple[Column, ...]:
-    time = F.col("local_time")
-    row_key = keys.salted_key(F.col("identity_hash"), time)
-    return row_key.alias("row_key"), to_time_text(time).alias("time_text")
+def _row_key(zone: str) -> Column:
+    time = change_zone(F.col("event_time"), UTC, zone)
+    return F.struct(keys.salted_key(F.col("identity_hash"), time).alias("row_key"))

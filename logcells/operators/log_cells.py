@@ -15,6 +15,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logcells.functions.keys import key_time_text
 from logcells.functions.text import not_blank, null_if_blank, or_empty
 from logcells.operators.json_logs import LIST_KEY
 from logcells.schema import CELL_KEY, FAMILY
@@ -178,7 +179,7 @@ def _fields(group: int, item: Column | None) -> Column:
     if group == ITEM:
         return item
     if group == TIME:
-        return F.create_map(F.lit("time"), "time_text")
+        return F.create_map(F.lit("time"), key_time_text(F.col("row_key")))
     if group == IP:
         return F.create_map(F.lit("ip"), or_empty(F.col("ext")["ip"]))
     if group == DEVICE:

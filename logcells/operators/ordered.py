@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcells.functions.search import count_not_above
+from logcells.functions.search import with_range_no
 
 SLICE = "slice_no"
 
@@ -47,9 +47,9 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         return rows.withColumn(SLICE, F.lit(_UNCUT))
 
     bounds = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-    slice_no = count_not_above(bounds, len(cut_groups), place)
     is_cut = _group_hash([F.col(key) for key in keys]).isin(set(cut_groups))
-    return rows.withColumn(SLICE, F.when(is_cut, slice_no).otherwise(_UNCUT))
+    placed = with_range_no(rows, SLICE, F.when(is_cut, place), bounds, len(cut_groups))
+    return placed.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(_UNCUT))
 
 
 def scan_in_order(
@@ -110,10 +110,12 @@ def number_in_order(rows: DataFrame, order: Sequence[str], number: str, rank: st
     over_slices = Window.orderBy(SLICE)
     goes_on = F.col("first").eqNullSafe(F.lag("last").over(over_slices)).cast("bigint")
     offsets = (
-        sliced.groupBy(SLICE)
+        sliced.groupBy(SLICE, leading)
+        .count()
+        .groupBy(SLICE)
         .agg(
-            F.count("*").alias("size"),
-            F.count_distinct(leading).alias("ranks"),
+            F.sum("count").alias("size"),
+            F.count("*").alias("ranks"),
             F.min(leading).alias("first"),
             F.max(leading).alias("last"),
         )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcells.functions.search import count_not_above
+from logcells.functions.search import with_range_no
 from logcells.functions.text import text_array
 
 # Split points travel with every task as a constant, so their number is limited.
@@ -36,13 +36,16 @@ def split_points_of(regions: DataFrame) -> tuple[str, ...]:
     return checked_split_points(row.start_key for row in starts)
 
 
-def region_no(row_key: Column, split_points: Sequence[str]) -> Column:
-    return count_not_above(text_array(split_points), len(split_points), row_key)
+def with_region(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:
+    """Add ``region``, the number of the region that holds each ``row_key``."""
+    bounds = text_array(split_points)
+    return with_range_no(cells, "region", F.col("row_key"), bounds, len(split_points))
 
 
-def region_start(row_key: Column, split_points: Sequence[str]) -> Column:
-    """The start key of the key's region; empty for the first."""
-    return F.get(text_array(["", *split_points]), region_no(row_key, split_points))
+def with_region_start(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:
+    """Add ``region_start``, the start key of each row's region; empty for the first."""
+    start = F.get(text_array(["", *split_points]), "region")
+    return with_region(cells, split_points).withColumn("region_start", start).drop("region")
 
 
 def key_ranges(spark: SparkSession, split_points: Sequence[str]) -> DataFrame:

@@ -15,11 +15,15 @@ from logcells.storage import materialize
 
 
 def time_range_scan(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The current cells of the salted rows whose key time is in [``start``, ``end``)."""
-    row_key = F.col("row_key")
-    event_time = keys.key_time(row_key)
-    # Key times sort as text, so most versions are dropped without parsing their key.
-    nearby = F.substring(row_key, 4, 23).between(_as_in_key(start), _as_in_key(end))
+    """The current cells of the salted rows whose key time is in [``start``, ``end``).
+
+    Of a table's sorted files, only the parts around these hours are read.
+    """
+    hours = (_hour_as_in_key(start), _hour_as_in_key(end))
+    if "key_hour" in versions.columns:
+        versions = versions.where(F.isnull("key_hour") | F.col("key_hour").between(*hours))
+    event_time = keys.key_time(F.col("row_key"))
+    nearby = keys.key_hour(F.col("row_key")).between(*hours)
     in_range = (event_time >= time_literal(start)) & (event_time < time_literal(end))
     return current_cells(versions.where(nearby & in_range)).select(
         "row_key", "qualifier", event_time.alias("event_time"), "cell_value"
@@ -90,5 +94,5 @@ def _range_ends(requests: DataFrame) -> DataFrame:
     )
 
 
-def _as_in_key(time: datetime) -> str:
-    return time.isoformat(" ", "milliseconds").replace(".", ":")
+def _hour_as_in_key(time: datetime) -> str:
+    return time.isoformat(" ", "hours")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from logcells.operators.ordered import SLICE, scan_in_order, with_slices
 from logcells.schema import CELL_KEY, FAMILY
 
+# One 8-byte hash for each of this many versions is the most that is ever broadcast.
+MAX_OVERLAID_VERSIONS = 4_000_000
+
 
 def ranked_version(versions: DataFrame) -> Column:
     """A version as a struct whose greatest value within a cell is the current version."""
@@ -36,6 +39,23 @@ def current_cells(versions: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
+def current_cells_over(resolved: DataFrame, others: DataFrame) -> DataFrame:
+    """:func:`current_cells` of two sets of versions, of which the first has one per cell.
+
+    If the others are few, only the rows that they touch are shuffled, and the rest of ``resolved``
+    is passed on as it is read. That is the usual state of a table between two compactions.
+    """
+    other_count = others.count()
+    if other_count > MAX_OVERLAID_VERSIONS:
+        return current_cells(resolved.unionByName(others))
+    if other_count == 0:
+        return resolved.select(current_cells(others).columns)
+    touched = F.broadcast(others.select(F.xxhash64("row_key").alias("touched")).distinct())
+    is_touched = F.xxhash64("row_key") == F.col("touched")
+    contested = current_cells(resolved.join(touched, is_touched, "semi").unionByName(others))
+    return contested.union(resolved.join(touched, is_touched, "anti").select(contested.columns))
+
+
 def value_among(versions: DataFrame, condition: Column) -> Column:
     """An aggregate: the value that would be current if only some versions existed."""
     return F.max(F.when(condition, ranked_version(versions)))["cell_value"]

@@ -49,7 +49,7 @@ def json_load(lines: DataFrame, options: LoadOptions = DEFAULTS, by: Sequence[st
     """JSON log lines, resolved to one value per cell within each group of ``by``."""
     events = json_logs.events(lines, options.zone)
     cells = log_cells.latest_cells(events, options.device_values, by)
-    return Load(cells, _json_rejects(lines, options, by))
+    return Load(cells, _json_rejects(lines, options, by), resolved=True)
 
 
 def json_versions_load(
@@ -69,13 +69,14 @@ def json_versions_load(
 def pipe_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     """Pipe-delimited lines of files: the greatest ``file_path`` wins, then the later line."""
     rank = [F.col("file_path").alias("origin"), F.col("position")]
-    return Load(_winners(pipe_logs.cells(lines), rank), _pipe_rejects(lines, options))
+    cells = _winners(pipe_logs.cells(lines), rank)
+    return Load(cells, _pipe_rejects(lines, options), resolved=True)
 
 
 def numbered_pipe_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     """Pipe-delimited lines that were numbered on arrival: the greatest ``line_id`` wins."""
-    rank = [F.col("line_id").alias("seq")]
-    return Load(_winners(pipe_logs.cells(lines), rank), _pipe_rejects(lines, options))
+    cells = _winners(pipe_logs.cells(lines), [F.col("line_id").alias("seq")])
+    return Load(cells, _pipe_rejects(lines, options), resolved=True)
 
 
 def record_load(records: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
@@ -83,14 +84,14 @@ def record_load(records: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     cells = _winners(keyed_records.cells(records), [F.col("record_id").alias("seq")])
     content = F.to_json(F.struct("row_key", "cell"))
     rejects = _rejects(keyed_records.validate(records), "records", "record_id", content)
-    return Load(cells, _quarantine(rejects, options))
+    return Load(cells, _quarantine(rejects, options), resolved=True)
 
 
 def ad_record_load(records: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     """Fixed ad records under salted keys: the greatest ``ad_event_id`` wins."""
     content = F.to_json(F.struct(*AD_QUALIFIERS))
     rejects = _rejects(ad_records.validate(records), "ad_records", "ad_event_id", content)
-    return Load(ad_records.latest_cells(records), _quarantine(rejects, options))
+    return Load(ad_records.latest_cells(records), _quarantine(rejects, options), resolved=True)
 
 
 def _winners(cells: DataFrame, rank: Sequence[Column]) -> DataFrame:

@@ -20,7 +20,7 @@ from logcells.plans.feeds import DEFAULTS, LoadOptions
 from logcells.sinks import bulk, client
 from logcells.sinks.cell_table import CellTable
 from logcells.sinks.commit_log import Commit, write_datasets
-from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, LogFiles
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, LogFiles, even_shares
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,9 @@ def load(table: CellTable, request: LoadRequest) -> Commit:
         rows = _read_logs(table.spark, request.source, _LOG_SUFFIXES[request.kind])
     elif isinstance(rows, str):
         rows = table.spark.read.parquet(storage.escape_glob(rows))
-    return STYLES[request.style](table, KINDS[request.kind](rows, request.options), request.name)
+    to_load, write = KINDS[request.kind], STYLES[request.style]
+    with even_shares(table.spark):
+        return write(table, to_load(rows, request.options), request.name)
 
 
 def load_in_order(table: CellTable, requests: Sequence[LoadRequest]) -> list[Commit]:
@@ -104,7 +106,8 @@ def stage_json_logs(
 ) -> bulk.StagedLoad:
     """Stage every value that the ``.log`` files below ``folder`` write; publish nothing."""
     lines = _read_logs(spark, folder, JSON_SUFFIX)
-    return bulk.stage(feeds.json_versions_load(lines, options, cumulative), staging_root)
+    with even_shares(spark):
+        return bulk.stage(feeds.json_versions_load(lines, options, cumulative), staging_root)
 
 
 def publish_staged(staging_folder: str, table: CellTable, **publish_options) -> Commit:

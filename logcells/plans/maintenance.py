@@ -32,7 +32,7 @@ def compact(table: CellTable) -> DataFrame:
     def newest(versions: DataFrame) -> DataFrame:
         return current_cells(versions, writes=F.sum("writes"), dropped_versions=F.count("*") - 1)
 
-    commit = table.rewrite("compact", newest)
+    commit = table.rewrite("compact", newest, resolved=True)
     return table.log.read(CELLS, f"{VERSION_SCHEMA}, dropped_versions bigint", [commit])
 
 
@@ -103,7 +103,7 @@ def migrate_zone(source: CellTable, target: CellTable, from_zone: str, to_zone:
         F.coalesce(times.to_time_text(moved(F.col("cell_time"))), value).alias("cell_value"),
     )
     commit = bulk_load(target, Load(migrated))
-    loaded = target.versions(commit.number).where(F.col("load_no") == commit.number)
+    loaded = target.versions_in([commit])
     return loaded.select(F.col("origin").alias("old_row_key"), "qualifier", "row_key", "cell_value")
 
 

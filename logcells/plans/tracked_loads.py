@@ -20,7 +20,13 @@ from logcells.plans.feeds import DEFAULTS, LoadOptions
 from logcells.schema import ACCEPTED, CELL_KEY
 from logcells.sinks.cell_table import CellTable, Load
 from logcells.sinks.commit_log import Commit, write_datasets, write_parquet
-from logcells.sources.log_files import JSON_SUFFIX, LISTING_SCHEMA, PIPE_SUFFIX, LogFiles
+from logcells.sources.log_files import (
+    JSON_SUFFIX,
+    LISTING_SCHEMA,
+    PIPE_SUFFIX,
+    LogFiles,
+    even_shares,
+)
 
 JSON_FILES = "json_files"
 PIPE_FILES = "pipe_files"
@@ -32,6 +38,7 @@ _PIPE_FILE_SCHEMA = (
 )
 
 
+@storage.scratch_scope()
 def load_new_json_logs(
     folder: str, table: CellTable, through: date | None = None, options: LoadOptions = DEFAULTS
 ) -> list[Commit]:
@@ -59,14 +66,16 @@ def load_new_json_logs(
     backlog = feeds.json_load(lines, options, by=["load_day"])
     datasets = {**backlog.datasets(keep=["load_day"]), JSON_FILES: new}
     by_day = partial(write_parquet, partition_by=["load_day"])
-    written = write_datasets(log.new_folder(), datasets, dict.fromkeys(datasets, by_day))
+    with even_shares(spark):
+        written = write_datasets(log.new_folder(), datasets, dict.fromkeys(datasets, by_day))
 
     commits = []
     days = sorted({row.load_day.isoformat() for row in arrivals})
     for run_no, day in enumerate(days, len(earlier_runs) + 1):
         of_day = {dataset: f"{path}/load_day={day}" for dataset, [path] in written.items()}
         folders = {name: [path] for name, path in of_day.items() if storage.exists(spark, path)}
-        commits.append(log.commit(f"json-logs-run-{run_no}", folders, load_day=day))
+        name = f"json-logs-run-{run_no}"
+        commits.append(table.commit(name, folders, backlog.resolved, load_day=day))
     return commits
 
 
@@ -81,6 +90,7 @@ def cells_with_load_day(table: CellTable) -> DataFrame:
     )
 
 
+@storage.scratch_scope()
 def load_pipe_logs_strictly(
     folder: str, table: CellTable, files_per_commit: int = 10_000
 ) -> list[Commit]:
@@ -123,7 +133,7 @@ def strict_load_report(table: CellTable) -> DataFrame:
     """Per file, its status, its bad lines, and how many of today's cells its lines won."""
     load_no = table.load_numbers().get(_STRICT_LOAD)
     live = (
-        current_cells(table.versions())
+        table.current()
         .where(F.col("load_no") == load_no)
         .groupBy(F.col("origin").alias("file_path"))
         .agg(F.count("*").alias("live_cells"))

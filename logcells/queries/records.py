@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logcells.operators.regions import region_start
+from logcells.operators.regions import with_region_start
 from logcells.plans.loads import LoadRequest, deliver_records, load
 from logcells.queries.trial_tables import empty_table, store_split_points, stored_table
 from logcells.reports import load_audit
@@ -27,8 +26,7 @@ def record_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk load the keyed records into the store's regions; every cell with its region."""
     table = stored_table(spark, data_dir, store_split_points(spark, data_dir))
     load(table, LoadRequest("records", "bulk", read_dataset(spark, data_dir, "cell_records")))
-    region = region_start(F.col("row_key"), table.split_points)
-    return table.cells().withColumn("region_start", region)
+    return with_region_start(table.cells(), table.split_points)
 
 
 def record_client_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

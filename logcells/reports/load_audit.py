@@ -27,7 +27,7 @@ def reconciliation(json_lines: DataFrame, pipe_lines: DataFrame, records: DataFr
             F.when(verdict == ACCEPTED, cells).otherwise(0).alias("cells"),
         )
 
-    parsed_json = json_logs.parse_validated(json_logs.validate(json_lines))
+    parsed_json = json_logs.read_validated(json_logs.validate(json_lines))
     checked_records = keyed_records.validate(records).withColumn("file_path", F.lit(""))
     return (
         feed(parsed_json, "json", JSON_SUFFIX, log_cells.cell_count())
@@ -75,8 +75,8 @@ def outcomes(table: CellTable, load: Commit) -> DataFrame:
 
 def cells_after(table: CellTable, load: Commit) -> DataFrame:
     """Every cell just after a load; ``from_load`` tells whether the load wrote it."""
-    cells = current_cells(table.versions(load.number))
-    return cells.select(*CELL_COLUMNS, (F.col("load_no") == load.number).alias("from_load"))
+    from_load = F.col("load_no") == load.number
+    return table.current(load.number).select(*CELL_COLUMNS, from_load.alias("from_load"))
 
 
 def written_rows(table: CellTable, load: Commit) -> DataFrame:
@@ -101,5 +101,5 @@ def written_rows(table: CellTable, load: Commit) -> DataFrame:
 def last_writers(table: CellTable) -> DataFrame:
     """Every current cell with the name of the load that wrote it."""
     names = {number: name for name, number in table.load_numbers().items()}
-    cells = current_cells(table.versions())
-    return cells.select(*CELL_KEY, "cell_value", table.by_load_no(names).alias("written_by"))
+    written_by = table.by_load_no(names).alias("written_by")
+    return table.current().select(*CELL_KEY, "cell_value", written_by)

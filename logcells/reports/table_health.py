@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcells.functions import keys
-from logcells.functions.times import to_time_text
 from logcells.operators import regions
 from logcells.operators.versions import current_cells, current_values
 
@@ -16,9 +15,8 @@ from logcells.operators.versions import current_cells, current_values
 def range_contents(versions: DataFrame, split_points: Sequence[str]) -> DataFrame:
     """Rows, versions and the first and last key of every region, empty ones included."""
     filled = (
-        versions.groupBy("row_key")
-        .count()
-        .groupBy(regions.region_no(F.col("row_key"), split_points).alias("range_no"))
+        regions.with_region(versions.groupBy("row_key").count(), split_points)
+        .groupBy(F.col("region").alias("range_no"))
         .agg(
             F.count("*").alias("row_count"),
             F.sum("count").alias("version_count"),
@@ -43,17 +41,15 @@ def split_plan(versions: DataFrame, split_points: Sequence[str]) -> DataFrame:
     Only whole two-byte prefixes are candidates, so a salt is never cut in two. That also bounds
     the sizes that are put in order to some 65,000 per table.
     """
-    row_key = F.col("row_key")
+    prefix = F.substring(F.col("row_key").cast("binary"), 1, regions.PREFIX_BYTES)
     size = sum(map(F.octet_length, ("row_key", "qualifier", "cell_value")))
     region = Window.partitionBy("range_no")
     below = F.sum("bytes").over(region.orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1))
     imbalance = F.abs(F.col("total") - 2 * F.col("below"))
     best = F.min(F.when(F.isnotnull("below"), F.struct(imbalance, "prefix", "below")))
     filled = (
-        versions.groupBy(
-            regions.region_no(row_key, split_points).alias("range_no"),
-            F.substring(row_key.cast("binary"), 1, regions.PREFIX_BYTES).alias("prefix"),
-        )
+        regions.with_region(versions, split_points)
+        .groupBy(F.col("region").alias("range_no"), prefix.alias("prefix"))
         .agg(F.sum(size).alias("bytes"))
         .withColumns({"below": below, "total": F.sum("bytes").over(region)})
         .groupBy("range_no")
@@ -82,7 +78,7 @@ def key_audit(versions: DataFrame) -> DataFrame:
         F.when(F.isnull("key_time"), "unsalted")
         .when(~complete, "incomplete")
         .when(keys.key_hash(row_key) != F.col("expected_hash"), "hash_mismatch")
-        .when(F.col("time") != to_time_text(F.col("key_time")), "time_mismatch")
+        .when(F.col("time") != keys.key_time_text(row_key), "time_mismatch")
         .otherwise("ok")
     )
     return (

@@ -39,6 +39,7 @@ class StagedLoad:
     job_id: str
     split_points: Sequence[str] | None
     sizes: dict[str, int]
+    resolved: bool
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> StagedLoad:
@@ -78,7 +79,12 @@ def stage(load: Load, staging_root: str, split_points: Sequence[str] | None = No
         folder, load.datasets(), {CELLS: partial(write_sorted, split_points=split_points)}
     )
     sizes = {dataset: storage.total_bytes(spark, path) for dataset, [path] in written.items()}
-    manifest = {"job_id": job_id, "split_points": split_points, "sizes": sizes}
+    manifest = {
+        "job_id": job_id,
+        "split_points": split_points,
+        "sizes": sizes,
+        "resolved": load.resolved,
+    }
     storage.create_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
     return StagedLoad(spark, folder, **manifest)
 
@@ -111,7 +117,7 @@ def publish(
         folders = {dataset: [staged.path(dataset)] for dataset in staged.sizes}
     else:
         folders = _copy_into_regions(staged, table, split_points, files_per_step, on_step)
-    return table.log.commit(name or staged.job_id, folders, staged_as=staged.job_id)
+    return table.commit(name or staged.job_id, folders, staged.resolved, staged_as=staged.job_id)
 
 
 def bulk_load(table: CellTable, load: Load, name: str | None = None) -> Commit:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from logcells.functions.keys import SALTS
 from logcells.functions.text import text_array
 from logcells.functions.times import epoch_micros, from_epoch_millis
 from logcells.operators.regions import checked_split_points
-from logcells.operators.versions import current_cells
+from logcells.operators.versions import current_cells, current_cells_over
 from logcells.schema import CELL_COLUMNS, FAMILY, VERSION_SCHEMA, require_schema
 from logcells.sinks.commit_log import COMPRESSION, Commit, CommitLog, write_datasets
 from logcells.sinks.sorted_files import write_sorted
@@ -25,7 +26,9 @@ CELLS = "cells"
 REJECTS = "rejects"
 
 REJECT_SCHEMA = "feed string, file_path string, input_id bigint, reason string, content string"
-STORED_SCHEMA = f"{VERSION_SCHEMA}, load_no int, origin string, seq bigint, writes bigint"
+STORED_SCHEMA = (
+    f"{VERSION_SCHEMA}, load_no int, origin string, seq bigint, writes bigint, key_hour string"
+)
 
 _DEFINITION = "_table.json"
 
@@ -37,10 +40,12 @@ class Load:
     ``cells`` has ``row_key``, ``qualifier`` and ``cell_value``. It may rank its versions of one
     cell by ``origin`` (text, such as the input file) and then ``seq``. ``writes`` may say how
     many input writes a version stands for; a write of several columns counts on one of them.
+    A load that is ``resolved`` promises a single version per cell, which makes reading cheaper.
     """
 
     cells: DataFrame
     side_data: Mapping[str, DataFrame] = field(default_factory=dict)
+    resolved: bool = False
 
     def datasets(self, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
         """All that is to be written, by dataset; ``keep`` names further columns of the cells."""
@@ -108,7 +113,8 @@ class CellTable:
     def adopt(self, path: str, name: str) -> Commit:
         """Add Parquet files of plain versions as a load, in place. They are never changed."""
         require_schema(self.spark.read.parquet(storage.escape_glob(path)), VERSION_SCHEMA)
-        return self.log.commit(name, {CELLS: []}, adopted=storage.qualify(self.spark, path))
+        adopted, size = storage.qualify(self.spark, path), storage.total_bytes(self.spark, path)
+        return self.log.commit(name, {CELLS: []}, adopted=adopted, cell_bytes=size)
 
     def upsert(self, load: Load, name: str | None = None, part_of: str | None = None) -> Commit:
         """Add a load without sorting it. A ``name`` that was committed before is skipped.
@@ -125,12 +131,14 @@ class CellTable:
             now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
             datasets[CELLS] = datasets[CELLS].withColumn("written_at", now)
         folders = write_datasets(self.log.new_folder(), datasets)
-        return self.log.commit(name, folders, part_of=part_of)
+        return self.commit(name, folders, load.resolved, part_of=part_of)
 
-    def rewrite(self, purpose: str, transform: Callable[[DataFrame], DataFrame]) -> Commit:
+    def rewrite(
+        self, purpose: str, transform: Callable[[DataFrame], DataFrame], resolved: bool = False
+    ) -> Commit:
         """Replace all versions by ``transform(versions)``, sorted into regions, in one step.
 
-        Loads that are published in the meantime stay.
+        Loads that are published in the meantime stay. ``resolved`` is as in :class:`Load`.
         """
         snapshot = len(self.log.commits())
         kept = transform(self.versions(snapshot))
@@ -138,7 +146,14 @@ class CellTable:
         spread_by = ["file_row"] if "file_row" in kept.columns else []
         write_sorted(kept, path, self.split_points, spread_by)
         name = f"{purpose}-{storage.new_job_id()}"
-        return self.log.commit(name, {CELLS: [path]}, replaces=snapshot)
+        return self.commit(name, {CELLS: [path]}, resolved, replaces=snapshot)
+
+    def commit(
+        self, name: str, folders: Mapping[str, Sequence[str]], resolved: bool, **details: Any
+    ) -> Commit:
+        """Publish written folders, noting what readers need to plan their merge."""
+        size = sum(storage.total_bytes(self.spark, path) for path in folders.get(CELLS, ()))
+        return self.log.commit(name, folders, resolved=resolved, cell_bytes=size, **details)
 
     def versions(self, as_of: int | None = None) -> DataFrame:
         """Every stored version, now or just after commit ``as_of``.
@@ -146,16 +161,34 @@ class CellTable:
         Besides the cell and ``written_at`` there are the columns of :class:`Load`, the
         ``load_no``, and ``file_row``, the version's position in its file.
         """
+        return self.versions_in(self.log.live(CELLS, as_of))
+
+    def versions_in(self, commits: Iterable[Commit]) -> DataFrame:
+        """The versions that some commits added."""
         load_numbers = self.load_numbers()
         by_load = defaultdict(list)
-        for commit in self.log.live(CELLS, as_of):
+        for commit in commits:
             by_load[load_numbers[_load_name(commit)]].append(commit)
-        scans = [self._scan(number, commits) for number, commits in by_load.items()]
+        scans = [self._scan(number, parts) for number, parts in by_load.items()]
         return reduce(DataFrame.unionByName, scans or [self._scan(0, [])])
 
+    def current(self, as_of: int | None = None) -> DataFrame:
+        """The current version of every cell, now or just after commit ``as_of``.
+
+        Where one compaction or resolved load makes up most of the table, its cells are not
+        shuffled unless they have to be.
+        """
+        live = self.log.live(CELLS, as_of)
+        table_bytes = sum(commit.details["cell_bytes"] for commit in live)
+        for base in live:
+            if base.details.get("resolved") and 2 * base.details["cell_bytes"] > table_bytes:
+                others = self.versions_in(commit for commit in live if commit is not base)
+                return current_cells_over(self.versions_in([base]), others)
+        return current_cells(self.versions_in(live))
+
     def cells(self) -> DataFrame:
         """The current value of every cell."""
-        return current_cells(self.versions()).select(*CELL_COLUMNS)
+        return self.current().select(*CELL_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The input that published loads have quarantined, with the reason."""

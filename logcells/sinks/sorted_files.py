@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logcells.operators.regions import region_no
+from logcells.functions.keys import key_hour
+from logcells.operators.regions import with_region
 from logcells.session import default_settings
 from logcells.sinks.commit_log import write_parquet
 
@@ -39,7 +40,12 @@ def write_sorted(
 
 
 def write_by_region(cells: DataFrame, path: str, split_points: Sequence[str]) -> None:
-    """Let each task write the cells it holds as one sorted file per region."""
-    placed = cells.withColumn("region", region_no(F.col("row_key"), split_points))
+    """Let each task write the cells it holds as one sorted file per region.
+
+    The keys of a salt are in time order, so Parquet's statistics on the added ``key_hour`` let a
+    scan of a time range skip most row groups and pages.
+    """
+    placed = with_region(cells, split_points)
     # Unless the order starts with the folder column, the writer sorts again by that alone.
-    write_parquet(placed.sortWithinPartitions("region", *CELL_ORDER), path, ["region"])
+    ordered = placed.sortWithinPartitions("region", *CELL_ORDER)
+    write_parquet(ordered.withColumn("key_hour", key_hour(F.col("row_key"))), path, ["region"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os.path
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logcells import storage
 from logcells.functions.times import from_epoch_millis
+from logcells.session import default_settings
 
 JSON_SUFFIX = ".log"
 PIPE_SUFFIX = "log"
@@ -22,6 +24,15 @@ PIPE_SUFFIX = "log"
 LISTING_SCHEMA = "file_path string, file_bytes bigint, modified_at timestamp_ntz"
 
 
+def even_shares(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, tasks get equal shares of the bytes of log files.
+
+    Spark counts opening a file like reading 4 MB of it, and so gives one task all the large files
+    of a folder. Parsing log lines is slow enough that only their bytes matter.
+    """
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": "32k"})
+
+
 class LogFiles:
     """The log files below one or several folders, or those of an explicit list.
 

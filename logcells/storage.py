@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -19,6 +20,8 @@ from logcells.session import default_settings
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_job_id() -> str:
     """A unique name that sorts by the time it was made."""
@@ -37,11 +40,13 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     fs, hadoop_path = _locate(spark, path)
     return fs.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
     fs, hadoop_path = _locate(spark, path)
     return fs.isDirectory(hadoop_path)
 
@@ -112,7 +117,10 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | Struct
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the cluster's shared checkpoint folder, removed when Spark shuts down."""
+    """A new folder in the cluster's shared checkpoint folder.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else when Spark shuts down.
+    """
     context = spark.sparkContext
     root = spark.conf.get(_SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -122,10 +130,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         root = context.getCheckpointDir()
     fs, folder = _locate(spark, f"{root}/{label}-{new_job_id()}")
     fs.mkdirs(folder)
-    fs.deleteOnExit(folder)
+    if scope := _scope.get():
+        scope.callback(fs.delete, folder, True)
+    else:
+        fs.deleteOnExit(folder)
     return fs.makeQualified(folder).toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within a block, so that a long job doesn't hoard them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logcells.sinks.commit_log import CommitLog, write_datasets
+from logcells.storage import scratch_scope
 
 # A merged dataset is folded into one part once it has this many.
 FOLD_AT_PARTS = 32
@@ -38,7 +39,8 @@ def for_each_batch_once(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         commit_name = f"{name}-batch-{batch_no}"
         if not log.find(commit_name):
-            apply(batch, commit_name)
+            with scratch_scope():
+                apply(batch, commit_name)
 
     writer = stream.writeStream.option("checkpointLocation", f"{log.root}/_streams/{name}")
     return with_trigger(writer.foreachBatch(apply_once), interval).start()

@@ -68,9 +68,11 @@ def test_a_key_belongs_to_the_last_region_that_starts_at_or_before_it(spark, poi
     row_keys = [" ", "0", "00", "00|x", "9g", "A", "a", "a!", "ff", "fe￿", "m", "ｒｒ", "🌱"]
     starts = ["", *points]
     encoded = [start.encode() for start in starts]
-    assert apply(spark, lambda x: regions.region_start(x, points), row_keys) == {
-        key: starts[bisect_right(encoded, key.encode()) - 1] for key in row_keys
-    }
+    cells = spark.createDataFrame([(key,) for key in row_keys], "row_key string")
+    assert_rows(
+        regions.with_region_start(cells, points),
+        [(key, starts[bisect_right(encoded, key.encode()) - 1]) for key in row_keys],
+    )
 
 
 def test_too_many_split_points_are_refused():

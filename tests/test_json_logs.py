@@ -141,9 +141,10 @@ def test_row_keys(events):
 
 
 def test_keys_and_time_cells_follow_the_loaders_zone(spark):
-    row = json_logs.events(line_rows(spark, [log_line()]), "Asia/Shanghai").first()
-    assert row.row_key[3:26] == "2025-03-09 10:30:00:120"
-    assert row.time_text == "2025-03-09T10:30:00"
+    events = json_logs.events(line_rows(spark, [log_line()]), "Asia/Shanghai")
+    cell = log_cells.item_cells(events).where("qualifier = 'time'").first()
+    assert cell.row_key[3:26] == "2025-03-09 10:30:00:120"
+    assert cell.cell_value == "2025-03-09T10:30:00"
 
 
 @pytest.mark.parametrize("device_values", ["item", "device"])
