@@ -14,11 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logcells.storage import materialize
+from logcells.storage import materialize, read_parquet, scratch_folder, scratch_scope
 
 # Once contraction has left no more links than this, one task finishes sooner than more passes.
 FINISH_AT_LINKS = 200_000
 
+_ROOT_SCHEMA = "node string, root string"
+
 
 def connected_components(links: DataFrame, finish_at_links: int = FINISH_AT_LINKS) -> DataFrame:
     """Each ``node`` with its ``component``, named by its least node, and ``component_size``.
@@ -26,24 +28,33 @@ def connected_components(links: DataFrame, finish_at_links: int = FINISH_AT_LINK
     ``links`` has the text columns ``a`` and ``b``; a node without neighbours links to itself.
     Every pass is written to shared scratch space, so a lost executor costs part of one pass.
     """
+    spark = links.sparkSession
+    path = f"{scratch_folder(spark, 'components')}/roots"
+    with scratch_scope():
+        _roots(links, finish_at_links).write.parquet(path)
+    roots = read_parquet(spark, [path], _ROOT_SCHEMA)
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    # Spark splits a skewed join partition only if both sides come straight from a shuffle.
+    components = materialize(components, "components")
+    return roots.join(components, "root").select("node", "component", "component_size")
+
+
+def _roots(links: DataFrame, finish_at_links: int) -> DataFrame:
+    """Each node with the one node, its ``root``, into which its whole component is merged."""
     links = materialize(_undirected(links), "links")
     merges = []
     while not merges or links.count() > finish_at_links:
         merges.append(materialize(_lowest_neighbours(links, seed=len(merges)), "merges"))
         links = materialize(_contract(links, merges[-1]), "links")
 
-    roots = links.coalesce(1).mapInPandas(_finish, "node string, root string")
+    roots = links.coalesce(1).mapInPandas(_finish, _ROOT_SCHEMA)
     for merge in reversed(merges):
         roots = merge.join(roots.withColumnRenamed("node", "target"), "target", "left").select(
             "node", F.coalesce("root", "target").alias("root")
         )
-    roots = materialize(roots, "roots")
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    # Spark splits a skewed join partition only if both sides come straight from a shuffle.
-    components = materialize(components, "components")
-    return roots.join(components, "root").select("node", "component", "component_size")
+    return roots
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logcells.functions.evaluation import using
 from logcells.functions.keys import key_time_text
 from logcells.functions.text import not_blank, null_if_blank, or_empty
 from logcells.operators.json_logs import LIST_KEY
@@ -26,6 +27,7 @@ EXT, ITEM, TIME, IP, SDK_V, SDK_V2, DEVICE = GROUPS
 
 # The groups that differ from item to item, with the prefix of their qualifiers.
 PREFIXES = {ITEM: "list_", DEVICE: "device_"}
+SHARED_GROUPS = tuple(group for group in GROUPS if group not in PREFIXES)
 
 # Whose value a ``device_K`` cell holds. Loads have always written the list item's K, so that is
 # the default; "device" writes the device's own.
@@ -109,12 +111,8 @@ def device_cells(events: DataFrame) -> DataFrame:
 
 def row_mutations(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
     """One row write per item: ``cells`` maps each qualifier to its last group's value."""
-    shared, own = _shared_maps(), _own_maps(F.col("item_fields"), device_values)
-    version = F.when(F.size(shared[SDK_V2]) > 0, shared[SDK_V2]).otherwise(shared[SDK_V])
-    lines = events.withColumn("derived", F.map_concat(shared[TIME], shared[IP], version))
-    lines = lines.withColumn("shared", _overwritten(shared[EXT], by=F.col("derived")))
-    items = list_items(lines).withColumn("own", F.map_concat(*own.values()))
-    return items.withColumn("cells", _overwritten(F.col("shared"), by=F.col("own")))
+    items = list_items(events.withColumns(_shared_cells()))
+    return items.withColumn("cells", _mutation(device_values))
 
 
 def keyed_columns(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
@@ -122,29 +120,10 @@ def keyed_columns(events: DataFrame, device_values: DeviceValues = "item") -> Da
 
     This is the cumulative mode of bulk staging. Its size is quadratic in the length of a list.
     """
-    shared = {group: F.col(f"group_{group}") for group in _shared_maps()}
-
-    def sortable_cells(item: Column, item_no: Column) -> Column:
-        def tagged(group: int, cells: Column) -> Column:
-            return F.transform(
-                F.map_entries(cells),
-                lambda entry: F.struct(
-                    entry.key, item_no.alias("item_no"), F.lit(group), entry.alias("entry")
-                ),
-            )
-
-        groups = shared | _own_maps(item, device_values)
-        return F.concat(*(tagged(group, cells) for group, cells in groups.items()))
-
-    lines = events.withColumns({f"group_{no}": cells for no, cells in _shared_maps().items()})
-    lines = lines.withColumn(
-        "ordered", F.sort_array(F.flatten(F.transform("items", sortable_cells)))
-    )
+    lines = events.withColumns(_shared_cells()).withColumn("ordered", _sorted_cells(device_values))
     items = lines.withColumn("item_no", F.explode(F.transform("item_indexes", lambda _, no: no)))
     so_far = F.filter("ordered", lambda cell: cell.item_no <= F.col("item_no"))
-    return items.withColumn(
-        "cols", so_far.entry.cast("array<struct<qualifier: string, cell_value: string>>")
-    )
+    return items.withColumn("cols", F.transform(so_far, _qualifier_and_value))
 
 
 @cache
@@ -154,7 +133,7 @@ def cell_count() -> Column:
     def add_item(total: Column, item: Column) -> Column:
         return sum((F.size(_written_fields(group, item, "item")) for group in PREFIXES), total)
 
-    shared = sum(map(F.size, _shared_maps().values()))
+    shared = sum(F.size(_written_fields(group, None, "item")) for group in SHARED_GROUPS)
     return F.aggregate("items", F.col("item_count").cast("bigint") * shared, add_item)
 
 
@@ -163,14 +142,14 @@ def qualifiers() -> Column:
     """The distinct qualifiers that an event writes."""
 
     def own(item: Column) -> Column:
-        return F.concat(*map(F.map_keys, _own_maps(item, "item").values()))
+        return F.concat(*(_group_cells(group, item, "item") for group in PREFIXES))
 
-    names = F.concat(*map(F.map_keys, _shared_maps().values()), F.flatten(F.transform("items", own)))
-    return F.when(F.col("item_count") > 0, F.array_distinct(names)).otherwise(F.array())
+    cells = F.concat(*_shared_cells().values(), F.flatten(F.transform("items", own)))
+    return F.when(F.col("item_count") > 0, F.array_distinct(cells.qualifier)).otherwise(F.array())
 
 
 # What a group writes is stated once, in the next four functions. Cells as rows come from
-# generators, which Spark compiles; cells as maps from the slower higher-order functions.
+# generators, which Spark compiles; cells as arrays from the slower higher-order functions.
 
 
 def _fields(group: int, item: Column | None) -> Column:
@@ -233,29 +212,67 @@ def _cell_expressions(device_values: DeviceValues) -> tuple[Column, dict[str, Co
 
 
 def _written_fields(group: int, item: Column | None, device_values: DeviceValues) -> Column:
+    """The entries among a group's fields that make a cell."""
     no = F.lit(group)
-    return F.map_filter(
-        _fields(group, item),
-        lambda key, value: _is_written(no, key, _value(no, key, value, item, device_values)),
+
+    def is_written(field: Column) -> Column:
+        return _is_written(no, field.key, _value(no, field.key, field.value, item, device_values))
+
+    return F.filter(F.map_entries(_fields(group, item)), is_written)
+
+
+def _group_cells(group: int, item: Column | None, device_values: DeviceValues) -> Column:
+    no = F.lit(group)
+    return F.transform(
+        _written_fields(group, item, device_values),
+        lambda field: F.struct(
+            _qualifier(no, field.key).alias("qualifier"),
+            _value(no, field.key, field.value, item, device_values).alias("cell_value"),
+        ),
+    )
+
+
+@cache
+def _shared_cells() -> dict[str, Column]:
+    return {f"group_{group}": _group_cells(group, None, "item") for group in SHARED_GROUPS}
+
+
+def _cells_of_item(item: Column, device_values: DeviceValues) -> Column:
+    """All that an item writes, in group order. Needs the columns of :func:`_shared_cells`."""
+    return F.concat(
+        *(
+            _group_cells(group, item, device_values) if group in PREFIXES else f"group_{group}"
+            for group in GROUPS
+        )
     )
 
 
 @cache
-def _shared_maps() -> dict[int, Column]:
-    return {no: _written_fields(no, None, "item") for no in GROUPS if no not in PREFIXES}
+def _mutation(device_values: DeviceValues) -> Column:
+    def first_of_each_qualifier(cells: Column) -> Column:
+        def firsts(names: Column) -> Column:
+            return F.filter(
+                cells, lambda cell, no: F.array_position(names, cell.qualifier) == no + 1
+            )
+
+        return using(cells.qualifier, firsts)
+
+    latest_first = F.reverse(_cells_of_item(F.col("item_fields"), device_values))
+    return F.map_from_entries(using(latest_first, first_of_each_qualifier))
 
 
-def _own_maps(item: Column, device_values: DeviceValues) -> dict[int, Column]:
-    def cells(group: int) -> Column:
-        no = F.lit(group)
-        values = F.transform_values(
-            _written_fields(group, item, device_values),
-            lambda key, value: _value(no, key, value, item, device_values),
+@cache
+def _sorted_cells(device_values: DeviceValues) -> Column:
+    """All cells of a line, by qualifier and then in the order in which they are written."""
+
+    def sortable(item: Column, item_no: Column) -> Column:
+        return F.transform(
+            _cells_of_item(item, device_values),
+            lambda cell, no: F.struct(cell.qualifier, item_no.alias("item_no"), no, cell.cell_value),
         )
-        return F.transform_keys(values, lambda key, _: _qualifier(no, key))
 
-    return {group: cells(group) for group in PREFIXES}
+    return F.sort_array(F.flatten(F.transform("items", sortable)))
 
 
-def _overwritten(cells: Column, by: Column) -> Column:
-    return F.map_concat(F.map_filter(cells, lambda qualifier, _: by[qualifier].isNull()), by)
+def _qualifier_and_value(cell: Column) -> Column:
+    return F.struct(cell.qualifier, cell.cell_value)

@@ -18,6 +18,7 @@ from logcells.functions.search import with_range_no
 SLICE = "slice_no"
 
 _UNCUT = -1
+_SLICES_PER_PARTITION = 7
 _MAX_SLICES = 20_000
 _SAMPLED_PER_SLICE = 20
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -30,7 +31,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     slice depends only on the row's ``keys``, which must not be null, and ``order``; so a retried
     task assigns the same one.
     """
-    slices = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     place = F.struct(*keys, *order)
     fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(rows.count(), 1))
     sample = rows.select(place.alias("place")).sample(fraction, seed=0)
@@ -64,7 +66,7 @@ def scan_in_order(
     """Add columns that look along ``order`` within each group of ``keys``.
 
     ``sliced`` comes from :func:`with_slices`, perhaps filtered or aggregated since. ``order`` must
-    start with the columns it was sliced by. Each mapping goes from a new column's name to its input:
+    start with the columns it was sliced by. Each mapping goes from a new column to its input:
 
     * ``sums``: the total of a non-null expression up to and including the row;
     * ``previous``: the nearest non-null value of a column before the row;

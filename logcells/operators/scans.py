@@ -1,4 +1,4 @@
-"""Read events back by what their salted keys hold: a time and part of an identity's hash."""
+"""Read rows back by key, or by what salted keys hold: a time and part of an identity's hash."""
 
 from __future__ import annotations
 
@@ -10,10 +10,31 @@ from pyspark.sql import functions as F
 from logcells.functions import keys
 from logcells.functions.times import time_literal
 from logcells.operators.ordered import scan_in_order, with_slices
-from logcells.operators.versions import current_cells
+from logcells.operators.versions import current_cells, wide_rows
+from logcells.schema import CELL_COLUMNS
 from logcells.storage import materialize
 
 
+def key_range_scan(versions: DataFrame, start: str = "", stop: str = "") -> DataFrame:
+    """The current cells of the rows from ``start`` until before ``stop``; empty means open.
+
+    Both bounds reach the Parquet reader, which skips sorted files that lie outside them.
+    """
+    row_key = F.col("row_key")
+    in_range = (row_key >= start) & (row_key < stop) if stop else row_key >= start
+    return current_cells(versions.where(in_range)).select(*CELL_COLUMNS)
+
+
+def get_rows(wanted: DataFrame, versions: DataFrame) -> DataFrame:
+    """The wide row of each distinct ``row_key`` in ``wanted``; ``cells`` is null if there is none.
+
+    Versions of other rows are dropped before any aggregation.
+    """
+    row_keys = materialize(wanted.select("row_key").dropna().distinct(), "wanted-keys")
+    found = wide_rows(versions.join(row_keys, "row_key", "semi"))
+    return row_keys.join(found, "row_key", "left").fillna({"column_count": 0})
+
+
 def time_range_scan(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The current cells of the salted rows whose key time is in [``start``, ``end``).
 
@@ -37,6 +58,7 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
     Instead, both ends of each range are sorted in among the identity's keys, and one scan tells
     each end how many keys precede it and which keys are next to it.
     """
+    ends = _range_ends(requests)
     stored = (
         versions.select("row_key")
         .where(F.length("row_key") == keys.SALTED_KEY_LENGTH)
@@ -46,7 +68,6 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("time"))
     )
-    ends = _range_ends(requests)
     timeline = materialize(ends.unionByName(stored, allowMissingColumns=True), "scan-timeline")
 
     # An end has no row key and so sorts before the key of its own time.

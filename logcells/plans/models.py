@@ -111,7 +111,13 @@ def _train_and_score(
 ) -> Scoring:
     spark = examples.sparkSession
     examples = storage.materialize(examples, "examples")
-    training = examples.where(F.col("is_training") & F.isnotnull(label))
+    # Equal examples become one with a weight, so the passes of training don't grow with traffic.
+    training = storage.materialize(
+        examples.where(F.col("is_training") & F.isnotnull(label))
+        .groupBy(*features, F.col(label).cast("double").alias("label"))
+        .count(),
+        "training",
+    )
     if training.isEmpty():
         raise ValueError("there are no labelled events before the cutoff to learn from")
     hasher = FeatureHasher(
@@ -120,8 +126,9 @@ def _train_and_score(
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
-    regression = LogisticRegression(family="binomial", regParam=0.1, maxIter=20, tol=1e-4)
-    training = training.select(*features, F.col(label).cast("double").alias("label"))
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=0.1, maxIter=20, tol=1e-4
+    )
     Pipeline(stages=[hasher, regression]).fit(training).save(f"{folder}/model")
 
     model = PipelineModel.load(f"{folder}/model")

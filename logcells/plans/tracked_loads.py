@@ -113,12 +113,9 @@ def load_pipe_logs_strictly(
     first_run = len(table.log.live(PIPE_FILES)) + 1
     for run_no, start in enumerate(range(0, len(paths), files_per_commit), first_run):
         lines = files.only(paths[start : start + files_per_commit]).lines()
-        checked = _check_files(lines).join(still_open, "file_path")
-        checked = storage.materialize(checked.withColumn("run_no", F.lit(run_no)), "checked-files")
-        clean = lines.join(checked.where(F.col("status") == "loaded"), "file_path", "semi")
-        side_data = {**feeds.pipe_load(lines).side_data, PIPE_FILES: checked}
-        load = Load(feeds.pipe_load(clean).cells, side_data)
-        commits.append(table.upsert(load, f"{_STRICT_LOAD}-run-{run_no}", part_of=_STRICT_LOAD))
+        with even_shares(table.spark):
+            load = _load_of_clean_files(lines, still_open.withColumn("run_no", F.lit(run_no)))
+            commits.append(table.upsert(load, f"{_STRICT_LOAD}-run-{run_no}", _STRICT_LOAD))
     return commits
 
 
@@ -146,6 +143,14 @@ def strict_load_report(table: CellTable) -> DataFrame:
     )
 
 
+def _load_of_clean_files(lines: DataFrame, listing: DataFrame) -> Load:
+    """The cells of the files without a bad line, all bad lines, and the findings for each file."""
+    checked = storage.materialize(_check_files(lines).join(listing, "file_path"), "checked-files")
+    clean = lines.join(checked.where(F.col("status") == "loaded"), "file_path", "semi")
+    side_data = {**feeds.pipe_load(lines).side_data, PIPE_FILES: checked}
+    return Load(feeds.pipe_load(clean).cells, side_data, resolved=True)
+
+
 def _check_files(lines: DataFrame) -> DataFrame:
     """Count the bad lines of each file and find the number of the first.
 

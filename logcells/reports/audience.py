@@ -12,6 +12,7 @@ from logcells.functions.text import content_digest, null_if_blank
 from logcells.functions.times import MIN_EPOCH_MILLIS, epoch_micros
 from logcells.operators import json_logs
 from logcells.operators.components import connected_components
+from logcells.storage import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -51,23 +52,26 @@ def user_sessions(lines: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         F.col("item_count"),
         F.col("ext")["type"].alias("type"),
     ).withColumn("slot", F.call_function("div", since_year_one, F.lit(gap_micros)))
+    by_type = materialize(
+        events.groupBy("user_key", "slot", "type").agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("events"),
+            F.sum("item_count").alias("items"),
+        ),
+        "session-slots",
+    )
 
     by_slot = Window.partitionBy("user_key").orderBy("slot")
     goes_on = F.col("first") - F.lag("last").over(by_slot) <= F.lit(gap)
     slots = (
-        events.groupBy("user_key", "slot")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        by_type.groupBy("user_key", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("start", F.when(goes_on, None).otherwise(F.col("first")))
         .select("user_key", "slot", F.max("start").over(by_slot).alias("session_start"))
     )
     return (
-        events.groupBy("user_key", "slot", "type")
-        .agg(
-            F.max("event_time").alias("last"),
-            F.count("*").alias("events"),
-            F.sum("item_count").alias("items"),
-        )
-        .join(slots, ["user_key", "slot"], "left")
+        by_type.join(slots, ["user_key", "slot"], "left")
         .groupBy("user_key", "session_start")
         .agg(
             F.max("last").alias("session_end"),

@@ -13,11 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcells import storage
 from logcells.schema import CELL_COLUMNS, CELL_SCHEMA
+from logcells.storage import exists, open_in_task, read_parquet
 
 
 class Write(NamedTuple):
+    """One cell on its way to the store."""
+
     row_key: str
     col_family: str
     qualifier: str
@@ -106,7 +108,7 @@ class RecordingClient:
     """
 
     def __init__(self, folder: str, table_name: str) -> None:
-        self._files, self._folder = storage.open_in_task(f"{folder}/{table_name}")
+        self._files, self._folder = open_in_task(f"{folder}/{table_name}")
         self._files.create_dir(self._folder)
 
     def put(self, writes: Sequence[Write]) -> None:
@@ -123,5 +125,5 @@ class RecordingClient:
 def recorded_deliveries(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Each distinct write that :class:`RecordingClient` got, and how often."""
     path = f"{folder}/{table_name}"
-    writes = storage.read_parquet(spark, [path] if storage.exists(spark, path) else [], CELL_SCHEMA)
+    writes = read_parquet(spark, [path] if exists(spark, path) else [], CELL_SCHEMA)
     return writes.groupBy(*CELL_COLUMNS).agg(F.count("*").alias("deliveries"))
