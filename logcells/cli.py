@@ -12,13 +12,14 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from logcells.functions.keys import SALTS
-from logcells.operators.scans import time_range_scan
-from logcells.plans import feeds, loads, maintenance, tracked_loads
+from logcells.operators.scans import key_range_scan, time_range_scan
+from logcells.plans import feeds, id_index, loads, maintenance, tracked_loads
 from logcells.queries import ads, logs, parsing, records, tables
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA
 from logcells.session import build_session
 from logcells.sinks.cell_table import CellTable
-from logcells.sources.streams import parquet_stream
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
+from logcells.sources.streams import FILES_PER_BATCH, log_stream, parquet_stream
 from logcells.streaming import click_match, dedup, hourly_counts, ingest
 
 QUERIES = {
@@ -75,9 +76,14 @@ def load_pipe_strictly(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Process the Parquet files that arrive in a folder."""
-    schema = AD_RECORD_SCHEMA if args.job == "click-match" else LINE_SCHEMA
-    rows = parquet_stream(spark, args.inbox, schema, args.files_per_batch)
+    """Process the files that arrive in a folder: text logs, or Parquet rows."""
+    if args.job == "click-match":
+        rows = parquet_stream(spark, args.inbox, AD_RECORD_SCHEMA, args.files_per_batch)
+    elif args.parquet:
+        rows = parquet_stream(spark, args.inbox, LINE_SCHEMA, args.files_per_batch)
+    else:
+        suffix = PIPE_SUFFIX if args.job == "pipe" else JSON_SUFFIX
+        rows = log_stream(spark, args.inbox, suffix, args.files_per_batch)
     if args.job in ("json", "pipe"):
         start = ingest.ingest_json_lines if args.job == "json" else ingest.ingest_pipe_lines
         running = start(rows, CellTable(spark, args.target), _options(args), interval=args.interval)
@@ -86,6 +92,21 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     running.awaitTermination()
 
 
+def backfill_device_values(spark: SparkSession, args: Namespace) -> None:
+    """Give the device cells of JSON logs that were loaded before the device's own values."""
+    print(loads.backfill_device_values(args.folder, CellTable(spark, args.table), args.zone).name)
+
+
+def resplit(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table into a number of regions of about equal size."""
+    _write_report(maintenance.resplit(CellTable(spark, args.table), args.regions), args)
+
+
+def index_ids(spark: SparkSession, args: Namespace) -> None:
+    """Fill another table with an index from ids to event rows."""
+    id_index.build_index(CellTable(spark, args.table).versions(), CellTable(spark, args.target))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only the current version of each cell."""
     _write_report(maintenance.compact(CellTable(spark, args.table)), args)
@@ -119,8 +140,12 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 
 def cells(spark: SparkSession, args: Namespace) -> None:
-    """Read the current value of every cell."""
-    _output(CellTable(spark, args.table).cells(), args)
+    """Read the current value of every cell, or of those in a key range."""
+    table = CellTable(spark, args.table)
+    if args.start_key or args.stop_key:
+        _output(key_range_scan(table.versions(), args.start_key, args.stop_key), args)
+    else:
+        _output(table.cells(), args)
 
 
 def rejects(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +170,7 @@ _FOLDER_STREAMS = {
 }
 
 _LOAD_OPTIONS = ("--on-malformed", "--zone", "--device-values")
+_STREAM_OPTIONS = ("--parquet", "--interval", "--files-per-batch")
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     create_table: ("table", "--split-points", "--adopt"),
@@ -154,14 +180,17 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     publish: ("staging_folder", "table"),
     load_new_json: ("folder", "table", "--through", *_LOAD_OPTIONS),
     load_pipe_strictly: ("folder", "table", "--report"),
-    stream: ("job", "inbox", "target", "--interval", "--files-per-batch", *_LOAD_OPTIONS),
+    stream: ("job", "inbox", "target", *_STREAM_OPTIONS, *_LOAD_OPTIONS),
+    backfill_device_values: ("folder", "table", "--zone"),
+    resplit: ("table", "regions", "--report"),
+    index_ids: ("table", "target"),
     compact: ("table", "--report"),
     restore: ("table", "point", "--report"),
     purge: ("table", "cutoff", "--report"),
     migrate_zone: ("table", "target", "from_zone", "to_zone", "--report"),
     export_ad_records: ("table", "target"),
     unused_folders: ("table",),
-    cells: ("table", "--output"),
+    cells: ("table", "--start-key", "--stop-key", "--output"),
     rejects: ("table", "--output"),
     scan: ("table", "start", "end", "--output"),
     query: ("query", "data_dir", "--output"),
@@ -179,6 +208,10 @@ _ARGUMENTS = {
     "cutoff": _TIME,
     "start": _TIME,
     "end": _TIME,
+    "regions": {"type": int},
+    "--start-key": {"default": "", "help": "the first row key to read"},
+    "--stop-key": {"default": "", "help": "the first row key not to read"},
+    "--parquet": {"action": "store_true", "help": "the lines arrive numbered, as Parquet files"},
     "--split-points": {"nargs": "*", "default": SALTS, "metavar": "KEY"},
     "--adopt": {"metavar": "PATH", "help": "start with these Parquet cell versions, uncopied"},
     "--name": {"help": "skip the load if one of this name was published before"},
@@ -188,7 +221,7 @@ _ARGUMENTS = {
     "--cumulative": {"action": "store_true", "help": "each item repeats the earlier items' cells"},
     "--through": {"type": date.fromisoformat, "help": "the last arrival day to load"},
     "--interval": {"help": "such as '1 minute'; without it, drain the folder and stop"},
-    "--files-per-batch": {"type": int, "default": 1_000},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "--report": {"metavar": "PATH", "help": "write the job's report here, as Parquet"},
     "--output": {"metavar": "PATH", "help": "write Parquet here instead of showing the first rows"},
 }

@@ -19,6 +19,9 @@ from logcells.functions.times import CLOCK_PATTERN, DATE_PATTERN, to_millis_text
 # The account and device ids that, with the event type, make up an identity.
 ID_FIELDS = ("uid", "uid2", "tid", "tid2")
 
+# Accounts and devices are different things even if their ids are spelled alike.
+ID_KINDS = {"uid": "u:", "uid2": "u:", "tid": "t:", "tid2": "t:"}
+
 SALTS = tuple(f"{number:02x}" for number in range(256))
 SALTED_KEY_LENGTH = 33
 

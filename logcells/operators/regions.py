@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcells.functions.search import with_range_no
@@ -36,6 +36,39 @@ def split_points_of(regions: DataFrame) -> tuple[str, ...]:
     return checked_split_points(row.start_key for row in starts)
 
 
+def even_split_points(versions: DataFrame, region_count: int) -> tuple[str, ...]:
+    """Split points that cut the versions into regions of about equal bytes.
+
+    Only whole prefixes that are valid text start a region, so a crowded prefix makes its region
+    larger and the regions fewer. The sizes that are put in order are at most 65,000 or so.
+    """
+    if not 1 <= region_count <= MAX_SPLIT_POINTS:
+        raise ValueError(f"region_count must be between 1 and {MAX_SPLIT_POINTS}")
+    size = F.col("bytes").cast("decimal(28)")
+    bytes_before = F.sum(size).over(Window.orderBy("prefix")) - size
+    total = F.sum(size).over(Window.partitionBy())
+    starts = (
+        versions.groupBy(key_prefix().alias("prefix"))
+        .agg(F.sum(cell_bytes()).alias("bytes"))
+        .withColumn("region", F.call_function("div", bytes_before * region_count, total))
+        .withColumn("start_key", F.try_validate_utf8(F.col("prefix").cast("string")))
+        .where((F.col("region") > 0) & F.isnotnull("start_key"))
+        .groupBy("region")
+        .agg(F.min("start_key").alias("start_key"))
+    )
+    return checked_split_points(row.start_key for row in starts.collect())
+
+
+def key_prefix() -> Column:
+    """The leading bytes of ``row_key`` that keep rows in one region."""
+    return F.substring(F.col("row_key").cast("binary"), 1, PREFIX_BYTES)
+
+
+def cell_bytes() -> Column:
+    """What a cell adds to the size of its region: the bytes of its key, qualifier and value."""
+    return F.octet_length("row_key") + F.octet_length("qualifier") + F.octet_length("cell_value")
+
+
 def with_region(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:
     """Add ``region``, the number of the region that holds each ``row_key``."""
     bounds = text_array(split_points)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logcells.functions import keys
 from logcells.functions.times import time_literal
 from logcells.operators.ordered import scan_in_order, with_slices
-from logcells.operators.versions import current_cells, wide_rows
+from logcells.operators.versions import current_cells, narrowed_to, wide_rows
 from logcells.schema import CELL_COLUMNS
 from logcells.storage import materialize
 
@@ -26,12 +26,9 @@ def key_range_scan(versions: DataFrame, start: str = "", stop: str = "") -> Data
 
 
 def get_rows(wanted: DataFrame, versions: DataFrame) -> DataFrame:
-    """The wide row of each distinct ``row_key`` in ``wanted``; ``cells`` is null if there is none.
-
-    Versions of other rows are dropped before any aggregation.
-    """
+    """The wide row of each distinct ``row_key`` in ``wanted``; without one, ``cells`` is null."""
     row_keys = materialize(wanted.select("row_key").dropna().distinct(), "wanted-keys")
-    found = wide_rows(versions.join(row_keys, "row_key", "semi"))
+    found = wide_rows(narrowed_to(versions, row_keys))
     return row_keys.join(found, "row_key", "left").fillna({"column_count": 0})
 
 
@@ -58,7 +55,6 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
     Instead, both ends of each range are sorted in among the identity's keys, and one scan tells
     each end how many keys precede it and which keys are next to it.
     """
-    ends = _range_ends(requests)
     stored = (
         versions.select("row_key")
         .where(F.length("row_key") == keys.SALTED_KEY_LENGTH)
@@ -68,6 +64,7 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("time"))
     )
+    ends = _range_ends(requests)
     timeline = materialize(ends.unionByName(stored, allowMissingColumns=True), "scan-timeline")
 
     # An end has no row key and so sorts before the key of its own time.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from logcells.operators.ordered import SLICE, scan_in_order, with_slices
 from logcells.schema import CELL_KEY, FAMILY
 
-# One 8-byte hash for each of this many versions is the most that is ever broadcast.
-MAX_OVERLAID_VERSIONS = 4_000_000
+# The most row keys that are ever broadcast, as one 8-byte hash each.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def ranked_version(versions: DataFrame) -> Column:
@@ -46,14 +46,22 @@ def current_cells_over(resolved: DataFrame, others: DataFrame) -> DataFrame:
     is passed on as it is read. That is the usual state of a table between two compactions.
     """
     other_count = others.count()
-    if other_count > MAX_OVERLAID_VERSIONS:
+    if other_count > MAX_BROADCAST_KEYS:
         return current_cells(resolved.unionByName(others))
     if other_count == 0:
         return resolved.select(current_cells(others).columns)
-    touched = F.broadcast(others.select(F.xxhash64("row_key").alias("touched")).distinct())
-    is_touched = F.xxhash64("row_key") == F.col("touched")
-    contested = current_cells(resolved.join(touched, is_touched, "semi").unionByName(others))
-    return contested.union(resolved.join(touched, is_touched, "anti").select(contested.columns))
+    contested = current_cells(_by_key_hash(resolved, others, "semi").unionByName(others))
+    return contested.union(_by_key_hash(resolved, others, "anti").select(contested.columns))
+
+
+def narrowed_to(versions: DataFrame, keyed: DataFrame) -> DataFrame:
+    """At least the versions of the row keys in ``keyed``; if these are few, hardly any others.
+
+    Nothing is shuffled, so a hot row's versions are still spread out when they are aggregated.
+    """
+    if keyed.count() > MAX_BROADCAST_KEYS:
+        return versions
+    return _by_key_hash(versions, keyed, "semi")
 
 
 def value_among(versions: DataFrame, condition: Column) -> Column:
@@ -107,3 +115,9 @@ def value_history(versions: DataFrame) -> DataFrame:
     return periods.select(
         *CELL_KEY, "period_no", "cell_value", F.col("written_at").alias("valid_from"), "valid_to"
     )
+
+
+def _by_key_hash(versions: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the hash of ``row_key``. The caller has counted ``few``."""
+    hashes = F.broadcast(few.select(F.xxhash64("row_key").alias("key_hash")).distinct())
+    return versions.join(hashes, F.xxhash64("row_key") == F.col("key_hash"), how)

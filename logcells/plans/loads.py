@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logcells import storage
-from logcells.operators import keyed_records
+from logcells.functions.times import UTC
+from logcells.operators import json_logs, keyed_records, log_cells
 from logcells.plans import feeds
 from logcells.plans.feeds import DEFAULTS, LoadOptions
 from logcells.sinks import bulk, client
-from logcells.sinks.cell_table import CellTable
+from logcells.sinks.cell_table import CELLS, CellTable, Load
 from logcells.sinks.commit_log import Commit, write_datasets
 from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, LogFiles, even_shares
 
@@ -35,7 +37,7 @@ STYLES = {"upsert": CellTable.upsert, "bulk": bulk.bulk_load}
 # Where the pipe log job may read: the cluster's own file system, or a mounted one.
 PIPE_FOLDER_PREFIXES = ("hdfs:///", "file:/")
 
-_LOG_SUFFIXES = {"json": JSON_SUFFIX, "pipe": PIPE_SUFFIX}
+LOG_SUFFIXES = {"json": JSON_SUFFIX, "pipe": PIPE_SUFFIX}
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ def load(table: CellTable, request: LoadRequest) -> Commit:
         logger.info("load %s was published before; skipped", request.name)
         return done
     rows = request.source
-    if request.kind in _LOG_SUFFIXES:
-        rows = _read_logs(table.spark, request.source, _LOG_SUFFIXES[request.kind])
+    if request.kind in LOG_SUFFIXES:
+        rows = _read_logs(table.spark, request.source, LOG_SUFFIXES[request.kind])
     elif isinstance(rows, str):
         rows = table.spark.read.parquet(storage.escape_glob(rows))
     to_load, write = KINDS[request.kind], STYLES[request.style]
@@ -132,6 +134,43 @@ def deliver_records(
     return client.deliver(keyed_records.cells(records), connect, table_name)
 
 
+def deliver_logs(
+    spark: SparkSession,
+    kind: str,
+    folder: str,
+    connect: client.Connect,
+    table_name: str,
+    quarantine_root: str,
+    options: LoadOptions = DEFAULTS,
+) -> int:
+    """Send the cells of a folder of "json" or "pipe" logs to an external store; return their number.
+
+    Tasks write side by side, so only each cell's winning value is sent. That also spares the store
+    the many writes to a hot row. Rejected lines go to a new folder below ``quarantine_root``.
+    """
+    if kind not in LOG_SUFFIXES:
+        raise ValueError(f"unknown kind of log {kind!r}; choose from {list(LOG_SUFFIXES)}")
+    lines = _read_logs(spark, folder, LOG_SUFFIXES[kind])
+    with even_shares(spark):
+        datasets = KINDS[kind](lines, options).datasets()
+        cells = datasets.pop(CELLS)
+        write_datasets(f"{quarantine_root}/{storage.new_job_id()}", datasets)
+        return client.deliver(cells, connect, table_name)
+
+
+def backfill_device_values(folder: str, table: CellTable, zone: str = UTC) -> Commit:
+    """Give the ``device_`` cells of JSON logs that were loaded before the device's own values.
+
+    A load writes the list item's value there by default. Only these cells are written again, and
+    rejected lines aren't quarantined a second time.
+    """
+    events = json_logs.events(_read_logs(table.spark, folder, JSON_SUFFIX), zone)
+    is_device_cell = F.col("qualifier").startswith(log_cells.PREFIXES[log_cells.DEVICE])
+    cells = log_cells.latest_cells(events, device_values="device").where(is_device_cell)
+    with even_shares(table.spark):
+        return table.upsert(Load(cells, resolved=True))
+
+
 def _read_logs(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     files = LogFiles.in_folder(spark, folder, suffix)
     logger.info("found %d files ending in %r below %s", files.count(), suffix, folder)

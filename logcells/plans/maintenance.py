@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from logcells import storage
 from logcells.functions import keys, times
 from logcells.operators import ad_records
+from logcells.operators.regions import even_split_points
 from logcells.operators.versions import current_cells, value_among
+from logcells.reports.table_health import range_contents
 from logcells.schema import CELL_KEY, VERSION_SCHEMA
 from logcells.sinks.bulk import bulk_load
 from logcells.sinks.cell_table import CELLS, CellTable, Load
@@ -26,6 +28,13 @@ def sort_into_regions(table: CellTable) -> Commit:
     return table.rewrite("sort", lambda versions: versions)
 
 
+def resplit(table: CellTable, region_count: int) -> DataFrame:
+    """Cut the table anew into regions of about equal size; returns what each of them holds."""
+    table.set_split_points(even_split_points(table.versions(), region_count))
+    commit = sort_into_regions(table)
+    return range_contents(table.versions(commit.number), table.split_points)
+
+
 def compact(table: CellTable) -> DataFrame:
     """Keep only the current version of each cell; returns these with their ``dropped_versions``."""
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcells.operators import keyed_records, pipe_logs
+from logcells.plans import feeds
 from logcells.reports import audience, estimates, load_audit, log_quality
 from logcells.sources.datasets import read_dataset, read_json_lines
-from logcells.sources.log_files import JSON_SUFFIX
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
 
 
 def sorted_cell_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,22 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading the ``.log`` files over the stored cells."""
-    lines = read_json_lines(spark, data_dir).where(F.col("file_path").endswith(JSON_SUFFIX))
+    lines = _of_files(read_json_lines(spark, data_dir), JSON_SUFFIX)
     return load_audit.change_preview(lines, read_dataset(spark, data_dir, "stored_cells"))
 
 
+def host_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending JSON, pipe and record loads would fall on the store's hosts."""
+    json_lines = _of_files(read_json_lines(spark, data_dir), JSON_SUFFIX)
+    pipe_lines = _of_files(read_dataset(spark, data_dir, "pipe_log_lines"), PIPE_SUFFIX)
+    cells = {
+        "json": feeds.json_load(json_lines).cells,
+        "pipe": feeds.pipe_load(pipe_lines.withColumn("position", F.col("line_id"))).cells,
+        "records": feeds.record_load(read_dataset(spark, data_dir, "cell_records")).cells,
+    }
+    return load_audit.host_forecast(cells, read_dataset(spark, data_dir, "store_regions"))
+
+
 def sdk_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which SDK versions send the logs, day by day."""
     return audience.sdk_version_adoption(read_json_lines(spark, data_dir))
@@ -84,3 +97,7 @@ def approx_hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     from_records = keyed_records.cells(read_dataset(spark, data_dir, "cell_records"))
     writes = from_lines.select("row_key").union(from_records.select("row_key"))
     return estimates.hot_row_keys(writes)
+
+
+def _of_files(lines: DataFrame, suffix: str) -> DataFrame:
+    return lines.where(F.col("file_path").endswith(suffix))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logcells.functions.times import UTC
 from logcells.operators import scans, versions
-from logcells.plans import maintenance
+from logcells.plans import id_index, maintenance
 from logcells.queries.trial_tables import empty_table, store_split_points, stored_table
 from logcells.reports import estimates, table_health
 from logcells.sources.datasets import read_dataset
@@ -19,6 +19,7 @@ SCAN_END = datetime(2025, 3, 4, 18)
 RETENTION_CUTOFF = datetime(2025, 3, 4)
 RESTORE_POINT = datetime(2025, 3, 5)
 NEW_ZONE = "+08:00"
+NEW_REGION_COUNT = 64
 
 
 def table_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def table_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.wide_rows(_stored(spark, data_dir))
 
 
+def table_row_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored today under each row key that the keyed records are about to write."""
+    return scans.get_rows(read_dataset(spark, data_dir, "cell_records"), _stored(spark, data_dir))
+
+
 def table_time_range_scan(
     spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END
 ) -> DataFrame:
@@ -78,6 +84,21 @@ def presplit_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.drop("first_key", "last_key")
 
 
+def table_resplit(
+    spark: SparkSession, data_dir: str, region_count: int = NEW_REGION_COUNT
+) -> DataFrame:
+    """Rewrite the table into regions of about equal size; report each key range."""
+    table = stored_table(spark, data_dir, store_split_points(spark, data_dir))
+    return maintenance.resplit(table, region_count)
+
+
+def table_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of a new index table that leads from each id to its stored events."""
+    index = empty_table(spark)
+    id_index.build_index(_stored(spark, data_dir), index)
+    return index.cells()
+
+
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after compaction, with the number of versions that each cell lost."""
     return maintenance.compact(stored_table(spark, data_dir))

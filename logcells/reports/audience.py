@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcells.functions.keys import ID_FIELDS
+from logcells.functions.keys import ID_FIELDS, ID_KINDS
 from logcells.functions.text import content_digest, null_if_blank
 from logcells.functions.times import MIN_EPOCH_MILLIS, epoch_micros
 from logcells.operators import json_logs
@@ -16,9 +16,6 @@ from logcells.storage import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
-# Accounts and devices are different nodes even if their ids are spelled alike.
-_NODE_PREFIXES = {"uid": "u:", "uid2": "u:", "tid": "t:", "tid2": "t:"}
-
 
 def sdk_version_adoption(lines: DataFrame) -> DataFrame:
     """Events, devices and the share of the day's events, per day and SDK version."""
@@ -84,7 +81,7 @@ def user_sessions(lines: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def identity_components(lines: DataFrame) -> DataFrame:
     """Group the account and device ids that lines link, over any number of hops."""
-    nodes = [F.concat(F.lit(prefix), _id(name)) for name, prefix in _NODE_PREFIXES.items()]
+    nodes = [F.concat(F.lit(prefix), _id(name)) for name, prefix in ID_KINDS.items()]
     # Linking each id of a line to one of them connects them as well as all pairs would.
     links = (
         json_logs.events(lines)

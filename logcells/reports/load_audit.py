@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcells.functions.keys import SALTED_KEY_LENGTH
-from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs
+from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs, regions
 from logcells.operators.versions import cell_map, current_cells, value_among
 from logcells.schema import ACCEPTED, CELL_COLUMNS, CELL_KEY
 from logcells.sinks.cell_table import CellTable
@@ -59,6 +62,35 @@ def change_preview(json_lines: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def host_forecast(cells_by_feed: Mapping[str, DataFrame], listing: DataFrame) -> DataFrame:
+    """Per feed and serving host, the regions, cells and bytes that a load would send there.
+
+    ``listing`` has the ``start_key`` and ``host_name`` of every region. Regions that are between
+    two hosts are counted under a null name.
+    """
+    cells = reduce(
+        DataFrame.union,
+        (
+            rows.select(F.lit(feed).alias("feed"), "row_key", regions.cell_bytes().alias("bytes"))
+            for feed, rows in cells_by_feed.items()
+        ),
+    )
+    feed_bytes = F.sum("byte_count").over(Window.partitionBy("feed"))
+    return (
+        regions.with_region_start(cells, regions.split_points_of(listing))
+        .groupBy("feed", F.col("region_start").alias("start_key"))
+        .agg(F.count("*").alias("cells"), F.sum("bytes").alias("bytes"))
+        .join(listing, "start_key", "left")
+        .groupBy("feed", "host_name")
+        .agg(
+            F.count("*").alias("region_count"),
+            F.sum("cells").alias("cell_count"),
+            F.sum("bytes").alias("byte_count"),
+        )
+        .withColumn("byte_share", F.col("byte_count") / feed_bytes)
+    )
+
+
 def outcomes(table: CellTable, load: Commit) -> DataFrame:
     """Every cell just after a load, as ``untouched``, ``inserted``, ``updated`` or ``unchanged``."""
     versions = table.versions(load.number)
@@ -83,7 +115,7 @@ def written_rows(table: CellTable, load: Commit) -> DataFrame:
     """The rows that a load wrote to, whole, with their number of writes and whether they existed."""
     in_load = F.col("load_no") == load.number
     cells = current_cells(
-        table.versions(load.number),
+        table.versions_around(load),
         new_writes=F.sum(F.when(in_load, F.col("writes"))),
         existed=F.bool_or(~in_load),
     )

@@ -41,16 +41,14 @@ def split_plan(versions: DataFrame, split_points: Sequence[str]) -> DataFrame:
     Only whole two-byte prefixes are candidates, so a salt is never cut in two. That also bounds
     the sizes that are put in order to some 65,000 per table.
     """
-    prefix = F.substring(F.col("row_key").cast("binary"), 1, regions.PREFIX_BYTES)
-    size = sum(map(F.octet_length, ("row_key", "qualifier", "cell_value")))
     region = Window.partitionBy("range_no")
     below = F.sum("bytes").over(region.orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1))
     imbalance = F.abs(F.col("total") - 2 * F.col("below"))
     best = F.min(F.when(F.isnotnull("below"), F.struct(imbalance, "prefix", "below")))
     filled = (
         regions.with_region(versions, split_points)
-        .groupBy(F.col("region").alias("range_no"), prefix.alias("prefix"))
-        .agg(F.sum(size).alias("bytes"))
+        .groupBy(F.col("region").alias("range_no"), regions.key_prefix().alias("prefix"))
+        .agg(F.sum(regions.cell_bytes()).alias("bytes"))
         .withColumns({"below": below, "total": F.sum("bytes").over(region)})
         .groupBy("range_no")
         .agg(

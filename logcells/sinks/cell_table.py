@@ -17,7 +17,7 @@ from logcells.functions.keys import SALTS
 from logcells.functions.text import text_array
 from logcells.functions.times import epoch_micros, from_epoch_millis
 from logcells.operators.regions import checked_split_points
-from logcells.operators.versions import current_cells, current_cells_over
+from logcells.operators.versions import current_cells, current_cells_over, narrowed_to
 from logcells.schema import CELL_COLUMNS, FAMILY, VERSION_SCHEMA, require_schema
 from logcells.sinks.commit_log import COMPRESSION, Commit, CommitLog, write_datasets
 from logcells.sinks.sorted_files import write_sorted
@@ -179,13 +179,19 @@ class CellTable:
         shuffled unless they have to be.
         """
         live = self.log.live(CELLS, as_of)
-        table_bytes = sum(commit.details["cell_bytes"] for commit in live)
         for base in live:
-            if base.details.get("resolved") and 2 * base.details["cell_bytes"] > table_bytes:
-                others = self.versions_in(commit for commit in live if commit is not base)
+            if base.details.get("resolved") and _holds_most(base, live):
+                others = self.versions_in(commit for commit in live if commit != base)
                 return current_cells_over(self.versions_in([base]), others)
         return current_cells(self.versions_in(live))
 
+    def versions_around(self, load: Commit) -> DataFrame:
+        """The versions just after a load, of at least the rows that it wrote to."""
+        live = self.log.live(CELLS, load.number)
+        if _holds_most(load, live):
+            return self.versions_in(live)
+        return narrowed_to(self.versions_in(live), self.versions_in([load]))
+
     def cells(self) -> DataFrame:
         """The current value of every cell."""
         return self.current().select(*CELL_COLUMNS)
@@ -221,3 +227,7 @@ class CellTable:
 
 def _load_name(commit: Commit) -> str:
     return commit.details.get("part_of") or commit.name
+
+
+def _holds_most(commit: Commit, live: Sequence[Commit]) -> bool:
+    return 2 * commit.details["cell_bytes"] > sum(each.details["cell_bytes"] for each in live)

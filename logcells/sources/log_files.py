@@ -10,7 +10,7 @@ import os.path
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,32 +76,20 @@ class LogFiles:
     def listing(self) -> DataFrame:
         """Path, size and UTC modification time of every non-empty file, without reading any."""
         return self._scan("binaryFile").select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
+            _relative(F.col("_metadata.file_path"), self.root).alias("file_path"),
             F.col("length").alias("file_bytes"),
             from_epoch_millis(F.unix_millis("modificationTime")).alias("modified_at"),
         )
 
     def lines(self) -> DataFrame:
-        """``file_path``, ``raw_line`` and a ``position`` that orders the lines of one file.
-
-        Large files are read in blocks by many tasks. ``position.block`` is the block's byte
-        offset, and ``position.line`` rises by one from line to line within a block.
-        """
-        position = F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        return self._text.select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("value").alias("raw_line"),
-            position.alias("position"),
-        )
+        """``file_path``, ``raw_line`` and its ``position``; see :func:`with_positions`."""
+        return with_positions(as_lines(self._text, self.root))
 
     def sizes(self) -> DataFrame:
         """Lines and bytes (without line ends) of each file, once per suffix that picks it."""
-        uris = pd.DataFrame({"uri": self._text.inputFiles()}, dtype=str)
-        every_file = self.spark.createDataFrame(uris, "uri string").select(
-            self._relative(F.regexp_replace("uri", r"\A(\w+):///", "$1:/")).alias("file_path")
+        uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
+        every_file = self.spark.createDataFrame(uris).select(
+            _relative(F.regexp_replace("uri", r"\A(\w+):///", "$1:/"), self.root).alias("file_path")
         )
         lines = self.lines().select("file_path", F.octet_length("raw_line").alias("bytes"))
         sizes = (
@@ -116,15 +104,40 @@ class LogFiles:
         return sizes.select(F.explode(picked_by).alias("suffix"), "*")
 
     def _scan(self, file_format: str) -> DataFrame:
-        names = "*{" + ",".join(map(storage.escape_glob, self.suffixes)) + "}"
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        reader = self.spark.read.options(**scan_options(self.suffixes))
         with storage.one_listing_task_per_core(self.spark):
             return reader.load([storage.escape_glob(path) for path in self.paths], file_format)
 
-    def _relative(self, uri: Column) -> Column:
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        path = F.when(uri.contains("%"), decoded).otherwise(uri)
-        return F.substr(path, F.lit(len(self.root.rstrip("/")) + 2))
+
+def scan_options(suffixes: Sequence[str]) -> dict[str, str]:
+    """Reader options that pick, at any depth, the files whose names end in one of ``suffixes``."""
+    names = "*{" + ",".join(map(storage.escape_glob, suffixes)) + "}"
+    return {"recursiveFileLookup": "true", "pathGlobFilter": names}
+
+
+def as_lines(text: DataFrame, root: str) -> DataFrame:
+    """A text scan as ``file_path`` below ``root``, ``raw_line``, and the offset of its ``block``."""
+    return text.select(
+        _relative(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that orders the lines of one file, to lines that were never shuffled.
+
+    Large files are read in blocks by many tasks. ``position.block`` is the block's byte offset,
+    and ``position.line`` rises by one from line to line within a block.
+    """
+    position = F.struct("block", F.monotonically_increasing_id().alias("line"))
+    return lines.withColumn("position", position).drop("block")
+
+
+def _relative(uri: Column, root: str) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
 def _common_folder(spark: SparkSession, paths: Sequence[str]) -> str:

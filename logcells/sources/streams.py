@@ -1,16 +1,34 @@
-"""Streams of files that keep arriving in a folder."""
+"""Streams of files that keep arriving in a folder.
+
+A file must be complete when it appears under its final name. A backlog is taken in batches of a
+bounded number of files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logcells import storage
+from logcells.sources import log_files
+
+FILES_PER_BATCH = 1_000
+
+
+def log_stream(
+    spark: SparkSession, folder: str, suffix: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of the text files below ``folder`` whose names end in ``suffix``."""
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, **log_files.scan_options([suffix])
+    )
+    text = reader.text(storage.escape_glob(folder))
+    return log_files.as_lines(text, storage.qualify(spark, folder))
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Parquet files that collectors drop into ``folder``. A backlog is taken in bounded batches."""
+    """The rows of the Parquet files that collectors drop into ``folder``."""
     reader = spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
     )

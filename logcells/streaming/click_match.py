@@ -89,7 +89,9 @@ def _with_stored_neighbours(events: DataFrame, slots: list[int] | None, log: Com
     partner_slots = F.array(_slot(), _slot() + F.when(is_show, 1).otherwise(-1))
     sought = events.select(
         *CLICK_KEYS, (~is_show).alias("is_candidate"), F.explode(partner_slots).alias("slot")
-    ).distinct()
+    )
+    # Read from files, both sides come straight from a shuffle, and Spark can split a skewed slot.
+    sought = storage.materialize(sought.distinct(), "sought-slots")
     stored = log.read(_EVENTS, events.schema, commits).withColumn("slot", _slot())
     partners = stored.join(sought, sought.columns, "semi").drop("slot")
     return storage.materialize(events.unionByName(partners), "click-timeline")

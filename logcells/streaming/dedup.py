@@ -30,7 +30,8 @@ def deduplicate_lines(lines: DataFrame, path: str, interval: str | None = None)
     """Append every new line to ``path``. The state holds 32 bytes per line, not its text."""
     # Spark's streaming deduplication has no step before its shuffle, so a line that is repeated
     # over and over would flood one task.
-    thinned = lines.select("line_id", "raw_line")
+    line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None).cast("bigint")
+    thinned = lines.select(line_id.alias("line_id"), "raw_line")
     thinned = thinned.mapInArrow(_drop_nearby_repeats, thinned.schema)
     new_lines = (
         json_logs.events(thinned)

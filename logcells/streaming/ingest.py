@@ -17,6 +17,7 @@ from logcells.plans import feeds
 from logcells.plans.feeds import DEFAULTS, LoadOptions
 from logcells.schema import CELL_KEY
 from logcells.sinks.cell_table import CellTable, Load
+from logcells.sources.log_files import with_positions
 from logcells.streaming.batches import for_each_batch_once
 
 
@@ -38,14 +39,22 @@ def ingest_pipe_lines(
     name: str = "pipe-stream",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert pipe-delimited lines, each with its own ``line_id``; the greatest wins a cell."""
-    return _ingest(
-        lines, table, lambda batch: feeds.numbered_pipe_load(batch, options), name, interval
-    )
+    """Upsert pipe-delimited lines; rejected lines are quarantined with their batch.
+
+    Of numbered lines, the greatest ``line_id`` wins a cell. Of those from
+    :func:`~logcells.sources.streams.log_stream`, the greatest file path and then the later line.
+    """
+
+    def to_load(batch: DataFrame) -> Load:
+        if "line_id" in batch.columns:
+            return feeds.numbered_pipe_load(batch, options)
+        return feeds.pipe_load(with_positions(batch), options)
+
+    return _ingest(lines, table, to_load, name, interval)
 
 
 def pipe_cell_states(table: CellTable) -> DataFrame:
-    """The cells that :func:`ingest_pipe_lines` wrote, with the last line and number of lines."""
+    """The cells that numbered pipe lines wrote, with the last line and the number of lines."""
     cells = current_cells(table.versions(), write_count=F.sum("writes"))
     return cells.select(*CELL_KEY, "cell_value", F.col("seq").alias("last_line_id"), "write_count")
 

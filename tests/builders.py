@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -54,6 +55,12 @@ def values(cells: DataFrame) -> dict[tuple[str, str], str]:
     return found
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def cells_by_file(folder: str) -> list[list[tuple[bytes, ...]]]:
     """The cells of each non-empty Parquet file below a folder, as bytes and in file order."""
     files = []

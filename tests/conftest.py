@@ -35,6 +35,14 @@ def odd_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """The sample datasets without rows, but for the regions."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    odd_data.write_empty(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    return folder
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> CellTable:
     """An empty table with four regions."""

@@ -35,6 +35,13 @@ def write(sample_dir: str, folder: str) -> None:
         pq.write_table(pa.concat_tables([extra, sample]), dataset_path(folder, name))
 
 
+def write_empty(sample_dir: str, folder: str) -> None:
+    for name in SCHEMAS:
+        sample = pq.read_table(dataset_path(sample_dir, name))
+        kept = sample if name == "store_regions" else sample.slice(0, 0)
+        pq.write_table(kept, dataset_path(folder, name))
+
+
 def _numbered(id_column: str, rows: list[dict]) -> list[dict]:
     return [{id_column: number, **row} for number, row in enumerate(rows, _FIRST_ID)]
 

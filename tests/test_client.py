@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PythonException
 
 from logcells.operators import keyed_records
-from logcells.plans.loads import deliver_records
+from logcells.plans.loads import deliver_logs, deliver_records
 from logcells.sinks.client import RecordingClient, deliver, recorded_deliveries
 from logcells.sources.literals import literal_records
+from tests.builders import write_logs
 from tests.compare import assert_rows
 
 
@@ -51,6 +52,15 @@ def test_every_valid_record_is_sent_and_the_others_are_quarantined(spark, tmp_pa
     assert_rows(quarantined.select("input_id", "reason"), [(2, "null_field")])
 
 
+def test_of_logs_only_the_winning_values_are_sent(spark, tmp_path):
+    folder = write_logs(tmp_path / "pipe", {"a.log": ["k|q|3"], "b.log": ["k|q|2", "k|q|1", "k|"]})
+    store = str(tmp_path / "store")
+    connect = partial(RecordingClient, store)
+    assert deliver_logs(spark, "pipe", folder, connect, "t", f"{tmp_path}/bad") == 1
+    assert_rows(recorded_deliveries(spark, store, "t"), [("k", "ext", "q", "1", 1)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad/*/rejects").select("content"), [("k|",)])
+
+
 def test_a_failed_batch_is_sent_again_and_every_connection_is_closed(cells, tmp_path):
     assert deliver(cells, failing_client(tmp_path, 3), "t", batch_size=2, backoff_seconds=0) == 10
     connections = [path.read_text().split() for path in tmp_path.glob("t-*")]

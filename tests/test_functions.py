@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from bisect import bisect_right
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from logcells.functions import keys, text, times
+from logcells.functions import json_text, keys, text, times
 from logcells.operators import pipe_logs, regions
 from tests import plain_model as model
 from tests.builders import line_rows
@@ -37,6 +38,23 @@ def test_md5_of_a_byte_slice(spark):
     assert found == {"aé甲": hashlib.md5("aé甲".encode()[1:4]).hexdigest()}
 
 
+def test_a_document_that_needs_no_mask_keeps_its_numbers(spark):
+    rng = random.Random(11)
+
+    def digits(most: int) -> str:
+        return "".join(rng.choices("00123456789", k=rng.randint(1, most)))
+
+    numbers = {f"{rng.choice(['', '-'])}{int(digits(9))}.{digits(5)}" for _ in range(20_000)}
+    documents = {f"[ {number}]": number for number in [*numbers, "-0", "1e2", "9" * 30]}
+
+    def first_element(document):
+        return F.when(json_text.needs_no_mask(document), F.from_json(document, "array<string>")[0])
+
+    read = {key: text for key, text in apply(spark, first_element, documents).items() if text}
+    assert len(read) > len(documents) / 2
+    assert read.items() <= documents.items()
+
+
 def test_only_exact_real_times_are_read(spark):
     good = ["2024-02-29T23:59:59", "2025-03-09T02:30:00", "1582-10-10T00:00:00"]
     bad = [

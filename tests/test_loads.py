@@ -113,6 +113,15 @@ def test_a_restart_goes_on_with_the_first_unfinished_load(spark, table, json_fol
     assert_rows(table.rejects().groupBy("feed").count(), [("json", 2), ("records", 1)])
 
 
+def test_a_backfill_writes_the_devices_own_values_and_nothing_else(table, tmp_path):
+    line = log_line(data={"device": {"net": "4g", "os": "x"}}, list=[{"net": "wifi"}])
+    folder = write_logs(tmp_path / "json", {"1.log": [line, "torn"]})
+    loads.load(table, LoadRequest("json", "bulk", folder))
+    backfill = loads.backfill_device_values(folder, table)
+    assert values(table.cells()) == model.latest_cells([line], device_values="device")
+    assert (table.versions_in([backfill]).count(), table.rejects().count()) == (2, 1)
+
+
 def test_rejected_ad_records_are_quarantined(spark, table):
     sound = {"uid": "u", "event_type": "show", "time_text": "2025-03-01T00:00:00"}
     changes = [{}, {"time_text": "2025-02-30T00:00:00"}, {"uid": " "}, {"event_type": None}]

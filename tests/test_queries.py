@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from logcells.cli import QUERIES
 from logcells.queries import sql
+from tests.builders import plan_of
 from tests.compare import assert_matches_sql
 
+WITH_SQL = sorted(QUERIES.keys() & sql.files().keys())
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_and_pairs_no_rows_blindly(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert_matches_sql(result, sql.statement(name), odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.files().keys()))
-def test_query_matches_its_sql(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql.statement(name), odd_dir)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_without_input(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
 
 
 def test_only_estimates_and_models_lack_sql():

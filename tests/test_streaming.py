@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from logcells.plans import maintenance
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA
-from logcells.sources.streams import parquet_stream
+from logcells.sources.streams import log_stream, parquet_stream
 from logcells.streaming import batches, click_match, dedup, hourly_counts, ingest
 from tests import plain_model as model
-from tests.builders import TI, cell_load, killed_at_commit, log_line, values
+from tests.builders import TI, cell_load, killed_at_commit, log_line, values, write_logs
 from tests.compare import assert_rows
 
 
@@ -76,6 +76,22 @@ def test_pipe_upsert_keeps_the_greatest_line_also_across_a_compaction(table, inb
     assert_rows(table.rejects().select("input_id"), [(6,)])
 
 
+def test_text_logs_are_streamed_from_nested_folders(spark, table, tmp_path):
+    root = tmp_path / "logs [new]"
+    write_logs(root / "json", {"a/b c.log": [log_line(), "torn"], "backlog": [log_line(uid="x")]})
+    json_lines = log_stream(spark, str(root / "json"), ".log")
+    ingest.ingest_json_lines(json_lines, table).awaitTermination()
+    for late_file in ({"z/log": ["k|q|9", "k|q|1"]}, {"a/log": ["k|q|5", "k|r|5"]}):
+        pipe_lines = log_stream(spark, write_logs(root / "pipe", late_file), "log")
+        ingest.ingest_pipe_lines(pipe_lines, table).awaitTermination()
+    expected = {**model.latest_cells([log_line()]), ("k", "q"): "1", ("k", "r"): "5"}
+    assert values(table.cells()) == expected
+    assert_rows(table.rejects().select("file_path", "content"), [("a/b c.log", "torn")])
+
+    dedup.deduplicate_lines(json_lines, str(tmp_path / "distinct")).awaitTermination()
+    assert dedup.read_distinct_lines(spark, str(tmp_path / "distinct")).count() == 1
+
+
 def test_hourly_counts_take_late_lines_and_survive_folding(spark, inbox, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "FOLD_AT_PARTS", 2)
     path = str(tmp_path / "counts")
