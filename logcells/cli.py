@@ -228,6 +228,7 @@ _ARGUMENTS = {
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per job, named and described like its function."""
     parser = ArgumentParser(prog="logcells", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
@@ -240,6 +241,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logcells").setLevel(logging.INFO)

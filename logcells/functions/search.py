@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from logcells.functions.evaluation import with_fields_of
 
 
-def with_range_no(rows: DataFrame, name: str, value: Column, bounds: Column, size: int) -> DataFrame:
+def with_range_no(
+    rows: DataFrame, name: str, value: Column, bounds: Column, size: int
+) -> DataFrame:
     """Add how many of ``size`` ascending ``bounds`` are less than or equal to ``value``.
 
     Each halving is a projection of its own. Spark compiles these into one loop body, where it
-    would interpret the same steps written with ``aggregate``, at ten times the cost.
+    would interpret the same steps written with ``aggregate``, at several times the cost.
     """
     sought, found = F.col("_sought"), F.col("_found")
     searched = rows.withColumns({"_sought": value, "_found": F.lit(0)})

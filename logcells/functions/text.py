@@ -24,10 +24,12 @@ def not_empty(text: Column) -> Column:
 
 
 def or_empty(text: Column) -> Column:
+    """The text, or the empty text for null."""
     return F.coalesce(text, F.lit(""))
 
 
 def null_if_blank(text: Column) -> Column:
+    """The text, untrimmed, or null if it is blank."""
     return F.when(not_blank(text), text)
 
 

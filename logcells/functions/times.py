@@ -38,14 +38,17 @@ def from_epoch_millis(millis: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
+    """The whole seconds from the epoch to a UTC time."""
     return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '1' SECOND"))
 
 
 def epoch_micros(time: Column) -> Column:
+    """The microseconds from the epoch to a UTC time."""
     return F.call_function("div", time - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def start_of_hour(time: Column) -> Column:
+    """The time rounded down to its hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 

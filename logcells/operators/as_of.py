@@ -38,8 +38,8 @@ def nearest_match(
     usable = usable.withColumn("turn", is_candidate if forward else ~is_candidate)
 
     order = ["second", "turn", "event_id"]
-    events = with_slices(usable, keys, order).distinct()
-    events = events.withColumn("offer", F.when(is_candidate, F.struct("event_id", "second", *carry)))
+    offer = F.when(is_candidate, F.struct("event_id", "second", *carry))
+    events = with_slices(usable, keys, order).distinct().withColumn("offer", offer)
     direction = {"following" if forward else "previous": {"match": "offer"}}
     in_reach = F.abs(F.col("second") - F.col("match.second")) <= within_seconds
     return (

@@ -266,10 +266,10 @@ def _sorted_cells(device_values: DeviceValues) -> Column:
     """All cells of a line, by qualifier and then in the order in which they are written."""
 
     def sortable(item: Column, item_no: Column) -> Column:
-        return F.transform(
-            _cells_of_item(item, device_values),
-            lambda cell, no: F.struct(cell.qualifier, item_no.alias("item_no"), no, cell.cell_value),
-        )
+        def with_place(cell: Column, cell_no: Column) -> Column:
+            return F.struct(cell.qualifier, item_no.alias("item_no"), cell_no, cell.cell_value)
+
+        return F.transform(_cells_of_item(item, device_values), with_place)
 
     return F.sort_array(F.flatten(F.transform("items", sortable)))
 

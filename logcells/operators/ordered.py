@@ -95,9 +95,8 @@ def scan_in_order(
         carried[carry] = F.expr(f"{step}(`{carry}`) IGNORE NULLS").over(over_slices)
         combined[name] = F.coalesce(name, carry)
 
-    carries = (
-        sliced.where(F.col(SLICE) != _UNCUT).groupBy(*keys, SLICE).agg(*summary).withColumns(carried)
-    )
+    summaries = sliced.where(F.col(SLICE) != _UNCUT).groupBy(*keys, SLICE).agg(*summary)
+    carries = summaries.withColumns(carried)
     scanned = sliced.withColumns(local).join(carries, [*keys, SLICE], "left")
     return scanned.withColumns(combined).drop(*carried)
 

@@ -105,10 +105,11 @@ def _range_ends(requests: DataFrame) -> DataFrame:
 
     identity = keys.identity_text([F.col(name) for name in keys.ID_FIELDS], F.col("event_type"))
     digits = F.substring(keys.identity_hash(identity), 1, 8)
+    ends = F.array(end("from_time", datetime.min, True), end("to_time", datetime.max, False))
     return requests.select(
         "request_id",
         F.when(F.isnotnull("event_type"), digits).otherwise("").alias("hash"),
-        F.inline(F.array(end("from_time", datetime.min, True), end("to_time", datetime.max, False))),
+        F.inline(ends),
     )
 
 

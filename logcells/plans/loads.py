@@ -143,7 +143,7 @@ def deliver_logs(
     quarantine_root: str,
     options: LoadOptions = DEFAULTS,
 ) -> int:
-    """Send the cells of a folder of "json" or "pipe" logs to an external store; return their number.
+    """Send the cells of "json" or "pipe" logs to an external store; return their number.
 
     Tasks write side by side, so only each cell's winning value is sent. That also spares the store
     the many writes to a hot row. Rejected lines go to a new folder below ``quarantine_root``.

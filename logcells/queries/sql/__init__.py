@@ -1,4 +1,4 @@
-"""The queries stated a second time, as plain DuckDB SQL, to check the Spark jobs against.
+"""The queries stated a second time, as plain DuckDB SQL, for tests to compare them with.
 
 The SQL favours being obviously right over being fast. A file's ``-- uses:`` line names the other
 files that it reads as tables. DuckDB respells JSON numbers and refuses text after an object, so

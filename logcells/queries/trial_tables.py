@@ -14,6 +14,7 @@ from logcells.storage import scratch_folder
 
 
 def empty_table(spark: SparkSession, split_points: Iterable[str] = SALTS) -> CellTable:
+    """A new table without cells."""
     return CellTable.create(spark, scratch_folder(spark, "table"), split_points)
 
 

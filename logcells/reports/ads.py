@@ -82,6 +82,7 @@ def conversion_funnel(records: DataFrame) -> DataFrame:
         F.lit(list(range(stages + 1))), lambda entered: F.aggregate("marks", entered, advance)
     )
     hours = F.sort_array(F.collect_list(F.struct("hour", exits.alias("exits"))))
+    users = [F.count_if(F.col("done") > no).alias(name) for no, name in enumerate(FUNNEL.values())]
     return (
         ad_records.with_time(records)
         .where(not_empty(F.col("uid")) & not_empty(F.col("advertiser")))
@@ -90,15 +91,16 @@ def conversion_funnel(records: DataFrame) -> DataFrame:
         .groupBy("advertiser", "uid")
         .agg(F.aggregate(hours, F.lit(0), lambda done, hour: hour.exits[done]).alias("done"))
         .groupBy("advertiser")
-        .agg(*(F.count_if(F.col("done") > no).alias(name) for no, name in enumerate(FUNNEL.values())))
+        .agg(*users)
     )
 
 
 def install_attribution(records: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """Credit each install to the last valid click of that user for that app, within a day."""
+    is_install = F.col("event_type") == "install"
     is_click = (F.col("event_type") == "click") & ~_is_invalid()
     keys, carry = ["uid", "redirect_app_id"], ["creative", "flow_owner"]
-    timeline = ad_records.timeline(records, F.col("event_type") == "install", is_click, keys + carry)
+    timeline = ad_records.timeline(records, is_install, is_click, keys + carry)
     return nearest_match(timeline, keys, within_seconds, carry=carry).select(
         F.col("event_id").alias("install_id"),
         F.col("match.event_id").alias("click_id"),

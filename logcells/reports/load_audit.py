@@ -92,7 +92,7 @@ def host_forecast(cells_by_feed: Mapping[str, DataFrame], listing: DataFrame) ->
 
 
 def outcomes(table: CellTable, load: Commit) -> DataFrame:
-    """Every cell just after a load, as ``untouched``, ``inserted``, ``updated`` or ``unchanged``."""
+    """Every cell just after a load: ``untouched``, ``inserted``, ``updated`` or ``unchanged``."""
     versions = table.versions(load.number)
     before = F.col("before")
     outcome = (
@@ -112,7 +112,7 @@ def cells_after(table: CellTable, load: Commit) -> DataFrame:
 
 
 def written_rows(table: CellTable, load: Commit) -> DataFrame:
-    """The rows that a load wrote to, whole, with their number of writes and whether they existed."""
+    """The whole rows that a load wrote to, their number of writes, and whether they existed."""
     in_load = F.col("load_no") == load.number
     cells = current_cells(
         table.versions_around(load),

@@ -57,12 +57,15 @@ class StagedLoad:
         return staged
 
     def path(self, dataset: str) -> str:
+        """The folder of one of the staged datasets."""
         return f"{self.folder}/{dataset}"
 
     def cells(self) -> DataFrame:
+        """The cells as the staged files hold them."""
         return storage.read_parquet(self.spark, [self.path(CELLS)], CELL_SCHEMA)
 
     def rejects(self) -> DataFrame:
+        """The input that was quarantined, with the reason."""
         paths = [self.path(REJECTS)] if REJECTS in self.sizes else []
         return storage.read_parquet(self.spark, paths, REJECT_SCHEMA)
 

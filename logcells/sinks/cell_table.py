@@ -97,6 +97,7 @@ class CellTable:
 
     @property
     def path(self) -> str:
+        """The table's folder, with its scheme."""
         return self.log.root
 
     @property

@@ -112,6 +112,7 @@ class RecordingClient:
         self._files.create_dir(self._folder)
 
     def put(self, writes: Sequence[Write]) -> None:
+        """Keep the writes as one Parquet file, which appears whole."""
         name = f"{uuid.uuid4().hex}.parquet"
         draft = f"{self._folder}/.{name}"
         columns = [pa.array(values, pa.string()) for values in zip(*writes)]

@@ -58,6 +58,7 @@ class CommitLog:
         return commits
 
     def find(self, name: str) -> Commit | None:
+        """The commit of this name, if there has been one."""
         return next((commit for commit in self.commits() if commit.name == name), None)
 
     def live(self, dataset: str, as_of: int | None = None) -> list[Commit]:
@@ -67,6 +68,7 @@ class CommitLog:
         return [commit for commit in listing if commit.number > superseded]
 
     def folders(self, dataset: str, commits: Sequence[Commit]) -> list[str]:
+        """The full paths that ``commits`` list for a dataset."""
         return [f"{self.root}/{folder}" for commit in commits for folder in commit.folders[dataset]]
 
     def read(self, dataset: str, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -75,6 +77,7 @@ class CommitLog:
         return storage.read_parquet(self.spark, self.folders(dataset, chosen), schema)
 
     def new_folder(self) -> str:
+        """A path that no job has used, to write the datasets of the next commit to."""
         return f"{self.data_root}/{storage.new_job_id()}"
 
     def commit(

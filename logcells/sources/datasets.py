@@ -26,10 +26,12 @@ _SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
 
 
 def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies: a Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the datasets in :data:`SCHEMAS`."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 

@@ -116,7 +116,7 @@ def scan_options(suffixes: Sequence[str]) -> dict[str, str]:
 
 
 def as_lines(text: DataFrame, root: str) -> DataFrame:
-    """A text scan as ``file_path`` below ``root``, ``raw_line``, and the offset of its ``block``."""
+    """A text scan as ``file_path`` below ``root``, ``raw_line`` and its ``block``'s offset."""
     return text.select(
         _relative(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("value").alias("raw_line"),

@@ -59,6 +59,7 @@ class MergedDataset:
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
+        """The merged results of all published batches."""
         return self.merge(self.log.read(self.name, self.schema))
 
     def add(

@@ -37,7 +37,7 @@ def match_clicks(records: DataFrame, path: str, interval: str | None = None) ->
         written = write_datasets(matches.log.new_folder(), {_EVENTS: events})
         events = storage.read_parquet(matches.log.spark, written[_EVENTS], events.schema)
         slots = _slots_of(events)
-        timeline = _with_stored_neighbours(events, slots, matches.log)
+        timeline = _with_stored_partners(events, slots, matches.log)
         found = nearest_match(timeline, CLICK_KEYS, CLICK_SECONDS).select(
             F.col("event_id").alias("click_id"),
             F.col("match.event_id").alias("show_id"),
@@ -59,7 +59,8 @@ def _matches(spark: SparkSession, path: str) -> MergedDataset:
 
 def _best_per_click(matches: DataFrame) -> DataFrame:
     best = F.max(F.struct(-F.col("lag_seconds"), "show_id", "lag_seconds")).alias("best")
-    return matches.groupBy("click_id").agg(best).select("click_id", "best.show_id", "best.lag_seconds")
+    clicks = matches.groupBy("click_id").agg(best)
+    return clicks.select("click_id", "best.show_id", "best.lag_seconds")
 
 
 def _slot() -> Column:
@@ -72,7 +73,7 @@ def _slots_of(events: DataFrame) -> list[int] | None:
     return sorted(row.slot for row in slots) if len(slots) <= MAX_LISTED_SLOTS else None
 
 
-def _with_stored_neighbours(events: DataFrame, slots: list[int] | None, log: CommitLog) -> DataFrame:
+def _with_stored_partners(events: DataFrame, slots: list[int] | None, log: CommitLog) -> DataFrame:
     """Add the stored events that could be partners of the new ones."""
     commits = log.live(_EVENTS)
     if slots is not None:

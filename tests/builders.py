@@ -32,7 +32,8 @@ def log_line(ti: object = TI, data: Mapping | None = None, **ext: object) -> str
 
 
 def line_rows(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame([(no, "a.log", line) for no, line in enumerate(lines)], LINE_SCHEMA)
+    rows = [(no, "a.log", line) for no, line in enumerate(lines)]
+    return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
 def cell_load(spark: SparkSession, *cells: tuple[str, str, str]) -> Load:

@@ -68,9 +68,10 @@ def _json_lines() -> list[dict]:
 
 
 def _pipe_lines() -> list[dict]:
+    hot_cell = [f"hot|n|{n}" for n in range(150)]
     files = {
-        "pipe/z/a b.log": ["﻿k|q|marked", "k|q|1", "k||v", "k|e||x", "ｒ|q|v", "🌱|q|v"],
-        "pipe/z/a!.log": ["k|q|9", "k|q|2", "a|a|1", "a|a b|1", *(f"hot|n|{n}" for n in range(150))],
+        "pipe/z/a b.log": ["\ufeffk|q|marked", "k|q|1", "k||v", "k|e||x", "ｒ|q|v", "🌱|q|v"],
+        "pipe/z/a!.log": ["k|q|9", "k|q|2", "a|a|1", "a|a b|1", *hot_cell],
         "pipe/z/b.log": ["k|q|refused", "", "k|q|", "|q|v"],
     }
     return [{"file_path": path, "raw_line": line} for path in files for line in files[path]]
@@ -99,7 +100,7 @@ def _versions() -> list[dict]:
         cells = {"uid": "hot", "type": "show", "time": time.isoformat(timespec="seconds")}
         return [(key, qualifier, value, _NOON) for qualifier, value in cells.items()]
 
-    millisecond = timedelta(milliseconds=1)
+    millisecond, microsecond = timedelta(milliseconds=1), timedelta(microseconds=1)
     edges = [datetime(2025, 3, 3, 6), datetime(2025, 3, 4), datetime(2025, 3, 4, 18)]
     times = [
         *(edge + step * millisecond for edge in edges for step in (-1, 0)),
@@ -112,7 +113,7 @@ def _versions() -> list[dict]:
     versions = [
         *(version for time in times for version in event(time)),
         *((key, "time", "2025-03-03T12:00:00", _NOON) for key in look_alikes),
-        *(("hot", "n", str(n // 3 % 2), _NOON + timedelta(microseconds=n // 2)) for n in range(500)),
+        *(("hot", "n", str(n // 3 % 2), _NOON + n // 2 * microsecond) for n in range(500)),
         ("future", "q", "ahead of any load", datetime(2999, 1, 1)),
         ("edge", "q", "kept", datetime(2025, 3, 5)),
         ("edge", "q", "", datetime(2025, 3, 5, microsecond=1)),
@@ -143,7 +144,10 @@ def _ad_records() -> list[dict]:
     return [
         *(event(uid, stage, 0) for uid in ("same-second", "", None, " ") for stage in stages),
         *(event("backwards", stage, -4_000 * no) for no, stage in enumerate(stages)),
-        *(event("hot", stages[n * 7 % 11 % 4], n * 97 % 9_000, "01"[n % 5 > 0]) for n in range(200)),
+        *(
+            event("hot", stages[n * 7 % 11 % 4], n * 97 % 9_000, "01"[n % 5 > 0])
+            for n in range(200)
+        ),
         event("edge", "show", 0),
         event("edge", "show", 0),
         event("edge", "click", 1_800),

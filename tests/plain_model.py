@@ -76,7 +76,7 @@ def _node(tokens: list[str], start: int) -> tuple[Node, int]:
 def is_blank(text: str | None) -> bool:
     return all(
         char in "\t\n\v\f\r\x1c\x1d\x1e\x1f"
-        or (unicodedata.category(char).startswith("Z") and char not in "\xa0  ")
+        or (unicodedata.category(char).startswith("Z") and char not in "\xa0\u2007\u202f")
         for char in text or ""
     )
 

@@ -27,7 +27,10 @@ def test_a_new_table_is_empty_readable_and_split_at_the_salts(spark, tmp_path):
 
 
 def test_a_load_beats_any_stored_version_and_a_name_is_loaded_once(spark, table, tmp_path):
-    stored = [("k", "ext", "q", "z", datetime(2999, 1, 1)), ("k", "ext", "r", "", datetime(2025, 1, 1))]
+    stored = [
+        ("k", "ext", "q", "z", datetime(2999, 1, 1)),
+        ("k", "ext", "r", "", datetime(2025, 1, 1)),
+    ]
     spark.createDataFrame(stored, VERSION_SCHEMA).write.parquet(str(tmp_path / "old"))
     table.adopt(str(tmp_path / "old"), "old")
     first = table.upsert(cell_load(spark, ("k", "q", "a")), "daily")
@@ -97,7 +100,8 @@ def test_restore_undoes_a_bad_load(spark, table):
 
 def test_purging_again_removes_nothing(spark, table):
     old, new = "0a|2025-03-03 23:59:59:999|000000", "0a|2025-03-04 00:00:00:000|000000"
-    table.upsert(cell_load(spark, (old, "a", ""), (old, "b", ""), (new, "a", ""), ("guest", "a", "")))
+    cells = [(old, "a", ""), (old, "b", ""), (new, "a", ""), ("guest", "a", "")]
+    table.upsert(cell_load(spark, *cells))
     cutoff = datetime(2025, 3, 4)
     assert_rows(maintenance.purge(table, cutoff), [("0a", 1, 1, 2, 1), ("unsalted", 0, 1, 0, 1)])
     assert_rows(maintenance.purge(table, cutoff), [("0a", 0, 1, 0, 1), ("unsalted", 0, 1, 0, 1)])

@@ -34,7 +34,12 @@ def test_a_query_shows_its_first_rows(spark, data_dir, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["stage-json", "logs"], ["upsert-pipe", "a", "b", "table"], ["load", "xml", "bulk", "a", "t"]],
+    [
+        [],
+        ["stage-json", "logs"],
+        ["upsert-pipe", "a", "b", "table"],
+        ["load", "xml", "bulk", "a", "t"],
+    ],
 )
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):

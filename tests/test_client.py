@@ -65,7 +65,8 @@ def test_a_failed_batch_is_sent_again_and_every_connection_is_closed(cells, tmp_
     assert deliver(cells, failing_client(tmp_path, 3), "t", batch_size=2, backoff_seconds=0) == 10
     connections = [path.read_text().split() for path in tmp_path.glob("t-*")]
     assert [notes[-1] for notes in connections] == ["closed"] * 3
-    assert sorted(key for notes in connections for key in notes[:-1]) == [f"k{n}" for n in range(10)]
+    sent = sorted(key for notes in connections for key in notes[:-1])
+    assert sent == [f"k{n}" for n in range(10)]
 
 
 def test_a_write_that_keeps_failing_fails_the_job(cells, tmp_path):

@@ -83,7 +83,7 @@ def test_keys_that_only_look_salted_have_no_time(spark):
 
 @pytest.mark.parametrize("points", [(), ("m",), ("a", "a b", "ｒ", "🌱"), keys.SALTS])
 def test_a_key_belongs_to_the_last_region_that_starts_at_or_before_it(spark, points):
-    row_keys = [" ", "0", "00", "00|x", "9g", "A", "a", "a!", "ff", "fe￿", "m", "ｒｒ", "🌱"]
+    row_keys = [" ", "0", "00", "00|x", "9g", "A", "a", "a!", "ff", "fe\uffff", "m", "ｒｒ", "🌱"]
     starts = ["", *points]
     encoded = [start.encode() for start in starts]
     cells = spark.createDataFrame([(key,) for key in row_keys], "row_key string")
@@ -108,4 +108,5 @@ def test_pipe_lines(spark):
         *((line, "too_few_fields", None, None, None) for line in ("", "k", "k|q|", "k|q|||", "||")),
     ]
     parsed = pipe_logs.parse(line_rows(spark, [row[0] for row in expected]))
-    assert_rows(parsed.select("raw_line", "verdict", "row_key", "qualifier", "cell_value"), expected)
+    columns = parsed.select("raw_line", "verdict", "row_key", "qualifier", "cell_value")
+    assert_rows(columns, expected)

@@ -15,7 +15,7 @@ from tests.compare import assert_rows
 
 VERDICTS = [
     ("", "blank_line"),
-    (" \t \x1c", "blank_line"),
+    (" \t\u2003\x1c", "blank_line"),
     ("\xa0", "malformed"),
     ("not json", "malformed"),
     ("[1]", "malformed"),
@@ -34,11 +34,12 @@ VERDICTS = [
     (log_line(-62_135_596_800_001), "no_time"),
     (log_line(data={"ext": "{}", "device": {"os": "x"}}), "no_ext"),
     (log_line(data={"ext": {"uid": "u"}, "device": '{"os":"x"}'}), "no_list"),
-    (log_line(uid=" ", tid="　", uid2=None), "no_identity"),
+    (log_line(uid=" ", tid="\u3000", uid2=None), "no_identity"),
     (log_line(type="\n", list=None), "no_type"),
     *((log_line(list=value), "bad_list") for value in (None, {}, "[{}]", 1)),
     *((log_line(data={"device": value}), "bad_device") for value in (None, "{}", [], "")),
-    *((log_line(ti), "accepted") for ti in (0, -1, "-12", 1.75, -1.75, 1.7e12, 253_402_300_799_999)),
+    *((log_line(ti), "accepted") for ti in (0, -1, "-12", 1.75, -1.75, 1.7e12)),
+    (log_line(253_402_300_799_999), "accepted"),
     (log_line(-62_135_596_800_000), "accepted"),
     (log_line(-12_219_724_800_000), "accepted"),
     (log_line(uid=None, tid2=0), "accepted"),
@@ -50,7 +51,8 @@ VERDICTS = [
     (log_line(note="é\\" * 20_000).replace('"pos":1', '"pos":1.10'), "accepted"),
 ]
 
-_NUMBERS = ["1", "-0", "2.0", "1.50", "1E3", "1e-7", "0.0001", "12345678.5", "1" * 25, "0.1" + "23" * 12]
+_LONG_NUMBERS = ["1" * 25, "0.1" + "23" * 12]
+_NUMBERS = ["1", "-0", "2.0", "1.50", "1E3", "1e-7", "0.0001", "12345678.5", *_LONG_NUMBERS]
 _STRINGS = [
     *(json.dumps(text, ensure_ascii=False) for text in ("", " ", "a b", "🌱", "{}", '"1.50\\#"')),
     *(json.dumps(text) for text in ("\n", "é🌱", "\\", "1.50\\#", "\x1c", "null", "%s")),
@@ -72,7 +74,9 @@ def _random_lines(count: int) -> list[str]:
 
     def members(depth: int, *fixed: str) -> str:
         keys = rng.sample(_KEYS, rng.randrange(4))
-        pairs = [f"{json.dumps(key, ensure_ascii=rng.random() < 0.5)}:{value(depth)}" for key in keys]
+        pairs = [
+            f"{json.dumps(key, ensure_ascii=rng.random() < 0.5)}:{value(depth)}" for key in keys
+        ]
         return "{" + rng.choice([",", " ,\t"]).join([*pairs, *fixed]) + "}"
 
     def line() -> str:
@@ -105,8 +109,8 @@ def test_envelopes_keep_values_as_written(spark):
         if model.verdict(line) not in json_logs.NO_ENVELOPE:
             root = model.parse(line)
             data = root["data"]
-            texts = data["v"].text, data["v2"].text, data["device"].texts(), data["ext"].texts("list")
-            expected.append((no, model.event_time(root), *texts))
+            maps = data["device"].texts(), data["ext"].texts("list")
+            expected.append((no, model.event_time(root), data["v"].text, data["v2"].text, *maps))
     envelopes = json_logs.envelopes(line_rows(spark, LINES))
     columns = envelopes.select("line_id", "event_time", "v", "v2", "device", "ext")
     assert_rows(columns, expected)
@@ -152,7 +156,11 @@ def test_item_cells(events, device_values):
     cells = log_cells.item_cells(events, device_values)
     assert_rows(
         cells.select("line_id", "item_no", "group_no", "row_key", "qualifier", "cell_value"),
-        [(no, *cell) for no, ln in enumerate(LINES) for cell in model.item_cells(ln, device_values)],
+        [
+            (no, *cell)
+            for no, line in enumerate(LINES)
+            for cell in model.item_cells(line, device_values)
+        ],
     )
 
 
@@ -169,11 +177,14 @@ def test_row_mutations_keep_the_last_group(events):
 
 
 def test_keyed_columns_are_cumulative_and_their_copies_are_counted(events):
+    def columns_until(last: int, cells: list[tuple]) -> list[dict]:
+        return [{"qualifier": q, "cell_value": v} for q, i, _, v in sorted(cells) if i <= last]
+
     by_line = defaultdict(list)
     for no, item_no, group_no, key, qualifier, value in CELLS:
         by_line[no, key].append((qualifier, item_no, group_no, value))
     lists = [
-        (no, last, key, [{"qualifier": q, "cell_value": v} for q, i, _, v in sorted(cells) if i <= last])
+        (no, last, key, columns_until(last, cells))
         for (no, key), cells in by_line.items()
         for last in {cell[1] for cell in cells}
     ]

@@ -94,7 +94,11 @@ def test_the_greatest_file_and_then_the_later_line_wins(table, tmp_path):
 
 
 def test_a_restart_goes_on_with_the_first_unfinished_load(spark, table, json_folder, tmp_path):
-    records = [("abc", ("ext", "type", "login")), ("ccc", ("ext", "n", 7)), ("x", ("other", "q", 1))]
+    records = [
+        ("abc", ("ext", "type", "login")),
+        ("ccc", ("ext", "n", 7)),
+        ("x", ("other", "q", 1)),
+    ]
     pipe_folder = write_logs(tmp_path / "pipe", {"log": ["abc|type|zzz", "abc|town|x"]})
     requests = [
         LoadRequest("json", "bulk", json_folder, "json"),
@@ -108,7 +112,11 @@ def test_a_restart_goes_on_with_the_first_unfinished_load(spark, table, json_fol
     assert [commit.name for commit in table.log.commits()] == ["json", "pipe", "records"]
     assert_rows(
         load_audit.last_writers(table).where("written_by <> 'json'"),
-        [("abc", "type", "login", "records"), ("abc", "town", "x", "pipe"), ("ccc", "n", "7", "records")],
+        [
+            ("abc", "type", "login", "records"),
+            ("abc", "town", "x", "pipe"),
+            ("ccc", "n", "7", "records"),
+        ],
     )
     assert_rows(table.rejects().groupBy("feed").count(), [("json", 2), ("records", 1)])
 
@@ -126,7 +134,8 @@ def test_rejected_ad_records_are_quarantined(spark, table):
     sound = {"uid": "u", "event_type": "show", "time_text": "2025-03-01T00:00:00"}
     changes = [{}, {"time_text": "2025-02-30T00:00:00"}, {"uid": " "}, {"event_type": None}]
     rows = [{"ad_event_id": no, **sound, **change} for no, change in enumerate(changes)]
-    loads.load(table, LoadRequest("ad_records", "upsert", spark.createDataFrame(rows, AD_RECORD_SCHEMA)))
+    records = spark.createDataFrame(rows, AD_RECORD_SCHEMA)
+    loads.load(table, LoadRequest("ad_records", "upsert", records))
     reasons = table.rejects().select("input_id", "reason")
     assert_rows(reasons, [(1, "no_time"), (2, "no_identity"), (3, "no_type")])
     assert table.cells().count() == 3
@@ -141,7 +150,8 @@ def test_unknown_requests_and_schemas_are_refused(spark, table):
         LoadOptions(on_malformed="ignore")
     with pytest.raises(ValueError, match="own name"):
         loads.load_in_order(table, [LoadRequest("json", "bulk", "/logs")])
-    wrong = spark.createDataFrame([], "record_id bigint, row_key int, cell struct<qualifier: string>")
+    wrong_schema = "record_id bigint, row_key int, cell struct<qualifier: string>"
+    wrong = spark.createDataFrame([], wrong_schema)
     with pytest.raises(ValueError, match="row_key must be string.*cell.cell_value .* missing"):
         loads.load(table, LoadRequest("records", "upsert", wrong))
     with pytest.raises(ValueError, match="flow_owner"):
@@ -173,14 +183,21 @@ def test_daily_runs_take_each_file_once_also_after_a_stop(table, tmp_path):
 
     assert_rows(
         tracked_loads.cells_with_load_day(table).where("qualifier LIKE 'list%'"),
-        [(KEY, "list_pos", "1", date(2025, 3, 11), 3), (KEY, "list_first", "1", date(2025, 3, 8), 1)],
+        [
+            (KEY, "list_pos", "1", date(2025, 3, 11), 3),
+            (KEY, "list_first", "1", date(2025, 3, 8), 1),
+        ],
     )
     assert_rows(table.rejects().select("content"), [("torn",), ("torn too",)])
 
 
 def test_a_bad_line_refuses_its_file_until_it_is_mended(spark, table, tmp_path):
     good = [f"k{number}|q|a" for number in range(300)]
-    files = {"a.log": [*good[:200], "", *good[200:], "|q|v"], "b.log": ["k1|q|z", "k1|q|b"], "c.log": []}
+    files = {
+        "a.log": [*good[:200], "", *good[200:], "|q|v"],
+        "b.log": ["k1|q|z", "k1|q|b"],
+        "c.log": [],
+    }
     folder = write_logs(tmp_path / "pipe", files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         with killed_at_commit(2), pytest.raises(Killed):

@@ -24,7 +24,8 @@ def root(tmp_path) -> str:
 def test_suffixes_pick_files_by_their_own_name_at_any_depth(spark, root):
     with_dot = [("a/1.log", 3, 4), ("a/b {x}/2 +%20[1].log", 1, 3), ("c/empty.log", 0, 0)]
     expected = [(suffix, *file) for suffix in (".log", "log") for file in with_dot]
-    assert_rows(LogFiles(spark, root, [".log", "log"]).sizes(), [*expected, ("log", "c/catalog", 1, 5)])
+    sizes = LogFiles(spark, root, [".log", "log"]).sizes()
+    assert_rows(sizes, [*expected, ("log", "c/catalog", 1, 5)])
     assert LogFiles(spark, root, ".log").count() == 3
 
 

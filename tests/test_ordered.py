@@ -16,15 +16,16 @@ from tests.compare import assert_rows
 
 def test_a_hot_key_is_scanned_in_slices_with_the_same_result(spark):
     rng = random.Random(3)
-    rows = [
-        ("hot" if step % 2 else f"k{rng.randrange(200)}", step, step if rng.random() < 0.01 else None)
-        for step in range(4000)
-    ]
+    rows = []
+    for step in range(4000):
+        key = "hot" if step % 2 else f"k{rng.randrange(200)}"
+        rows.append((key, step, step if rng.random() < 0.01 else None))
     expected = []
     for key, step, _ in rows:
         group = [(other, mark) for name, other, mark in rows if name == key]
-        before = max((mark for other, mark in group if other < step and mark is not None), default=None)
-        after = min((mark for other, mark in group if other > step and mark is not None), default=None)
+        marked = [(other, mark) for other, mark in group if mark is not None]
+        before = max((mark for other, mark in marked if other < step), default=None)
+        after = min((mark for other, mark in marked if other > step), default=None)
         expected.append((step, sum(other for other, _ in group if other <= step), before, after))
 
     frame = spark.createDataFrame(rows, "key string, step int, mark int")
@@ -59,7 +60,8 @@ def test_nearest_match(spark, forward):
     expected = []
     for event_id, user, second, is_candidate in events:
         reach = range(second, second + 6) if forward else range(second - 5, second + 1)
-        near = [(at, no) for no, name, at, ok in events if ok and user and name == user and at in reach]
+        candidates = [(at, no) for no, name, at, ok in events if ok and user and name == user]
+        near = [(at, no) for at, no in candidates if at in reach]
         if not is_candidate:
             expected.append((event_id, (min if forward else max)(near, default=(None, None))[1]))
 
