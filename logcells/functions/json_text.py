@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logcells.functions.maps import map_of_last
+
 _NUMBER = r"[-\d][-+.\deE]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -28,7 +30,9 @@ def needs_no_mask(document: Column) -> Column:
     is_clear = is_ascii & ~document.contains("\\") & ~document.rlike(_OTHER_NUMBER)
     space = F.lit(" ")
     rewritten = F.get_json_object(document, "$")
-    return is_clear | F.replace(rewritten, space).eqNullSafe(F.replace(document, space))
+    comes_back = F.replace(rewritten, space).eqNullSafe(F.replace(document, space))
+    has_surrogate = document.contains("\\uD")
+    return is_clear | (~has_surrogate & comes_back)
 
 
 def mask(document: Column) -> Column:
@@ -42,9 +46,15 @@ def mask(document: Column) -> Column:
 
 
 def members(masked_object: Column) -> Column:
-    """A map from each key of a masked object to its value, which is still masked."""
-    parsed = F.from_json(masked_object, "map<string,string>")
-    return F.transform_keys(parsed, lambda key, _: unmask(key))
+    """A map from each key of a masked object to its value, which is still masked.
+
+    Half of a surrogate pair reads as ``?``, so two keys can become one. The later one then wins.
+    """
+    entries = F.transform(
+        F.map_entries(F.from_json(masked_object, "map<string,string>")),
+        lambda entry: F.struct(unmask(entry.key).alias("key"), entry.value),
+    )
+    return map_of_last(entries, "key")
 
 
 def elements(masked_array: Column) -> Column:
@@ -56,7 +66,7 @@ def unmask(value: Column) -> Column:
     """The text of one masked key, member or element; a JSON null is null."""
     with_numbers = F.regexp_replace(value, rf'"({_NUMBER})\\\\#"', "$1")
     as_string = F.regexp_replace(with_numbers, r'\\(.)|(")', r"\\$1$2")
-    unescaped = F.get_json_object(F.concat(F.lit('["'), as_string, F.lit('"]')), "$[0]")
+    unescaped = elements(F.concat(F.lit('["'), as_string, F.lit('"]')))[0]
     return (
         F.when(~value.contains("\\"), value)
         .when(value.rlike(rf"\A{_NUMBER}\\#\z"), F.substring_index(value, "\\", 1))

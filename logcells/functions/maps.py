@@ -1,0 +1,22 @@
+"""Maps from entries whose keys may repeat, whatever the session's policy on repeated keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logcells.functions.evaluation import using
+
+
+def map_of_last(entries: Column, key_field: str) -> Column:
+    """A map from an array of (key, value) structs, in which each key keeps its last value."""
+
+    def first_of_each_key(latest_first: Column) -> Column:
+        def firsts(keys: Column) -> Column:
+            return F.filter(
+                latest_first, lambda entry, no: F.array_position(keys, entry[key_field]) == no + 1
+            )
+
+        return using(latest_first[key_field], firsts)
+
+    return F.map_from_entries(F.reverse(using(F.reverse(entries), first_of_each_key)))

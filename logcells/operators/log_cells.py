@@ -15,8 +15,8 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logcells.functions.evaluation import using
 from logcells.functions.keys import key_time_text
+from logcells.functions.maps import map_of_last
 from logcells.functions.text import not_blank, null_if_blank, or_empty
 from logcells.operators.json_logs import LIST_KEY
 from logcells.schema import CELL_KEY, FAMILY
@@ -249,16 +249,7 @@ def _cells_of_item(item: Column, device_values: DeviceValues) -> Column:
 
 @cache
 def _mutation(device_values: DeviceValues) -> Column:
-    def first_of_each_qualifier(cells: Column) -> Column:
-        def firsts(names: Column) -> Column:
-            return F.filter(
-                cells, lambda cell, no: F.array_position(names, cell.qualifier) == no + 1
-            )
-
-        return using(cells.qualifier, firsts)
-
-    latest_first = F.reverse(_cells_of_item(F.col("item_fields"), device_values))
-    return F.map_from_entries(using(latest_first, first_of_each_qualifier))
+    return map_of_last(_cells_of_item(F.col("item_fields"), device_values), "qualifier")
 
 
 @cache

@@ -32,6 +32,9 @@ STORED_SCHEMA = (
 
 _DEFINITION = "_table.json"
 
+# What a load may add to its cells. Readers fill in what it leaves out.
+_OPTIONAL_COLUMNS = {"origin": "string", "seq": "bigint", "writes": "bigint"}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -49,18 +52,13 @@ class Load:
 
     def datasets(self, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
         """All that is to be written, by dataset; ``keep`` names further columns of the cells."""
-
-        def given_or(name: str, default: str | int, kind: str) -> Column:
-            value = F.col(name) if name in self.cells.columns else F.lit(default)
-            return value.cast(kind).alias(name)
-
-        cells = self.cells.withColumn("col_family", F.lit(FAMILY)).select(
-            *CELL_COLUMNS,
-            given_or("origin", "", "string"),
-            given_or("seq", 0, "bigint"),
-            given_or("writes", 1, "bigint"),
-            *keep,
-        )
+        given = [
+            F.col(name).cast(data_type)
+            for name, data_type in _OPTIONAL_COLUMNS.items()
+            if name in self.cells.columns
+        ]
+        with_family = self.cells.withColumn("col_family", F.lit(FAMILY))
+        cells = with_family.select(*CELL_COLUMNS, *given, *keep)
         return {CELLS: cells, **self.side_data}
 
 

@@ -116,10 +116,13 @@ def scan_options(suffixes: Sequence[str]) -> dict[str, str]:
 
 
 def as_lines(text: DataFrame, root: str) -> DataFrame:
-    """A text scan as ``file_path`` below ``root``, ``raw_line`` and its ``block``'s offset."""
+    """A text scan as ``file_path`` below ``root``, ``raw_line`` and its ``block``'s offset.
+
+    Bytes that aren't UTF-8 become U+FFFD, so that they can't trip up a reader of the cells.
+    """
     return text.select(
         _relative(F.col("_metadata.file_path"), root).alias("file_path"),
-        F.col("value").alias("raw_line"),
+        F.make_valid_utf8("value").alias("raw_line"),
         F.col("_metadata.file_block_start").alias("block"),
     )
 

@@ -137,6 +137,13 @@ def test_a_known_line_gives_known_cells(spark):
     }
 
 
+@pytest.mark.parametrize("escape", ["\\ud83c", "\\uD83C"])
+def test_half_of_an_emoji_reads_as_a_question_mark(spark, escape):
+    line = log_line(**{"note": "cut @", "?": "first", "@": "second"}).replace("@", escape)
+    ext = json_logs.envelopes(line_rows(spark, [line])).select("ext").first().ext
+    assert ext == {"uid": "u1", "type": "show", "note": "cut ?", "?": "second"}
+
+
 def test_row_keys(events):
     accepted = [(no, line) for no, line in enumerate(LINES) if model.verdict(line) == "accepted"]
     expected = [(no, model.row_key(line)) for no, line in accepted]

@@ -61,3 +61,9 @@ def test_positions_order_the_lines_of_a_file_that_many_tasks_read(spark, tmp_pat
         read = LogFiles(spark, folder, ".log").lines().collect()
     assert len({row.position.block for row in read}) > 5
     assert [row.raw_line for row in sorted(read, key=lambda row: row.position)] == lines
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    # The corrupted line is made up for the test.
+    (tmp_path / "a.log").write_bytes(b"k|q|\xff\n")
+    assert LogFiles(spark, str(tmp_path), ".log").lines().first().raw_line == "k|q|\ufffd"
