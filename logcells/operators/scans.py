@@ -55,16 +55,17 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
     Instead, both ends of each range are sorted in among the identity's keys, and one scan tells
     each end how many keys precede it and which keys are next to it.
     """
+    row_key = F.col("row_key")
+    ends = _range_ends(requests)
+    hashed = versions.where(F.length(row_key) == keys.SALTED_KEY_LENGTH).select(
+        row_key, keys.key_hash(row_key).alias("hash")
+    )
     stored = (
-        versions.select("row_key")
-        .where(F.length("row_key") == keys.SALTED_KEY_LENGTH)
+        narrowed_to(hashed, ends, "hash")
         .distinct()
-        .withColumns(
-            {"hash": keys.key_hash(F.col("row_key")), "time": keys.key_time(F.col("row_key"))}
-        )
+        .withColumn("time", keys.key_time(row_key))
         .where(F.isnotnull("time"))
     )
-    ends = _range_ends(requests)
     timeline = materialize(ends.unionByName(stored, allowMissingColumns=True), "scan-timeline")
 
     # An end has no row key and so sorts before the key of its own time.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logcells.operators.ordered import SLICE, scan_in_order, with_slices
 from logcells.schema import CELL_KEY, FAMILY
 
-# The most row keys that are ever broadcast, as one 8-byte hash each.
+# The most keys that are ever broadcast, as one 8-byte hash each.
 MAX_BROADCAST_KEYS = 4_000_000
 
 
@@ -50,18 +50,20 @@ def current_cells_over(resolved: DataFrame, others: DataFrame) -> DataFrame:
         return current_cells(resolved.unionByName(others))
     if other_count == 0:
         return resolved.select(current_cells(others).columns)
-    contested = current_cells(_by_key_hash(resolved, others, "semi").unionByName(others))
-    return contested.union(_by_key_hash(resolved, others, "anti").select(contested.columns))
+    touched = _join_on_hash(resolved, others, "row_key", "semi")
+    untouched = _join_on_hash(resolved, others, "row_key", "anti")
+    merged = current_cells(touched.unionByName(others))
+    return merged.union(untouched.select(merged.columns))
 
 
-def narrowed_to(versions: DataFrame, keyed: DataFrame) -> DataFrame:
-    """At least the versions of the row keys in ``keyed``; if these are few, hardly any others.
+def narrowed_to(versions: DataFrame, wanted: DataFrame, key: str = "row_key") -> DataFrame:
+    """At least the versions whose ``key`` is in ``wanted``; if that is small, hardly any others.
 
     Nothing is shuffled, so a hot row's versions are still spread out when they are aggregated.
     """
-    if keyed.count() > MAX_BROADCAST_KEYS:
+    if wanted.count() > MAX_BROADCAST_KEYS:
         return versions
-    return _by_key_hash(versions, keyed, "semi")
+    return _join_on_hash(versions, wanted, key, "semi")
 
 
 def value_among(versions: DataFrame, condition: Column) -> Column:
@@ -117,7 +119,7 @@ def value_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def _by_key_hash(versions: DataFrame, few: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on the hash of ``row_key``. The caller has counted ``few``."""
-    hashes = F.broadcast(few.select(F.xxhash64("row_key").alias("key_hash")).distinct())
-    return versions.join(hashes, F.xxhash64("row_key") == F.col("key_hash"), how)
+def _join_on_hash(versions: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """A broadcast semi or anti join on the hash of a key. The caller has counted ``few``."""
+    hashes = F.broadcast(few.select(F.xxhash64(key).alias("key_hash")).distinct())
+    return versions.join(hashes, F.xxhash64(key) == F.col("key_hash"), how)

@@ -15,12 +15,15 @@ from logcells.operators import ad_records, json_logs, keyed_records, log_cells,
 from logcells.operators.log_cells import DeviceValues
 from logcells.schema import ACCEPTED, AD_QUALIFIERS, CELL_KEY
 from logcells.sinks.cell_table import REJECTS, Load
+from logcells.sinks.sorted_files import CELL_ORDER, SPREAD
 
 OnMalformed = Literal["quarantine", "drop", "fail"]
 
 # JSON lines that are broken. Those with other verdicts are sound but describe no loadable event.
 _BROKEN_JSON = ("malformed", "bad_device")
 
+_COPIES_PER_CHUNK = 100_000
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -49,7 +52,7 @@ def json_load(lines: DataFrame, options: LoadOptions = DEFAULTS, by: Sequence[st
     """JSON log lines, resolved to one value per cell within each group of ``by``."""
     events = json_logs.events(lines, options.zone)
     cells = log_cells.latest_cells(events, options.device_values, by)
-    return Load(cells, _json_rejects(lines, options, by), resolved=True)
+    return Load(cells, _json_rejects(lines, options, by), resolved=not by)
 
 
 def json_versions_load(
@@ -102,17 +105,19 @@ def _winners(cells: DataFrame, rank: Sequence[Column]) -> DataFrame:
     )
 
 
-def _repeated(rows: DataFrame, times: Column, chunk: int = 100_000) -> DataFrame:
-    """Repeat rows in two steps, so that no array is as long as a hot cell has copies."""
-    chunks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), times, F.lit(chunk))))
-    last = F.least(F.col("first") + chunk - 1, times)
-    return chunks.withColumn("copy", F.explode(F.sequence("first", last))).drop("first", "copy")
+def _repeated(cells: DataFrame, times: Column) -> DataFrame:
+    """Repeat cells chunk by chunk, so that many tasks share the copies of a hot one."""
+    first = F.col(SPREAD)
+    firsts = F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))
+    chunks = cells.withColumn(SPREAD, F.explode(firsts)).repartition(*CELL_ORDER, SPREAD)
+    last = F.least(first + _COPIES_PER_CHUNK - 1, times)
+    return chunks.withColumn("copy", F.explode(F.sequence(first, last))).drop("copy")
 
 
 def _json_rejects(
     lines: DataFrame, options: LoadOptions, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    # Validating the lines a second time is cheaper than caching all of them parsed.
+    # Judging the lines again, without reading their values, is cheaper than storing all parsed.
     rejects = _rejects(json_logs.validate(lines), "json", "line_id", F.col("raw_line"), by)
     return _quarantine(rejects, options, F.col("reason").isin(*_BROKEN_JSON))
 

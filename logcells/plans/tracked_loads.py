@@ -75,7 +75,7 @@ def load_new_json_logs(
         of_day = {dataset: f"{path}/load_day={day}" for dataset, [path] in written.items()}
         folders = {name: [path] for name, path in of_day.items() if storage.exists(spark, path)}
         name = f"json-logs-run-{run_no}"
-        commits.append(table.commit(name, folders, backlog.resolved, load_day=day))
+        commits.append(table.commit(name, folders, resolved=True, load_day=day))
     return commits
 
 

@@ -120,7 +120,9 @@ def publish(
         folders = {dataset: [staged.path(dataset)] for dataset in staged.sizes}
     else:
         folders = _copy_into_regions(staged, table, split_points, files_per_step, on_step)
-    return table.commit(name or staged.job_id, folders, staged.resolved, staged_as=staged.job_id)
+    return table.commit(
+        name or staged.job_id, folders, staged.resolved, in_regions=True, staged_as=staged.job_id
+    )
 
 
 def bulk_load(table: CellTable, load: Load, name: str | None = None) -> Commit:

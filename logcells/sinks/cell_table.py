@@ -19,8 +19,8 @@ from logcells.functions.times import epoch_micros, from_epoch_millis
 from logcells.operators.regions import checked_split_points
 from logcells.operators.versions import current_cells, current_cells_over, narrowed_to
 from logcells.schema import CELL_COLUMNS, FAMILY, VERSION_SCHEMA, require_schema
-from logcells.sinks.commit_log import COMPRESSION, Commit, CommitLog, write_datasets
-from logcells.sinks.sorted_files import write_sorted
+from logcells.sinks.commit_log import COMPRESSION, Commit, CommitLog, write_datasets, write_parquet
+from logcells.sinks.sorted_files import SPREAD, write_by_region, write_sorted
 
 CELLS = "cells"
 REJECTS = "rejects"
@@ -33,7 +33,7 @@ STORED_SCHEMA = (
 _DEFINITION = "_table.json"
 
 # What a load may add to its cells. Readers fill in what it leaves out.
-_OPTIONAL_COLUMNS = {"origin": "string", "seq": "bigint", "writes": "bigint"}
+_OPTIONAL_COLUMNS = {"origin": "string", "seq": "bigint", "writes": "bigint", SPREAD: "bigint"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,8 @@ class Load:
     ``cells`` has ``row_key``, ``qualifier`` and ``cell_value``. It may rank its versions of one
     cell by ``origin`` (text, such as the input file) and then ``seq``. ``writes`` may say how
     many input writes a version stands for; a write of several columns counts on one of them.
+    ``spread`` may tell equal cells apart, so that a sort can share them out among tasks.
+
     A load that is ``resolved`` promises a single version per cell, which makes reading cheaper.
     """
 
@@ -140,12 +142,24 @@ class CellTable:
         Loads that are published in the meantime stay. ``resolved`` is as in :class:`Load`.
         """
         snapshot = len(self.log.commits())
-        kept = transform(self.versions(snapshot))
         path = f"{self.log.new_folder()}/{CELLS}"
-        spread_by = ["file_row"] if "file_row" in kept.columns else []
-        write_sorted(kept, path, self.split_points, spread_by)
+        write_sorted(transform(self.versions(snapshot)), path, self.split_points)
         name = f"{purpose}-{storage.new_job_id()}"
-        return self.commit(name, {CELLS: [path]}, resolved, replaces=snapshot)
+        return self.commit(name, {CELLS: [path]}, resolved, in_regions=True, replaces=snapshot)
+
+    def keep_only(self, purpose: str, condition: Column) -> Commit:
+        """A :meth:`rewrite` that only drops versions. It needs no shuffle and keeps their order."""
+        snapshot = len(self.log.commits())
+        live = self.log.live(CELLS, snapshot)
+        kept = self.versions_in(live).where(condition).drop(SPREAD)
+        path = f"{self.log.new_folder()}/{CELLS}"
+        if in_regions := all(commit.details.get("in_regions") for commit in live):
+            write_by_region(kept, path, self.split_points)
+        else:
+            write_parquet(kept, path)
+        resolved = [commit.details.get("resolved") for commit in live] == [True]
+        name, folders = f"{purpose}-{storage.new_job_id()}", {CELLS: [path]}
+        return self.commit(name, folders, resolved, in_regions=in_regions, replaces=snapshot)
 
     def commit(
         self, name: str, folders: Mapping[str, Sequence[str]], resolved: bool, **details: Any
@@ -158,7 +172,7 @@ class CellTable:
         """Every stored version, now or just after commit ``as_of``.
 
         Besides the cell and ``written_at`` there are the columns of :class:`Load`, the
-        ``load_no``, and ``file_row``, the version's position in its file.
+        ``load_no``, and in sorted files the ``key_hour``.
         """
         return self.versions_in(self.log.live(CELLS, as_of))
 
@@ -221,7 +235,7 @@ class CellTable:
         }
         columns = {name: F.coalesce(name, default) for name, default in defaults.items()}
         stored = storage.read_parquet(self.spark, paths, STORED_SCHEMA)
-        return stored.withColumns({**columns, "file_row": F.col("_metadata.row_index")})
+        return stored.withColumns({**columns, SPREAD: F.col("_metadata.row_index")})
 
 
 def _load_name(commit: Commit) -> str:

@@ -14,24 +14,23 @@ from logcells.sinks.commit_log import write_parquet
 
 CELL_ORDER = ("row_key", "qualifier", "cell_value")
 
+# An optional column that tells equal cells apart, so that even these can be shared out among
+# tasks. It is not written.
+SPREAD = "spread"
+
 # Even a small load makes a file per region, which is slow in a single task.
 _KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
-def write_sorted(
-    cells: DataFrame,
-    path: str,
-    split_points: Sequence[str] | None = None,
-    spread_by: Sequence[str] = (),
-) -> None:
+def write_sorted(cells: DataFrame, path: str, split_points: Sequence[str] | None = None) -> None:
     """Sort cells by the bytes of row key, qualifier and value, and write them.
 
     With ``split_points``, every region gets a folder, so no file crosses a region boundary and a
     salt stays together. Tasks take equal shares of the cells, not whole regions: a crowded region
-    is written by many tasks, as consecutive files. ``spread_by`` names helper columns that tell
-    equal cells apart, so that even these can be shared out; they are not written.
+    is written by many tasks, as consecutive files.
     """
-    ranged = cells.repartitionByRange(*CELL_ORDER, *spread_by).drop(*spread_by)
+    spread_by = [SPREAD] if SPREAD in cells.columns else []
+    ranged = cells.repartitionByRange(*CELL_ORDER, *spread_by).drop(SPREAD)
     if split_points is None:
         write_parquet(ranged.sortWithinPartitions(*CELL_ORDER), path)
         return

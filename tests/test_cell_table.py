@@ -11,7 +11,7 @@ from logcells.errors import ConcurrentRewriteError
 from logcells.plans import maintenance
 from logcells.schema import VERSION_SCHEMA
 from logcells.sinks.cell_table import CELLS, CellTable
-from tests.builders import Killed, cell_load, cells_by_file, killed_at_commit, values
+from tests.builders import Killed, cell_load, cells_by_file, killed_at_commit, plan_of, values
 from tests.compare import assert_rows
 
 
@@ -107,6 +107,17 @@ def test_purging_again_removes_nothing(spark, table):
     assert_rows(maintenance.purge(table, cutoff), [("0a", 0, 1, 0, 1), ("unsalted", 0, 1, 0, 1)])
 
 
+def test_a_purge_leaves_a_compacted_table_sorted_into_its_regions(spark, table):
+    old, new = "0a|2025-03-03 23:59:59:999|000000", "0a|2025-03-04 00:00:00:000|000000"
+    table.upsert(cell_load(spark, ("z", "a", ""), (new, "b", ""), (old, "a", ""), (new, "a", "")))
+    maintenance.compact(table)
+    maintenance.purge(table, datetime(2025, 3, 4))
+    [folder] = table.log.folders(CELLS, table.log.live(CELLS))
+    salted = [(new.encode(), qualifier, b"") for qualifier in (b"a", b"b")]
+    assert cells_by_file(folder) == [salted, [(b"z", b"a", b"")]]
+    assert "Exchange" not in plan_of(table.cells())
+
+
 def test_migration_keeps_both_rows_when_clocks_go_back(spark, table, tmp_path):
     summer, winter = (f"0a|2025-10-26 0{hour}:30:00:000|000000" for hour in (0, 1))
     table.upsert(cell_load(spark, (summer, "time", "2025-10-26T00:30:00"), (winter, "time", "?")))
