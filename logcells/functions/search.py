@@ -1,25 +1,35 @@
-"""Binary search in a constant array, which places rows in ranges without a join."""
+"""Binary search among constant bounds, which places rows in ranges without a join."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcells.functions.evaluation import with_fields_of
+from logcells.functions.text import text_array
 
 
 def with_range_no(
-    rows: DataFrame, name: str, value: Column, bounds: Column, size: int
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    bounds: Sequence[str],
+    as_array: Callable[[Sequence[str]], Column] = text_array,
 ) -> DataFrame:
-    """Add how many of ``size`` ascending ``bounds`` are less than or equal to ``value``.
+    """Add how many of the ascending ``bounds`` are less than or equal to ``value``.
+
+    ``as_array`` turns some of the bounds into a constant array of the value's type.
 
-    Each halving is a projection of its own. Spark compiles these into one loop body, where it
-    would interpret the same steps written with ``aggregate``, at several times the cost.
+    Each step finds one bit of the count, among the bounds of its own level of the search tree.
+    The steps are projections, which Spark compiles into one loop body; written with ``aggregate``
+    they would be interpreted, at several times the cost.
     """
     sought, found = F.col("_sought"), F.col("_found")
     searched = rows.withColumns({"_sought": value, "_found": F.lit(0)})
-    for bit in reversed(range(size.bit_length())):
-        further = found + (1 << bit)
-        is_passed = F.get(bounds, further - 1) <= sought
-        searched = searched.withColumn("_found", F.when(is_passed, further).otherwise(found))
+    for bit in reversed(range(len(bounds).bit_length())):
+        level = as_array(bounds[(1 << bit) - 1 :: 2 << bit])
+        is_passed = (F.get(level, found) <= sought).eqNullSafe(True)
+        searched = searched.withColumn("_found", 2 * found + is_passed.cast("int"))
     return with_fields_of(searched, F.struct(found.alias(name))).drop("_sought", "_found")

@@ -12,15 +12,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logcells.functions.search import with_range_no
 
 SLICE = "slice_no"
 
+# The slice of every group that no cut falls into.
 _UNCUT = -1
+
+# Slices are hashed to tasks, which comes out even only with several per task. Their limit bounds
+# the sample at about 400,000 rows, whatever the size of the input.
 _SLICES_PER_PARTITION = 7
 _MAX_SLICES = 20_000
 _SAMPLED_PER_SLICE = 20
+
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -40,18 +46,25 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         F.sort_array(F.collect_list("place")),
         lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0,
     )
-    cuts = sample.agg(F.array_distinct(evenly_spaced).alias("cuts"))
-    cuts_json, cut_groups = cuts.select(
-        F.to_json("cuts", _EXACT_TIMES),
-        F.transform("cuts", lambda cut: _group_hash([cut[key] for key in keys])),
-    ).first()
-    if not cut_groups:
+    cut = F.col("cut")
+    group_by_cut = dict(
+        sample.agg(evenly_spaced.alias("cuts"))
+        .select(F.explode("cuts").alias("cut"))
+        .select(F.to_json(cut, _EXACT_TIMES), _group_hash([cut[key] for key in keys]))
+        .collect()
+    )
+    if not group_by_cut:
         return rows.withColumn(SLICE, F.lit(_UNCUT))
+    places_type = ArrayType(sample.schema["place"].dataType)
+
+    def as_places(texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), places_type, _EXACT_TIMES)
 
-    bounds = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-    is_cut = _group_hash([F.col(key) for key in keys]).isin(set(cut_groups))
-    placed = with_range_no(rows, SLICE, F.when(is_cut, place), bounds, len(cut_groups))
-    return placed.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(_UNCUT))
+    # As SQL text the list enters the JVM in one call, where ``isin`` makes several per element.
+    is_cut = F.expr(f"_group IN ({', '.join(map(str, set(group_by_cut.values())))})")
+    grouped = rows.withColumn("_group", _group_hash([F.col(key) for key in keys]))
+    placed = with_range_no(grouped, SLICE, F.when(is_cut, place), list(group_by_cut), as_places)
+    return placed.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(_UNCUT)).drop("_group")
 
 
 def scan_in_order(

@@ -71,8 +71,7 @@ def cell_bytes() -> Column:
 
 def with_region(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:
     """Add ``region``, the number of the region that holds each ``row_key``."""
-    bounds = text_array(split_points)
-    return with_range_no(cells, "region", F.col("row_key"), bounds, len(split_points))
+    return with_range_no(cells, "region", F.col("row_key"), split_points)
 
 
 def with_region_start(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 def build_session(
     name: str = "logcells", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session.
+    """Start or join a session, without Spark's web page unless ``settings`` ask for it.
 
     No job depends on a session setting such as the time zone, so sizing and everything else is
     left to ``spark-submit`` or to ``settings``.

@@ -124,7 +124,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SCRATCH_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logcells-"))
         root = context.getCheckpointDir()

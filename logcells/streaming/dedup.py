@@ -40,7 +40,9 @@ def deduplicate_lines(lines: DataFrame, path: str, interval: str | None = None)
         .drop("digest")
     )
     writer = new_lines.writeStream.option("checkpointLocation", f"{path}/checkpoint")
-    with default_settings(lines.sparkSession, _STATE_ON_DISK):
+    spark = lines.sparkSession
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, _STATE_ON_DISK | one_store_per_core):
         return with_trigger(writer, interval).start(f"{path}/lines", format="parquet")
 
 

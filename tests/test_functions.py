@@ -14,6 +14,8 @@ from tests import plain_model as model
 from tests.builders import line_rows
 from tests.compare import assert_rows
 
+MANY_POINTS = tuple(f"{number:04x}" for number in range(0, 1 << 16, 3))
+
 
 def apply(spark, function, inputs) -> dict:
     rows = spark.createDataFrame([(each,) for each in inputs], "x string")
@@ -81,7 +83,7 @@ def test_keys_that_only_look_salted_have_no_time(spark):
     }
 
 
-@pytest.mark.parametrize("points", [(), ("m",), ("a", "a b", "ｒ", "🌱"), keys.SALTS])
+@pytest.mark.parametrize("points", [(), ("m",), ("a", "a b", "ｒ", "🌱"), keys.SALTS, MANY_POINTS])
 def test_a_key_belongs_to_the_last_region_that_starts_at_or_before_it(spark, points):
     row_keys = [" ", "0", "00", "00|x", "9g", "A", "a", "a!", "ff", "fe\uffff", "m", "ｒｒ", "🌱"]
     starts = ["", *points]
