@@ -11,6 +11,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logcells.errors import ConcurrentRewriteError, IncompleteStagingError
 from logcells.functions.keys import SALTS
 from logcells.operators.scans import key_range_scan, time_range_scan
 from logcells.plans import feeds, id_index, loads, maintenance, tracked_loads
@@ -242,10 +243,14 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logcells").setLevel(logging.INFO)
-    args.run(build_session(f"logcells {args.run.__name__}"), args)
+    try:
+        args.run(build_session(f"logcells {args.run.__name__}"), args)
+    except (OSError, ValueError, ConcurrentRewriteError, IncompleteStagingError) as refusal:
+        parser.exit(1, f"logcells: {refusal}\n")
 
 
 def _options(args: Namespace) -> feeds.LoadOptions:

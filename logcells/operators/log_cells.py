@@ -49,14 +49,20 @@ def item_cells(events: DataFrame, device_values: DeviceValues = "item") -> DataF
 
 
 def line_cells(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
-    """Like :func:`item_cells`, but shared cells appear once per line, under its last item.
+    """Like :func:`item_cells`, but shared cells appear once per line, under its last item."""
+    is_own = F.col("group_no").isin(*PREFIXES)
+    is_last_item = F.col("item_no") == F.col("item_count") - 1
+    return _explode_cells(_item_groups(events).where(is_own | is_last_item), device_values)
+
+
+def ranked_cells(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
+    """:func:`line_cells` with ``seq``, which ranks a cell's values by item and then by group.
 
-    ``repeats`` is the number of items that write the cell.
+    The ``time`` cell, which every item writes, counts the line's item writes in ``writes``.
     """
-    is_own = F.col("group_no").isin(*PREFIXES)
-    groups = _item_groups(events).where(is_own | (F.col("item_no") == F.col("item_count") - 1))
-    repeats = F.when(is_own, 1).otherwise(F.col("item_count"))
-    return _explode_cells(groups.withColumn("repeats", repeats), device_values)
+    seq = F.col("item_no").cast("bigint") * len(GROUPS) + F.col("group_no")
+    writes = F.when(F.col("group_no") == TIME, F.col("item_count")).otherwise(0)
+    return line_cells(events, device_values).withColumns({"seq": seq, "writes": writes})
 
 
 def latest_cells(
@@ -64,23 +70,18 @@ def latest_cells(
 ) -> DataFrame:
     """The one value that each cell keeps: the last item's, last group's, then the greatest.
 
-    ``seq`` ranks the winner, so that results of separate batches can be merged by the same rule.
-    The ``time`` cell, which every item writes, counts the row's item writes in ``writes``.
+    It keeps its ``seq``, so that results of separate batches can be merged by the same rule.
     """
-    writes = F.when(F.col("group_no") == TIME, F.col("repeats")).otherwise(0)
     return (
-        line_cells(events, device_values)
+        ranked_cells(events, device_values)
         .groupBy(*CELL_KEY, *by)
-        .agg(
-            F.max(F.struct(_seq().alias("seq"), "cell_value")).alias("winner"),
-            F.sum(writes).alias("writes"),
-        )
+        .agg(F.max(F.struct("seq", "cell_value")).alias("winner"), F.sum("writes").alias("writes"))
         .select(*by, *CELL_KEY, F.lit(FAMILY).alias("col_family"), "winner.*", "writes")
     )
 
 
 def distinct_cells(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
-    """Each distinct value of each cell, with its best ``seq`` as in :func:`latest_cells`.
+    """Each distinct value of each cell, with its best ``seq`` as in :func:`ranked_cells`.
 
     ``copies`` is how often the lists of :func:`keyed_columns` hold it. They are computed, not
     made: the cells of item i of n appear n - i times.
@@ -90,9 +91,9 @@ def distinct_cells(events: DataFrame, device_values: DeviceValues = "item") -> D
     of_all_items = F.shiftright(items * (items + 1), 1)
     copies = F.when(F.col("group_no").isin(*PREFIXES), of_one_item).otherwise(of_all_items)
     return (
-        line_cells(events, device_values)
+        ranked_cells(events, device_values)
         .groupBy(*CELL_KEY, "cell_value")
-        .agg(F.max(_seq()).alias("seq"), F.sum(copies).alias("copies"))
+        .agg(F.max("seq").alias("seq"), F.sum(copies).alias("copies"))
     )
 
 
@@ -137,17 +138,6 @@ def cell_count() -> Column:
     return F.aggregate("items", F.col("item_count").cast("bigint") * shared, add_item)
 
 
-@cache
-def qualifiers() -> Column:
-    """The distinct qualifiers that an event writes."""
-
-    def own(item: Column) -> Column:
-        return F.concat(*(_group_cells(group, item, "item") for group in PREFIXES))
-
-    cells = F.concat(*_shared_cells().values(), F.flatten(F.transform("items", own)))
-    return F.when(F.col("item_count") > 0, F.array_distinct(cells.qualifier)).otherwise(F.array())
-
-
 # What a group writes is stated once, in the next four functions. Cells as rows come from
 # generators, which Spark compiles; cells as arrays from the slower higher-order functions.
 
@@ -186,10 +176,6 @@ def _is_written(group: Column, key: Column, cell_value: Column) -> Column:
     return (group == IP) | (~is_list & not_blank(cell_value))
 
 
-def _seq() -> Column:
-    return F.col("item_no").cast("bigint") * len(GROUPS) + F.col("group_no")
-
-
 def _item_groups(events: DataFrame) -> DataFrame:
     groups = F.sequence(F.lit(GROUPS[0]), F.lit(GROUPS[-1]))
     return list_items(events).withColumn("group_no", F.explode(groups))

@@ -1,4 +1,4 @@
-"""Turn each kind of input into a load: its winning cells and its rejected input."""
+"""Turn each kind of input into a load: its cells and its rejected input."""
 
 from __future__ import annotations
 
@@ -55,6 +55,15 @@ def json_load(lines: DataFrame, options: LoadOptions = DEFAULTS, by: Sequence[st
     return Load(cells, _json_rejects(lines, options, by), resolved=not by)
 
 
+def json_writes_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
+    """JSON log lines as they write their rows, ranked so that the usual value wins on reading.
+
+    Lines rarely share a row, so resolving them would shuffle every cell to save a few.
+    """
+    cells = log_cells.ranked_cells(json_logs.events(lines, options.zone), options.device_values)
+    return Load(cells, _json_rejects(lines, options))
+
+
 def json_versions_load(
     lines: DataFrame, options: LoadOptions = DEFAULTS, cumulative: bool = False
 ) -> Load:

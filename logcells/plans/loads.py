@@ -1,7 +1,7 @@
 """Load logs and records into a cell table, by upsert or in bulk.
 
-Both styles give the same cells and publish a load whole or not at all. An upsert skips the sort
-and writes few files, which suits small and frequent loads. A bulk load sorts into the table's
+Both styles give the same cells and publish a load whole or not at all. An upsert skips the sort,
+and for JSON logs every shuffle, which suits frequent loads. A bulk load sorts into the table's
 regions, so that readers can skip files by key.
 """
 
@@ -72,6 +72,8 @@ def load(table: CellTable, request: LoadRequest) -> Commit:
     elif isinstance(rows, str):
         rows = table.spark.read.parquet(storage.escape_glob(rows))
     to_load, write = KINDS[request.kind], STYLES[request.style]
+    if (request.kind, request.style) == ("json", "upsert"):
+        to_load = feeds.json_writes_load
     with even_shares(table.spark):
         return write(table, to_load(rows, request.options), request.name)
 

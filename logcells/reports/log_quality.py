@@ -27,19 +27,8 @@ def sorted_cell_positions(json_lines: DataFrame, pipe_lines: DataFrame) -> DataF
 
 def salt_balance(lines: DataFrame) -> DataFrame:
     """Lines and resolved cells under each of the 256 salts, and its busiest identity."""
-    events = json_logs.events(lines)
-    # One pass counts both: a line's first entry stands for the line, the others for its cells.
-    entries = F.explode(F.array_prepend(log_cells.qualifiers(), F.lit(None).cast("string")))
     is_line = F.isnull("qualifier")
-    counted = (
-        events.select("row_key", "identity_text", entries.alias("qualifier"))
-        .groupBy(
-            keys.salt(F.col("row_key")).alias("salt"),
-            F.when(is_line, F.col("identity_text")).otherwise(F.col("row_key")).alias("owner"),
-            "qualifier",
-        )
-        .count()
-    )
+    counted = _lines_and_cells(lines).groupBy("salt", "owner", "qualifier").count()
     busiest = F.min(F.when(is_line, F.struct((-F.col("count")).alias("minus_lines"), "owner")))
     used = counted.groupBy("salt").agg(
         F.sum(F.when(is_line, F.col("count"))).alias("line_count"),
@@ -65,6 +54,34 @@ def salt_balance(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines_and_cells(lines: DataFrame) -> DataFrame:
+    """In one pass, a row per cell, owned by its row key, and per line, owned by its identity.
+
+    A line's row has no qualifier. It is made beside the ``time`` cell, of which a line has one, so
+    a line without items borrows an empty item, whose cells are then left out.
+    """
+    has_cells, is_line = F.col("has_cells"), F.col("is_line")
+    events = json_logs.events(lines).withColumn("has_cells", F.col("item_count") > 0)
+    padded = events.withColumns(
+        {
+            "items": F.when(has_cells, F.col("items")).otherwise(F.array(F.create_map())),
+            "item_count": F.greatest("item_count", F.lit(1)),
+        }
+    )
+    is_time = F.col("group_no") == log_cells.TIME
+    roles = F.when(is_time, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        log_cells.line_cells(padded)
+        .withColumn("is_line", F.explode(roles))
+        .where(is_line | has_cells)
+        .select(
+            keys.salt(F.col("row_key")).alias("salt"),
+            F.when(is_line, F.col("identity_text")).otherwise(F.col("row_key")).alias("owner"),
+            F.when(~is_line, F.col("qualifier")).alias("qualifier"),
+        )
+    )
+
+
 def row_key_collisions(lines: DataFrame) -> DataFrame:
     """Row keys that different lines share, so that they overwrite each other, with the cause.
 

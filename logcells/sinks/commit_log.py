@@ -23,6 +23,10 @@ from logcells.errors import ConcurrentRewriteError
 
 COMPRESSION = "snappy"
 
+# Each run of this many commits is also copied into one file, so that the long log of a stream
+# opens in few reads.
+COMMITS_PER_PACK = 250
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -52,8 +56,8 @@ class CommitLog:
     def commits(self) -> tuple[Commit, ...]:
         """All commits, oldest first, including those that other jobs have added meanwhile."""
         known = list(self._commits)
-        while (text := storage.read_text(self.spark, self._path(len(known) + 1))) is not None:
-            known.append(Commit(**json.loads(text)))
+        while (text := self._read_from(len(known) + 1)) is not None:
+            known += [Commit(**json.loads(line)) for line in text.split("\n")]
         self._commits = commits = tuple(known)
         return commits
 
@@ -97,9 +101,10 @@ class CommitLog:
                     raise ConcurrentRewriteError(f"{other.name} rewrote {self.root} during {name}")
             now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
             commit = Commit(len(earlier) + 1, name, now, relative, replaces, details)
-            text = json.dumps(asdict(commit))
-            if storage.create_text(self.spark, self._path(commit.number), text):
-                self._commits = (*earlier, commit)
+            if self._write([commit], "json"):
+                self._commits = known = (*earlier, commit)
+                if commit.number % COMMITS_PER_PACK == 0:
+                    self._write(known[-COMMITS_PER_PACK:], "pack")
                 return commit
 
     def unused_folders(self) -> list[str]:
@@ -118,8 +123,18 @@ class CommitLog:
             raise ValueError(f"{path} is not below {self.root}")
         return path.removeprefix(f"{self.root}/")
 
-    def _path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:012d}.json"
+    def _read_from(self, number: int) -> str | None:
+        """The pack that starts at this number, or else the one commit; a line per commit."""
+        starts_pack = (number - 1) % COMMITS_PER_PACK == 0
+        pack = starts_pack and storage.read_text(self.spark, self._path(number, "pack"))
+        return pack or storage.read_text(self.spark, self._path(number, "json"))
+
+    def _write(self, commits: Sequence[Commit], ending: str) -> bool:
+        text = "\n".join(json.dumps(asdict(commit)) for commit in commits)
+        return storage.create_text(self.spark, self._path(commits[0].number, ending), text)
+
+    def _path(self, number: int, ending: str) -> str:
+        return f"{self.root}/_commits/{number:012d}.{ending}"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -7,6 +7,7 @@ doesn't depend on where batches were cut or in which order they came.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def ingest_json_lines(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate, key and flatten JSON lines; rejected lines are quarantined with their batch."""
-    return _ingest(lines, table, lambda batch: feeds.json_load(batch, options), name, interval)
+    return _ingest(lines, table, partial(feeds.json_writes_load, options=options), name, interval)
 
 
 def ingest_pipe_lines(

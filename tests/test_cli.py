@@ -27,6 +27,12 @@ def test_from_logs_to_a_scan_and_a_purge(spark, tmp_path, capsys):
     assert values(CellTable(spark, str(table)).cells()) == {("guest", "town"): "x"}
 
 
+def test_a_missing_table_ends_the_job_with_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["compact", str(tmp_path)])
+    assert capsys.readouterr().err == f"logcells: no cell table at {tmp_path}\n"
+
+
 def test_a_query_shows_its_first_rows(spark, data_dir, capsys):
     cli.main(["query", "pipe_log_cells", data_dir])
     assert "accepted" in capsys.readouterr().out

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logcells.operators import json_logs, log_cells
+from logcells.reports import log_quality
 from tests import plain_model as model
 from tests.builders import TI, line_rows, log_line, values
 from tests.compare import assert_rows
@@ -203,10 +204,18 @@ def test_keyed_columns_are_cumulative_and_their_copies_are_counted(events):
     assert_rows(counted, [(*cell, count) for cell, count in copies.items()])
 
 
-def test_counts_and_qualifiers_agree_with_the_cells(events):
-    names = defaultdict(list)
-    for no, _, _, _, qualifier, _ in CELLS:
-        names[no].append(qualifier)
-    summaries = events.select("line_id", log_cells.cell_count(), log_cells.qualifiers())
-    for no, count, qualifiers in summaries.collect():
-        assert (count, sorted(qualifiers)) == (len(names[no]), sorted(set(names[no])))
+def test_counts_agree_with_the_cells(events):
+    counts = Counter(no for no, *_ in CELLS)
+    for no, count in events.select("line_id", log_cells.cell_count()).collect():
+        assert count == counts[no]
+
+
+def test_salts_count_every_accepted_line_and_each_cell_once(spark):
+    accepted = [line for line in LINES if model.verdict(line) == "accepted"]
+    lines = Counter(model.row_key(line)[:2] for line in accepted)
+    cells = Counter(key[:2] for key, _ in model.latest_cells(accepted))
+    used = log_quality.salt_balance(line_rows(spark, LINES)).where("line_count > 0")
+    assert_rows(
+        used.select("salt", "line_count", "cell_count"),
+        [(salt, lines[salt], cells[salt]) for salt in lines],
+    )

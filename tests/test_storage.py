@@ -1,4 +1,4 @@
-"""Scratch space and marker files."""
+"""Scratch space, marker files and the commit log."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from logcells import storage
+from logcells.sinks import commit_log
 from tests.builders import Killed
 
 
@@ -40,3 +41,12 @@ def test_a_marker_file_is_created_only_once(spark, tmp_path):
     assert [storage.create_text(spark, path, text) for text in ("é", "other")] == [True, False]
     assert storage.read_text(spark, path) == "é"
     assert storage.list_names(spark, str(tmp_path)) == ["marker"]
+
+
+def test_a_long_log_opens_from_its_packs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commit_log, "COMMITS_PER_PACK", 5)
+    log = commit_log.CommitLog(spark, str(tmp_path))
+    written = tuple(log.commit(f"batch\n{no}", {}) for no in range(11))
+    with mock.patch.object(storage, "read_text", wraps=storage.read_text) as read_text:
+        assert commit_log.CommitLog(spark, str(tmp_path)).commits() == written
+    assert read_text.call_count == 5
