@@ -128,10 +128,9 @@ def pipe_file_record(table: CellTable) -> DataFrame:
 
 def strict_load_report(table: CellTable) -> DataFrame:
     """Per file, its status, its bad lines, and how many of today's cells its lines won."""
-    load_no = table.load_numbers().get(_STRICT_LOAD)
     live = (
         table.current()
-        .where(F.col("load_no") == load_no)
+        .where(table.load_name() == _STRICT_LOAD)
         .groupBy(F.col("origin").alias("file_path"))
         .agg(F.count("*").alias("live_cells"))
     )

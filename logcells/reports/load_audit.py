@@ -132,6 +132,4 @@ def written_rows(table: CellTable, load: Commit) -> DataFrame:
 
 def last_writers(table: CellTable) -> DataFrame:
     """Every current cell with the name of the load that wrote it."""
-    names = {number: name for name, number in table.load_numbers().items()}
-    written_by = table.by_load_no(names).alias("written_by")
-    return table.current().select(*CELL_KEY, "cell_value", written_by)
+    return table.current().select(*CELL_KEY, "cell_value", table.load_name().alias("written_by"))

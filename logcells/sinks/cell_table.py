@@ -121,7 +121,8 @@ class CellTable:
         """Add a load without sorting it. A ``name`` that was committed before is skipped.
 
         Upserts that are ``part_of`` one longer load, such as the batches of a stream, rank as a
-        single load, so that their own order doesn't decide which version is current.
+        single load, so that their own order doesn't decide which version is current. Once a
+        load that is not in parts has come between them, the later ones beat all that came before.
         """
         name = name or storage.new_job_id()
         if done := self.log.find(name):
@@ -178,10 +179,10 @@ class CellTable:
 
     def versions_in(self, commits: Iterable[Commit]) -> DataFrame:
         """The versions that some commits added."""
-        load_numbers = self.load_numbers()
+        load_numbers = _load_numbers(self.log.commits())
         by_load = defaultdict(list)
         for commit in commits:
-            by_load[load_numbers[_load_name(commit)]].append(commit)
+            by_load[load_numbers[commit.number]].append(commit)
         scans = [self._scan(number, parts) for number, parts in by_load.items()]
         return reduce(DataFrame.unionByName, scans or [self._scan(0, [])])
 
@@ -213,9 +214,10 @@ class CellTable:
         """The input that published loads have quarantined, with the reason."""
         return self.log.read(REJECTS, REJECT_SCHEMA)
 
-    def load_numbers(self) -> dict[str, int]:
-        """The ``load_no`` of each load, by name: the number of its first commit."""
-        return {_load_name(commit): commit.number for commit in reversed(self.log.commits())}
+    def load_name(self) -> Column:
+        """The name of a version's load."""
+        commits = self.log.commits()
+        return self.by_load_no({each.number: _part_of(each) or each.name for each in commits})
 
     def by_load_no(self, labels: Mapping[int, str]) -> Column:
         """The label of a version's load; null if it has none."""
@@ -238,8 +240,20 @@ class CellTable:
         return stored.withColumns({**columns, SPREAD: F.col("_metadata.row_index")})
 
 
-def _load_name(commit: Commit) -> str:
-    return commit.details.get("part_of") or commit.name
+def _part_of(commit: Commit) -> str | None:
+    return commit.details.get("part_of")
+
+
+def _load_numbers(commits: Sequence[Commit]) -> dict[int, int]:
+    """Each commit's ``load_no``: its own number, or that of the first part that it ranks with."""
+    numbers, first_parts = {}, {}
+    for commit in commits:
+        numbers[commit.number] = commit.number
+        if name := _part_of(commit):
+            numbers[commit.number] = first_parts.setdefault(name, commit.number)
+        elif CELLS in commit.folders and not commit.replaces:
+            first_parts.clear()
+    return numbers
 
 
 def _holds_most(commit: Commit, live: Sequence[Commit]) -> bool:

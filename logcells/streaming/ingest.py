@@ -1,7 +1,8 @@
 """Upsert arriving log lines into a cell table.
 
 All batches of a stream rank as one load, within which the lines' own order decides. So the table
-doesn't depend on where batches were cut or in which order they came.
+doesn't depend on where batches were cut or in which order they came. A batch load in between, such
+as a correction, beats the stream's earlier lines and is beaten by its later ones.
 """
 
 from __future__ import annotations

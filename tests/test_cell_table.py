@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logcells.errors import ConcurrentRewriteError
 from logcells.plans import maintenance
 from logcells.schema import VERSION_SCHEMA
-from logcells.sinks.cell_table import CELLS, CellTable
+from logcells.sinks.cell_table import CELLS, CellTable, Load
 from tests.builders import Killed, cell_load, cells_by_file, killed_at_commit, plan_of, values
 from tests.compare import assert_rows
 
@@ -42,6 +43,18 @@ def test_a_load_beats_any_stored_version_and_a_name_is_loaded_once(spark, table,
     assert table.versions().count() == 3
 
 
+def test_parts_rank_as_one_load_until_another_load_comes_between(spark, table):
+    def value_after(value: str, part_of: str | None) -> str:
+        table.upsert(cell_load(spark, ("k", "q", value)), part_of=part_of)
+        return table.cells().first().cell_value
+
+    ranked = cell_load(spark, ("k", "q", "best")).cells.withColumn("seq", F.lit(2**62))
+    table.upsert(Load(ranked), part_of="stream")
+    assert value_after("late", "stream") == "best"
+    assert value_after("correction", None) == "correction"
+    assert value_after("after", "stream") == "after"
+
+
 def test_a_table_can_be_copied_elsewhere(spark, table, tmp_path):
     table.upsert(cell_load(spark, ("k", "q", "v")))
     copy = CellTable(spark, str(shutil.copytree(tmp_path / "table", tmp_path / "a [copy]")))
