@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logcells.functions.maps import map_of_last
+from logcells.functions.evaluation import using
 
 _NUMBER = r"[-\d][-+.\deE]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -54,7 +54,7 @@ def members(masked_object: Column) -> Column:
         F.map_entries(F.from_json(masked_object, "map<string,string>")),
         lambda entry: F.struct(unmask(entry.key).alias("key"), entry.value),
     )
-    return map_of_last(entries, "key")
+    return F.map_from_entries(F.reverse(using(F.reverse(entries), _first_of_each_key)))
 
 
 def elements(masked_array: Column) -> Column:
@@ -77,3 +77,10 @@ def unmask(value: Column) -> Column:
 def member_texts(masked_object: Column) -> Column:
     """A map from each key of a masked object to the text of its value."""
     return F.transform_values(members(masked_object), lambda _, value: unmask(value))
+
+
+def _first_of_each_key(entries: Column) -> Column:
+    def firsts(keys: Column) -> Column:
+        return F.filter(entries, lambda entry, no: F.array_position(keys, entry.key) == no + 1)
+
+    return using(entries.key, firsts)

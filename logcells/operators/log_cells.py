@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcells.functions.keys import key_time_text
-from logcells.functions.maps import map_of_last
 from logcells.functions.text import not_blank, null_if_blank, or_empty
 from logcells.operators.json_logs import LIST_KEY
 from logcells.schema import CELL_KEY, FAMILY
@@ -112,8 +111,13 @@ def device_cells(events: DataFrame) -> DataFrame:
 
 def row_mutations(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
     """One row write per item: ``cells`` maps each qualifier to its last group's value."""
-    items = list_items(events.withColumns(_shared_cells()))
-    return items.withColumn("cells", _mutation(device_values))
+    ext, time, ip, v, v2 = map(F.col, _shared_cells())
+    lines = events.withColumns(_shared_cells())
+    lines = lines.withColumn("derived", F.concat(time, ip, _overwritten(v, by=v2)))
+    lines = lines.withColumn("shared", _overwritten(ext, by=F.col("derived")))
+    items = list_items(lines).withColumn("own", _own_cells(device_values))
+    cells = _overwritten(F.col("shared"), by=F.col("own"))
+    return items.withColumn("cells", F.map_from_entries(cells))
 
 
 def keyed_columns(events: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
@@ -234,8 +238,16 @@ def _cells_of_item(item: Column, device_values: DeviceValues) -> Column:
 
 
 @cache
-def _mutation(device_values: DeviceValues) -> Column:
-    return map_of_last(_cells_of_item(F.col("item_fields"), device_values), "qualifier")
+def _own_cells(device_values: DeviceValues) -> Column:
+    item = F.col("item_fields")
+    return F.concat(*(_group_cells(group, item, device_values) for group in PREFIXES))
+
+
+def _overwritten(cells: Column, by: Column) -> Column:
+    """Both arrays of cells in one, less those of the first whose qualifier the second has."""
+    survivors = F.filter(cells, lambda cell: ~F.array_contains(by.qualifier, cell.qualifier))
+    clashes = F.arrays_overlap(cells.qualifier, by.qualifier)
+    return F.concat(F.when(clashes, survivors).otherwise(cells), by)
 
 
 @cache
