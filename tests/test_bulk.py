@@ -1,3 +1,5 @@
+"""Staging sorted files and publishing them."""
+
 from __future__ import annotations
 
 import random

@@ -1,3 +1,5 @@
+"""Loads and rewrites of one table, also at the same time or after a stop."""
+
 from __future__ import annotations
 
 import shutil

@@ -1,3 +1,5 @@
+"""Delivery through a client. The broken records and lines are made up for the tests."""
+
 from __future__ import annotations
 
 import uuid

@@ -1,3 +1,5 @@
+"""Column expressions at the edges of their rules. The broken input is made up for the tests."""
+
 from __future__ import annotations
 
 import hashlib
