@@ -1,8 +1,10 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the neighbour, or itself, that hashes lowest. This shrinks any
-graph by a constant share on average, long chains included, so the number of passes grows with the
-logarithm of its size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass, every batch of links falls into connected pieces, each named by the member that
+hashes lowest. Pieces that share a node are linked, and these links are the next pass's graph. A
+node that names no piece drops out. That shrinks even a long chain by a constant share on average,
+so the number of passes grows with the logarithm of the graph's size. A hub enters a shuffle once
+per batch, not once per link.
 """
 
 from __future__ import annotations
@@ -10,86 +12,91 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcells.operators.hot_keys import look_up, with_group_totals
 from logcells.storage import materialize, read_parquet, scratch_folder, scratch_scope
 
-# Once contraction has left no more links than this, one task finishes sooner than more passes.
-FINISH_AT_LINKS = 200_000
+LINKS_PER_BATCH = 500_000
 
-_ROOT_SCHEMA = "node string, root string"
 
-
-def connected_components(links: DataFrame, finish_at_links: int = FINISH_AT_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """Each ``node`` with its ``component``, named by its least node, and ``component_size``.
 
-    ``links`` has the text columns ``a`` and ``b``; a node without neighbours links to itself.
-    Every pass is written to shared scratch space, so a lost executor costs part of one pass.
+    ``links`` has the non-null columns ``a`` and ``b``, both text or both numbers; a node without
+    neighbours links to itself. ``links_per_batch`` bounds a task's memory and doesn't change the
+    result. Every pass is written to shared scratch space, so a lost executor costs part of one.
     """
     spark = links.sparkSession
     path = f"{scratch_folder(spark, 'components')}/roots"
     with scratch_scope():
-        _roots(links, finish_at_links).write.parquet(path)
-    roots = read_parquet(spark, [path], _ROOT_SCHEMA)
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    # Spark splits a skewed join partition only if both sides come straight from a shuffle.
-    components = materialize(components, "components")
-    return roots.join(components, "root").select("node", "component", "component_size")
+        roots = _roots(links, links_per_batch)
+        roots.write.parquet(path)
+    totals = {"component": (F.min, "node"), "component_size": (F.sum, F.lit(1))}
+    named = with_group_totals(read_parquet(spark, [path], roots.schema), ["root"], "node", totals)
+    return named.select("node", *totals)
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge sets in memory along the links from ``a`` to ``b``.
+
+    ``root`` and the result give the lowest member of each number's set. Start with ``arange``.
+    """
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
 
 
-def _roots(links: DataFrame, finish_at_links: int) -> DataFrame:
+def _roots(links: DataFrame, links_per_batch: int) -> DataFrame:
     """Each node with the one node, its ``root``, into which its whole component is merged."""
-    links = materialize(_undirected(links), "links")
+    is_target = F.col("piece") == F.col("target")
     merges = []
-    while not merges or links.count() > finish_at_links:
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges)), "merges"))
-        links = materialize(_contract(links, merges[-1]), "links")
-
-    roots = links.coalesce(1).mapInPandas(_finish, _ROOT_SCHEMA)
+    while not merges or not links.isEmpty():
+        pieces = _pieces(links, len(merges), links_per_batch).repartition("node").distinct()
+        target = F.min("piece").over(Window.partitionBy("node"))
+        pieces = materialize(pieces.withColumn("target", target), "pieces")
+        merges.append(pieces.where(is_target).select("node", "target"))
+        links = pieces.where(~is_target).select(F.col("piece").alias("a"), F.col("target").alias("b"))
+
+    roots = merges.pop().withColumnRenamed("target", "root")
     for merge in reversed(merges):
-        roots = merge.join(roots.withColumnRenamed("node", "target"), "target", "left").select(
-            "node", F.coalesce("root", "target").alias("root")
-        )
+        merged = look_up(merge, roots.withColumnRenamed("node", "target"), ["target"], "node")
+        roots = merged.select("node", F.coalesce("root", "target").alias("root"))
     return roots
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower").node.alias("target"))
-    )
-
-
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        merged = links.join(merge.withColumnRenamed("node", end), end)
-        links = merged.drop(end).withColumnRenamed("target", end)
-    return _undirected(links.where(F.col("a") != F.col("b")))
-
-
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label what contraction left over, by hooking roots together and shortening the paths."""
-    frames = list(batches)
-    if not frames:
-        return
-    codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-    a, b = codes[0::2], codes[1::2]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+def _pieces(links: DataFrame, seed: int, links_per_batch: int) -> DataFrame:
+    """Each ``node`` of each batch with the ``piece`` that it belongs to there."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.concat_tables([held, pa.table(batch)]) if held else pa.table(batch)
+            while len(held) >= links_per_batch:
+                yield _name_pieces(held[:links_per_batch])
+                held = held[links_per_batch:]
+        if held:
+            yield _name_pieces(held)
+
+    kind = links.schema["a"].dataType.simpleString()
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"]
+    # Sorted, so that a retried task forms the same batches.
+    ordered = links.select("a", "b").sortWithinPartitions("b", "a").select("*", *hashes)
+    return ordered.mapInArrow(split, f"node {kind}, piece {kind}")
+
+
+def _name_pieces(links: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks])
+    by_hash = np.argsort(np.concatenate([links["a_hash"], links["b_hash"]]), kind="stable")
+    coded = ends.take(by_hash).dictionary_encode()
+    numbers = np.empty(len(ends), np.int64)
+    numbers[by_hash] = coded.indices
+    nodes = coded.dictionary
+    root = unite(np.arange(len(nodes)), *np.split(numbers, 2))
+    return pa.record_batch({"node": nodes, "piece": nodes.take(root)})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logcells.operators.as_of import nearest_match
 from logcells.operators.components import connected_components
+from logcells.operators.hot_keys import look_up, with_group_totals
 from logcells.operators.ordered import SLICE, number_in_order, scan_in_order, with_slices
 from tests.compare import assert_rows
 
@@ -71,13 +72,37 @@ def test_nearest_match(spark, forward):
     assert_rows(matched.select("event_id", "match.event_id"), expected)
 
 
-@pytest.mark.parametrize("finish_at_links", [0, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, finish_at_links):
+@pytest.mark.parametrize("links_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, links_per_batch):
     chain = [f"c{no}" for no in random.Random(9).sample(range(150), 150)]
     star = ["hub", *(f"s{no}" for no in range(100))]
     links = [*zip(chain, chain[1:]), *((spoke, "hub") for spoke in star), ("lone", "lone")]
     frame = spark.createDataFrame(links * 2, "a string, b string")
     assert_rows(
-        connected_components(frame, finish_at_links),
+        connected_components(frame, links_per_batch),
         [(node, min(group), len(group)) for group in (chain, star, ["lone"]) for node in group],
     )
+
+
+def test_components_of_numbers_and_of_no_links(spark):
+    links = spark.createDataFrame([(5, -2), (7, 5), (9, 8)], "a bigint, b bigint")
+    assert_rows(
+        connected_components(links), [(-2, -2, 3), (5, -2, 3), (7, -2, 3), (8, 8, 2), (9, 8, 2)]
+    )
+    assert_rows(connected_components(links.limit(0)), [])
+
+
+def test_a_hot_key_is_looked_up_and_totalled_by_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(3000).withColumn("key", F.expr("IF(id < 2990, -1, nullif(id, 2999))"))
+    table = session.createDataFrame([(-1, "hot"), (2990, "rare"), (7, "unused")], "key long, name string")
+    found = look_up(rows, table, ["key"], "id")
+    totalled = with_group_totals(rows, ["key"], "id", {"size": (F.sum, F.lit(1))})
+
+    assert Counter(row.name for row in found.collect()) == {"hot": 2990, "rare": 1, None: 9}
+    assert Counter(row.size for row in totalled.collect()) == {2990: 2990, 1: 9, None: 1}
+    for result in (found, totalled):
+        tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < 1000
