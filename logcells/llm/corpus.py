@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "word_bpe_49k.json"
+
 _FOLDS = 4
 _HELD_OUT_FOLD = 2
 
@@ -23,6 +28,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, or else in ``$TOKENIZER_DIR``. Executors don't need it."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def is_held_out() -> Column:
     """Whether a row is in the quarter of all ``doc_id`` whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == _HELD_OUT_FOLD

@@ -2,11 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcells.llm import simhash, suffix_dedup
-from logcells.llm.corpus import read_corpus
+from logcells.llm import (
+    embedding_dedup,
+    language_id,
+    mixing,
+    quality,
+    sentence_pieces,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
+from logcells.llm.corpus import (
+    BYTE_PAIR_MODEL,
+    PIECE_MODEL,
+    is_held_out,
+    read_corpus,
+    tokenizer_path,
+    training_labels,
+)
+from logcells.llm.piece_transducer import PieceModel
+from logcells.llm.token_counts import BytePairModel, count_tokens
+
+CONTEXT_TOKENS = 2_048
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its exact text."""
+    model = PieceModel.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    docs = read_corpus(spark, data_dir, "documents")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = docs.select("doc_id", digest, sentence_pieces.encode("text", model).alias("token_ids"))
+    decoded = F.sha2(sentence_pieces.decode("token_ids", model), 256)
+    return encoded.withColumn("decoded_sha256", decoded).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +50,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model counted over all documents."""
+    model = language_id.fit_language_model(read_corpus(spark, data_dir, "documents"))
+    return language_id.identify_languages(read_corpus(spark, data_dir, "pages"), model)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 100 bytes that occur earlier are cut."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
@@ -27,5 +69,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _n_bytes():
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a mix in which large sources are toned down."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.schedule_sources(docs, mixing.tempered_weights(docs))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and its number of bad lines, learned without the held-out labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    lines = F.col("assessed.line_scores")
+    return docs.withColumn("assessed", quality.assess_quality("text", model)).select(
+        *_verdict(quality.MIN_SCORE),
+        F.size(lines).alias("n_lines"),
+        F.size(F.filter(lines, lambda score: score < 0.5)).alias("n_bad_lines"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it overflows one context."""
+    model = BytePairModel.read(tokenizer_path(BYTE_PAIR_MODEL, tokenizer_dir))
+    docs = read_corpus(spark, data_dir, "documents")
+    counted = docs.select("doc_id", _n_bytes(), count_tokens("text", model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the one vector of its group that stays."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the words behind it, learned without the held-out labels."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return docs.withColumn("assessed", toxicity.assess_toxicity("text", model)).select(
+        *_verdict(toxicity.MIN_SCORE), "assessed.used_words", "assessed.quoted_words"
+    )
+
+
+def _verdict(min_score: float) -> list[Column | str]:
+    score = F.col("assessed.score")
+    predicted = (score >= min_score).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), score, predicted.alias("predicted")]
+
+
+def _n_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes")
