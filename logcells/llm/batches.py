@@ -8,10 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 20
+REMEMBERED_RESULTS = 1_000_000
 
 
 def valid_text(text: Column | str) -> Column:
@@ -21,21 +22,23 @@ def valid_text(text: Column | str) -> Column:
 
 def map_texts(
     text: Column | str,
-    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    start: Callable[[], Callable[[pa.Array], pa.Array]],
     result_type: str,
     portion_bytes: int = PORTION_BYTES,
 ) -> Column:
     """A column computed from :func:`valid_text` by a function on arrays of whole texts.
 
-    ``start_task`` gives that function once per task, so it can hold tables and caches.
+    ``start`` gives that function once per Python worker, so it can hold tables and caches.
     """
+    # A worker keeps its copy of a broadcast from task to task, until it is given other work.
+    started = SparkSession.active().sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = None
         for texts in batches:
-            compute = compute or start_task()
+            if not started.value:
+                started.value.append(start())
             for portion in portions(pc.binary_length(texts).to_numpy(), portion_bytes):
-                yield compute(texts[portion])
+                yield started.value[0](texts[portion])
 
     return F.arrow_udf(apply, result_type)(valid_text(text))
 
@@ -93,10 +96,26 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def distinct_stretches(
+    data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut :func:`flat_bytes` of texts after every byte but the last for which ``may_cut`` is set.
+
+    Gives the distinct stretches, the sequence of their numbers, and the texts' bounds in it.
+    """
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
 class Memo(dict):
     """The results of a function by its argument. Starts afresh when it holds ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000) -> None:
+    def __init__(self, compute: Callable, limit: int = REMEMBERED_RESULTS) -> None:
         super().__init__()
         self._compute, self._limit = compute, limit
 

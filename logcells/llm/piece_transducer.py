@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -30,6 +32,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # How much dearer than the rarest piece a unigram model takes an unknown character to be.
 _FALLBACK_PENALTY = 10.0
+_MAX_SHARED_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -130,9 +133,8 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._longest = max(map(len, model.ids))
         self._fallback = 1.0 if model.is_bpe else max(model.costs.values()) + _FALLBACK_PENALTY
-        self._may_follow = Memo(self._survive_merging if model.is_bpe else lambda pair: True)
+        self._may_follow = Memo(self._survive_merging if model.is_bpe else lambda _: True, 300_000)
         self._merge_steps = Memo(self._replay_merges)
         self._output = Memo(self._packed_ids)
 
@@ -145,31 +147,49 @@ class PieceTransducer:
                     state[character] = self._arc(piece[:length])
                 state = state[character][0]
 
-    def shortest_path(self, text: str) -> bytes:
-        """The ids along the cheapest path that reads ``text``, packed as 32-bit integers."""
-        start_state, may_follow, longest = self._start, self._may_follow, self._longest
-        for character in set(text).difference(start_state):
-            start_state[character] = self._arc(character)
-
-        # One last piece per position is enough: a unigram model ignores it, and under BPE each
-        # prefix has only one path of finite weight.
-        distance = [0.0] + [inf] * len(text)
-        last = [""] * len(distance)
-        for position in range(len(text)):
-            state, before, so_far, end = start_state, last[position], distance[position], position
-            for character in text[position : position + longest]:
-                if character not in state:
-                    break
+    def shortest_paths(self, texts: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each text with the ids along its cheapest path, packed as 32-bit integers.
+
+        Texts are taken in sorted order, and share the composition of the start they have in common.
+        """
+        texts = sorted(texts)
+        for character in set("".join(texts)).difference(self._start):
+            self._start[character] = self._arc(character)
+
+        previous, frontiers = "", [[(self._start, 0.0, "", None)]]
+        for text in texts:
+            while not text.startswith(previous):
+                previous = previous[:-1]
+            del frontiers[len(previous) + 1 :]
+            for character in text[len(previous) : _MAX_SHARED_CHARACTERS]:
+                frontiers.append(self._advance(frontiers[-1], character))
+            previous = text[:_MAX_SHARED_CHARACTERS]
+            frontier = reduce(self._advance, text[_MAX_SHARED_CHARACTERS:], frontiers[-1])
+
+            ids, (_, _, piece, earlier) = [], frontier[-1]
+            while earlier:
+                ids.append(self._output[piece])
+                piece, earlier = earlier
+            yield text, b"".join(reversed(ids))
+
+    def _advance(self, frontier: list[tuple], character: str) -> list[tuple]:
+        """Read a character in each state reached so far; the start state comes last.
+
+        A state comes with its distance, the last piece of its path and a link to the rest. Keeping
+        only the best way back to the start is exact: a unigram model ignores the last piece, and
+        under BPE each prefix has just one path of finite weight.
+        """
+        reached, best = [], inf
+        for state, distance, last, earlier in frontier:
+            if character in state:
                 state, piece, weight = state[character]
-                end += 1
-                if so_far + weight < distance[end] and may_follow[before, piece]:
-                    distance[end], last[end] = so_far + weight, piece
-
-        path, end = [], len(text)
-        while end:
-            path.append(self._output[last[end]])
-            end -= len(last[end])
-        return b"".join(reversed(path))
+                if state:
+                    reached.append((state, distance, last, earlier))
+                if distance + weight < best and self._may_follow[last, piece]:
+                    best = distance + weight
+                    restart = self._start, best, piece, (last, earlier)
+        reached.append(restart)
+        return reached
 
     def _arc(self, text: str) -> tuple[dict, str, float]:
         if text in self._model.ids:

@@ -1,7 +1,7 @@
 """Encode texts as SentencePiece ids and decode them again, without a shuffle.
 
 Texts are cut wherever no piece could span the cut. All paths of the transducer pass through such a
-place, so each distinct stretch between two cuts is searched only once per task.
+place, so each distinct stretch between two cuts is searched only once per worker.
 """
 
 from __future__ import annotations
@@ -10,20 +10,22 @@ import base64
 import json
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logcells.llm.batches import Memo, cut_bytes, flat_bytes, map_texts
+from logcells.llm.batches import REMEMBERED_RESULTS, distinct_stretches, flat_bytes, map_texts
 from logcells.llm.piece_transducer import Normaliser, PieceModel, PieceTransducer
 
+_PORTION_BYTES = 2 << 20
+
 
 def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, without begin and end marks. A null or empty text has none."""
-    return map_texts(text, partial(_encoder, model), "array<int>")
+    return map_texts(text, partial(_encoder, model), "array<int>", _PORTION_BYTES)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -43,8 +45,8 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
-    normalise = Normaliser(model)
-    paths = Memo(PieceTransducer(model).shortest_path)
+    normalise, transducer = Normaliser(model), PieceTransducer(model)
+    paths: dict[str, bytes] = {}
     may_cut = np.ones((256, 256), bool)
     may_cut[:, 0x80:0xC0] = False
     for byte_pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
@@ -52,16 +54,13 @@ def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(pa.array(map(normalise, texts.to_pylist()), pa.string()))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = may_cut[data[:-1], data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([paths[stretch] for stretch in distinct], pa.large_binary())
-        ids, id_bounds = flat_bytes(packed.take(stretches.indices))
+        stretches, sequence, bounds = distinct_stretches(data, bounds, may_cut[data[:-1], data[1:]])
+        if len(paths) > REMEMBERED_RESULTS:
+            paths.clear()
+        paths.update(transducer.shortest_paths(filterfalse(paths.__contains__, stretches)))
+        packed = pa.array([paths[stretch] for stretch in stretches], pa.large_binary())
+        ids, id_bounds = flat_bytes(packed.take(sequence))
         ids = ids.view(np.int32)
-        offsets = id_bounds[np.searchsorted(cuts, bounds)] // ids.itemsize
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return pa.ListArray.from_arrays((id_bounds[bounds] // ids.itemsize).astype(np.int32), ids)
 
     return encode_texts

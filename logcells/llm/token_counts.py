@@ -1,13 +1,15 @@
 """Count the tokens of a byte-level BPE tokenizer without producing them, and without a shuffle.
 
 A word's symbols form a linked list, and a heap yields the adjacent pair of lowest rank. The count
-is the initial symbols minus the merges. Each task counts a distinct word only once.
+is the initial symbols minus the merges. Texts are first cut where a word is sure to end, and
+each worker counts a distinct stretch between two cuts only once.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -15,15 +17,17 @@ from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tokenizers
 from pyspark.sql import Column
 
-from logcells.llm.batches import Memo, map_texts
+from logcells.llm.batches import Memo, distinct_stretches, flat_bytes, map_texts
 
-# How a byte-level pre-tokenizer finds words unless it is given another pattern.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The two supported ways to find words: with the space before each, and without any white space.
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Latin, Cyrillic, punctuation, symbols, kana, ideographs, Hangul and emoji: the characters whose
 # class, case and composition are the same in all Unicode versions in use.
@@ -32,7 +36,11 @@ _SETTLED_TEXT = re.compile(
     "ァ-ー一-龥가-힣！-～\U0001f300-\U0001faff]*"
 )
 
+# Python also counts four ASCII separators as white space, which Unicode doesn't.
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+
 _NO_SYMBOL = -1
+_PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,7 @@ class BytePairModel:
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
             or any(token["normalized"] and normalizers for token in added)
+            or any(_word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
         ):
             raise ValueError(f"{path} is not a plain BPE tokenizer")
 
@@ -82,7 +91,7 @@ def count_tokens(text: Column | str, model: BytePairModel) -> Column:
 
     No begin or end token is added. The string of a special token within the text counts as one.
     """
-    return map_texts(text, partial(_TokenCounter, model), "bigint")
+    return map_texts(text, partial(_TokenCounter, model), "bigint", _PORTION_BYTES)
 
 
 class _TokenCounter:
@@ -95,19 +104,24 @@ class _TokenCounter:
         self._splitter = tokenizers.pre_tokenizers.Split(
             tokenizers.Regex(model.word_pattern), "removed", invert=True
         )
-        self._counts = Memo(self._count_word)
+        self._counts = Memo(self._count_text)
         # The rank by left and right symbol. The extra, empty entry is that of _NO_SYMBOL.
         self._ranks: list[dict[int, int]] = [{} for _ in range(model.symbol_count + 1)]
         for rank, (left, right, _) in enumerate(model.merges):
             self._ranks[left][right] = rank
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._count_text, texts.to_pylist()), pa.int64())
+        data, bounds = flat_bytes(texts)
+        stretches, sequence, bounds = distinct_stretches(data, bounds, _word_ends(data))
+        counts = np.fromiter(map(self._counts.__getitem__, stretches), np.int64, len(stretches))
+        return pa.array(np.diff(np.append(0, counts[sequence].cumsum())[bounds]))
 
     def _count_text(self, text: str) -> int:
         parts = self._added.split(text)
-        ordinary = sum(sum(map(self._counts.__getitem__, self._words(part))) for part in parts)
-        return ordinary + len(parts) - 1
+        count = len(parts) - 1
+        for part in parts:
+            count += sum(map(self._count_word, self._words(part)))
+        return count
 
     def _words(self, text: str) -> Iterable[str]:
         """Normalise and split. Unsettled characters need the tokenizer's own, slower tables."""
@@ -151,6 +165,22 @@ class _TokenCounter:
         return initial - merges
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """After which bytes, but the last, a word ends under both word patterns, whatever else follows.
+
+    That is so between a letter and punctuation, and between a visible sign and white space.
+    """
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(members))[data]
+
+    is_letter = is_among(string.ascii_letters.encode())
+    # The second bytes of accented Latin and of Cyrillic letters, but for those of "×" and "÷".
+    is_letter[1:] |= is_among(b"\xc3\xc4\xc5\xd0\xd1")[:-1] & ~is_among(b"\x97\xb7")[1:]
+    is_visible = is_letter | is_among(bytes(range(0x21, 0x7F)))
+    return is_letter[:-1] & is_among(b".,;:!?#$%&*")[1:] | is_visible[:-1] & is_among(b" \n")[1:]
+
+
 def _steps(config: dict | None, key: str) -> list[dict]:
     return config.get(key, [config]) if config else []
 
@@ -158,24 +188,24 @@ def _steps(config: dict | None, key: str) -> list[dict]:
 def _normalizer(step: dict) -> tuple[Callable[[str], str], tokenizers.normalizers.Normalizer]:
     """One step, as Python does it and as the tokenizer's library does."""
     match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
-            return partial(unicodedata.normalize, form), getattr(tokenizers.normalizers, form)()
+        case {"type": "NFC"}:
+            return partial(unicodedata.normalize, "NFC"), tokenizers.normalizers.NFC()
         case {"type": "Lowercase"}:
             return str.lower, tokenizers.normalizers.Lowercase()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            quick = partial(regex.compile(pattern).sub, content.replace("\\", r"\\"))
-            return quick, tokenizers.normalizers.Replace(tokenizers.Regex(pattern), content)
+        case {"type": "Replace", "pattern": {"Regex": r"\s+" as pattern}, "content": " "}:
+            own = tokenizers.normalizers.Replace(tokenizers.Regex(pattern), " ")
+            return partial(_WHITE_SPACE.sub, " "), own
     raise ValueError(f"unsupported normalizer: {step}")
 
 
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False} as only] if only.get("use_regex", True):
-            return _BYTE_LEVEL_WORDS
+            return _SPACED_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern in (_SPACED_WORDS, _BARE_WORDS):
             return pattern
     raise ValueError(f"unsupported pre-tokenizer: {steps}")
 

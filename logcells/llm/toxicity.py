@@ -93,14 +93,14 @@ def fit_toxicity_model(
         sample = materialize(labelled_examples(docs, labels, max_examples).distinct(), "examples")
         candidates = _candidate_terms(sample, max_terms)
 
-        def start_task() -> Callable[[pa.Array], pa.Array]:
+        def start() -> Callable[[pa.Array], pa.Array]:
             find = _Matcher(Lexicon(term for term, _ in candidates), frozenset())
             return lambda texts: pa.array(
                 [sorted(found.items())[:max_example_matches] for found in find(texts)],
                 pa.map_(pa.string(), pa.int32()),
             )
 
-        found = map_texts("text", start_task, "map<string, int>")
+        found = map_texts("text", start, "map<string, int>")
         matched = sample.select(F.xxhash64("text").alias("draw"), "label", found)
         examples = [row[1:] for row in matched.orderBy("draw", "label").limit(max_examples).collect()]
     return _fit_weights(_needed_terms(candidates, examples), examples)
