@@ -175,8 +175,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
         return np.isin(np.arange(256), list(members))[data]
 
     is_letter = is_among(string.ascii_letters.encode())
-    # The second bytes of accented Latin and of Cyrillic letters, but for those of "×" and "÷".
-    is_letter[1:] |= is_among(b"\xc3\xc4\xc5\xd0\xd1")[:-1] & ~is_among(b"\x97\xb7")[1:]
+    # The second bytes of most accented and Cyrillic letters, but for those of "×" and "÷".
+    is_letter[1:] |= is_among(b"\xc3\xc5\xd0\xd1")[:-1] & ~is_among(b"\x97\xb7")[1:]
     is_visible = is_letter | is_among(bytes(range(0x21, 0x7F)))
     return is_letter[:-1] & is_among(b".,;:!?#$%&*")[1:] | is_visible[:-1] & is_among(b" \n")[1:]
 

@@ -39,6 +39,17 @@ def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return "".join(sentences).strip()
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose that is spoiled in one of four ways."""
+    text = prose(seed, words)
+    return (
+        text.upper().replace(" ", "!! "),
+        text.replace(" ", " | "),
+        text.replace(" ", "$$$ "),
+        " ".join(text.split()[:2] * words),
+    )[seed % 4]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(3)
 
