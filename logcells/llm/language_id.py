@@ -165,10 +165,12 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _trust(tallies: np.ndarray, smoothing: float) -> np.ndarray:
-    """The probability of each declaration (rows) given each language (columns)."""
+    """The probability of each declaration (rows) given each language (columns); none says nothing."""
     languages = tallies.shape[1]
     assumed = np.where(np.eye(*tallies.shape, -1), _ASSUMED_HONESTY, (1 - _ASSUMED_HONESTY) / languages)
-    return (tallies + smoothing * assumed) / (tallies.sum(0) + smoothing)
+    trust = (tallies + smoothing * assumed) / (tallies.sum(0) + smoothing)
+    trust[0] = 1
+    return trust
 
 
 def _hosts(evidence: DataFrame, votes: list[Column], overall: Column, smoothing: float) -> DataFrame:

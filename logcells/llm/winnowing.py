@@ -7,9 +7,10 @@ to share a kept hash, and about ``2 / (window + 1)`` of all hashes are kept. Not
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcells.functions.evaluation import using
@@ -17,8 +18,10 @@ from logcells.functions.evaluation import using
 GRAM_WORDS = 5
 WINDOW = 8
 
-# An ideograph, since those scripts have no spaces, or a run of other letters, marks and digits.
-_WORD = r"[a-z[\p{L}\p{M}\p{N}&&\P{IsIdeographic}]]+|\p{IsIdeographic}"
+# A run of characters other than white space, punctuation and common symbols; or a single kana or
+# ideograph, since those scripts have no spaces.
+_SEPARATORS = "".join(f"\\{mark}" for mark in string.punctuation + string.whitespace + "\xa0«»¡¿")
+_WORD = rf"[^{_SEPARATORS}\u2000-\u9fff]+|[\u3040-\u9fff]"
 
 
 def words(text: Column | str) -> Column:
@@ -26,21 +29,39 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def winnow(text: Column | str, gram_words: int = GRAM_WORDS, window: int = WINDOW) -> Column:
-    """A whole text's fingerprint: an array of ``position`` (in words, from 0) and ``hash``.
+def winnow(docs: DataFrame, gram_words: int = GRAM_WORDS, window: int = WINDOW) -> DataFrame:
+    """One row per kept ``hash`` of each whole ``text``, with its ``position`` in words from 0.
 
     Of equal least hashes in a window the rightmost is kept. A text that is too short for a gram or
-    a window counts as one. A text without words, such as null, has an empty fingerprint.
+    a window counts as one. A text without words, such as null, gives one row of nulls. Each row is
+    judged alone. The two columns replace ``text`` and any of their names; the others are kept.
     """
-    if not 1 <= gram_words <= 32 or window < 1:
-        raise ValueError("gram_words must be from 1 to 32, and window at least 1")
-    word_hashes = F.transform(words(text), lambda word: F.xxhash64(word))
-    grams = using(word_hashes, lambda hashes: _grams(hashes, gram_words))
-    minima = using(grams, lambda bound: _window_minima(bound, window))
-    return F.transform(
-        using(minima, _without_repeats),
-        lambda gram: F.struct((-gram.leftness).alias("position"), gram.hash.alias("hash")),
+    if not 1 <= gram_words <= 32 or not 2 <= window <= 64:
+        raise ValueError("gram_words must be from 1 to 32, and window from 2 to 64")
+    hashes = F.col("hashes")
+    missing = F.when(F.size(hashes) > 0, gram_words - F.size(hashes))
+    last_start = F.greatest(F.size(hashes) - gram_words - window + 1, F.lit(0))
+    # Under neutral names the other columns can't clash, and Spark still knows their partitioning.
+    others = {
+        f"other_{index}": (docs[index], name)
+        for index, name in enumerate(docs.columns)
+        if name.lower() not in ("text", "position", "hash")
+    }
+    windows = (
+        docs.select(
+            *(column.alias(neutral) for neutral, (column, _) in others.items()),
+            F.transform(words("text"), lambda word: F.xxhash64(word)).alias("hashes"),
+        )
+        .withColumn("hashes", F.concat(F.array_repeat(F.lit(0), missing), hashes))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     )
+    restored = (F.col(neutral).alias(name) for neutral, (_, name) in others.items())
+    return _with_grams(windows, gram_words, window).select(*restored, F.inline(_new_minimum(window)))
+
+
+def fingerprint() -> Column:
+    """An aggregate over the rows that :func:`winnow` gives for a text: all of them, in order."""
+    return F.sort_array(F.collect_list(F.when(F.isnotnull("hash"), F.struct("position", "hash"))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -72,39 +93,32 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(marks, " ")
 
 
-def _grams(hashes: Column, size: int) -> Column:
-    """The shift-and-xor rolling hash of each gram, and its negated position to break ties.
+def _with_grams(windows: DataFrame, size: int, window: int) -> DataFrame:
+    """Roll a shift-and-xor hash from the gram before each window, ``gram_0``, to its last one.
 
-    Rolling on is ``(hash ^ leaving << size - 1) << 1 ^ entering``. An array function carries no
-    state from one element to the next, so that recurrence is unrolled.
+    The steps are projections, which Spark compiles into one loop body. Array functions would be
+    interpreted, at several times the cost.
     """
 
-    def gram(first: Column, position: Column) -> Column:
-        entering = (F.get(hashes, position + step) for step in range(1, size))
-        rolled = reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), entering, first)
-        return F.struct(rolled.alias("hash"), (-position).alias("leftness"))
-
-    whole = F.aggregate(
-        hashes, F.lit(0).cast("bigint"), lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word)
-    )
-    short = F.struct(whole.alias("hash"), F.lit(0).alias("leftness"))
-    is_short = F.size(hashes).between(1, size - 1)
-    return F.when(is_short, F.array(short)).otherwise(F.transform(_run_starts(hashes, size), gram))
-
-
-def _window_minima(grams: Column, window: int) -> Column:
-    def least(first: Column, position: Column) -> Column:
-        return F.least(first, *(F.get(grams, position + step) for step in range(1, window)))
+    def word(number: int) -> Column:
+        found = F.get("hashes", F.col("start") + (number - 1))
+        return found if number else F.zeroifnull(found)
 
-    return F.transform(_run_starts(grams, window), least) if window > 1 else grams
+    def push(rolled: Column, entering: Column) -> Column:
+        return F.shiftleft(rolled, 1).bitwiseXOR(entering)
 
-
-def _without_repeats(minima: Column) -> Column:
-    return F.filter(
-        minima, lambda gram, index: ~gram.leftness.eqNullSafe(F.get(minima, index - 1).leftness)
-    )
+    windows = windows.withColumn("gram_0", reduce(push, map(word, range(size))))
+    for step in range(window):
+        remaining = F.col(f"gram_{step}").bitwiseXOR(F.shiftleft(word(step), size - 1))
+        windows = windows.withColumn(f"gram_{step + 1}", push(remaining, word(step + size)))
+    return windows
 
 
-def _run_starts(items: Column, size: int) -> Column:
-    """The items that start a run of ``size``, or else just the first."""
-    return F.slice(items, 1, F.greatest(F.size(items) - size + 1, F.lit(1)))
+def _new_minimum(window: int) -> Column:
+    """A window's rightmost least gram in an array, or null if the window before it had the same."""
+    left, *shared, entered = (F.col(f"gram_{step}") for step in range(window + 1))
+    start, least = F.col("start"), F.least(*shared, entered)
+    from_right = reversed(list(enumerate([*shared, entered])))
+    position = F.coalesce(*(F.when(gram == least, start + offset) for offset, gram in from_right))
+    is_new = (start == 0) | (left < least) | (entered == least)
+    return F.when(is_new, F.array(F.struct(position.alias("position"), least.alias("hash"))))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 import pytest
-import regex
 import xxhash
-from pyspark.sql import functions as F
 
-from logcells.llm.winnowing import as_text, likeness, matches, winnow
+from logcells.llm.winnowing import as_text, fingerprint, likeness, matches, winnow
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, runs_python, with_clutter
 
 
 def plain_winnow(text: str | None, size: int = 5, window: int = 8) -> list[dict[str, int]]:
-    pattern = r"\p{Ideographic}|(?:(?!\p{Ideographic})[\p{L}\p{M}\p{N}])+"
-    words = [xxhash.xxh64_intdigest(word.encode(), 42) for word in regex.findall(pattern, (text or "").lower())]
+    spaced = re.sub("[\u3040-\u9fff]", r" \g<0> ", (text or "").lower())
+    parts = re.split(f"[{re.escape(string.punctuation + string.whitespace)}\xa0\u2000-\u303f]", spaced)
+    words = [xxhash.xxh64_intdigest(word.encode(), 42) for word in parts if word]
     grams, rolled = [], 0
     for at, entering in enumerate(words):
         leaving = words[at - size] if at >= size else 0
@@ -28,34 +30,42 @@ def plain_winnow(text: str | None, size: int = 5, window: int = 8) -> list[dict[
     return [{"position": at, "hash": grams[at]} for at in sorted(chosen)]
 
 
-@pytest.mark.parametrize(("size", "window"), [(5, 8), (1, 3), (2, 1)])
+def fingerprints(docs, *sizes):
+    return winnow(docs, *sizes).groupBy("doc_id").agg(fingerprint().alias("marks"))
+
+
+def compared(spark, pairs, measure) -> list:
+    a, b = (fingerprints(documents(spark, enumerate(texts))) for texts in zip(*pairs))
+    return [row[1] for row in sorted(a.join(b, "doc_id").select("doc_id", measure(a.marks, b.marks)).collect())]
+
+
+@pytest.mark.parametrize(("size", "window"), [(5, 8), (1, 3), (2, 2)])
 def test_fingerprints_equal_the_plain_ones(spark, size, window):
     texts = [*ODD_TEXTS * 2, "tie " * 40, "a b " * 20, prose(0, 30_000), *(prose(n, n) for n in range(30))]
-    docs = with_clutter(documents(spark, enumerate(texts)), "hash position leftness")
-    fingerprints = docs.select("doc_id", winnow("text", size, window))
-    assert not runs_python(fingerprints)
-    assert_rows(fingerprints, enumerate(plain_winnow(text, size, window) for text in texts))
+    docs = with_clutter(documents(spark, enumerate(texts)), "hash position start others")
+    found = fingerprints(docs, size, window)
+    assert not runs_python(found)
+    assert winnow(docs).columns == ["doc_id", "start", "others", "position", "hash"]
+    assert_rows(found, enumerate(plain_winnow(text, size, window) for text in texts))
 
 
 def test_twelve_shared_words_are_always_found_and_located(spark):
     rows = []
     for lead in range(60):
         shared = prose(100 + lead, 12)
-        rows.append((lead, f"{shared} {prose(lead, 30)}", f"{prose(200 + lead, lead)}\n{shared.upper()} end"))
-    pairs = spark.createDataFrame(rows, "lead int, a string, b string")
-    for lead, found in pairs.select("lead", matches(winnow("a"), winnow("b"))).collect():
+        rows.append((f"{shared} {prose(lead, 30)}", f"{prose(200 + lead, lead)}\n{shared.upper()} end"))
+    for lead, found in enumerate(compared(spark, rows, matches)):
         assert {match.other_position - match.position for match in found} == {lead}
 
 
 def test_likeness_runs_from_unrelated_to_equal(spark):
     a, b = prose(1, 400), prose(2, 400)
-    pairs = spark.createDataFrame([(a, b), (a, None), (a, f"{a} {b}"), (a, a), (None, "?")], "a string, b string")
-    values = [row[0] for row in pairs.select(likeness(winnow("a"), winnow("b"))).collect()]
+    values = compared(spark, [(a, b), (a, None), (a, f"{a} {b}"), (a, a), (None, "?")], likeness)
     assert values == [0, 0, pytest.approx(0.5, abs=0.1), 1, 1]
 
 
 def test_a_fingerprint_as_text_and_an_empty_table(spark):
-    spelled = as_text(winnow(F.col("text")))
+    found = fingerprints(documents(spark, [(None, "Word!"), (2, None)]))
     word = f"0:{xxhash.xxh64_intdigest(b'word', 42):X}"
-    assert_rows(documents(spark, [(1, "Word!"), (2, None)]).select(spelled), [(word,), ("",)])
-    assert_rows(documents(spark, []).select(spelled), [])
+    assert_rows(found.select(as_text(found.marks)), [(word,), ("",)])
+    assert_rows(winnow(documents(spark, [])), [])
