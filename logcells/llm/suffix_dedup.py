@@ -45,8 +45,9 @@ RUNS_PER_BUCKET = 2_000
 _DIGIT_BYTES = 8
 _WINDOWS_PER_RUN = 256
 _SCANNED_AT_ONCE = 1 << 16
+_CUT_AT_ONCE = 8 << 20
 _LAST_ID = (1 << 63) - 1
-_LOWER_HALF = np.uint64(0xFFFFFFFF)
+_SHORT_MULTIPLIER = np.uint32(0x9E3779B1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PLACE = "owner bigint, copy int, start int"
@@ -221,20 +222,22 @@ def _count_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _cut_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each run whose anchor is shared, with the bucket in which it is sorted."""
     for whole_batch in batches:
-        for portion in portions(pc.binary_length(whole_batch["body"]).to_numpy(), PORTION_BYTES):
+        for portion in portions(pc.binary_length(whole_batch["body"]).to_numpy(), _CUT_AT_ONCE):
             batch = whole_batch[portion]
             data, bounds = flat_bytes(batch["body"])
             shared = batch["anchors"].flatten()
             runs = _find_runs(data, bounds, min_bytes)
             found = pc.index_in(runs.anchor, shared.field("anchor"))
-            is_shared = np.asarray(found.is_valid())
-            runs = _Runs(*(column[is_shared] for column in runs))
-            buckets = shared.field("buckets").take(found.drop_null()).to_numpy()
+            # Side by side, the runs of one anchor compress well in the shuffle.
+            chosen = np.flatnonzero(found.is_valid())
+            chosen = chosen[np.argsort(runs.anchor[chosen])]
+            runs = _Runs(*(column[chosen] for column in runs))
+            buckets = shared.field("buckets").take(found.take(chosen)).to_numpy()
 
             owner = batch["owner"].to_numpy()[runs.row]
             place = _mix(_mix(owner.view(np.uint64)) + runs.start.view(np.uint64)).view(np.int64)
-            lengths = runs.windows + min_bytes - 1
-            content = data[ranges(bounds[runs.row] + runs.start, lengths)]
+            starts, content = bounds[runs.row] + runs.start, data.tobytes()
+            spans = map(slice, starts.tolist(), (starts + runs.windows + min_bytes - 1).tolist())
             yield pa.record_batch(
                 {
                     "bucket": runs.anchor + place % buckets,
@@ -242,7 +245,7 @@ def _cut_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                     "owner": owner,
                     "copy": batch["copy"].take(runs.row),
                     "start": runs.start.astype(np.int32),
-                    "run": cut_bytes(content, np.append(0, np.cumsum(lengths))),
+                    "run": pa.array([content[span] for span in spans], pa.binary()),
                 }
             )
 
@@ -274,20 +277,26 @@ def _find_runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> _Runs:
 
 def _anchor_moves(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor lies elsewhere than that of the window before, and those anchors."""
-    digits = _digits(data)
-    width = max(min_bytes // 3 // _DIGIT_BYTES, 1) * _DIGIT_BYTES
-    hashes = np.zeros(len(data) - width + 1, np.uint64)
-    for offset in range(0, width, _DIGIT_BYTES):
-        hashes = _mix(hashes + digits[offset : offset + len(hashes)])
-
-    # With its place in the lower half of each hash, a minimum also tells where it lies.
-    least = hashes & ~_LOWER_HALF | np.arange(len(hashes), dtype=np.uint64)
-    reach, substrings = 1, min_bytes - width + 1
+    width, hashes = 1, data.astype(np.uint32)
+    while width < _DIGIT_BYTES or 2 * width <= min_bytes // 3:
+        hashes = (hashes[:-width] * _SHORT_MULTIPLIER ^ hashes[width:]) * _SHORT_MULTIPLIER
+        width *= 2
+
+    least, reach, substrings = hashes, 1, min_bytes - width + 1
     while step := min(reach, substrings - reach):
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    moved = np.flatnonzero(changes(least))
-    return moved, hashes[least[moved] & _LOWER_HALF].view(np.int64)
+
+    # The leftmost least substring moves when a lesser one enters the window, or when it leaves.
+    has_moved = changes(least)
+    has_moved[1:] |= hashes[: len(least) - 1] == least[:-1]
+    moved = np.flatnonzero(has_moved)
+    places = moved + sliding_window_view(hashes, substrings)[moved].argmin(axis=1)
+    # 32 bits are enough to choose a substring, but not to tell it from all others in the corpus.
+    anchors = np.zeros(len(places), np.uint64)
+    for digit in sliding_window_view(data, width)[places].view("<u8").T:
+        anchors = _mix(anchors + digit)
+    return moved, anchors.view(np.int64)
 
 
 def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,25 +333,32 @@ def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _later_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
     """Which suffixes equal one before them in their ``group`` through ``depth`` bytes."""
-    digits = _digits(data)
-    order = np.arange(len(suffixes))
+    # The eight bytes from every offset, as one number.
+    digits = np.ndarray((len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,)).astype(np.uint64)
+    order, is_first = suffixes.copy(), changes(group)
     for offset in [*range(0, depth - _DIGIT_BYTES, _DIGIT_BYTES), depth - _DIGIT_BYTES]:
-        digit = digits[suffixes[order] + offset].astype(np.uint64)
-        mixed = np.flatnonzero(np.isin(group, group[changes(digit) & ~changes(group)], kind="table"))
-        # Stable, so that the earliest suffix stays first among its equals.
-        by_digit = mixed[np.lexsort((digit[mixed], group[mixed]))]
-        order[mixed], digit[mixed] = order[by_digit], digit[by_digit]
-        is_first = changes(group, digit)
+        digit = digits[offset:][order]
+        bounds = np.append(np.flatnonzero(is_first), len(order))
+        mixed = np.searchsorted(bounds, np.flatnonzero(changes(digit) & ~is_first)) - 1
+        mixed = mixed[changes(mixed)]
+        sizes = bounds[mixed + 1] - bounds[mixed]
+        members = ranges(bounds[mixed], sizes)
+        by_digit = members[_order_within_groups(digit[members], sizes)]
+        order[members] = order[by_digit]
+        is_first[members] |= changes(digit[by_digit])
+
         has_equal = ~(is_first & np.roll(is_first, -1))
-        order, group = order[has_equal], np.cumsum(is_first)[has_equal]
-    is_later = np.zeros(len(suffixes), bool)
-    is_later[order] = ~changes(group)
-    return is_later
+        order, is_first = order[has_equal], is_first[has_equal]
+    is_later = np.zeros(len(data), bool)
+    is_later[order] = ~is_first
+    return is_later[suffixes]
 
 
-def _digits(data: np.ndarray) -> np.ndarray:
-    """A view of the eight bytes from every offset as one number, most significant first."""
-    return np.ndarray((len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,))
+def _order_within_groups(digit: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sort consecutive groups by their digits. It is stable, so the earliest suffix stays first."""
+    group = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << 32
+    order = np.argsort(group | digit & 0xFFFFFFFF, kind="stable")
+    return order[np.argsort(group | digit[order] >> 32, kind="stable")]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
