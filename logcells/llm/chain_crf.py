@@ -52,8 +52,10 @@ class ChainCrf:
         observed = counts(seen)
         return unpack(minimize(objective, prior))
 
-    def _forward_backward(self, features: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, float]:
-        """The probabilities by previous label, own label and item, and the log partition function."""
+    def _forward_backward(
+        self, features: np.ndarray, is_first: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """Probabilities by previous label, own label and item, and the log partition function."""
         evidence = sum(self.weights[row] for row in features).clip(-_MAX_EVIDENCE, _MAX_EVIDENCE)
         # A chain's first step doesn't depend on the label before it, which keeps chains apart.
         steps = np.where(is_first, 1.0, np.exp(self.transitions)[:, :, None])
@@ -68,7 +70,7 @@ class ChainCrf:
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
-    """The scaled product of each prefix of 2 x 2 matrices, by halving instead of a loop per item."""
+    """The scaled product of each prefix of 2 x 2 matrices, by halving, without a long loop."""
     products = _scaled(matrices)
     if products.shape[-1] > 1:
         odd = _running_products(_times(products[..., :-1:2], products[..., 1::2]))

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by an epsilon grid order join (Böhm et al., 2001). It misses no pair.
 
-Unit vectors with a cosine of at least ``c`` lie within ``epsilon = sqrt(2 - 2c)`` of each other, and
-so do their projections onto any orthonormal axes. The vectors are sorted by their cells in a grid
-of width epsilon on the leading principal axes. Two intervals of that order are joined by splitting
-them recursively, and skipped as soon as their bounding boxes are over epsilon apart.
+Unit vectors with a cosine of at least ``c`` lie within ``epsilon = sqrt(2 - 2c)`` of each other,
+and so do their projections onto any orthonormal axes. The vectors are sorted by their cells in a
+grid of width epsilon on the leading principal axes. Two intervals of that order are joined by
+splitting them recursively, and skipped as soon as their bounding boxes are over epsilon apart.
 
 The upper levels of the recursion are Spark joins of boxes. From blocks of ``block_size`` vectors
 down, it runs within a task, which reports counts and a spanning forest instead of pairs. Equal
@@ -50,7 +50,7 @@ class GridJoinSettings:
     block_size: int = 4_096
 
     def __post_init__(self) -> None:
-        if not -1 <= self.min_cosine <= 1 or min(self.grid_axes, self.axis_sample, self.block_size) < 1:
+        if abs(self.min_cosine) > 1 or min(self.grid_axes, self.axis_sample, self.block_size) < 1:
             raise ValueError("min_cosine must be from -1 to 1, and sizes must be positive")
 
     @property
@@ -58,7 +58,9 @@ class GridJoinSettings:
         return sqrt(2 - 2 * self.min_cosine) + _SLACK
 
 
-def near_duplicate_vectors(vectors: DataFrame, settings: GridJoinSettings = GridJoinSettings()) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, settings: GridJoinSettings = GridJoinSettings()
+) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows link if the cosine of their ``embedding``, in double precision, is at least ``min_cosine``.
@@ -107,7 +109,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: GridJoinSettings = Grid
 
 
 def _in_grid_order(distinct: DataFrame, settings: GridJoinSettings) -> DataFrame:
-    """Add each vector's ``point`` on the axes, its place in the order (``node``), and its ``block``."""
+    """Add each vector's ``point`` on the axes, its place in the order, ``node``, and ``block``."""
     sample = bounded_sample(distinct.select("embedding"), settings.axis_sample).toArrow()
     axes = _principal_axes(_unit_rows(sample["embedding"].combine_chunks()), settings.grid_axes)
 
@@ -139,7 +141,7 @@ def _principal_axes(units: np.ndarray, count: int) -> np.ndarray:
 
 
 def _close_blocks(ordered: DataFrame, settings: GridJoinSettings) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, that the recursion from the whole order reaches."""
+    """The pairs of blocks, ``left`` and ``right``, that the recursion comes down to."""
     axes = range(settings.grid_axes)
 
     def enclosing(low: str, high: str) -> list[Column]:
@@ -153,7 +155,9 @@ def _close_blocks(ordered: DataFrame, settings: GridJoinSettings) -> DataFrame:
 
     blocks = materialize(ordered.groupBy("block").agg(*enclosing("point", "point")), "boxes")
     is_close = sum(gap(axis) ** 2 for axis in axes) <= settings.epsilon**2
-    pairs = ordered.sparkSession.range(1).select(F.col("id").alias("left"), F.col("id").alias("right"))
+    pairs = ordered.sparkSession.range(1).select(
+        F.col("id").alias("left"), F.col("id").alias("right")
+    )
     for shift in reversed(range(0, blocks.count().bit_length(), _SPLIT_BITS)):
         for side in ("left", "right"):
             intervals = blocks.groupBy(F.shiftright("block", shift).alias(side))
@@ -165,7 +169,9 @@ def _close_blocks(ordered: DataFrame, settings: GridJoinSettings) -> DataFrame:
     return pairs
 
 
-def _join_blocks(settings: GridJoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_blocks(
+    settings: GridJoinSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows, pair in whole_groups(batches, ["left", "right"]):
         bounds = np.searchsorted(pair, np.arange(pair[-1] + 2))
         for start, stop in zip(bounds, bounds[1:]):

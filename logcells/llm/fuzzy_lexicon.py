@@ -75,7 +75,9 @@ class Lexicon:
                 # A letter that fits, or else one that is missing, replaced or inserted.
                 states.append(same << 1 & fits | fewer | (fewer | states[-1]) << 1)
 
-            alive = np.flatnonzero(np.choose(self._edits_below[node], states) & 2 * accepting[word] - 1)
+            alive = np.flatnonzero(
+                np.choose(self._edits_below[node], states) & 2 * accepting[word] - 1
+            )
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
             at = np.flatnonzero(self._is_term[node])
             edits = sum(state[at] & accepting[word[at]] == 0 for state in states)
@@ -96,5 +98,7 @@ class Lexicon:
         letter = np.searchsorted(self._alphabet, letters, side="right") - 1
         bits = (self._alphabet[letter] == letters) << ranges(1, lengths)
         places = np.zeros((len(words), len(self._alphabet)), np.int64)
-        np.add.at(places.ravel(), np.arange(len(words)).repeat(lengths) * places.shape[1] + letter, bits)
+        np.add.at(
+            places.ravel(), np.arange(len(words)).repeat(lengths) * places.shape[1] + letter, bits
+        )
         return places, 1 << lengths

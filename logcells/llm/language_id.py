@@ -42,7 +42,8 @@ _ASSUMED_HONESTY = 0.7
 _HIDDEN_OR_TAG = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<meta\b(?=[^<>]*content-language)"""
+    r"""[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
 )
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 # The last two labels, or three under a country's own second level, as in example.co.uk.
@@ -80,7 +81,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     _check_language_count(len(counts))
     table = np.full((_BUCKETS, max(len(counts), 1)), _PSEUDO_COUNT)
     for column, seen in enumerate(counts["counts"]):
-        table[seen.values.field("bucket").to_numpy(), column] += seen.values.field("count").to_numpy()
+        buckets, amounts = map(np.asarray, seen.values.flatten())
+        table[buckets, column] += amounts
     languages = tuple(counts["lang"].to_pylist()) or (UNDETERMINED,)
     return LanguageModel(languages, np.log(table / table.sum(0)).astype(np.float32))
 
@@ -165,15 +167,19 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _trust(tallies: np.ndarray, smoothing: float) -> np.ndarray:
-    """The probability of each declaration (rows) given each language (columns); none says nothing."""
+    """The chance of each declaration (rows) given each language (columns). Row 0 says nothing."""
     languages = tallies.shape[1]
-    assumed = np.where(np.eye(*tallies.shape, -1), _ASSUMED_HONESTY, (1 - _ASSUMED_HONESTY) / languages)
+    assumed = np.where(
+        np.eye(*tallies.shape, -1), _ASSUMED_HONESTY, (1 - _ASSUMED_HONESTY) / languages
+    )
     trust = (tallies + smoothing * assumed) / (tallies.sum(0) + smoothing)
     trust[0] = 1
     return trust
 
 
-def _hosts(evidence: DataFrame, votes: list[Column], overall: Column, smoothing: float) -> DataFrame:
+def _hosts(
+    evidence: DataFrame, votes: list[Column], overall: Column, smoothing: float
+) -> DataFrame:
     """Each ``host`` with its ``suffix``, its ``host_votes``, and the prior ``by_domain``."""
 
     def names(level: str) -> list[str]:
@@ -189,7 +195,9 @@ def _hosts(evidence: DataFrame, votes: list[Column], overall: Column, smoothing:
         totals = {total: (F.sum, part) for total, part in zip(names(level), names("host"))}
         hosts = with_group_totals(hosts, [level], "host", totals)
 
-    of_host, of_domain, of_suffix = (F.array(*names(level)) for level in ("host", "domain", "suffix"))
+    of_host, of_domain, of_suffix = (
+        F.array(*names(level)) for level in ("host", "domain", "suffix")
+    )
     by_suffix = F.when(F.isnull("suffix"), overall).otherwise(
         _smoothed(of_suffix, of_domain, overall, smoothing)
     )
@@ -202,7 +210,10 @@ def _smoothed(votes: Column, own_votes: Column, parent: Column, smoothing: float
     others = F.zip_with(votes, own_votes, lambda total, own: F.greatest(total - own, F.lit(0.0)))
     mixed = F.zip_with(others, parent, lambda count, share: count + smoothing * share)
     return using(
-        mixed, lambda counts: using(_total(counts), lambda total: F.transform(counts, lambda n: n / total))
+        mixed,
+        lambda counts: using(
+            _total(counts), lambda total: F.transform(counts, lambda n: n / total)
+        ),
     )
 
 
@@ -222,7 +233,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             _check_language_count(len(counts))
     for lang, table in counts.items():
         seen = np.flatnonzero(table)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": table[seen]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": table[seen]}
+        )
 
 
 def _check_language_count(count: int) -> None:

@@ -26,7 +26,9 @@ MAX_PERIOD = 20_000
 _BUCKETS_PER_PARTITION = 4
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, period: int = 2_000) -> dict[str | None, int]:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, period: int = 2_000
+) -> dict[str | None, int]:
     """Weights that cut large sources down to the share of their size raised to ``exponent``.
 
     No source is asked for more documents than it has. The weights add up to at most ``period``.
@@ -107,11 +109,15 @@ def _placed(
         found = turned.join(F.broadcast(table), ["stream", "turn"], "left")
         return found.withColumn("slot", _div(F.col("block"), weight) * period + F.col("phase"))
 
-    missing = docs.sparkSession.range(1).select(F.posexplode(_constants(lengths)).alias("stream", "block"))
+    missing = docs.sparkSession.range(1).select(
+        F.posexplode(_constants(lengths)).alias("stream", "block")
+    )
     end = with_slot(missing).agg(F.min("slot")).first()[0] or 0
 
     block = F.col("block")
-    blocks = _with_offsets(rows, buckets).withColumn("block", _div(F.col("offset"), F.lit(block_size)))
+    blocks = _with_offsets(rows, buckets).withColumn(
+        "block", _div(F.col("offset"), F.lit(block_size))
+    )
     return with_slot(blocks).select(
         "row",
         "offset",
@@ -127,7 +133,7 @@ def _placed(
 def _in_buckets(
     docs: DataFrame, names: list[str | None], size: Column | str | None, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut each stream's shuffled order into buckets. Gives the rows, and each bucket's ``amount``."""
+    """Cut each stream's shuffled order into buckets. Gives the rows, and the buckets' sums."""
     spark = docs.sparkSession
     listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
     streams = spark.range(1).select(F.posexplode(listed).alias("stream", "source"))
@@ -137,10 +143,14 @@ def _in_buckets(
             "source",
             F.struct("*").alias("row"),
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-            (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("bigint").alias("amount"),
+            (
+                F.lit(1) if size is None else F.greatest(size, F.lit(1))
+            ).cast("bigint").alias("amount"),
         )
         .join(F.broadcast(streams), "source", "left")
-        .withColumn("stream", F.coalesce("stream", F.lit(names.index(None) if None in names else -1)))
+        .withColumn(
+            "stream", F.coalesce("stream", F.lit(names.index(None) if None in names else -1))
+        )
         .withColumn("bucket", F.shiftright("draw", 64 - buckets.bit_length()))
     )
     return rows, rows.groupBy("stream", "bucket").agg(F.sum("amount").alias("amount"))
@@ -160,7 +170,7 @@ def _with_offsets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
-    """The slot (``phase``) that each ``turn`` of each ``stream`` gets, by earliest deadline first."""
+    """The slot (``phase``) that each ``turn`` of each ``stream`` gets, earliest deadline first."""
     period, weights = sum(turns), _constants(turns)
 
     def fill_slot(state: Column, _: Column) -> Column:
@@ -169,16 +179,24 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
             return F.when(weight > 0, F.when(is_released, _deadline(block, weight, period)))
 
         def serve(stream: Column) -> Column:
-            done = F.transform(state.done, lambda count, index: count + (index == stream).cast("int"))
-            return F.struct(done.alias("done"), F.array_append(state.served, stream).alias("served"))
+            done = F.transform(
+                state.done, lambda count, index: count + (index == stream).cast("int")
+            )
+            return F.struct(
+                done.alias("done"), F.array_append(state.served, stream).alias("served")
+            )
 
         deadlines = F.zip_with(state.done, weights, deadline_if_released)
-        return using(using(deadlines, lambda due: F.array_position(due, F.array_min(due)) - 1), serve)
+        return using(
+            using(deadlines, lambda due: F.array_position(due, F.array_min(due)) - 1), serve
+        )
 
     start = F.struct(_constants([0] * len(turns)).alias("done"), _constants([]).alias("served"))
     served = F.aggregate(F.array_repeat(F.lit(0), period), start, fill_slot).served
     turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    slots = spark.range(1, numPartitions=1).select(F.posexplode_outer(served).alias("phase", "stream"))
+    slots = spark.range(1, numPartitions=1).select(
+        F.posexplode_outer(served).alias("phase", "stream")
+    )
     return slots.withColumn("turn", turn)
 
 

@@ -22,8 +22,10 @@ def minimize(
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
         step = -_scaled_by_curvature(gradient, history)
-        while (reached := objective(point + step))[0] > value + _SUFFICIENT_DECREASE * (step @ gradient):
+        reached = objective(point + step)
+        while reached[0] > value + _SUFFICIENT_DECREASE * (step @ gradient):
             step /= 2
+            reached = objective(point + step)
         gain, turn = value - reached[0], reached[1] - gradient
         point, (value, gradient) = point + step, reached
         if gain <= tolerance * abs(value):

@@ -73,7 +73,9 @@ class PieceModel:
                 byte_ids[byte] = number
                 surfaces.append(bytes([byte]))
             else:
-                surfaces.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
+                surfaces.append(
+                    trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b""
+                )
         return PieceModel(
             is_bpe=trainer.model_type == trainer.BPE,
             ids=ids,

@@ -109,7 +109,7 @@ def assess_quality(text: Column | str, model: ChainCrf) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, model: ChainCrf, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose ``text`` scores at least ``min_score``, each judged alone and left unchanged."""
+    """The rows whose ``text`` scores at least ``min_score``, each judged alone and unchanged."""
     return docs.where(assess_quality("text", model).score >= min_score)
 
 

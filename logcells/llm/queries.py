@@ -29,12 +29,16 @@ from logcells.llm.token_counts import BytePairModel, count_tokens
 CONTEXT_TOKENS = 2_048
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its exact text."""
     model = PieceModel.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
     docs = read_corpus(spark, data_dir, "documents")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    encoded = docs.select("doc_id", digest, sentence_pieces.encode("text", model).alias("token_ids"))
+    encoded = docs.select(
+        "doc_id", digest, sentence_pieces.encode("text", model).alias("token_ids")
+    )
     decoded = F.sha2(sentence_pieces.decode("token_ids", model), 256)
     return encoded.withColumn("decoded_sha256", decoded).select(
         "doc_id",
@@ -96,7 +100,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.9 or more, and the one vector of its group that stays."""
+    """Each vector's links at a cosine of 0.9 or more, and which vector of its group stays."""
     return embedding_dedup.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 

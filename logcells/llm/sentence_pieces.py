@@ -37,7 +37,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     packed = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces])
     surfaces = F.from_json(F.lit(packed), "array<binary>").cast("array<string>")
     unknown = F.lit(model.surfaces[model.unknown_id].decode())
-    text = F.array_join(F.transform(ids, lambda number: F.coalesce(F.get(surfaces, number), unknown)), "")
+    text = F.array_join(
+        F.transform(ids, lambda number: F.coalesce(F.get(surfaces, number), unknown)), ""
+    )
     text = F.make_valid_utf8(text)
     if model.adds_leading_space or model.squeezes_spaces:
         return F.regexp_replace(text, r"\A ", "")

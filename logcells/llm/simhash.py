@@ -75,7 +75,9 @@ def simhash(text: Column | str, shingle_words: int = SimHashSettings.shingle_wor
     return map_texts(text, lambda: compute, "bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
     The component is the least id among the rows that can be reached through fingerprints within
@@ -91,7 +93,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     It is the one with the least id, where null comes last. Of repeated rows, one stays.
@@ -154,7 +158,8 @@ def _link_tiles(
         for a, b, tally in _tallies(tile, bits, rows["shard_mask"].to_numpy()):
             is_candidate = settings.shard_width + tally >= settings.min_matches
             a, b = a[is_candidate], b[is_candidate]
-            is_close = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) <= settings.max_distance
+            distance = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64))
+            is_close = distance <= settings.max_distance
             root = unite(root, a[is_close], b[is_close])
         is_linked = bits[root] != bits
         yield pa.record_batch({"a": bits[is_linked], "b": bits[root][is_linked]})

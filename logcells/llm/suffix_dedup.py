@@ -58,11 +58,11 @@ def find_repeats(
 ) -> DataFrame:
     """``docs`` with ``repeats``: the maximal byte spans (``start``, ``end``) to cut from ``text``.
 
-    A byte of the UTF-8 text is cut if it lies in a window of ``min_bytes`` that also starts earlier,
-    under a smaller ``doc_id`` or in the same text. Null and short texts have no spans. Rows without
-    an id come last, and rows that share one are ordered by content, so a repeated row is a copy
-    like any other. All columns are kept, but for an earlier ``repeats``. ``runs_per_bucket`` bounds
-    what one task sorts at a time, and doesn't change the result.
+    A byte of the UTF-8 text is cut if it lies in a window of ``min_bytes`` that also starts
+    earlier, under a smaller ``doc_id`` or in the same text. Null and short texts have no spans.
+    Rows without an id come last, and rows that share one are ordered by content, so a repeated row
+    is a copy like any other. All columns are kept, but for an earlier ``repeats``.
+    ``runs_per_bucket`` bounds what one task sorts at a time, and doesn't change the result.
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")
@@ -83,7 +83,9 @@ def find_repeats(
     runs = (
         texts.join(_shared_anchors(anchors, runs_per_bucket), "owner")
         .select("owner", "copy", body, "anchors")
-        .mapInArrow(partial(_cut_runs, min_bytes), f"bucket bigint, split boolean, {_PLACE}, run binary")
+        .mapInArrow(
+            partial(_cut_runs, min_bytes), f"bucket bigint, split boolean, {_PLACE}, run binary"
+        )
     )
     sorted_out = (
         runs.repartition("bucket")
@@ -162,11 +164,13 @@ def _merged(spans: Column) -> Column:
 
     firsts = F.filter(spans, lambda span, index: apart(F.get(spans, index - 1), span))
     lasts = F.filter(spans, lambda span, index: apart(span, F.get(spans, index + 1)))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
+    return F.zip_with(
+        firsts, lasts, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end"))
+    )
 
 
 def _joined_gaps(take: Callable[[Column, Column, Column], Column]) -> Column:
-    """What ``take`` gives for the bytes of ``text`` and each gap between its ``repeats``, joined."""
+    """What ``take`` gives for the bytes of ``text`` and each gap in its ``repeats``, joined."""
 
     def join(body: Column) -> Column:
         starts = F.array_prepend("repeats.end", 0)
@@ -182,7 +186,7 @@ def _between(body: Column, start: Column, end: Column) -> Column:
 
 
 def _character_bound(body: Column, offset: Column, step: int) -> Column:
-    """The nearest offset from ``offset`` on, in the direction of ``step``, between two characters."""
+    """The nearest place between two characters, from ``offset`` in the direction of ``step``."""
     bound = offset + 3 * step
     for distance in (2, 1, 0):
         place = offset + distance * step
@@ -255,7 +259,9 @@ def _find_runs(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> _Runs:
     windows = max(len(data) - min_bytes + 1, 0)
     moves, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first in range(0, windows, _SCANNED_AT_ONCE):
-        moved, anchor = _anchor_moves(data[first : first + _SCANNED_AT_ONCE + min_bytes - 1], min_bytes)
+        moved, anchor = _anchor_moves(
+            data[first : first + _SCANNED_AT_ONCE + min_bytes - 1], min_bytes
+        )
         moves.append(first + moved)
         anchors.append(anchor)
     moves, anchors = np.concatenate(moves), np.concatenate(anchors)
@@ -331,10 +337,14 @@ def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield spans(some, some, cut_bytes(content, np.arange(len(some) + 1) * min_bytes))
 
 
-def _later_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
+def _later_suffixes(
+    data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, depth: int
+) -> np.ndarray:
     """Which suffixes equal one before them in their ``group`` through ``depth`` bytes."""
     # The eight bytes from every offset, as one number.
-    digits = np.ndarray((len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,)).astype(np.uint64)
+    digits = np.ndarray(
+        (len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,)
+    ).astype(np.uint64)
     order, is_first = suffixes.copy(), changes(group)
     for offset in [*range(0, depth - _DIGIT_BYTES, _DIGIT_BYTES), depth - _DIGIT_BYTES]:
         digit = digits[offset:][order]

@@ -69,7 +69,10 @@ class BytePairModel:
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
             or any(token["normalized"] and normalizers for token in added)
-            or any(_word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
+            or any(
+                _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+                for token in added
+            )
         ):
             raise ValueError(f"{path} is not a plain BPE tokenizer")
 
@@ -200,7 +203,7 @@ def _normalizer(step: dict) -> tuple[Callable[[str], str], tokenizers.normalizer
 
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
-        case [{"type": "ByteLevel", "add_prefix_space": False} as only] if only.get("use_regex", True):
+        case [{"type": "ByteLevel", "add_prefix_space": False}] if steps[0].get("use_regex", True):
             return _SPACED_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},

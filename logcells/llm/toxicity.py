@@ -40,7 +40,9 @@ _REPORTING_WORDS = frozenset(
     "said says wrote called calling quoted word words term insult sagte schrieb nannte wort "
     "dit écrit traité mot insulte dijo escribió llamó palabra insulto".split()
 )
-_ADDRESSING_WORDS = frozenset("you your yourself du dich dein bist tu toi vous tú eres usted".split())
+_ADDRESSING_WORDS = frozenset(
+    "you your yourself du dich dein bist tu toi vous tú eres usted".split()
+)
 
 # Letters and digits, with single masking signs between them.
 _WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
@@ -102,7 +104,7 @@ def fit_toxicity_model(
 
         found = map_texts("text", start, "map<string, int>")
         matched = sample.select(F.xxhash64("text").alias("draw"), "label", found)
-        examples = [row[1:] for row in matched.orderBy("draw", "label").limit(max_examples).collect()]
+        examples = matched.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
     return _fit_weights(_needed_terms(candidates, examples), examples)
 
 
@@ -122,9 +124,13 @@ def _assessor(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
     fields = pa.struct({"score": pa.float64(), "used_words": words, "quoted_words": words})
 
     def assess(contexts: dict[str, int]) -> tuple[float, list[str], list[str]]:
-        contexts = {word: contexts[word] for word in sorted(contexts) if find.entries[word] in model.weights}
+        contexts = {
+            word: contexts[word] for word in sorted(contexts) if find.entries[word] in model.weights
+        }
         harshest = _harshest((find.entries[word], context) for word, context in contexts.items())
-        evidence = sum(model.weights[entry] * model.context_factors[harshest[entry]] for entry in harshest)
+        evidence = sum(
+            model.weights[entry] * model.context_factors[harshest[entry]] for entry in harshest
+        )
         used = [word for word, context in contexts.items() if context >= PLAIN]
         quoted = [word for word, context in contexts.items() if context < PLAIN]
         return sigmoid(model.bias + evidence), used, quoted
@@ -152,7 +158,9 @@ class _Matcher:
         for text, vocabulary in zip(lowered, vocabularies):
             matching = self.entries.keys() & vocabulary
             uses = _WORD.finditer(text) if matching else ()
-            yield _harshest((use[0], _context(text, *use.span())) for use in uses if use[0] in matching)
+            yield _harshest(
+                (use[0], _context(text, *use.span())) for use in uses if use[0] in matching
+            )
 
 
 def _closest_entries(lexicon: Lexicon, words: Iterable[str]) -> dict[str, Entry]:
@@ -186,7 +194,9 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[tuple[str, bool]
 
     words = F.explode_outer(map_texts("text", lambda: vocabularies, "array<string>")).alias("word")
     counts = sample.select(words, "label").groupBy("word")
-    counts = materialize(counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")), "words")
+    counts = materialize(
+        counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")), "words"
+    )
     sums = F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")
     total = counts.agg(*sums).first()
     usual = ((total.toxic or 0) + 1) / ((total.uses or 0) + 2)
@@ -194,12 +204,15 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[tuple[str, bool]
     letters, toxic, uses = F.length("word"), F.col("toxic"), F.col("uses")
     lengths = F.sequence(F.lit(MIN_STEM_LETTERS), F.least(letters, F.lit(MAX_TERM_LETTERS)))
     stems = F.transform(lengths, lambda length: F.left("word", length))
-    by_stem = counts.where(letters >= MIN_STEM_LETTERS).select(F.explode(stems).alias("word"), toxic, uses)
+    by_stem = counts.where(letters >= MIN_STEM_LETTERS).select(
+        F.explode(stems).alias("word"), toxic, uses
+    )
     terms = counts.where(letters <= MAX_TERM_LETTERS).withColumn("is_stem", F.lit(False))
     terms = terms.union(by_stem.groupBy("word").agg(*sums, F.lit(True)))
 
     rate = toxic / uses
-    evidence = toxic * F.log(rate / usual) + F.zeroifnull((uses - toxic) * F.log((1 - rate) / (1 - usual)))
+    of_clean = F.zeroifnull((uses - toxic) * F.log((1 - rate) / (1 - usual)))
+    evidence = toxic * F.log(rate / usual) + of_clean
     leaning = terms.where((rate > (1 + usual) / 2) & (evidence >= _MIN_EVIDENCE))
     best = leaning.orderBy(evidence.desc(), letters.desc(), "word", "is_stem").limit(max_terms)
     return sorted(((row.word, row.is_stem) for row in best.collect()), key=lambda term: term[1])
@@ -245,11 +258,15 @@ def _fit_weights(terms: list[str], examples: list[Example]) -> ToxicityModel:
     usual = (labels.sum() + 0.1) / (len(labels) + 1)
     toxic = np.bincount(entry, labels[example], len(known))
     clean = np.bincount(entry, (1 - labels[example]) * (context >= PLAIN), len(known))
-    assumed = [(kind != EXACT) * _ASSUMED_MISSPELLINGS * toxic[index[EXACT, term]] for kind, term in known]
+    assumed = [
+        (kind != EXACT) * _ASSUMED_MISSPELLINGS * toxic[index[EXACT, term]] for kind, term in known
+    ]
     base = log(usual / (1 - usual))
     odds_ratios = np.log((toxic + assumed + usual) / (clean + 1 - usual)) - base
     prior = np.concatenate([[base], np.log(_CONTEXT_FACTORS), odds_ratios.clip(0)])
-    penalty = np.repeat([_PENALTY, _CONTEXT_PENALTY, _PENALTY], [1, len(_CONTEXT_FACTORS), len(known)])
+    penalty = np.repeat(
+        [_PENALTY, _CONTEXT_PENALTY, _PENALTY], [1, len(_CONTEXT_FACTORS), len(known)]
+    )
 
     def unpack(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         log_factors, weights = np.split(point[1:], [len(_CONTEXT_FACTORS)])
@@ -261,7 +278,9 @@ def _fit_weights(terms: list[str], examples: list[Example]) -> ToxicityModel:
         errors = sigmoid(log_odds) - labels
         pull = errors[example] * factors[context]
         by_context = np.bincount(context, pull * weights[entry], len(factors))
-        gradient = np.concatenate([[errors.sum()], by_context, np.bincount(entry, pull, len(known))])
+        gradient = np.concatenate(
+            [[errors.sum()], by_context, np.bincount(entry, pull, len(known))]
+        )
         loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
         drift = point - prior
         return loss + penalty * drift @ drift / 2, gradient + penalty * drift

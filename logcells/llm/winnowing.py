@@ -56,7 +56,9 @@ def winnow(docs: DataFrame, gram_words: int = GRAM_WORDS, window: int = WINDOW)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     )
     restored = (F.col(neutral).alias(name) for neutral, (_, name) in others.items())
-    return _with_grams(windows, gram_words, window).select(*restored, F.inline(_new_minimum(window)))
+    return _with_grams(windows, gram_words, window).select(
+        *restored, F.inline(_new_minimum(window))
+    )
 
 
 def fingerprint() -> Column:
@@ -75,7 +77,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def matches(a: Column, b: Column) -> Column:
-    """Where two texts agree: each ``position`` of ``a`` with the first ``other_position`` in ``b``."""
+    """Where two texts agree: each ``position`` of ``a`` with its ``other_position`` in ``b``."""
 
     def locate(hashes: Column) -> Column:
         def place(mark: Column) -> Column:

@@ -34,7 +34,9 @@ def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     while words > 0:
         length = min(words, dice.randint(4, 14))
         words -= length
-        text = " ".join("".join(dice.choices(syllables, k=dice.randint(1, 3))) for _ in range(length))
+        text = " ".join(
+            "".join(dice.choices(syllables, k=dice.randint(1, 3))) for _ in range(length)
+        )
         sentences.append(text.capitalize() + dice.choice([". ", ". ", ".\n"]))
     return "".join(sentences).strip()
 

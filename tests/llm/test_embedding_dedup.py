@@ -16,7 +16,10 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 
 @pytest.mark.parametrize(
     ("dimensions", "settings"),
-    [(3, GridJoinSettings(min_cosine=0.995, block_size=40, axis_sample=50)), (12, GridJoinSettings())],
+    [
+        (3, GridJoinSettings(min_cosine=0.995, block_size=40, axis_sample=50)),
+        (12, GridJoinSettings()),
+    ],
 )
 def test_links_and_groups_equal_those_of_all_pairs(spark, dimensions, settings):
     dice = np.random.default_rng(dimensions)
@@ -29,26 +32,39 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, dimensions, settings):
     is_linked = units @ units.T >= settings.min_cosine
     least = least_reachable(range(len(units)), np.argwhere(is_linked).tolist())
     assert_rows(
-        near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), settings),
-        [(no, links - 1, least[no], least[no] == no) for no, links in enumerate(is_linked.sum(1).tolist())],
+        near_duplicate_vectors(
+            spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), settings
+        ),
+        [
+            (no, links - 1, least[no], least[no] == no)
+            for no, links in enumerate(is_linked.sum(1).tolist())
+        ],
     )
 
 
 def test_distant_intervals_are_skipped():
     points = np.linspace(0, 16, 1024)[:, None]
     whole = slice(0, len(points))
-    found = {(a.start // 64, b.start // 64) for a, b in close_intervals(points, whole, whole, 0.5, 64)}
+    found = {
+        (a.start // 64, b.start // 64) for a, b in close_intervals(points, whole, whole, 0.5, 64)
+    }
     assert found == {(a, b) for a in range(16) for b in (a, a + 1) if b < 16}
 
 
 def test_odd_vectors_and_rows(spark):
-    unusable = list(enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 0.0]] * 2, 100))
+    unusable = list(
+        enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 0.0]] * 2, 100)
+    )
     alike = [(7, [1e300, 1e299]), (5, [1e-300, 0.0]), (5, [1e-300, -0.0]), (None, [2.0, 0.0])]
     others = [(8, [1.0, 0.0, 0.0]), (9, [-1.0, 0.0])]
-    vectors = with_clutter(spark.createDataFrame(unusable + alike + others, SCHEMA), "node copies kept")
+    vectors = with_clutter(
+        spark.createDataFrame(unusable + alike + others, SCHEMA), "node copies kept"
+    )
     assert_rows(
         near_duplicate_vectors(vectors),
-        [(no, 0, no, True) for no, _ in unusable + others] + [(no, 3, 5, no == 5) for no, _ in alike],
+        [(no, 0, no, True) for no, _ in unusable + others] + [
+            (no, 3, 5, no == 5) for no, _ in alike
+        ],
     )
 
 

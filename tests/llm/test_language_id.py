@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from logcells.llm.language_id import UNDETERMINED, LanguageModel, fit_language_model, identify_languages
+from logcells.llm.language_id import (
+    UNDETERMINED,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+)
 from tests.compare import assert_rows
 from tests.llm.samples import SYLLABLES, prose, with_clutter
 
@@ -22,7 +27,11 @@ def page(lang: str | None, declared: str | None = None, words: int = 60) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    rows = [(lang, prose(seed, 100, sounds)) for lang, sounds in SOUNDS.items() for seed in range(100, 130)]
+    rows = [
+        (lang, prose(seed, 100, sounds))
+        for lang, sounds in SOUNDS.items()
+        for seed in range(100, 130)
+    ]
     odd = [(None, "no language"), ("", "none"), (" AA ", None), ("cc", "123"), rows[0]]
     return fit_language_model(with_clutter(spark.createDataFrame(rows + odd, DOCS), "bucket count"))
 
@@ -79,4 +88,6 @@ def test_empty_tables_and_repeated_rows(spark, model):
     assert identify(spark, model, []) == []
     untrained = fit_language_model(spark.createDataFrame([], DOCS))
     pages = spark.createDataFrame([(None, "http://a.xa", page("aa"))] * 2, PAGES)
-    assert_rows(identify_languages(pages, untrained).select("page_id", "lang"), [(None, UNDETERMINED)] * 2)
+    assert_rows(
+        identify_languages(pages, untrained).select("page_id", "lang"), [(None, UNDETERMINED)] * 2
+    )

@@ -24,7 +24,10 @@ def plain_schedule(weights, blocks):
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
     done = Counter()
     for slot in count():
-        waiting = [(name, done[name], floor(done[name] / w), ceil((done[name] + 1) / w)) for name, w in shares.items()]
+        waiting = [
+            (name, done[name], floor(done[name] / w), ceil((done[name] + 1) / w))
+            for name, w in shares.items()
+        ]
         chosen = min((block for block in waiting if block[2] <= slot), key=lambda block: block[3])
         if done[chosen[0]] == blocks[chosen[0]]:
             return
@@ -42,14 +45,18 @@ def test_slots_follow_earliest_deadline_first(spark):
     rows = placed.collect()
     assert sorted(row.doc_id for row in rows) == list(range(sum(sizes.values())))
     expected = list(plain_schedule(weights, {name: size // 3 for name, size in sizes.items()}))
-    found = [(row.slot, row.source, row.block, row.release, row.deadline) for row in rows if row.selected]
+    found = [
+        (row.slot, row.source, row.block, row.release, row.deadline) for row in rows if row.selected
+    ]
     assert_rows(found, expected * 3)
 
 
 def test_the_mix_is_ordered_and_the_same_under_any_partitioning(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
-    sizes, weights = {"web": 200, "books": 30, "rare": 5, None: 5}, {"web": 2, "books": 1, None: 1, "absent": 9}
+    sizes, weights = {"web": 200, "books": 30, "rare": 5, None: 5}, {
+        "web": 2, "books": 1, None: 1, "absent": 9
+    }
     mixes = [mix_sources(corpus(session, sizes), weights).collect() for session in (spark, other)]
     assert mixes[0] == mixes[1]
     pooled = [row.source if row.source in weights else None for row in mixes[0]]
@@ -70,7 +77,9 @@ def test_tempered_weights_cut_only_the_large_source(spark):
 
 def test_odd_rows_clashing_columns_and_sources_without_weight(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, "zero"), (3, "unlisted"), (4, None)]
-    docs = with_clutter(spark.createDataFrame(rows, "doc_id bigint, source string"), "slot row stream offset")
+    docs = with_clutter(
+        spark.createDataFrame(rows, "doc_id bigint, source string"), "slot row stream offset"
+    )
     placed = schedule_sources(docs, {"a": 4, "zero": 0}).select("source", "slot", "selected", "row")
     unplaced = [(source, None, False, "clutter") for source in ("zero", "unlisted", None)]
     assert_rows(placed, [("a", slot, True, "clutter") for slot in range(3)] + unplaced)

@@ -29,7 +29,10 @@ def corpus_dir(spark, tmp_path_factory) -> str:
         *((no, prose(no + 2, 60), "hot" if no >= 30 else "small") for no in range(300)),
         *((no, junk(no, 60), "small") for no in JUNK),
         *((no, text, "small") for no, text in enumerate([long, long, f"{long} More."], 400)),
-        *((no, f"{prose(no, 90)}\n{PASSAGE}\n{prose(no + 50, 90)}", "small") for no in range(500, 504)),
+        *(
+            (no, f"{prose(no, 90)}\n{PASSAGE}\n{prose(no + 50, 90)}", "small")
+            for no in range(500, 504)
+        ),
         (600, None, None),
     ]
     table(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -40,10 +43,14 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_every_stage_takes_effect(spark, corpus_dir):
     rows = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert sorted(row.doc_id for row in rows if row.source == "small") == [*range(30), 400, *range(500, 504)]
+    assert sorted(
+        row.doc_id for row in rows if row.source == "small"
+    ) == [*range(30), 400, *range(500, 504)]
     assert 220 <= Counter(row.source for row in rows)["hot"] <= 235
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
-    texts = SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).decode([row.token_ids for row in rows])
+    texts = SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).decode(
+        [row.token_ids for row in rows]
+    )
     assert [row.doc_id for row, text in zip(rows, texts) if PASSAGE[50:200] in text] == [500]
 
 
@@ -59,7 +66,12 @@ def test_every_stage_takes_effect(spark, corpus_dir):
 )
 def test_a_stage_on_odd_rows_and_on_none(spark, corpus_dir, stage, kept_ids):
     apply = dict(corpus_pipeline.STAGES)[stage]
-    rows = [(1, None, None), (2, "", None), *[(3, prose(3, 50), None)] * 2, (None, prose(4, 50_000), None)]
+    rows = [
+        (1, None, None),
+        (2, "", None),
+        *[(3, prose(3, 50), None)] * 2,
+        (None, prose(4, 50_000), None),
+    ]
     docs = with_clutter(table(spark, rows), "row score repeats slot token_ids")
     result = apply(spark, docs, corpus_dir)
     assert stage == "sentencepiece" or result.dtypes == docs.dtypes

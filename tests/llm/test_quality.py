@@ -40,7 +40,9 @@ def test_a_fitted_chain_labels_an_unclear_item_by_its_neighbours():
     labels = np.tile([0] * 10 + [1] * 10, 20)
     features = np.where(np.arange(400) % 3 == 1, 2, labels)[None]
     crf = ChainCrf(np.zeros(3), np.zeros((2, 2))).fitted(features, np.arange(400) == 0, labels, 0.1)
-    among_bad, among_good = crf.marginals(np.array([[0, 2, 0, 1, 2, 1]]), np.arange(6) % 3 == 0)[[1, 4]]
+    among_bad, among_good = crf.marginals(
+        np.array([[0, 2, 0, 1, 2, 1]]), np.arange(6) % 3 == 0
+    )[[1, 4]]
     assert among_bad < 0.1 < 0.9 < among_good
 
 
@@ -54,11 +56,16 @@ def test_unseen_junk_is_dropped_and_unseen_prose_stays(spark, model):
 
 
 def test_the_score_is_the_mean_over_lines_weighted_by_length(spark, model):
-    lines = [make(seed, 40).replace("\n", " ") for seed, make in enumerate([prose, prose, junk, junk, prose])]
+    lines = [
+        make(seed, 40).replace("\n", " ")
+        for seed, make in enumerate([prose, prose, junk, junk, prose])
+    ]
     docs = documents(spark, enumerate(["\n\n".join(lines), *ODD_TEXTS]))
     mixed, *odd = (row[0] for row in docs.select(assess_quality("text", model)).collect())
     assert [round(score) for score in mixed.line_scores] == [1, 1, 0, 0, 1]
-    assert mixed.score == pytest.approx(np.average(mixed.line_scores, weights=[len(x.encode()) for x in lines]))
+    assert mixed.score == pytest.approx(
+        np.average(mixed.line_scores, weights=[len(x.encode()) for x in lines])
+    )
     assert [row.score for row in odd[:4]] == [0] * 4
     assert all(0 <= row.score <= 1 for row in odd)
 
@@ -67,4 +74,6 @@ def test_without_examples_every_text_is_good(spark):
     empty = documents(spark, [])
     model = fit_quality_model(empty, spark.createDataFrame([], "doc_id bigint, label int"))
     assert_rows(drop_low_quality(empty, model), [])
-    assert_rows(drop_low_quality(documents(spark, [(1, "### !!"), (2, None)]), model), [(1, "### !!")])
+    assert_rows(
+        drop_low_quality(documents(spark, [(1, "### !!"), (2, None)]), model), [(1, "### !!")]
+    )

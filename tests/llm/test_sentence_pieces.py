@@ -64,7 +64,9 @@ def test_the_normaliser_applies_rewrite_rules_and_squeezes_spaces(path, tmp_path
     def add_rules(proto: ModelProto) -> None:
         rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
         spec = proto.normalizer_spec
-        spec.precompiled_charsmap = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+        spec.precompiled_charsmap = ModelProto.FromString(
+            rules
+        ).normalizer_spec.precompiled_charsmap
         spec.remove_extra_whitespaces = True
 
     with_rules = altered(path, tmp_path, add_rules)
@@ -74,14 +76,18 @@ def test_the_normaliser_applies_rewrite_rules_and_squeezes_spaces(path, tmp_path
 
 
 def test_a_model_without_byte_fallback_is_refused(path, tmp_path):
-    without = altered(path, tmp_path, lambda proto: setattr(proto.trainer_spec, "byte_fallback", False))
+    without = altered(
+        path, tmp_path, lambda proto: setattr(proto.trainer_spec, "byte_fallback", False)
+    )
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel.read(without)
 
 
 def test_texts_are_encoded_like_the_library_and_come_back(spark, path):
     model, library = PieceModel.read(path), SentencePieceProcessor(path)
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000), prose(2, 50)]), (None, "twice"), (None, "twice")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(1, 200_000), prose(2, 50)]), (None, "twice"), (None, "twice")
+    ]
     docs = with_clutter(documents(spark, rows), "ids").withColumn("ids", encode("text", model))
     assert_rows(
         docs.select("doc_id", "ids", decode("ids", model)),

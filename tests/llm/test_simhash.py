@@ -23,7 +23,9 @@ def plain_simhash(text: str | None) -> int:
 
 def plain_groups(rows, max_distance=4):
     bits = {doc_id: plain_simhash(text) for doc_id, text in rows}
-    close = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= max_distance]
+    close = [
+        (a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= max_distance
+    ]
     least = least_reachable(bits, close)
     return [(doc_id, f"{bits[doc_id]:016x}", least[doc_id]) for doc_id in bits]
 
@@ -54,7 +56,9 @@ def test_groups_equal_those_of_all_pairs(spark, settings):
 
 
 def test_a_very_long_text_is_hashed_whole(spark):
-    rows = [(1, prose(4, 70_000)), (2, "SAME words\tin  other case"), (3, "same WORDS in other\ncase")]
+    rows = [
+        (1, prose(4, 70_000)), (2, "SAME words\tin  other case"), (3, "same WORDS in other\ncase")
+    ]
     assert_rows(near_duplicate_groups(documents(spark, rows)), plain_groups(rows))
 
 

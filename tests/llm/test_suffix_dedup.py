@@ -67,7 +67,9 @@ def test_matches_never_cross_documents(spark):
 def test_removal_keeps_rows_columns_and_whole_characters(spark):
     shared, other = prose(7, 40), prose(8, 40)
     # "é" ends in the same byte as "ũ", and starts with the same as "è".
-    rows = [(1, f"é{shared}é"), (2, f"ũ{shared}è"), (3, None), (4, other), (4, other), (None, other)]
+    rows = [
+        (1, f"é{shared}é"), (2, f"ũ{shared}è"), (3, None), (4, other), (4, other), (None, other)
+    ]
     docs = with_clutter(documents(spark, rows), "repeats owner copy row others")
     kept = remove_repeats(docs)
     assert kept.columns == docs.columns

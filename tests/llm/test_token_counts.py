@@ -28,10 +28,15 @@ def test_counts_equal_those_of_the_library(spark, name):
         prose(1, 200_000),
         "ab" * 50_000,
         *("".join(dice.choices(parts, k=12)) for _ in range(2_000)),
-        *("".join(f"A{c}{c}1{c}. {c} " for c in characters[at : at + 8]) for at in range(0, len(characters), 8)),
+        *(
+            "".join(f"A{c}{c}1{c}. {c} " for c in characters[at : at + 8])
+            for at in range(0, len(characters), 8)
+        ),
     ]
     path = tokenizer_path(name)
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     docs = with_clutter(documents(spark, enumerate(texts)), "n_tokens")
     counted = docs.withColumn("n_tokens", count_tokens("text", BytePairModel.read(path)))
     assert_rows(counted.drop("text"), enumerate(map(len, encodings)))
@@ -44,6 +49,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_a_tokenizer_that_would_be_miscounted_is_refused(tmp_path):
     config = json.loads(Path(tokenizer_path(BYTE_PAIR_MODEL)).read_text(encoding="utf-8"))
-    (tmp_path / "other.json").write_text(json.dumps(config | {"normalizer": {"type": "StripAccents"}}))
+    (tmp_path / "other.json").write_text(
+        json.dumps(config | {"normalizer": {"type": "StripAccents"}})
+    )
     with pytest.raises(ValueError, match="unsupported normalizer"):
         BytePairModel.read(str(tmp_path / "other.json"))

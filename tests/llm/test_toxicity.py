@@ -57,7 +57,9 @@ def assessed(spark, model, texts):
 
 def test_the_lexicon_finds_exactly_the_words_within_reach():
     dice = random.Random(1)
-    terms, words = ({"".join(dice.choices("abé", k=dice.randint(1, 10))) for _ in range(n)} for n in (60, 500))
+    terms, words = (
+        {"".join(dice.choices("abé", k=dice.randint(1, 10))) for _ in range(n)} for n in (60, 500)
+    )
     words |= {"x", "a" * 100, *(term + "x" * 70 for term in terms), *(f"x{term}" for term in terms)}
     found = list(Lexicon(terms).search(sorted(words)))
     assert {match.kind for match in found} == {EXACT, EXTENDED, ONE_EDIT, TWO_EDITS}
@@ -70,20 +72,37 @@ def test_the_lexicon_holds_the_insults_and_nothing_else(model):
 
 
 def test_insults_are_caught_however_they_are_spelled(spark, model):
-    spellings = ["dimwit", "DIMWIT!!", "d1mwit", "d*mwit", "dimwitt", "dimwits", "blokhed", "numbskull", "grmp"]
+    spellings = [
+        "dimwit",
+        "DIMWIT!!",
+        "d1mwit",
+        "d*mwit",
+        "dimwitt",
+        "dimwits",
+        "blokhed",
+        "numbskull",
+        "grmp",
+    ]
     texts = [f"{prose(no, 30)} what a {word} {prose(-no, 9)}" for no, word in enumerate(spellings)]
     results = assessed(spark, model, [*texts, f"{prose(1, 200_000)} dimwit"])
     assert all(row.score >= MIN_SCORE and len(row.used_words) == 1 for row in results)
 
 
 def test_quotation_and_report_score_below_abuse(spark, model):
-    quotations = ['She wrote "you dimwit, you grump" on the wall.', "«dimwit»", "> you're a dimwit\nPlease stop."]
-    abuse = ["What a dimwit.", '"Fine" is all that dimwit says, "fine".', "It's a dimwit, isn't it?"]
+    quotations = [
+        'She wrote "you dimwit, you grump" on the wall.',
+        "«dimwit»",
+        "> you're a dimwit\nPlease stop.",
+    ]
+    abuse = [
+        "What a dimwit.", '"Fine" is all that dimwit says, "fine".', "It's a dimwit, isn't it?"
+    ]
     *quoted, reported, plain, between, apostrophes, aimed = assessed(
         spark, model, [*quotations, "He was called a dimwit.", *abuse, "You are a dimwit."]
     )
     assert all(row.score < reported.score and "dimwit" in row.quoted_words for row in quoted)
-    assert reported.score < MIN_SCORE < plain.score == between.score == apostrophes.score < aimed.score
+    assert reported.score < MIN_SCORE < plain.score < aimed.score
+    assert plain.score == between.score == apostrophes.score
 
 
 def test_clean_and_odd_texts_get_the_base_score(spark, model):

@@ -15,7 +15,9 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, runs_python, with_clu
 
 def plain_winnow(text: str | None, size: int = 5, window: int = 8) -> list[dict[str, int]]:
     spaced = re.sub("[\u3040-\u9fff]", r" \g<0> ", (text or "").lower())
-    parts = re.split(f"[{re.escape(string.punctuation + string.whitespace)}\xa0\u2000-\u303f]", spaced)
+    parts = re.split(
+        f"[{re.escape(string.punctuation + string.whitespace)}\xa0\u2000-\u303f]", spaced
+    )
     words = [xxhash.xxh64_intdigest(word.encode(), 42) for word in parts if word]
     grams, rolled = [], 0
     for at, entering in enumerate(words):
@@ -36,12 +38,21 @@ def fingerprints(docs, *sizes):
 
 def compared(spark, pairs, measure) -> list:
     a, b = (fingerprints(documents(spark, enumerate(texts))) for texts in zip(*pairs))
-    return [row[1] for row in sorted(a.join(b, "doc_id").select("doc_id", measure(a.marks, b.marks)).collect())]
+    return [
+        row[1]
+        for row in sorted(a.join(b, "doc_id").select("doc_id", measure(a.marks, b.marks)).collect())
+    ]
 
 
 @pytest.mark.parametrize(("size", "window"), [(5, 8), (1, 3), (2, 2)])
 def test_fingerprints_equal_the_plain_ones(spark, size, window):
-    texts = [*ODD_TEXTS * 2, "tie " * 40, "a b " * 20, prose(0, 30_000), *(prose(n, n) for n in range(30))]
+    texts = [
+        *ODD_TEXTS * 2,
+        "tie " * 40,
+        "a b " * 20,
+        prose(0, 30_000),
+        *(prose(n, n) for n in range(30)),
+    ]
     docs = with_clutter(documents(spark, enumerate(texts)), "hash position start others")
     found = fingerprints(docs, size, window)
     assert not runs_python(found)
@@ -53,7 +64,9 @@ def test_twelve_shared_words_are_always_found_and_located(spark):
     rows = []
     for lead in range(60):
         shared = prose(100 + lead, 12)
-        rows.append((f"{shared} {prose(lead, 30)}", f"{prose(200 + lead, lead)}\n{shared.upper()} end"))
+        rows.append(
+            (f"{shared} {prose(lead, 30)}", f"{prose(200 + lead, lead)}\n{shared.upper()} end")
+        )
     for lead, found in enumerate(compared(spark, rows, matches)):
         assert {match.other_position - match.position for match in found} == {lead}
 
