@@ -1,4 +1,4 @@
-"""Match events to the nearest event of another kind, without pairing them all up."""
+"""Match events to the nearest event of another kind, or to stored rows, without all pairs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcells.functions.text import not_empty, or_empty
+from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import SLICE, scan_in_order, with_slices
+from logcells.operators.versions import cell_map, prefiltered
+from logcells.schema import CELL_KEY
+from logcells.storage import materialize
 
 
 def nearest_match(
@@ -48,3 +52,50 @@ def nearest_match(
         .withColumn("match", F.when(in_reach, F.col("match")))
         .drop(SLICE, "turn", "offer", "is_candidate")
     )
+
+
+def rows_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per ``event_id``, the ``cells`` of its ``row_key`` at its ``event_time``, and their age.
+
+    Without any version by then, the map is empty and ``last_written_at`` null. Events are sorted in
+    among the versions of each cell that they see, so the work follows the size of the result, and
+    not the events of a row times its versions.
+    """
+    versions = prefiltered(versions, events.select("row_key").distinct())
+    versions = materialize(
+        versions.select(*CELL_KEY, "written_at", "cell_value"), "wanted-versions"
+    )
+    columns = (
+        versions.groupBy(*CELL_KEY)
+        .agg(F.min("written_at").alias("since"))
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct("qualifier", "since")).alias("columns"))
+    )
+    existing = F.filter("columns", lambda column: column.since <= F.col("event_time"))
+    reads = look_up(events, columns, ["row_key"], "event_id").select(
+        *events.columns, F.explode(existing.qualifier).alias("qualifier")
+    )
+    writes = versions.select(
+        *CELL_KEY,
+        F.col("written_at").alias("event_time"),
+        F.struct("written_at", "cell_value").alias("version"),
+    )
+    timeline = materialize(reads.unionByName(writes, allowMissingColumns=True), "as-of-timeline")
+
+    # A write has no event id, and so sorts before the reads of its own time.
+    order = ["event_time", "event_id", "version"]
+    rows = (
+        scan_in_order(
+            with_slices(timeline, CELL_KEY, order[:2]),
+            CELL_KEY,
+            order,
+            previous={"seen": "version"},
+        )
+        .where(F.isnotnull("event_id"))
+        .select("event_id", "qualifier", "seen.*")
+        .groupBy("event_id")
+        .agg(cell_map().alias("cells"), F.max("written_at").alias("last_written_at"))
+    )
+    return events.join(rows, "event_id", "left").select(
+        "event_id", F.coalesce("cells", F.create_map()).alias("cells"), "last_written_at"
+    )

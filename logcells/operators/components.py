@@ -62,7 +62,9 @@ def _roots(links: DataFrame, links_per_batch: int) -> DataFrame:
         target = F.min("piece").over(Window.partitionBy("node"))
         pieces = materialize(pieces.withColumn("target", target), "pieces")
         merges.append(pieces.where(is_target).select("node", "target"))
-        links = pieces.where(~is_target).select(F.col("piece").alias("a"), F.col("target").alias("b"))
+        links = pieces.where(~is_target).select(
+            F.col("piece").alias("a"), F.col("target").alias("b")
+        )
 
     roots = merges.pop().withColumnRenamed("target", "root")
     for merge in reversed(merges):

@@ -15,6 +15,7 @@ _SALT = "_hot_key_salt"
 
 # Salts are hashed to tasks, which comes out even only with several per task.
 _SALTS_PER_PARTITION = 4
+_SAMPLED_PER_PARTITION = 50
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -47,6 +48,14 @@ def with_group_totals(
     return salted.join(parts.withColumns(whole), [*keys, _SALT], "left").drop(_SALT)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether, going by a sample of fixed size, one key has more rows than a partition should."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, partitions * _SAMPLED_PER_PARTITION / max(rows.count(), 1))
+    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    return not counts.where(F.col("count") > _SAMPLED_PER_PARTITION).isEmpty()
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _SALTS_PER_PARTITION * partitions))

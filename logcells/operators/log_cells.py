@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logcells.functions.keys import key_time_text
 from logcells.functions.text import not_blank, null_if_blank, or_empty
 from logcells.operators.json_logs import LIST_KEY
-from logcells.schema import CELL_KEY, FAMILY
+from logcells.schema import ACCEPTED, CELL_KEY, FAMILY
 
 # Column groups in the order in which an item writes them; a later group overwrites an earlier.
 GROUPS = range(7)
@@ -28,6 +28,9 @@ EXT, ITEM, TIME, IP, SDK_V, SDK_V2, DEVICE = GROUPS
 PREFIXES = {ITEM: "list_", DEVICE: "device_"}
 SHARED_GROUPS = tuple(group for group in GROUPS if group not in PREFIXES)
 
+# All that the functions here read of an event.
+EVENT_COLUMNS = ("row_key", "v", "v2", "device", "ext", "items", "item_count", "item_indexes")
+
 # Whose value a ``device_K`` cell holds. Loads have always written the list item's K, so that is
 # the default; "device" writes the device's own.
 DeviceValues = Literal["item", "device"]
@@ -64,6 +67,20 @@ def ranked_cells(events: DataFrame, device_values: DeviceValues = "item") -> Dat
     return line_cells(events, device_values).withColumns({"seq": seq, "writes": writes})
 
 
+def ranked_cells_and_rejects(lines: DataFrame, device_values: DeviceValues = "item") -> DataFrame:
+    """:func:`ranked_cells` of the accepted among read lines, and one row for each of the others."""
+    is_accepted = F.col("verdict") == ACCEPTED
+    # A rejected line travels as one empty item, and only the cell that is always written stays.
+    stand_ins = {"items": F.array(F.create_map()), "item_count": F.lit(1)}
+    padded = lines.withColumns(
+        {
+            name: F.when(is_accepted, F.col(name)).otherwise(other)
+            for name, other in stand_ins.items()
+        }
+    )
+    return ranked_cells(padded, device_values).where(is_accepted | (F.col("group_no") == IP))
+
+
 def latest_cells(
     events: DataFrame, device_values: DeviceValues = "item", by: Sequence[str] = ()
 ) -> DataFrame:

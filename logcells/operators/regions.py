@@ -7,6 +7,7 @@ by their UTF-8 bytes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ MAX_SPLIT_POINTS = 100_000
 # Keys that share this many leading bytes, such as those of one salt, belong in one region.
 PREFIX_BYTES = 2
 
+# The least bytes that can finish a UTF-8 character, in ascending order.
+_LEAST_ENDINGS = (b"", b"\x80", b"\x80\x80", b"\x80\x80\x80", b"\x90\x80\x80", b"\xa0\x80")
+
 
 def checked_split_points(points: Iterable[str]) -> tuple[str, ...]:
     """The distinct non-empty points in key order."""
@@ -39,7 +43,7 @@ def split_points_of(regions: DataFrame) -> tuple[str, ...]:
 def even_split_points(versions: DataFrame, region_count: int) -> tuple[str, ...]:
     """Split points that cut the versions into regions of about equal bytes.
 
-    Only whole prefixes that are valid text start a region, so a crowded prefix makes its region
+    A region starts at the least text with its first prefix, so a crowded prefix makes its region
     larger and the regions fewer. The sizes that are put in order are at most 65,000 or so.
     """
     if not 1 <= region_count <= MAX_SPLIT_POINTS:
@@ -51,12 +55,17 @@ def even_split_points(versions: DataFrame, region_count: int) -> tuple[str, ...]
         versions.groupBy(key_prefix().alias("prefix"))
         .agg(F.sum(cell_bytes()).alias("bytes"))
         .withColumn("region", F.call_function("div", bytes_before * region_count, total))
-        .withColumn("start_key", F.try_validate_utf8(F.col("prefix").cast("string")))
-        .where((F.col("region") > 0) & F.isnotnull("start_key"))
+        .where(F.col("region") > 0)
         .groupBy("region")
-        .agg(F.min("start_key").alias("start_key"))
+        .agg(F.min("prefix").alias("prefix"))
     )
-    return checked_split_points(row.start_key for row in starts.collect())
+    return checked_split_points(_least_text(row.prefix) for row in starts.collect())
+
+
+def in_key_range(start: str, stop: str) -> Column:
+    """Whether ``row_key`` lies from ``start`` until before ``stop``; empty means open."""
+    row_key = F.col("row_key")
+    return (row_key >= start) & (row_key < stop) if stop else row_key >= start
 
 
 def key_prefix() -> Column:
@@ -85,3 +94,11 @@ def key_ranges(spark: SparkSession, split_points: Sequence[str]) -> DataFrame:
     starts = F.posexplode(text_array(["", *split_points])).alias("range_no", "start_key")
     ranges = spark.range(1, numPartitions=1).select(starts)
     return ranges.withColumn("end_key", F.get(text_array([*split_points, ""]), "range_no"))
+
+
+def _least_text(prefix: bytes) -> str:
+    """The least text whose bytes start with ``prefix``; empty if no valid text does."""
+    for ending in _LEAST_ENDINGS:
+        with suppress(UnicodeDecodeError):
+            return (prefix + ending).decode()
+    return ""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,33 +10,36 @@ from pyspark.sql import functions as F
 
 from logcells.functions import keys
 from logcells.functions.times import time_literal
+from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import scan_in_order, with_slices
-from logcells.operators.versions import current_cells, narrowed_to, wide_rows
+from logcells.operators.regions import in_key_range
+from logcells.operators.versions import current_cells, prefiltered, wide_rows
 from logcells.schema import CELL_COLUMNS
 from logcells.storage import materialize
 
+_RANGES_PER_LEAF = 16
+
 
 def key_range_scan(versions: DataFrame, start: str = "", stop: str = "") -> DataFrame:
     """The current cells of the rows from ``start`` until before ``stop``; empty means open.
 
     Both bounds reach the Parquet reader, which skips sorted files that lie outside them.
     """
-    row_key = F.col("row_key")
-    in_range = (row_key >= start) & (row_key < stop) if stop else row_key >= start
-    return current_cells(versions.where(in_range)).select(*CELL_COLUMNS)
+    return current_cells(versions.where(in_key_range(start, stop))).select(*CELL_COLUMNS)
 
 
 def get_rows(wanted: DataFrame, versions: DataFrame) -> DataFrame:
     """The wide row of each distinct ``row_key`` in ``wanted``; without one, ``cells`` is null."""
     row_keys = materialize(wanted.select("row_key").dropna().distinct(), "wanted-keys")
-    found = wide_rows(narrowed_to(versions, row_keys))
+    found = wide_rows(versions, row_keys)
     return row_keys.join(found, "row_key", "left").fillna({"column_count": 0})
 
 
 def time_range_scan(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The current cells of the salted rows whose key time is in [``start``, ``end``).
 
-    Of a table's sorted files, only the parts around these hours are read.
+    The key range of these hours under each salt reaches the Parquet reader, and so do the hours
+    themselves where files have a ``key_hour``.
     """
     hours = (_hour_as_in_key(start), _hour_as_in_key(end))
     if "key_hour" in versions.columns:
@@ -43,7 +47,8 @@ def time_range_scan(versions: DataFrame, start: datetime, end: datetime) -> Data
     event_time = keys.key_time(F.col("row_key"))
     nearby = keys.key_hour(F.col("row_key")).between(*hours)
     in_range = (event_time >= time_literal(start)) & (event_time < time_literal(end))
-    return current_cells(versions.where(nearby & in_range)).select(
+    in_key_ranges = F.expr(_key_ranges(keys.SALTS, *hours))
+    return current_cells(versions.where(nearby & in_key_ranges & in_range)).select(
         "row_key", "qualifier", event_time.alias("event_time"), "cell_value"
     )
 
@@ -60,9 +65,11 @@ def identity_scans(requests: DataFrame, versions: DataFrame) -> DataFrame:
     hashed = versions.where(F.length(row_key) == keys.SALTED_KEY_LENGTH).select(
         row_key, keys.key_hash(row_key).alias("hash")
     )
+    asked_for = ends.select("hash", F.lit(True).alias("is_asked_for")).distinct()
     stored = (
-        narrowed_to(hashed, ends, "hash")
-        .distinct()
+        look_up(prefiltered(hashed, ends, "hash").distinct(), asked_for, ["hash"], "row_key")
+        .where("is_asked_for")
+        .drop("is_asked_for")
         .withColumn("time", keys.key_time(row_key))
         .where(F.isnotnull("time"))
     )
@@ -114,5 +121,17 @@ def _range_ends(requests: DataFrame) -> DataFrame:
     )
 
 
+def _key_ranges(salts: Sequence[str], first_hour: str, last_hour: str) -> str:
+    """One key range per salt, as a search tree, so that a row is held against only a few."""
+    if len(salts) <= _RANGES_PER_LEAF:
+        ranges = (f"row_key >= '{s}|{first_hour}' AND row_key < '{s}|{last_hour};'" for s in salts)
+        return " OR ".join(ranges)
+    half = len(salts) // 2
+    lower, upper = (
+        _key_ranges(part, first_hour, last_hour) for part in (salts[:half], salts[half:])
+    )
+    return f"row_key < '{salts[half]}' AND ({lower}) OR row_key >= '{salts[half]}' AND ({upper})"
+
+
 def _hour_as_in_key(time: datetime) -> str:
     return time.isoformat(" ", "hours")

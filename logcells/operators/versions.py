@@ -10,15 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcells.operators.ordered import SLICE, scan_in_order, with_slices
-from logcells.schema import CELL_KEY, FAMILY
+from logcells.operators.hot_keys import look_up
+from logcells.operators.ordered import scan_in_order, with_slices
+from logcells.schema import CELL_KEY, FAMILY, SPREAD
+from logcells.storage import materialize
 
 # The most keys that are ever broadcast, as one 8-byte hash each.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# The most bytes of whole keys that are ever broadcast, and what a key costs beyond its text.
+MAX_BROADCAST_BYTES = 64 << 20
+_KEY_OVERHEAD_BYTES = 48
+
 
 def ranked_version(versions: DataFrame) -> Column:
     """A version as a struct whose greatest value within a cell is the current version."""
@@ -56,16 +62,55 @@ def current_cells_over(resolved: DataFrame, others: DataFrame) -> DataFrame:
     return merged.union(untouched.select(merged.columns))
 
 
-def narrowed_to(versions: DataFrame, wanted: DataFrame, key: str = "row_key") -> DataFrame:
+def prefiltered(versions: DataFrame, wanted: DataFrame, key: str = "row_key") -> DataFrame:
     """At least the versions whose ``key`` is in ``wanted``; if that is small, hardly any others.
 
     Nothing is shuffled, so a hot row's versions are still spread out when they are aggregated.
+    This only saves work: callers reduce the versions, and then filter them exactly.
     """
     if wanted.count() > MAX_BROADCAST_KEYS:
         return versions
     return _join_on_hash(versions, wanted, key, "semi")
 
 
+def matching(versions: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
+    """A table's versions that equal a row of ``keys`` in its text columns, or else all others.
+
+    ``keys`` must be distinct. It is measured, and broadcast if small; otherwise the join is salted.
+    """
+    size = F.sum(sum(map(F.octet_length, keys.columns), _KEY_OVERHEAD_BYTES))
+    if (keys.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        found = versions.join(F.broadcast(keys), keys.columns, "semi" if keep else "anti")
+    else:
+        marked = look_up(versions, keys.withColumn("matches", F.lit(True)), keys.columns, SPREAD)
+        found = marked.where(F.isnotnull("matches") == keep)
+    return found.select(versions.columns)
+
+
+def rejoin_runs(resumed: DataFrame, rivals: DataFrame, writer: Column) -> DataFrame:
+    """Give versions the ``load_no`` of their writer's earlier run, where that still holds the cell.
+
+    A writer that works in parts is ranked anew each time another one comes in between. But for the
+    cells that no other has written since, its own order must go on deciding. ``rivals`` has all
+    versions of the rows in ``resumed``, and ``writer`` tells who is behind a ``load_no``.
+    """
+    run = [*CELL_KEY, "load_no"]
+    in_order = Window.partitionBy(*CELL_KEY).orderBy("load_no")
+    takes_over = ~F.col("writer").eqNullSafe(F.lag("writer").over(in_order))
+    earlier_runs = (
+        rivals.select(*run)
+        .distinct()
+        .withColumn("writer", writer)
+        .withColumn("held_since", F.when(takes_over, F.col("load_no")))
+        .select(*run, F.max("held_since").over(in_order).alias("held_since"))
+        .where(F.col("held_since") < F.col("load_no"))
+    )
+    rejoined = look_up(resumed, earlier_runs, run, SPREAD)
+    return rejoined.withColumn(
+        "load_no", F.coalesce("held_since", "load_no")
+    ).select(resumed.columns)
+
+
 def value_among(versions: DataFrame, condition: Column) -> Column:
     """An aggregate: the value that would be current if only some versions existed."""
     return F.max(F.when(condition, ranked_version(versions)))["cell_value"]
@@ -87,10 +132,16 @@ def cell_map() -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("qualifier", "cell_value"))))
 
 
-def wide_rows(versions: DataFrame) -> DataFrame:
-    """One row per key with all its current columns. Old versions are dropped before gathering."""
+def wide_rows(versions: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per key, or per ``row_key`` in ``wanted``, with all its current columns.
+
+    Old versions and unwanted rows are dropped before any columns are gathered.
+    """
+    if wanted is not None:
+        versions = prefiltered(versions, wanted)
+    cells = current_cells(versions, last_written_at=F.max("written_at"))
     return (
-        current_cells(versions, last_written_at=F.max("written_at"))
+        (cells if wanted is None else cells.join(wanted, "row_key", "semi"))
         .groupBy("row_key")
         .agg(
             cell_map().alias("cells"),
@@ -103,14 +154,13 @@ def wide_rows(versions: DataFrame) -> DataFrame:
 def value_history(versions: DataFrame) -> DataFrame:
     """The periods during which a cell held one value, numbered from 1, without gaps."""
     time = ["written_at"]
-    instants = (
-        with_slices(versions, CELL_KEY, time)
-        .groupBy(*CELL_KEY, SLICE, "written_at")
-        .agg(F.max(ranked_version(versions)).cell_value.alias("cell_value"))
-    )
-    changes = scan_in_order(instants, CELL_KEY, time, previous={"old_value": "cell_value"}).where(
-        ~F.col("cell_value").eqNullSafe(F.col("old_value"))
+    newest = F.max(ranked_version(versions)).cell_value.alias("cell_value")
+    instants = materialize(versions.groupBy(*CELL_KEY, *time).agg(newest), "instants")
+    compared = scan_in_order(
+        with_slices(instants, CELL_KEY, time), CELL_KEY, time, previous={"old_value": "cell_value"}
     )
+    is_change = ~F.col("cell_value").eqNullSafe(F.col("old_value"))
+    changes = materialize(compared.where(is_change).drop("old_value"), "changes")
     periods = scan_in_order(
         changes, CELL_KEY, time, sums={"period_no": F.lit(1)}, following={"valid_to": "written_at"}
     )

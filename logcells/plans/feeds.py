@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from logcells.errors import MalformedInputError
 from logcells.functions.times import UTC
 from logcells.operators import ad_records, json_logs, keyed_records, log_cells, pipe_logs
+from logcells.operators.hot_keys import has_hot_key
 from logcells.operators.log_cells import DeviceValues
-from logcells.schema import ACCEPTED, AD_QUALIFIERS, CELL_KEY
-from logcells.sinks.cell_table import REJECTS, Load
-from logcells.sinks.sorted_files import CELL_ORDER, SPREAD
+from logcells.schema import ACCEPTED, AD_QUALIFIERS, CELL_KEY, SPREAD
+from logcells.sinks.cell_table import CELLS, REJECTS, Load, stored_columns
+from logcells.sinks.commit_log import DATASET
+from logcells.sinks.sorted_files import CELL_ORDER
+from logcells.storage import materialize
 
 OnMalformed = Literal["quarantine", "drop", "fail"]
 
@@ -24,13 +27,16 @@ _BROKEN_JSON = ("malformed", "bad_device")
 
 _COPIES_PER_CHUNK = 100_000
 
+# What a line may bring with it.
+_LINE_COLUMNS = ("line_id", "file_path", "position", "raw_line")
+
 
 @dataclass(frozen=True)
 class LoadOptions:
     """Choices that apply to every load style.
 
     ``on_malformed``: "quarantine" keeps rejected input with its reason, and "drop" doesn't.
-    "fail" raises, before anything is written, if any input is malformed, and else quarantines.
+    "fail" raises, before the table is touched, if any input is malformed, and else quarantines.
     ``zone``: the clock that the row keys and time cells of JSON logs carry.
     ``device_values``: see :data:`logcells.operators.log_cells.DeviceValues`.
     """
@@ -50,9 +56,11 @@ DEFAULTS = LoadOptions()
 
 def json_load(lines: DataFrame, options: LoadOptions = DEFAULTS, by: Sequence[str] = ()) -> Load:
     """JSON log lines, resolved to one value per cell within each group of ``by``."""
-    events = json_logs.events(lines, options.zone)
+    parsed = _parsed_once(lines, options, by)
+    rejects = _json_rejects(parsed, options, by)
+    events, ranged = _in_key_ranges(parsed)
     cells = log_cells.latest_cells(events, options.device_values, by)
-    return Load(cells, _json_rejects(lines, options, by), resolved=not by)
+    return Load(cells, rejects, resolved=not by, ranged=ranged)
 
 
 def json_writes_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
@@ -60,8 +68,19 @@ def json_writes_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
 
     Lines rarely share a row, so resolving them would shuffle every cell to save a few.
     """
-    cells = log_cells.ranked_cells(json_logs.events(lines, options.zone), options.device_values)
-    return Load(cells, _json_rejects(lines, options))
+    if options.on_malformed == "fail":
+        parsed = _parsed_once(lines, options)
+    else:
+        parsed = json_logs.read_validated(json_logs.validate(lines), options.zone)
+    cells = log_cells.ranked_cells(parsed.where(_is_accepted()), options.device_values)
+    together = None
+    if options.on_malformed == "quarantine":
+        dataset = F.when(_is_accepted(), CELLS).otherwise(REJECTS).alias(DATASET)
+        fields = _reject_fields(parsed, "json", "line_id", F.col("raw_line"))
+        if_rejected = (F.when(~_is_accepted(), field).alias(name) for name, field in fields.items())
+        rows = log_cells.ranked_cells_and_rejects(parsed, options.device_values)
+        together = stored_columns(rows, [dataset, *if_rejected])
+    return Load(cells, _json_rejects(parsed, options), together=together)
 
 
 def json_versions_load(
@@ -71,24 +90,40 @@ def json_versions_load(
 
     ``cumulative`` repeats each value as often as the items' cumulative column lists hold it.
     """
-    events = json_logs.events(lines, options.zone)
+    parsed = _parsed_once(lines, options)
+    rejects = _json_rejects(parsed, options)
+    events, ranged = _in_key_ranges(parsed)
     cells = log_cells.distinct_cells(events, options.device_values)
     if cumulative:
-        cells = _repeated(cells, F.col("copies"))
-    return Load(cells, _json_rejects(lines, options))
+        return Load(_repeated(cells, F.col("copies")), rejects)
+    return Load(cells, rejects, ranged=ranged)
+
+
+def json_row_writes(
+    lines: DataFrame, options: LoadOptions = DEFAULTS
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The row writes of JSON log lines, unshuffled and in list order, and the side data."""
+    parsed = _parsed_once(lines, options)
+    writes = log_cells.row_mutations(parsed.where(_is_accepted()), options.device_values)
+    return writes, _json_rejects(parsed, options)
 
 
 def pipe_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     """Pipe-delimited lines of files: the greatest ``file_path`` wins, then the later line."""
+    return parsed_pipe_load(pipe_logs.parse(lines), options)
+
+
+def parsed_pipe_load(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
+    """:func:`pipe_load` of lines that have been parsed."""
     rank = [F.col("file_path").alias("origin"), F.col("position")]
-    cells = _winners(pipe_logs.cells(lines), rank)
-    return Load(cells, _pipe_rejects(lines, options), resolved=True)
+    cells = _winners(parsed.where(_is_accepted()), rank)
+    return Load(cells, _pipe_rejects(parsed, options), resolved=True)
 
 
 def numbered_pipe_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
     """Pipe-delimited lines that were numbered on arrival: the greatest ``line_id`` wins."""
     cells = _winners(pipe_logs.cells(lines), [F.col("line_id").alias("seq")])
-    return Load(cells, _pipe_rejects(lines, options), resolved=True)
+    return Load(cells, _pipe_rejects(pipe_logs.parse(lines), options), resolved=True)
 
 
 def record_load(records: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
@@ -123,33 +158,67 @@ def _repeated(cells: DataFrame, times: Column) -> DataFrame:
     return chunks.withColumn("copy", F.explode(F.sequence(first, last))).drop("copy")
 
 
+def _is_accepted() -> Column:
+    return F.col("verdict") == ACCEPTED
+
+
+def _parsed_once(lines: DataFrame, options: LoadOptions, by: Sequence[str] = ()) -> DataFrame:
+    """Judge and read JSON lines into scratch space. Only rejected ones keep their text."""
+    parsed = json_logs.read_validated(json_logs.validate(lines), options.zone).withColumns(
+        {
+            "raw_line": F.when(~_is_accepted(), F.col("raw_line")),
+            "ext": F.map_filter("ext", lambda key, _: key != json_logs.LIST_KEY),
+        }
+    )
+    kept = [name for name in lines.columns if name in (*_LINE_COLUMNS, *by)]
+    return materialize(parsed.select(*kept, "verdict", *log_cells.EVENT_COLUMNS), "parsed-lines")
+
+
+def _in_key_ranges(parsed: DataFrame) -> tuple[DataFrame, bool]:
+    """The events, and whether they are range-partitioned by row key.
+
+    Moving whole lines, before they become some twenty cells each, lets one shuffle serve both for
+    resolving and for sorting. But it would give one task all lines of a hot row. Then the cells
+    are rather reduced where they are, and sorted afterwards.
+    """
+    events = parsed.where(_is_accepted())
+    if has_hot_key(events, "row_key"):
+        return events, False
+    return events.repartitionByRange("row_key"), True
+
+
 def _json_rejects(
-    lines: DataFrame, options: LoadOptions, by: Sequence[str] = ()
+    parsed: DataFrame, options: LoadOptions, by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    # Judging the lines again, without reading their values, is cheaper than storing all parsed.
-    rejects = _rejects(json_logs.validate(lines), "json", "line_id", F.col("raw_line"), by)
+    rejects = _rejects(parsed, "json", "line_id", F.col("raw_line"), by)
     return _quarantine(rejects, options, F.col("reason").isin(*_BROKEN_JSON))
 
 
-def _pipe_rejects(lines: DataFrame, options: LoadOptions) -> dict[str, DataFrame]:
-    rejects = _rejects(pipe_logs.parse(lines), "pipe", "line_id", F.col("raw_line"))
-    return _quarantine(rejects, options)
+def _pipe_rejects(parsed: DataFrame, options: LoadOptions) -> dict[str, DataFrame]:
+    return _quarantine(_rejects(parsed, "pipe", "line_id", F.col("raw_line")), options)
 
 
 def _rejects(
     validated: DataFrame, feed: str, id_column: str, content: Column, by: Sequence[str] = ()
 ) -> DataFrame:
+    fields = _reject_fields(validated, feed, id_column, content)
+    return validated.where(~_is_accepted()).withColumns(fields).select(*by, *fields)
+
+
+def _reject_fields(
+    validated: DataFrame, feed: str, id_column: str, content: Column
+) -> dict[str, Column]:
     def if_present(name: str) -> Column:
-        return F.col(name) if name in validated.columns else F.lit(None)
-
-    return validated.where(F.col("verdict") != ACCEPTED).select(
-        *by,
-        F.lit(feed).alias("feed"),
-        if_present("file_path").cast("string").alias("file_path"),
-        if_present(id_column).cast("bigint").alias("input_id"),
-        F.col("verdict").alias("reason"),
-        content.alias("content"),
-    )
+        return F.col(name) if name.split(".")[0] in validated.columns else F.lit(None)
+
+    return {
+        "feed": F.lit(feed),
+        "file_path": if_present("file_path").cast("string"),
+        "input_id": if_present(id_column).cast("bigint"),
+        "reason": F.col("verdict"),
+        "content": content,
+        "block": F.coalesce(if_present("position.block"), if_present("block")).cast("bigint"),
+    }
 
 
 def _quarantine(

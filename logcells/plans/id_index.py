@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from logcells.functions import keys
 from logcells.functions.text import not_blank
 from logcells.functions.times import to_millis_text
-from logcells.operators.scans import key_range_scan
 from logcells.operators.versions import current_cells
-from logcells.sinks.bulk import bulk_load
-from logcells.sinks.cell_table import CellTable, Load
+from logcells.sinks.cell_table import CellTable, stored_columns
 from logcells.sinks.commit_log import Commit
 
 
 def build_index(versions: DataFrame, index: CellTable) -> Commit:
-    """Bulk load an entry for every current id of the event rows among ``versions``."""
+    """Replace the index by an entry for every current id of the event rows among ``versions``."""
     row_key, field = F.col("row_key"), F.col("qualifier")
     kind = F.create_map(*(F.lit(text) for pair in keys.ID_KINDS.items() for text in pair))[field]
     time = keys.key_time(row_key)
@@ -39,11 +37,11 @@ def build_index(versions: DataFrame, index: CellTable) -> Commit:
         .where(not_blank(F.col("cell_value")))
         .select(index_key.alias("row_key"), field, row_key.alias("cell_value"))
     )
-    return bulk_load(index, Load(entries, resolved=True))
+    return index.rewrite("index", lambda _: stored_columns(entries), resolved=True)
 
 
 def event_keys(index: CellTable, field: str, id_text: str) -> DataFrame:
     """The ``row_key`` of each event that has the id in ``field`` or in its twin, such as uid2."""
     digest = hashlib.md5((keys.ID_KINDS[field] + id_text).encode()).hexdigest()
-    entries = key_range_scan(index.versions(), f"{digest}|", f"{digest}}}")
+    entries = current_cells(index.versions_between(f"{digest}|", f"{digest}}}"))
     return entries.select(F.col("cell_value").alias("row_key")).distinct()

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcells import storage
+from logcells.functions.text import or_empty
 from logcells.functions.times import UTC
 from logcells.operators import json_logs, keyed_records, log_cells
 from logcells.plans import feeds
 from logcells.plans.feeds import DEFAULTS, LoadOptions
+from logcells.schema import CELL_KEY
 from logcells.sinks import bulk, client
-from logcells.sinks.cell_table import CELLS, CellTable, Load
+from logcells.sinks.cell_table import CellTable, Load
 from logcells.sinks.commit_log import Commit, write_datasets
 from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, LogFiles, even_shares
 
@@ -61,6 +63,7 @@ class LoadRequest:
             raise ValueError(f"unknown load style {self.style!r}; choose from {list(STYLES)}")
 
 
+@storage.scratch_scope()
 def load(table: CellTable, request: LoadRequest) -> Commit:
     """Run one load. Its cells beat all that the table held before."""
     if request.name and (done := table.log.find(request.name)):
@@ -101,6 +104,7 @@ def upsert_pipe_logs(
     return load(table, LoadRequest("pipe", "upsert", folder, options=options))
 
 
+@storage.scratch_scope()
 def stage_json_logs(
     spark: SparkSession,
     folder: str,
@@ -133,9 +137,10 @@ def deliver_records(
     """
     rejects = feeds.record_load(records, options).side_data
     write_datasets(f"{quarantine_root}/{storage.new_job_id()}", rejects)
-    return client.deliver(keyed_records.cells(records), connect, table_name)
+    return client.deliver(client.as_writes(keyed_records.cells(records)), connect, table_name)
 
 
+@storage.scratch_scope()
 def deliver_logs(
     spark: SparkSession,
     kind: str,
@@ -145,30 +150,36 @@ def deliver_logs(
     quarantine_root: str,
     options: LoadOptions = DEFAULTS,
 ) -> int:
-    """Send the cells of "json" or "pipe" logs to an external store; return their number.
+    """Send "json" or "pipe" logs to an external store; return the number of writes.
 
-    Tasks write side by side, so only each cell's winning value is sent. That also spares the store
-    the many writes to a hot row. Rejected lines go to a new folder below ``quarantine_root``.
+    Each item of a JSON line is one write with all its columns, and a line's writes keep their
+    order. Of pipe logs only each cell's winning value is sent, since tasks write side by side.
+    Rejected lines go to a new folder below ``quarantine_root``.
     """
     if kind not in LOG_SUFFIXES:
         raise ValueError(f"unknown kind of log {kind!r}; choose from {list(LOG_SUFFIXES)}")
     lines = _read_logs(spark, folder, LOG_SUFFIXES[kind])
     with even_shares(spark):
-        datasets = KINDS[kind](lines, options).datasets()
-        cells = datasets.pop(CELLS)
-        write_datasets(f"{quarantine_root}/{storage.new_job_id()}", datasets)
-        return client.deliver(cells, connect, table_name)
+        if kind == "json":
+            writes, rejects = feeds.json_row_writes(lines, options)
+        else:
+            winners = feeds.pipe_load(lines, options)
+            writes, rejects = client.as_writes(winners.cells), winners.side_data
+        write_datasets(f"{quarantine_root}/{storage.new_job_id()}", rejects)
+        return client.deliver(writes, connect, table_name)
 
 
 def backfill_device_values(folder: str, table: CellTable, zone: str = UTC) -> Commit:
     """Give the ``device_`` cells of JSON logs that were loaded before the device's own values.
 
-    A load writes the list item's value there by default. Only these cells are written again, and
+    A load writes the list item's value there by default; where the device has none, that value is
+    emptied. No other cell is written again, not even one that an ``ext`` key names alike, and
     rejected lines aren't quarantined a second time.
     """
     events = json_logs.events(_read_logs(table.spark, folder, JSON_SUFFIX), zone)
-    is_device_cell = F.col("qualifier").startswith(log_cells.PREFIXES[log_cells.DEVICE])
-    cells = log_cells.latest_cells(events, device_values="device").where(is_device_cell)
+    best = F.max(F.struct(F.isnotnull("device_value"), "item_no", "device_value"))
+    by_cell = log_cells.device_cells(events).groupBy(*CELL_KEY)
+    cells = by_cell.agg(or_empty(best.device_value).alias("cell_value"))
     with even_shares(table.spark):
         return table.upsert(Load(cells, resolved=True))
 

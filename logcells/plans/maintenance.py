@@ -48,7 +48,7 @@ def compact(table: CellTable) -> DataFrame:
 def restore(table: CellTable, point: datetime) -> DataFrame:
     """Discard the versions written after ``point`` (UTC); returns the cells whose value changes."""
     stays = F.col("written_at") <= times.time_literal(point)
-    commit = table.keep_only("restore", stays)
+    commit = table.keep_only("restore", lambda versions: versions.where(stays))
     before = table.versions(as_of=commit.replaces)
     restored = F.col("restored_value")
     return (
@@ -71,7 +71,7 @@ def purge(table: CellTable, cutoff: datetime) -> DataFrame:
     """
     key_time = keys.key_time(F.col("row_key"))
     expired = (key_time < times.time_literal(cutoff)).eqNullSafe(True)
-    commit = table.keep_only("purge", ~expired)
+    commit = table.keep_only("purge", lambda versions: versions.where(~expired))
 
     removed = table.versions(commit.replaces).where(expired).withColumn("kept", F.lit(False))
     remaining = table.versions(commit.number).withColumn("kept", F.lit(True))

@@ -38,7 +38,11 @@ _SCORE_BINS = 10_000
 
 @dataclass(frozen=True)
 class Scoring:
-    """The scored events, and ``quality``: their counts and the area under the ROC curve."""
+    """The scored events, and ``quality``: their counts and the area under the ROC curve.
+
+    Without a labelled event before the cutoff, every score is one half, and ``is_constant_prior``
+    in ``quality`` says so.
+    """
 
     scores: DataFrame
     quality: dict[str, float | None]
@@ -118,8 +122,12 @@ def _train_and_score(
         .count(),
         "training",
     )
-    if training.isEmpty():
-        raise ValueError("there are no labelled events before the cutoff to learn from")
+    if is_prior := training.isEmpty():
+        unknown = (
+            F.lit(None).cast(training.schema[name].dataType).alias(name) for name in features
+        )
+        outcomes = F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
+        training = spark.range(2, numPartitions=1).select(*unknown, *outcomes)
     hasher = FeatureHasher(
         inputCols=list(features),
         categoricalCols=list(features),
@@ -138,7 +146,7 @@ def _train_and_score(
     scores.write.parquet(f"{folder}/scores")
     scores = storage.read_parquet(spark, [f"{folder}/scores"], scores.schema)
 
-    quality = ranking_quality(scores, score, label)
+    quality = {**ranking_quality(scores, score, label), "is_constant_prior": is_prior}
     storage.create_text(spark, f"{folder}/quality.json", json.dumps(quality))
     logger.info("%s on the scored period: %s", score, quality)
     return Scoring(scores, quality)

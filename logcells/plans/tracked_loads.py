@@ -6,8 +6,10 @@ neither loses a file nor loads one twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ from logcells.sources.log_files import (
 JSON_FILES = "json_files"
 PIPE_FILES = "pipe_files"
 
+# The names of the files that one pass reads are held in one place, by Spark's reader too.
+FILES_PER_PASS = 10_000
+
 _STRICT_LOAD = "strict-pipe-logs"
 _PIPE_FILE_SCHEMA = (
     f"{LISTING_SCHEMA}, run_no int, status string, line_count bigint, bad_lines bigint, "
@@ -45,38 +50,18 @@ def load_new_json_logs(
     """Load the ``.log`` files below ``folder`` that the table hasn't had, one run per day.
 
     A file arrives on the UTC date of its last change and must be complete by then; ``through``
-    leaves later arrivals for another time. A later run beats an earlier one. A backlog of several
-    days is computed in one pass and then published day by day, each day whole or not at all.
+    leaves later arrivals for another time. A later run beats an earlier one. Several days of a
+    backlog are computed in one pass and then published one by one, each whole or not at all.
     """
-    spark, log = table.spark, table.log
-    files = LogFiles.in_folder(spark, folder, JSON_SUFFIX)
-    earlier_runs = log.live(JSON_FILES)
-    loaded = log.read(JSON_FILES, LISTING_SCHEMA, earlier_runs)
-    new = files.listing().join(loaded, "file_path", "anti")
+    files = LogFiles.in_folder(table.spark, folder, JSON_SUFFIX)
+    new = files.listing().join(table.log.read(JSON_FILES, LISTING_SCHEMA), "file_path", "anti")
     new = new.withColumn("load_day", F.to_date("modified_at"))
     if through:
         new = new.where(F.col("load_day") <= through)
     new = storage.materialize(new, "new-files")
-    arrivals = new.select("file_path", "load_day").collect()
-    if not arrivals:
-        return []
-
-    lines = files.only([row.file_path for row in arrivals]).lines().drop("position")
-    lines = lines.join(new.select("file_path", "load_day"), "file_path")
-    backlog = feeds.json_load(lines, options, by=["load_day"])
-    datasets = {**backlog.datasets(keep=["load_day"]), JSON_FILES: new}
-    by_day = partial(write_parquet, partition_by=["load_day"])
-    with even_shares(spark):
-        written = write_datasets(log.new_folder(), datasets, dict.fromkeys(datasets, by_day))
-
-    commits = []
-    days = sorted({row.load_day.isoformat() for row in arrivals})
-    for run_no, day in enumerate(days, len(earlier_runs) + 1):
-        of_day = {dataset: f"{path}/load_day={day}" for dataset, [path] in written.items()}
-        folders = {name: [path] for name, path in of_day.items() if storage.exists(spark, path)}
-        name = f"json-logs-run-{run_no}"
-        commits.append(table.commit(name, folders, resolved=True, load_day=day))
-    return commits
+    return [
+        commit for days in _passes(new) for commit in _load_days(files, new, days, table, options)
+    ]
 
 
 def cells_with_load_day(table: CellTable) -> DataFrame:
@@ -92,7 +77,7 @@ def cells_with_load_day(table: CellTable) -> DataFrame:
 
 @storage.scratch_scope()
 def load_pipe_logs_strictly(
-    folder: str, table: CellTable, files_per_commit: int = 10_000
+    folder: str, table: CellTable, files_per_commit: int = FILES_PER_PASS
 ) -> list[Commit]:
     """Load the pipe logs below ``folder``, but nothing of a file that has a bad line.
 
@@ -107,14 +92,14 @@ def load_pipe_logs_strictly(
         .join(known, ["file_path", "file_bytes", "modified_at"], "anti")
     )
     still_open = storage.materialize(still_open, "open-files")
-    paths = sorted(row.file_path for row in still_open.select("file_path").collect())
+    paths = (row.file_path for row in still_open.orderBy("file_path").toLocalIterator())
 
     commits = []
-    first_run = len(table.log.live(PIPE_FILES)) + 1
-    for run_no, start in enumerate(range(0, len(paths), files_per_commit), first_run):
-        lines = files.only(paths[start : start + files_per_commit]).lines()
-        with even_shares(table.spark):
-            load = _load_of_clean_files(lines, still_open.withColumn("run_no", F.lit(run_no)))
+    while some := list(islice(paths, files_per_commit)):
+        run_no = len(table.log.live(PIPE_FILES)) + 1
+        listing = still_open.withColumn("run_no", F.lit(run_no))
+        with storage.scratch_scope(), even_shares(table.spark):
+            load = _load_of_clean_files(files.only(some).lines(), listing)
             commits.append(table.upsert(load, f"{_STRICT_LOAD}-run-{run_no}", _STRICT_LOAD))
     return commits
 
@@ -142,23 +127,70 @@ def strict_load_report(table: CellTable) -> DataFrame:
     )
 
 
+def _passes(new: DataFrame) -> Iterator[list[date]]:
+    """Runs of arrival days that have at most :data:`FILES_PER_PASS` files, or else are one day."""
+    days, file_count = [], 0
+    for day, count in new.groupBy("load_day").count().orderBy("load_day").toLocalIterator():
+        if days and file_count + count > FILES_PER_PASS:
+            yield days
+            days, file_count = [], 0
+        days.append(day)
+        file_count += count
+    if days:
+        yield days
+
+
+@storage.scratch_scope()
+def _load_days(
+    files: LogFiles, new: DataFrame, days: list[date], table: CellTable, options: LoadOptions
+) -> list[Commit]:
+    spark, log = table.spark, table.log
+    new = new.where(F.col("load_day").between(days[0], days[-1]))
+    paths = [row.file_path for row in new.select("file_path").collect()]
+    arrivals = new.select("file_path", "load_day")
+    if len(days) == 1:
+        lines = files.only(paths).lines().withColumn("load_day", F.lit(days[0]))
+    else:
+        lines = files.only(paths).lines().join(F.broadcast(arrivals), "file_path")
+    by_day = partial(write_parquet, partition_by=["load_day"])
+    with even_shares(spark):
+        backlog = feeds.json_load(lines, options, by=["load_day"])
+        datasets = {**backlog.datasets(keep=["load_day"]), JSON_FILES: new}
+        written = write_datasets(log.new_folder(), datasets, dict.fromkeys(datasets, by_day))
+
+    commits = []
+    for run_no, day in enumerate(map(date.isoformat, days), len(log.live(JSON_FILES)) + 1):
+        of_day = {dataset: f"{path}/load_day={day}" for dataset, [path] in written.items()}
+        folders = {name: [path] for name, path in of_day.items() if storage.exists(spark, path)}
+        name = f"json-logs-run-{run_no}"
+        commits.append(table.commit(name, folders, resolved=True, load_day=day))
+    return commits
+
+
 def _load_of_clean_files(lines: DataFrame, listing: DataFrame) -> Load:
-    """The cells of the files without a bad line, all bad lines, and the findings for each file."""
-    checked = storage.materialize(_check_files(lines).join(listing, "file_path"), "checked-files")
-    clean = lines.join(checked.where(F.col("status") == "loaded"), "file_path", "semi")
-    side_data = {**feeds.pipe_load(lines).side_data, PIPE_FILES: checked}
-    return Load(feeds.pipe_load(clean).cells, side_data, resolved=True)
+    """The cells of the files without a bad line, all bad lines, and the findings for each file.
+
+    ``lines`` are those of one commit's files, whose number is bounded.
+    """
+    text_if_bad = F.when(F.col("verdict") != ACCEPTED, F.col("raw_line"))
+    parsed = pipe_logs.parse(lines).withColumn("raw_line", text_if_bad)
+    parsed = storage.materialize(parsed, "parsed-lines")
+    checked = storage.materialize(_check_files(parsed).join(listing, "file_path"), "checked-files")
+    clean = parsed.join(
+        F.broadcast(checked.where(F.col("status") == "loaded")), "file_path", "semi"
+    )
+    side_data = {**feeds.parsed_pipe_load(parsed).side_data, PIPE_FILES: checked}
+    return Load(feeds.parsed_pipe_load(clean).cells, side_data, resolved=True)
 
 
-def _check_files(lines: DataFrame) -> DataFrame:
+def _check_files(parsed: DataFrame) -> DataFrame:
     """Count the bad lines of each file and find the number of the first.
 
     Lines are counted per block; only these counts are put in order, never the lines of a file.
     """
     line, is_bad = F.col("position.line"), F.col("verdict") != ACCEPTED
     blocks = (
-        pipe_logs.parse(lines)
-        .groupBy("file_path", F.col("position.block").alias("block"))
+        parsed.groupBy("file_path", F.col("position.block").alias("block"))
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_bad).alias("bad"),

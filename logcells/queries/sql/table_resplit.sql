@@ -5,7 +5,10 @@ WITH prefixes AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT try(decode(prefix)) AS start_key,
+    SELECT list_min([
+            try(decode(prefix || unhex(ending)))
+            FOR ending IN ['', '80', '8080', '808080', '908080', 'a080']
+        ]) AS start_key,
         (sum(bytes) OVER (ORDER BY prefix) - bytes) * 64 // sum(bytes) OVER () AS share
     FROM prefixes
 ),

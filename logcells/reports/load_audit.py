@@ -119,14 +119,16 @@ def written_rows(table: CellTable, load: Commit) -> DataFrame:
         new_writes=F.sum(F.when(in_load, F.col("writes"))),
         existed=F.bool_or(~in_load),
     )
+    is_written = F.count("new_writes").over(Window.partitionBy("row_key")) > 0
     return (
-        cells.groupBy("row_key")
+        cells.withColumn("is_written", is_written)
+        .where("is_written")
+        .groupBy("row_key")
         .agg(
             cell_map().alias("cells"),
             F.sum("new_writes").alias("write_count"),
             F.bool_or("existed").alias("existed"),
         )
-        .where(F.isnotnull("write_count"))
     )
 
 

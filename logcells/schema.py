@@ -16,6 +16,10 @@ CELL_COLUMNS = ("row_key", "col_family", "qualifier", "cell_value")
 CELL_SCHEMA = "row_key string, col_family string, qualifier string, cell_value string"
 VERSION_SCHEMA = f"{CELL_SCHEMA}, written_at timestamp_ntz"
 
+# An optional column that tells equal cells apart, so that even these can be shared out among
+# tasks. It is not written.
+SPREAD = "spread"
+
 LINE_SCHEMA = "line_id bigint, file_path string, raw_line string"
 
 RECORD_SCHEMA = (

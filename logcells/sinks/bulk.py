@@ -22,7 +22,7 @@ from logcells.sinks.cell_table import (
     Load,
 )
 from logcells.sinks.commit_log import Commit, CommitLog, write_datasets
-from logcells.sinks.sorted_files import write_by_region, write_sorted
+from logcells.sinks.sorted_files import small_writes_in_parallel, write_by_region, write_sorted
 
 # About a terabyte of staged files: the most that a stop during publishing can cost.
 FILES_PER_STEP = 10_000
@@ -78,9 +78,9 @@ def stage(load: Load, staging_root: str, split_points: Sequence[str] | None = No
     spark = load.cells.sparkSession
     job_id = storage.new_job_id()
     folder = storage.qualify(spark, f"{staging_root}/{job_id}")
-    written = write_datasets(
-        folder, load.datasets(), {CELLS: partial(write_sorted, split_points=split_points)}
-    )
+    write_cells = partial(write_sorted, split_points=split_points, ranged=load.ranged)
+    with small_writes_in_parallel(spark):
+        written = write_datasets(folder, load.datasets(), {CELLS: write_cells})
     sizes = {dataset: storage.total_bytes(spark, path) for dataset, [path] in written.items()}
     manifest = {
         "job_id": job_id,
@@ -117,11 +117,16 @@ def publish(
     split_points = table.split_points
     fits = staged.split_points is not None and set(split_points) <= set(staged.split_points)
     if fits and staged.folder.startswith(f"{table.log.data_root}/"):
+        split_points = staged.split_points
         folders = {dataset: [staged.path(dataset)] for dataset in staged.sizes}
     else:
         folders = _copy_into_regions(staged, table, split_points, files_per_step, on_step)
     return table.commit(
-        name or staged.job_id, folders, staged.resolved, in_regions=True, staged_as=staged.job_id
+        name or staged.job_id,
+        folders,
+        staged.resolved,
+        cut_at=split_points,
+        staged_as=staged.job_id,
     )
 
 

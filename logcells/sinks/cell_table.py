@@ -3,35 +3,50 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcells import storage
-from logcells.functions.keys import SALTS
+from logcells.functions.keys import SALTS, key_hour
 from logcells.functions.text import text_array
 from logcells.functions.times import epoch_micros, from_epoch_millis
-from logcells.operators.regions import checked_split_points
-from logcells.operators.versions import current_cells, current_cells_over, narrowed_to
-from logcells.schema import CELL_COLUMNS, FAMILY, VERSION_SCHEMA, require_schema
-from logcells.sinks.commit_log import COMPRESSION, Commit, CommitLog, write_datasets, write_parquet
-from logcells.sinks.sorted_files import SPREAD, write_by_region, write_sorted
+from logcells.operators.regions import checked_split_points, in_key_range
+from logcells.operators.versions import current_cells, current_cells_over, prefiltered, rejoin_runs
+from logcells.schema import CELL_COLUMNS, FAMILY, SPREAD, VERSION_SCHEMA, require_schema
+from logcells.sinks.commit_log import (
+    COMPRESSION,
+    DATASET,
+    Commit,
+    CommitLog,
+    write_by_value,
+    write_datasets,
+)
+from logcells.sinks.sorted_files import small_writes_in_parallel, write_by_region, write_sorted
 
 CELLS = "cells"
 REJECTS = "rejects"
 
-REJECT_SCHEMA = "feed string, file_path string, input_id bigint, reason string, content string"
+# A line of a text file has no ``input_id``, but the byte offset of the block in which it starts.
+REJECT_SCHEMA = (
+    "feed string, file_path string, input_id bigint, reason string, content string, block bigint"
+)
 STORED_SCHEMA = (
     f"{VERSION_SCHEMA}, load_no int, origin string, seq bigint, writes bigint, key_hour string"
 )
 
 _DEFINITION = "_table.json"
 
+# A start key and a stop key; empty means open.
+KeyRange = tuple[str, str]
+_ALL_KEYS = ("", "")
+
 # What a load may add to its cells. Readers fill in what it leaves out.
 _OPTIONAL_COLUMNS = {"origin": "string", "seq": "bigint", "writes": "bigint", SPREAD: "bigint"}
 
@@ -46,22 +61,30 @@ class Load:
     ``spread`` may tell equal cells apart, so that a sort can share them out among tasks.
 
     A load that is ``resolved`` promises a single version per cell, which makes reading cheaper.
+    One that is ``ranged`` has its row keys range-partitioned, which spares a bulk load its shuffle.
+    ``together`` may hold the rows of all datasets, each naming its ``dataset``, which lets an
+    upsert write them in one pass.
     """
 
     cells: DataFrame
     side_data: Mapping[str, DataFrame] = field(default_factory=dict)
     resolved: bool = False
+    ranged: bool = False
+    together: DataFrame | None = None
 
     def datasets(self, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
         """All that is to be written, by dataset; ``keep`` names further columns of the cells."""
-        given = [
-            F.col(name).cast(data_type)
-            for name, data_type in _OPTIONAL_COLUMNS.items()
-            if name in self.cells.columns
-        ]
-        with_family = self.cells.withColumn("col_family", F.lit(FAMILY))
-        cells = with_family.select(*CELL_COLUMNS, *given, *keep)
-        return {CELLS: cells, **self.side_data}
+        return {CELLS: stored_columns(self.cells, keep), **self.side_data}
+
+
+def stored_columns(cells: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The columns of a load's cells that a table stores, and those in ``keep``."""
+    given = [
+        F.col(name).cast(data_type)
+        for name, data_type in _OPTIONAL_COLUMNS.items()
+        if name in cells.columns
+    ]
+    return cells.withColumn("col_family", F.lit(FAMILY)).select(*CELL_COLUMNS, *given, *keep)
 
 
 class CellTable:
@@ -117,23 +140,32 @@ class CellTable:
         adopted, size = storage.qualify(self.spark, path), storage.total_bytes(self.spark, path)
         return self.log.commit(name, {CELLS: []}, adopted=adopted, cell_bytes=size)
 
-    def upsert(self, load: Load, name: str | None = None, part_of: str | None = None) -> Commit:
+    def upsert(
+        self, load: Load, name: str | None = None, part_of: str | None = None, **details: Any
+    ) -> Commit:
         """Add a load without sorting it. A ``name`` that was committed before is skipped.
 
         Upserts that are ``part_of`` one longer load, such as the batches of a stream, rank as a
-        single load, so that their own order doesn't decide which version is current. Once a
-        load that is not in parts has come between them, the later ones beat all that came before.
+        single load, so that their own order doesn't decide which version is current. Only where
+        another load has written a cell between them do the later parts beat all that came before.
         """
         name = name or storage.new_job_id()
         if done := self.log.find(name):
             return done
-        datasets = load.datasets()
+        added = {"key_hour": key_hour(F.col("row_key"))}
         if part_of:
             # The parts are read in one scan, which can't look up the time of each commit.
-            now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
-            datasets[CELLS] = datasets[CELLS].withColumn("written_at", now)
-        folders = write_datasets(self.log.new_folder(), datasets)
-        return self.commit(name, folders, load.resolved, part_of=part_of)
+            added["written_at"] = from_epoch_millis(F.unix_millis(F.current_timestamp()))
+        if load.together is None:
+            datasets = load.datasets()
+            datasets[CELLS] = datasets[CELLS].withColumns(added)
+            folders = write_datasets(self.log.new_folder(), datasets)
+        else:
+            written = write_by_value(
+                load.together.withColumns(added), self.log.new_folder(), DATASET
+            )
+            folders = {CELLS: []} | {dataset: [path] for dataset, path in written.items()}
+        return self.commit(name, folders, load.resolved, part_of=part_of, **details)
 
     def rewrite(
         self, purpose: str, transform: Callable[[DataFrame], DataFrame], resolved: bool = False
@@ -144,23 +176,34 @@ class CellTable:
         """
         snapshot = len(self.log.commits())
         path = f"{self.log.new_folder()}/{CELLS}"
-        write_sorted(transform(self.versions(snapshot)), path, self.split_points)
+        versions, points = transform(self.versions(snapshot)), self.split_points
+        with small_writes_in_parallel(self.spark):
+            write_sorted(versions, path, points)
         name = f"{purpose}-{storage.new_job_id()}"
-        return self.commit(name, {CELLS: [path]}, resolved, in_regions=True, replaces=snapshot)
+        return self.commit(name, {CELLS: [path]}, resolved, cut_at=points, replaces=snapshot)
+
+    def keep_only(
+        self,
+        purpose: str,
+        choose: Callable[[DataFrame], DataFrame],
+        snapshot: int | None = None,
+        side_data: Mapping[str, DataFrame] | None = None,
+    ) -> Commit:
+        """A :meth:`rewrite` that only drops versions. It needs no shuffle and keeps their order.
 
-    def keep_only(self, purpose: str, condition: Column) -> Commit:
-        """A :meth:`rewrite` that only drops versions. It needs no shuffle and keeps their order."""
-        snapshot = len(self.log.commits())
+        It covers the commits up to ``snapshot``, by default all, and also publishes ``side_data``.
+        """
+        snapshot = len(self.log.commits()[:snapshot])
         live = self.log.live(CELLS, snapshot)
-        kept = self.versions_in(live).where(condition).drop(SPREAD)
-        path = f"{self.log.new_folder()}/{CELLS}"
-        if in_regions := all(commit.details.get("in_regions") for commit in live):
-            write_by_region(kept, path, self.split_points)
-        else:
-            write_parquet(kept, path)
+        datasets = {CELLS: choose(self.versions_in(live)).drop(SPREAD), **(side_data or {})}
+        points, writers = None, {}
+        if all(commit.details.get("cut_at") is not None for commit in live):
+            points = self.split_points
+            writers[CELLS] = partial(write_by_region, split_points=points)
+        folders = write_datasets(self.log.new_folder(), datasets, writers)
         resolved = [commit.details.get("resolved") for commit in live] == [True]
-        name, folders = f"{purpose}-{storage.new_job_id()}", {CELLS: [path]}
-        return self.commit(name, folders, resolved, in_regions=in_regions, replaces=snapshot)
+        name = f"{purpose}-{storage.new_job_id()}"
+        return self.commit(name, folders, resolved, cut_at=points, replaces=snapshot)
 
     def commit(
         self, name: str, folders: Mapping[str, Sequence[str]], resolved: bool, **details: Any
@@ -177,14 +220,33 @@ class CellTable:
         """
         return self.versions_in(self.log.live(CELLS, as_of))
 
-    def versions_in(self, commits: Iterable[Commit]) -> DataFrame:
+    def versions_between(self, start: str = "", stop: str = "") -> DataFrame:
+        """The versions of the rows from ``start`` until before ``stop``; empty means open.
+
+        Of sorted loads, only the folders of the regions that these keys fall into are opened.
+        """
+        return self.versions_in(self.log.live(CELLS), (start, stop))
+
+    def versions_in(self, commits: Iterable[Commit], keys: KeyRange = _ALL_KEYS) -> DataFrame:
         """The versions that some commits added."""
-        load_numbers = _load_numbers(self.log.commits())
-        by_load = defaultdict(list)
+        history = self.log.commits()
+        runs = _runs(history)
+        first_runs = {_writer(commit): commit.number for commit in reversed(history)}
+        settled, resumed = [], []
         for commit in commits:
-            by_load[load_numbers[commit.number]].append(commit)
-        scans = [self._scan(number, parts) for number, parts in by_load.items()]
-        return reduce(DataFrame.unionByName, scans or [self._scan(0, [])])
+            is_resumed = runs[commit.number] > first_runs[_writer(commit)]
+            (resumed if is_resumed else settled).append(commit)
+        versions = self._scan_runs(settled, runs, keys)
+        if not resumed:
+            return versions
+
+        live = self.log.live(CELLS)
+        if resumed[0] not in live:
+            live = self.log.live(CELLS, resumed[-1].number)
+        since = min(first_runs[_writer(commit)] for commit in resumed)
+        later = self._scan_runs(resumed, runs, keys)
+        rivals = self._scan_runs([commit for commit in live if commit.number >= since], runs, keys)
+        return versions.union(rejoin_runs(later, prefiltered(rivals, later), self.load_name()))
 
     def current(self, as_of: int | None = None) -> DataFrame:
         """The current version of every cell, now or just after commit ``as_of``.
@@ -204,7 +266,7 @@ class CellTable:
         live = self.log.live(CELLS, load.number)
         if _holds_most(load, live):
             return self.versions_in(live)
-        return narrowed_to(self.versions_in(live), self.versions_in([load]))
+        return prefiltered(self.versions_in(live), self.versions_in([load]))
 
     def cells(self) -> DataFrame:
         """The current value of every cell."""
@@ -217,16 +279,39 @@ class CellTable:
     def load_name(self) -> Column:
         """The name of a version's load."""
         commits = self.log.commits()
-        return self.by_load_no({each.number: _part_of(each) or each.name for each in commits})
+        return self.by_load_no({each.number: _writer(each) for each in commits})
 
     def by_load_no(self, labels: Mapping[int, str]) -> Column:
         """The label of a version's load; null if it has none."""
         numbers = range(len(self.log.commits()) + 1)
         return F.get(text_array([labels.get(number) for number in numbers]), "load_no")
 
-    def _scan(self, load_no: int, commits: list[Commit]) -> DataFrame:
+    def _scan_runs(
+        self, commits: list[Commit], runs: Mapping[int, int], keys: KeyRange
+    ) -> DataFrame:
+        by_run = defaultdict(list)
+        for commit in commits:
+            by_run[runs[commit.number]].append(commit)
+        scans = [self._scan(number, parts, keys) for number, parts in by_run.items()]
+        versions = reduce(DataFrame.unionByName, scans or [self._scan(0, [], keys)])
+        return versions if keys == _ALL_KEYS else versions.where(in_key_range(*keys))
+
+    def _folders(self, commit: Commit, keys: KeyRange) -> list[str]:
+        folders, points = self.log.folders(CELLS, [commit]), commit.details.get("cut_at")
+        if points is None or keys == _ALL_KEYS:
+            return folders
+        first = bisect_right(points, keys[0])
+        last = bisect_left(points, keys[1]) if keys[1] else len(points)
+        wanted = {f"region={number}" for number in range(first, last + 1)}
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in wanted.intersection(storage.list_names(self.spark, folder))
+        ]
+
+    def _scan(self, load_no: int, commits: list[Commit], keys: KeyRange) -> DataFrame:
         adopted = [commit.details["adopted"] for commit in commits if "adopted" in commit.details]
-        paths = [*adopted, *self.log.folders(CELLS, commits)]
+        paths = [*adopted, *(path for commit in commits for path in self._folders(commit, keys))]
         published_at = commits[0].committed_at if commits else None
         defaults = {
             "written_at": F.lit(published_at).cast("timestamp_ntz"),
@@ -240,19 +325,19 @@ class CellTable:
         return stored.withColumns({**columns, SPREAD: F.col("_metadata.row_index")})
 
 
-def _part_of(commit: Commit) -> str | None:
-    return commit.details.get("part_of")
+def _writer(commit: Commit) -> str:
+    return commit.details.get("part_of") or commit.name
 
 
-def _load_numbers(commits: Sequence[Commit]) -> dict[int, int]:
-    """Each commit's ``load_no``: its own number, or that of the first part that it ranks with."""
-    numbers, first_parts = {}, {}
+def _runs(commits: Sequence[Commit]) -> dict[int, int]:
+    """Each commit's ``load_no``: that of the first in its writer's unbroken run of loads."""
+    numbers, first = {}, None
     for commit in commits:
         numbers[commit.number] = commit.number
-        if name := _part_of(commit):
-            numbers[commit.number] = first_parts.setdefault(name, commit.number)
-        elif CELLS in commit.folders and not commit.replaces:
-            first_parts.clear()
+        if CELLS in commit.folders and not commit.replaces:
+            if not first or _writer(first) != _writer(commit):
+                first = commit
+            numbers[commit.number] = first.number
     return numbers
 
 

@@ -1,10 +1,11 @@
-"""Send cells to an external store, through a client that the caller supplies."""
+"""Send row writes to an external store, through a client that the caller supplies."""
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, suppress
 from typing import NamedTuple, Protocol
 
@@ -13,24 +14,41 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcells.schema import CELL_COLUMNS, CELL_SCHEMA
-from logcells.storage import exists, open_in_task, read_parquet
+from logcells.functions.keys import SALTS
+from logcells.operators.regions import PREFIX_BYTES, checked_split_points
+from logcells.schema import CELL_COLUMNS, FAMILY
+from logcells.sinks.commit_log import COMPRESSION
+from logcells.storage import exists, open_in_task, read_parquet, read_text
+
+_WRITE_SCHEMA = "row_key string, col_family string, cells map<string,string>"
+_RECORDED_DEFINITION = "_table.json"
 
 
 class Write(NamedTuple):
-    """One cell on its way to the store."""
+    """Columns of one row, by qualifier, that the store is to take together."""
 
     row_key: str
     col_family: str
-    qualifier: str
-    cell_value: str
+    cells: dict[str, str]
+
+
+class TableDefinition(NamedTuple):
+    """A pre-split table. Keys that share ``prefix_bytes`` leading bytes stay in one region."""
+
+    split_points: Sequence[str]
+    col_family: str = FAMILY
+    compression: str = COMPRESSION
+    prefix_bytes: int = PREFIX_BYTES
 
 
 class Client(Protocol):
     """A connection to one table of a store."""
 
+    def create_table(self, definition: TableDefinition) -> None:
+        """Create the table, or raise if it exists. Only :func:`create_table` needs this."""
+
     def put(self, writes: Sequence[Write]) -> None:
-        """Store all the writes before returning, or raise."""
+        """Store all the writes, in this order, before returning, or raise."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -40,19 +58,30 @@ class Client(Protocol):
 Connect = Callable[[str], Client]
 
 
+def create_table(connect: Connect, table_name: str, split_points: Iterable[str] = SALTS) -> None:
+    """Have the store create a table, by default with one region per salt."""
+    with closing(connect(table_name)) as client:
+        client.create_table(TableDefinition(checked_split_points(split_points)))
+
+
+def as_writes(cells: DataFrame) -> DataFrame:
+    """Each cell as a row write of its own."""
+    return cells.select("row_key", F.create_map("qualifier", "cell_value").alias("cells"))
+
+
 def deliver(
-    cells: DataFrame,
+    writes: DataFrame,
     connect: Connect,
     table_name: str,
     *,
-    batch_size: int = 5_000,
+    batch_size: int = 1_000,
     attempts: int = 3,
     backoff_seconds: float = 0.5,
 ) -> int:
-    """Send every cell at least once, in no fixed order, and return how many there were.
+    """Send every write (``row_key``, ``cells``) at least once, and return how many there were.
 
-    Each task sends its cells in batches over one connection. A batch that fails is sent again on
-    a new connection; after ``attempts`` failures the task fails, and in the end the job.
+    Each task sends its writes in their order, in batches over one connection. A batch that fails
+    is sent again on a new one; after ``attempts`` failures the task fails, and in the end the job.
     """
     if attempts < 1 or batch_size < 1:
         raise ValueError("attempts and batch_size must be at least 1")
@@ -61,13 +90,13 @@ def deliver(
         sent = 0
         with closing(_Sender(lambda: connect(table_name), attempts, backoff_seconds)) as sender:
             for batch in batches:
-                writes = list(map(Write, *(column.to_pylist() for column in batch.columns)))
-                for start in range(0, len(writes), batch_size):
-                    sender.send(writes[start : start + batch_size])
-                sent += len(writes)
+                for start in range(0, len(batch), batch_size):
+                    rows = batch.slice(start, batch_size).to_pydict(maps_as_pydicts="strict")
+                    sender.send([Write(key, FAMILY, cells) for key, cells in zip(*rows.values())])
+                sent += len(batch)
         yield pa.RecordBatch.from_pydict({"sent": [sent]})
 
-    counts = cells.select(*CELL_COLUMNS).mapInArrow(send_partition, "sent bigint")
+    counts = writes.select("row_key", "cells").mapInArrow(send_partition, "sent bigint")
     return counts.agg(F.sum("sent")).first()[0] or 0
 
 
@@ -111,20 +140,50 @@ class RecordingClient:
         self._files, self._folder = open_in_task(f"{folder}/{table_name}")
         self._files.create_dir(self._folder)
 
+    def create_table(self, definition: TableDefinition) -> None:
+        """Keep the definition as a JSON file."""
+        path = f"{self._folder}/{_RECORDED_DEFINITION}"
+        if self._files.get_file_info(path).is_file:
+            raise FileExistsError(f"a table exists already at {self._folder}")
+        with self._files.open_output_stream(path) as file:
+            file.write(json.dumps(definition._asdict()).encode())
+
     def put(self, writes: Sequence[Write]) -> None:
         """Keep the writes as one Parquet file, which appears whole."""
         name = f"{uuid.uuid4().hex}.parquet"
         draft = f"{self._folder}/.{name}"
-        columns = [pa.array(values, pa.string()) for values in zip(*writes)]
-        pq.write_table(pa.table(columns, names=CELL_COLUMNS), draft, filesystem=self._files)
+        types = pa.string(), pa.string(), pa.map_(pa.string(), pa.string())
+        columns = list(map(pa.array, zip(*writes), types))
+        pq.write_table(pa.table(columns, names=Write._fields), draft, filesystem=self._files)
         self._files.move(draft, f"{self._folder}/{name}")
 
     def close(self) -> None:
         """Nothing is held between two calls of :meth:`put`."""
 
 
-def recorded_deliveries(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+def recorded_definition(spark: SparkSession, folder: str, table_name: str) -> TableDefinition:
+    """The table that :class:`RecordingClient` was told to create."""
+    path = f"{folder}/{table_name}/{_RECORDED_DEFINITION}"
+    return TableDefinition(**json.loads(read_text(spark, path)))
+
+
+def recorded_writes(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Each distinct write that :class:`RecordingClient` got, and how often."""
-    path = f"{folder}/{table_name}"
-    writes = read_parquet(spark, [path] if exists(spark, path) else [], CELL_SCHEMA)
-    return writes.groupBy(*CELL_COLUMNS).agg(F.count("*").alias("deliveries"))
+    entries = F.sort_array(F.map_entries("cells")).alias("cells")
+    return (
+        _recorded(spark, f"{folder}/{table_name}")
+        .groupBy("row_key", "col_family", entries)
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("cells", F.map_from_entries("cells"))
+    )
+
+
+def recorded_deliveries(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+    """Each distinct cell among the :func:`recorded_writes`, and how often it came."""
+    cell = F.explode("cells").alias("qualifier", "cell_value")
+    cells = _recorded(spark, f"{folder}/{table_name}").select("row_key", "col_family", cell)
+    return cells.groupBy(*CELL_COLUMNS).agg(F.count("*").alias("deliveries"))
+
+
+def _recorded(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, [path] if exists(spark, path) else [], _WRITE_SCHEMA)

@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logcells import storage
 from logcells.errors import ConcurrentRewriteError
+from logcells.session import default_settings
 
 COMPRESSION = "snappy"
 
+# The column that names a row's dataset, where several are written in one pass.
+DATASET = "dataset"
+
 # Each run of this many commits is also copied into one file, so that the long log of a stream
 # opens in few reads.
 COMMITS_PER_PACK = 250
@@ -142,6 +146,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     rows.write.partitionBy(list(partition_by)).parquet(path, compression=COMPRESSION)
 
 
+def write_by_value(rows: DataFrame, path: str, column: str) -> dict[str, str]:
+    """Write a subfolder per value of a column, in one pass; returns them by the value's text."""
+    # With a few files open at once, tasks need not sort their rows by the column.
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+        write_parquet(rows, path, [column])
+    names = (name.partition("=") for name in storage.list_names(rows.sparkSession, path))
+    return {value: f"{path}/{column}={value}" for name, _, value in names if name == column}
+
+
 def write_datasets(
     folder: str,
     datasets: Mapping[str, DataFrame],

@@ -3,39 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcells.functions.keys import key_hour
 from logcells.operators.regions import with_region
+from logcells.schema import SPREAD
 from logcells.session import default_settings
 from logcells.sinks.commit_log import write_parquet
 
 CELL_ORDER = ("row_key", "qualifier", "cell_value")
 
-# An optional column that tells equal cells apart, so that even these can be shared out among
-# tasks. It is not written.
-SPREAD = "spread"
 
-# Even a small load makes a file per region, which is slow in a single task.
-_KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+def small_writes_in_parallel(spark: SparkSession) -> AbstractContextManager[None]:
+    """Even a small load makes a file per region, which is slow in a single task.
+
+    This changes the session, so enter it before starting any threads that write.
+    """
+    return default_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    )
 
 
-def write_sorted(cells: DataFrame, path: str, split_points: Sequence[str] | None = None) -> None:
+def write_sorted(
+    cells: DataFrame, path: str, split_points: Sequence[str] | None = None, ranged: bool = False
+) -> None:
     """Sort cells by the bytes of row key, qualifier and value, and write them.
 
     With ``split_points``, every region gets a folder, so no file crosses a region boundary and a
     salt stays together. Tasks take equal shares of the cells, not whole regions: a crowded region
-    is written by many tasks, as consecutive files.
+    is written by many tasks, as consecutive files. ``ranged`` cells are in such shares already.
     """
-    spread_by = [SPREAD] if SPREAD in cells.columns else []
-    ranged = cells.repartitionByRange(*CELL_ORDER, *spread_by).drop(SPREAD)
+    if not ranged:
+        spread_by = [SPREAD] if SPREAD in cells.columns else []
+        cells = cells.repartitionByRange(*CELL_ORDER, *spread_by).drop(SPREAD)
     if split_points is None:
-        write_parquet(ranged.sortWithinPartitions(*CELL_ORDER), path)
-        return
-    with default_settings(cells.sparkSession, _KEEP_SMALL_WRITES_PARALLEL):
-        write_by_region(ranged, path, split_points)
+        write_parquet(cells.sortWithinPartitions(*CELL_ORDER), path)
+    else:
+        write_by_region(cells, path, split_points)
 
 
 def write_by_region(cells: DataFrame, path: str, split_points: Sequence[str]) -> None:

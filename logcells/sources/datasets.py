@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logcells import storage
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, VERSION_SCHEMA
 
 SCHEMAS = {
@@ -19,10 +18,12 @@ SCHEMAS = {
         "from_time timestamp_ntz, to_time timestamp_ntz"
     ),
     "ad_records": AD_RECORD_SCHEMA,
+    "erasure_requests": "request_id bigint, account_id string, requested_at timestamp_ntz",
+    "replica_cells": VERSION_SCHEMA,
+    "line_mends": "mend_id bigint, file_path string, raw_line string, mended_line string",
 }
 
-# Half of a usual Parquet row group, which is the least that one task can be given to read.
-_SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
+SPREAD_SETTING = "spark.logcells.spreadLines"
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -36,13 +37,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``json_log_lines``, spread over all cores if it is too small to be split that far.
+    """``json_log_lines``, shuffled only if :data:`SPREAD_SETTING` names a number of partitions.
 
-    Parsing a line costs far more than shuffling it. Larger inputs are not shuffled.
+    Parsing a line costs far more than moving it, so that pays for files with too few row groups to
+    keep all cores busy.
     """
     lines = read_dataset(spark, data_dir, "json_log_lines")
-    cores = spark.sparkContext.defaultParallelism
-    size = storage.total_bytes(spark, dataset_path(data_dir, "json_log_lines"))
-    if size < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return lines.repartition(cores, "line_id")
-    return lines
+    partitions = spark.conf.get(SPREAD_SETTING, None)
+    return lines.repartition(int(partitions), "line_id") if partitions else lines

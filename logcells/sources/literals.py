@@ -14,10 +14,16 @@ def literal_records(
 ) -> DataFrame:
     """``(row key, (family, qualifier, value))`` tuples as records, numbered so that later ones win.
 
-    Values of any type are stored as their text.
+    Values of any type are stored as their text, booleans in lower case as in JSON.
     """
     rows = [
-        (number, row_key, (family, qualifier, None if value is None else str(value)))
+        (number, row_key, (family, qualifier, _as_text(value)))
         for number, (row_key, (family, qualifier, value)) in enumerate(records)
     ]
     return spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
+def _as_text(value: object) -> str | None:
+    if isinstance(value, bool):
+        return str(value).lower()
+    return None if value is None else str(value)

@@ -1,14 +1,20 @@
 """Text logs in nested folders.
 
-A file is picked if its own name ends in a suffix, case-sensitively. As everywhere in Spark, files
-and folders whose names start with ``_`` or ``.`` count as unfinished and are left alone.
+A file is picked if its own name ends in a suffix, case-sensitively. Spark's reader skips paths with
+a part that starts with ``_`` or ``.``, and fails on some with a colon. Such files are read as well,
+in byte ranges by Python tasks.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
 import os.path
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +23,19 @@ from pyspark.sql import functions as F
 from logcells import storage
 from logcells.functions.times import from_epoch_millis
 from logcells.session import default_settings
+from logcells.storage import open_in_task
 
 JSON_SUFFIX = ".log"
 PIPE_SUFFIX = "log"
 
 LISTING_SCHEMA = "file_path string, file_bytes bigint, modified_at timestamp_ntz"
 
+RANGE_BYTES = 64 << 20
+
+# The relative paths that are not left to Spark's reader.
+_UNUSUAL_PATH = r"(^|/)[._]|:|\._COPYING_"
+_ROWS_AT_ONCE = 20_000
+
 
 def even_shares(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, tasks get equal shares of the bytes of log files.
@@ -37,7 +50,7 @@ class LogFiles:
     """The log files below one or several folders, or those of an explicit list.
 
     ``file_path`` columns are relative to ``root``, by default the deepest folder that holds all
-    of ``paths``. A missing path is an error; a folder without matches gives no rows.
+    of ``paths``. A missing or unreadable path is an error; a folder without matches gives no rows.
     """
 
     def __init__(
@@ -53,7 +66,6 @@ class LogFiles:
         if not self.paths:
             raise ValueError("name at least one folder or file")
         self.root = storage.qualify(spark, root) if root else _common_folder(spark, self.paths)
-        self._text = self._scan("text")
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, suffix: str) -> LogFiles:
@@ -71,26 +83,30 @@ class LogFiles:
 
     def count(self) -> int:
         """The number of files, empty ones included."""
-        return len(self._text.inputFiles())
+        return self._census[0]
+
+    def unusual_paths(self) -> list[str]:
+        """The files that Spark's own reader, and so a stream, would skip or fail on."""
+        return [self._relative_path(file.path) for file in self._census[1]]
 
     def listing(self) -> DataFrame:
         """Path, size and UTC modification time of every non-empty file, without reading any."""
-        return self._scan("binaryFile").select(
-            _relative(F.col("_metadata.file_path"), self.root).alias("file_path"),
-            F.col("length").alias("file_bytes"),
-            from_epoch_millis(F.unix_millis("modificationTime")).alias("modified_at"),
-        )
+        return self._every_file().where(F.col("file_bytes") > 0)
 
     def lines(self) -> DataFrame:
         """``file_path``, ``raw_line`` and its ``position``; see :func:`with_positions`."""
-        return with_positions(as_lines(self._text, self.root))
+        usual = [storage.escape_glob(path) for path in self._tops if not self._is_unusual(path)]
+        with storage.one_listing_task_per_core(self.spark):
+            text = self.spark.read.options(**scan_options(self.suffixes)).text(usual)
+        lines = as_lines(text, self.root)
+        if unusual := self._census[1]:
+            lines = lines.where(~F.col("file_path").rlike(_UNUSUAL_PATH))
+            lines = lines.union(self._lines_by_range(unusual))
+        return with_positions(lines)
 
     def sizes(self) -> DataFrame:
         """Lines and bytes (without line ends) of each file, once per suffix that picks it."""
-        uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
-        every_file = self.spark.createDataFrame(uris).select(
-            _relative(F.regexp_replace("uri", r"\A(\w+):///", "$1:/"), self.root).alias("file_path")
-        )
+        every_file = self._every_file().select("file_path")
         lines = self.lines().select("file_path", F.octet_length("raw_line").alias("bytes"))
         sizes = (
             lines.unionByName(every_file, allowMissingColumns=True)
@@ -103,10 +119,69 @@ class LogFiles:
         picked_by = F.filter(F.lit(self.suffixes), lambda end: F.col("file_path").endswith(end))
         return sizes.select(F.explode(picked_by).alias("suffix"), "*")
 
-    def _scan(self, file_format: str) -> DataFrame:
-        reader = self.spark.read.options(**scan_options(self.suffixes))
-        with storage.one_listing_task_per_core(self.spark):
-            return reader.load([storage.escape_glob(path) for path in self.paths], file_format)
+    @cached_property
+    def _tops(self) -> list[str]:
+        """The given paths in full, without those that lie below another."""
+        paths = {storage.qualify(self.spark, path) for path in self.paths}
+        return sorted(
+            path
+            for path in paths
+            if paths.isdisjoint(path[: slash.start()] for slash in re.finditer("/", path))
+        )
+
+    @cached_property
+    def _census(self) -> tuple[int, list[storage.StoredFile]]:
+        """The number of files, and those with unusual paths."""
+        count, unusual = 0, []
+        for count, file in enumerate(self._walk(), 1):
+            if self._is_unusual(file.path):
+                unusual.append(file)
+        return count, unusual
+
+    def _walk(self) -> Iterator[storage.StoredFile]:
+        files = (file for path in self._tops for file in storage.walk(self.spark, path))
+        return (file for file in files if file.path.endswith(tuple(self.suffixes)))
+
+    def _relative_path(self, path: str) -> str:
+        return path[len(self.root.rstrip("/")) + 1 :]
+
+    def _is_unusual(self, path: str) -> bool:
+        return bool(re.search(_UNUSUAL_PATH, self._relative_path(path)))
+
+    def _every_file(self) -> DataFrame:
+        modified_at = from_epoch_millis(F.col("millis")).alias("modified_at")
+        return self._as_table(self._walk()).select("file_path", "file_bytes", modified_at)
+
+    def _as_table(self, files: Iterable[storage.StoredFile]) -> DataFrame:
+        """Hand files to Spark through scratch space, a bounded number at a time."""
+        folder = storage.scratch_folder(self.spark, "listing")
+        rows = (file._replace(path=self._relative_path(file.path)) for file in files)
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            table = pa.table(list(zip(*some)), names=["file_path", "file_bytes", "millis"])
+            self.spark.createDataFrame(table).coalesce(1).write.parquet(folder, mode="append")
+        schema = "file_path string, file_bytes bigint, millis bigint"
+        return storage.read_parquet(self.spark, [folder], schema)
+
+    def _lines_by_range(self, files: Sequence[storage.StoredFile]) -> DataFrame:
+        root, range_bytes = self.root, RANGE_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file_path, block in (
+                row.values() for batch in batches for row in batch.to_pylist()
+            ):
+                lines = _lines_in_range(f"{root}/{file_path}", block, block + range_bytes)
+                while some := list(islice(lines, _ROWS_AT_ONCE)):
+                    columns = [[file_path] * len(some), some, [block] * len(some)]
+                    yield pa.record_batch(columns, names=["file_path", "line", "block"])
+
+        blocks = F.explode(F.sequence(F.lit(0), "file_bytes", F.lit(range_bytes))).alias("block")
+        return (
+            self._as_table(files)
+            .select("file_path", blocks)
+            .repartition(sum(file.size for file in files) // range_bytes + 1)
+            .mapInArrow(read, "file_path string, line binary, block bigint")
+            .select("file_path", F.make_valid_utf8(F.col("line").cast("string")), "block")
+        )
 
 
 def scan_options(suffixes: Sequence[str]) -> dict[str, str]:
@@ -137,6 +212,22 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", position).drop("block")
 
 
+def _lines_in_range(uri: str, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin after byte ``start`` and no later than ``end``, as in Spark's blocks.
+
+    The first range also has the first line, without a byte order mark.
+    """
+    files, path = open_in_task(uri)
+    with files.open_input_file(path) as file:
+        file.seek(start)
+        # In Latin-1 every byte is one character. LF, CR and CR LF all end a line.
+        text = io.TextIOWrapper(file, "latin-1", newline="")
+        offset = start + len(text.readline()) if start else 0
+        while offset <= end and (line := text.readline().encode("latin-1")):
+            yield line.removeprefix(b"" if offset else codecs.BOM_UTF8).rstrip(b"\r\n")
+            offset += len(line)
+
+
 def _relative(uri: Column, root: str) -> Column:
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     path = F.when(uri.contains("%"), decoded).otherwise(uri)

@@ -17,12 +17,28 @@ FILES_PER_BATCH = 1_000
 def log_stream(
     spark: SparkSession, folder: str, suffix: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the text files below ``folder`` whose names end in ``suffix``."""
+    """The lines of the text files below ``folder`` whose names end in ``suffix``.
+
+    See :func:`refuse_unusual_files` for the names that a stream can't take.
+    """
     reader = spark.readStream.options(
         maxFilesPerTrigger=files_per_batch, **log_files.scan_options([suffix])
     )
     text = reader.text(storage.escape_glob(folder))
-    return log_files.as_lines(text, storage.qualify(spark, folder))
+    root = storage.qualify(spark, folder)
+    lines = log_files.as_lines(text, root)
+    return lines.withMetadata("file_path", {"log_folder": root, "suffix": suffix})
+
+
+def refuse_unusual_files(stream: DataFrame) -> None:
+    """Raise if the folder of a :func:`log_stream` holds a log that Spark would skip or fail on."""
+    for source in (field.metadata for field in stream.schema if "log_folder" in field.metadata):
+        files = log_files.LogFiles(stream.sparkSession, source["log_folder"], source["suffix"])
+        if unusual := files.unusual_paths():
+            raise ValueError(
+                f"a stream can't read {len(unusual)} files below {files.root}, such as "
+                f"{min(unusual)}; rename them, or load them in a batch"
+            )
 
 
 def parquet_stream(

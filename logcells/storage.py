@@ -9,9 +9,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,14 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+class StoredFile(NamedTuple):
+    """A file's full path, its bytes, and the time of its last change."""
+
+    path: str
+    size: int
+    modified_millis: int
+
+
 def new_job_id() -> str:
     """A unique name that sorts by the time it was made."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
@@ -65,6 +75,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[StoredFile]:
+    """Every file at or below a path, whatever its name. An unreadable folder is an error.
+
+    Arrow lists the file systems that it knows, since Hadoop costs several JVM calls per file.
+    """
+    path = qualify(spark, path)
+    try:
+        files, inner = open_in_task(path)
+    except (ArrowException, OSError):
+        fs, hadoop_path = _locate(spark, path)
+        waiting = [fs.getFileStatus(hadoop_path)]
+        while waiting:
+            if (status := waiting.pop()).isDirectory():
+                waiting += fs.listStatus(status.getPath())
+            else:
+                yield StoredFile(
+                    str(status.getPath()), status.getLen(), status.getModificationTime()
+                )
+        return
+    waiting = [files.get_file_info(inner)]
+    while waiting:
+        if (info := waiting.pop()).type == FileType.Directory:
+            waiting += files.get_file_info(FileSelector(info.path))
+        elif info.is_file:
+            yield StoredFile(
+                path + info.path.removeprefix(inner), info.size, info.mtime_ns // 10**6
+            )
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is missing."""
     fs, hadoop_path = _locate(spark, path)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from logcells.sinks.commit_log import CommitLog, write_datasets
-from logcells.storage import scratch_scope
+from logcells.sinks.commit_log import CommitLog, write_by_value, write_datasets
+from logcells.sources.streams import refuse_unusual_files
+from logcells.storage import read_parquet, scratch_scope
 
 # A merged dataset is folded into one part once it has this many.
 FOLD_AT_PARTS = 32
@@ -39,9 +41,11 @@ def for_each_batch_once(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         commit_name = f"{name}-batch-{batch_no}"
         if not log.find(commit_name):
+            refuse_unusual_files(stream)
             with scratch_scope():
                 apply(batch, commit_name)
 
+    refuse_unusual_files(stream)
     writer = stream.writeStream.option("checkpointLocation", f"{log.root}/_streams/{name}")
     return with_trigger(writer.foreachBatch(apply_once), interval).start()
 
@@ -55,25 +59,55 @@ class MergedDataset:
 
     log: CommitLog
     name: str
-    schema: str
+    schema: str | StructType
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """The merged results of all published batches."""
         return self.merge(self.log.read(self.name, self.schema))
 
-    def add(
-        self,
-        rows: DataFrame,
-        commit_name: str,
-        along_with: Mapping[str, Sequence[str]] | None = None,
-        **details: Any,
-    ) -> None:
-        """Publish a batch's results, in one step with the folders in ``along_with``."""
-        written = write_datasets(self.log.new_folder(), {self.name: rows})
-        self.log.commit(commit_name, {**written, **(along_with or {})}, **details)
+    def add(self, rows: DataFrame, commit_name: str) -> None:
+        """Publish a batch's results."""
+        self.log.commit(commit_name, write_datasets(self.log.new_folder(), {self.name: rows}))
+        self.fold_if_due(commit_name)
+
+    def fold_if_due(self, commit_name: str) -> None:
+        """Replace the parts by their merge, once there are :data:`FOLD_AT_PARTS` of them."""
         parts = self.log.live(self.name)
         if len(parts) >= FOLD_AT_PARTS:
             merged = self.merge(self.log.read(self.name, self.schema, parts))
             folded = write_datasets(self.log.new_folder(), {self.name: merged})
-            self.log.commit(f"{commit_name}-fold", folded, replaces=parts[-1].number)
+            self.log.commit(f"{commit_name}-fold-{self.name}", folded, replaces=parts[-1].number)
+
+
+@dataclass(frozen=True)
+class DailyDataset:
+    """One :class:`MergedDataset` per number in ``day``, so that untouched days cost nothing."""
+
+    log: CommitLog
+    name: str
+    schema: str | StructType
+    merge: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame) -> dict[int, str]:
+        """Write a folder for each day, yet to be published under :meth:`folders`."""
+        by_day = write_by_value(rows.hint("rebalance", "day"), self.log.new_folder(), "day")
+        return {int(day): path for day, path in by_day.items()}
+
+    def folders(self, written: dict[int, str]) -> dict[str, list[str]]:
+        """What a commit must list to publish the written days."""
+        return {self.of_day(day).name: [path] for day, path in written.items()}
+
+    def of_day(self, day: int) -> MergedDataset:
+        """The parts of one day."""
+        return MergedDataset(self.log, f"{self.name}@{day}", self.schema, self.merge)
+
+    def parts(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The published, unmerged rows of some days, or of all."""
+        if days is None:
+            listed = (name for commit in self.log.commits() for name in commit.folders)
+            names = {name for name in listed if name.startswith(f"{self.name}@")}
+        else:
+            names = {self.of_day(day).name for day in days}
+        paths = [path for name in names for path in self.log.folders(name, self.log.live(name))]
+        return read_parquet(self.log.spark, paths, self.schema)

@@ -2,8 +2,8 @@
 
 A show counts however long after its click it arrives. A stream-to-stream join would have to hold
 all events as state for that, and would pair each click of a busy user with all their shows. So
-the events are stored, and each batch matches again only around the times that it touches. A
-click's match can only get better, which makes its best match so far the right one.
+the events are stored by day, and each batch matches again only around the times that it
+touches. A click's match can only get better, which makes its best match so far the right one.
 """
 
 from __future__ import annotations
@@ -16,45 +16,47 @@ from logcells import storage
 from logcells.operators import ad_records
 from logcells.operators.ad_records import CLICK_KEYS, CLICK_SECONDS
 from logcells.operators.as_of import nearest_match
-from logcells.sinks.commit_log import CommitLog, write_datasets
-from logcells.streaming.batches import MergedDataset, for_each_batch_once
+from logcells.operators.hot_keys import look_up
+from logcells.sinks.commit_log import CommitLog
+from logcells.streaming.batches import DailyDataset, for_each_batch_once
 
-# Each commit lists the time slots of its events, so that later batches can skip its files.
-# One with more slots than this lists none and is always read.
-MAX_LISTED_SLOTS = 2_000
-
-_EVENTS = "events"
+_DAY_SECONDS = 86_400
 _MATCH_SCHEMA = "click_id bigint, show_id bigint, lag_seconds bigint"
 
 
 def match_clicks(records: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table of matches at ``path`` up to date with a stream of ad records."""
     matches = _matches(records.sparkSession, path)
+    log = matches.log
 
     def add(batch: DataFrame, commit_name: str) -> None:
         is_click, is_show = (F.col("event_type") == kind for kind in ("click", "show"))
-        events = ad_records.timeline(batch, is_click, is_show, CLICK_KEYS)
-        written = write_datasets(matches.log.new_folder(), {_EVENTS: events})
-        events = storage.read_parquet(matches.log.spark, written[_EVENTS], events.schema)
-        slots = _slots_of(events)
-        timeline = _with_stored_partners(events, slots, matches.log)
-        found = nearest_match(timeline, CLICK_KEYS, CLICK_SECONDS).select(
+        new = ad_records.timeline(batch, is_click, is_show, CLICK_KEYS)
+        events = DailyDataset(log, "events", new.schema, lambda rows: rows.distinct())
+        event_days = events.write(new.select("*", _day()))
+        new = storage.read_parquet(log.spark, list(event_days.values()), new.schema)
+        nearby = events.parts(day + step for day in event_days for step in (-1, 0, 1))
+        found = nearest_match(_with_partners(new, nearby), CLICK_KEYS, CLICK_SECONDS).select(
             F.col("event_id").alias("click_id"),
             F.col("match.event_id").alias("show_id"),
             (F.col("second") - F.col("match.second")).alias("lag_seconds"),
+            _day(),
         )
-        matches.add(found, commit_name, along_with=written, slots=slots)
+        match_days = matches.write(found)
+        log.commit(commit_name, events.folders(event_days) | matches.folders(match_days))
+        for touched in (*map(events.of_day, event_days), *map(matches.of_day, match_days)):
+            touched.fold_if_due(commit_name)
 
-    return for_each_batch_once(records, matches.log, "click-match", add, interval)
+    return for_each_batch_once(records, log, "click-match", add, interval)
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """Every click so far with its latest show and the seconds between them, or with nulls."""
-    return _matches(spark, path).read()
+    return _best_per_click(_matches(spark, path).parts())
 
 
-def _matches(spark: SparkSession, path: str) -> MergedDataset:
-    return MergedDataset(CommitLog(spark, path), "matches", _MATCH_SCHEMA, _best_per_click)
+def _matches(spark: SparkSession, path: str) -> DailyDataset:
+    return DailyDataset(CommitLog(spark, path), "matches", _MATCH_SCHEMA, _best_per_click)
 
 
 def _best_per_click(matches: DataFrame) -> DataFrame:
@@ -68,31 +70,18 @@ def _slot() -> Column:
     return F.floor(F.col("second") / CLICK_SECONDS).alias("slot")
 
 
-def _slots_of(events: DataFrame) -> list[int] | None:
-    slots = events.select(_slot()).distinct().take(MAX_LISTED_SLOTS + 1)
-    return sorted(row.slot for row in slots) if len(slots) <= MAX_LISTED_SLOTS else None
+def _day() -> Column:
+    return F.floor(F.col("second") / _DAY_SECONDS).alias("day")
 
 
-def _with_stored_partners(events: DataFrame, slots: list[int] | None, log: CommitLog) -> DataFrame:
+def _with_partners(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored events that could be partners of the new ones."""
-    commits = log.live(_EVENTS)
-    if slots is not None:
-        in_reach = {slot + step for slot in slots for step in (-1, 0, 1)}
-        commits = [
-            commit
-            for commit in commits
-            if commit.details["slots"] is None or not in_reach.isdisjoint(commit.details["slots"])
-        ]
-    if not commits:
-        return events
-
     is_show = F.col("is_candidate")
     partner_slots = F.array(_slot(), _slot() + F.when(is_show, 1).otherwise(-1))
-    sought = events.select(
+    sought = new.select(
         *CLICK_KEYS, (~is_show).alias("is_candidate"), F.explode(partner_slots).alias("slot")
     )
-    # Read from files, both sides come straight from a shuffle, and Spark can split a skewed slot.
-    sought = storage.materialize(sought.distinct(), "sought-slots")
-    stored = log.read(_EVENTS, events.schema, commits).withColumn("slot", _slot())
-    partners = stored.join(sought, sought.columns, "semi").drop("slot")
-    return storage.materialize(events.unionByName(partners), "click-timeline")
+    marks = sought.distinct().withColumn("is_sought", F.lit(True))
+    marked = look_up(stored.select("*", _slot()), marks, sought.columns, "event_id")
+    partners = marked.where("is_sought").select(new.columns)
+    return storage.materialize(new.union(partners), "click-timeline")

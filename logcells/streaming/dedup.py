@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logcells.functions.text import content_digest
 from logcells.operators import json_logs
-from logcells.session import default_settings
+from logcells.session import changed_settings, default_settings
+from logcells.sources.streams import refuse_unusual_files
 from logcells.streaming.batches import with_trigger
 
 _SCHEMA = "raw_line string, row_key string, line_id bigint"
@@ -26,23 +26,31 @@ _STATE_ON_DISK = {
 }
 
 
-def deduplicate_lines(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append every new line to ``path``. The state holds 32 bytes per line, not its text."""
-    # Spark's streaming deduplication has no step before its shuffle, so a line that is repeated
-    # over and over would flood one task.
+def deduplicate_lines(
+    lines: DataFrame, path: str, interval: str | None = None, *, state_partitions: int
+) -> StreamingQuery:
+    """Append every new line to ``path``. The state holds 32 bytes per line, not its text.
+
+    The ``state_partitions`` of the first start hold for ever, so choose them for the lines of the
+    stream's whole life; one per hundred million is a fair start.
+    """
+    refuse_unusual_files(lines)
     line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None).cast("bigint")
-    thinned = lines.select(line_id.alias("line_id"), "raw_line")
-    thinned = thinned.mapInArrow(_drop_nearby_repeats, thinned.schema)
+    digest = content_digest(F.col("raw_line")).alias("digest")
+    # Spark's streaming deduplication has no step before its shuffle, so a line that is repeated
+    # over and over would flood one task. Only the digests leave the JVM for that.
+    is_first_nearby = F.arrow_udf(_is_first, "boolean").asNondeterministic()("digest")
+    thinned = lines.select(line_id.alias("line_id"), "raw_line", digest).where(is_first_nearby)
     new_lines = (
         json_logs.events(thinned)
-        .select("raw_line", "row_key", "line_id", content_digest(F.col("raw_line")).alias("digest"))
+        .select("raw_line", "row_key", "line_id", "digest")
         .dropDuplicates(["digest"])
         .drop("digest")
     )
     writer = new_lines.writeStream.option("checkpointLocation", f"{path}/checkpoint")
     spark = lines.sparkSession
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, _STATE_ON_DISK | one_store_per_core):
+    stores = {"spark.sql.shuffle.partitions": state_partitions}
+    with default_settings(spark, _STATE_ON_DISK), changed_settings(spark, stores):
         return with_trigger(writer, interval).start(f"{path}/lines", format="parquet")
 
 
@@ -51,7 +59,5 @@ def read_distinct_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(f"{path}/lines")
 
 
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["raw_line"]
-        yield batch.take(pc.index_in(pc.unique(texts), value_set=texts))
+def _is_first(digests: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(digests, value_set=digests), np.arange(len(digests)))

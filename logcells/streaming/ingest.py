@@ -1,14 +1,13 @@
 """Upsert arriving log lines into a cell table.
 
 All batches of a stream rank as one load, within which the lines' own order decides. So the table
-doesn't depend on where batches were cut or in which order they came. A batch load in between, such
-as a correction, beats the stream's earlier lines and is beaten by its later ones.
+doesn't depend on where batches were cut or in which order they came. Another load or stream that
+writes a cell in between beats the stream's earlier lines there, and is beaten by its later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from logcells.operators.versions import current_cells
 from logcells.plans import feeds
 from logcells.plans.feeds import DEFAULTS, LoadOptions
 from logcells.schema import CELL_KEY
-from logcells.sinks.cell_table import CellTable, Load
+from logcells.sinks.cell_table import CellTable
 from logcells.sources.log_files import with_positions
+from logcells.storage import materialize
 from logcells.streaming.batches import for_each_batch_once
 
 
@@ -31,7 +31,11 @@ def ingest_json_lines(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate, key and flatten JSON lines; rejected lines are quarantined with their batch."""
-    return _ingest(lines, table, partial(feeds.json_writes_load, options=options), name, interval)
+
+    def upsert(batch: DataFrame, commit_name: str) -> None:
+        table.upsert(feeds.json_writes_load(batch, options), commit_name, part_of=name)
+
+    return for_each_batch_once(lines, table.log, name, upsert, interval)
 
 
 def ingest_pipe_lines(
@@ -43,16 +47,18 @@ def ingest_pipe_lines(
 ) -> StreamingQuery:
     """Upsert pipe-delimited lines; rejected lines are quarantined with their batch.
 
-    Of numbered lines, the greatest ``line_id`` wins a cell. Of those from
-    :func:`~logcells.sources.streams.log_stream`, the greatest file path and then the later line.
+    Of numbered lines, the greatest ``line_id`` wins a cell, and an id counts only once. Of those
+    from :func:`~logcells.sources.streams.log_stream`, the greatest file path and then the later
+    line.
     """
 
-    def to_load(batch: DataFrame) -> Load:
+    def upsert(batch: DataFrame, commit_name: str) -> None:
         if "line_id" in batch.columns:
-            return feeds.numbered_pipe_load(batch, options)
-        return feeds.pipe_load(with_positions(batch), options)
+            _upsert_unseen(batch, table, options, name, commit_name)
+        else:
+            table.upsert(feeds.pipe_load(with_positions(batch), options), commit_name, part_of=name)
 
-    return _ingest(lines, table, to_load, name, interval)
+    return for_each_batch_once(lines, table.log, name, upsert, interval)
 
 
 def pipe_cell_states(table: CellTable) -> DataFrame:
@@ -61,14 +67,19 @@ def pipe_cell_states(table: CellTable) -> DataFrame:
     return cells.select(*CELL_KEY, "cell_value", F.col("seq").alias("last_line_id"), "write_count")
 
 
-def _ingest(
-    lines: DataFrame,
-    table: CellTable,
-    to_load: Callable[[DataFrame], Load],
-    name: str,
-    interval: str | None,
-) -> StreamingQuery:
-    def upsert(batch: DataFrame, commit_name: str) -> None:
-        table.upsert(to_load(batch), commit_name, part_of=name)
-
-    return for_each_batch_once(lines, table.log, name, upsert, interval)
+def _upsert_unseen(
+    batch: DataFrame, table: CellTable, options: LoadOptions, name: str, commit_name: str
+) -> None:
+    """Publish the new lines together with their ids. Only overlapping batches are looked into."""
+    ids, log = f"{name}-line-ids", table.log
+    first, last = batch.agg(F.zeroifnull(F.min("line_id")), F.zeroifnull(F.max("line_id"))).first()
+    overlapping = [
+        commit
+        for commit in log.live(ids)
+        if commit.details["first_id"] <= last and first <= commit.details["last_id"]
+    ]
+    seen = log.read(ids, "line_id bigint", overlapping)
+    new = materialize(batch.distinct().join(seen, "line_id", "anti"), "new-lines")
+    load = feeds.numbered_pipe_load(new, options)
+    load = replace(load, side_data={**load.side_data, ids: new.select("line_id")})
+    table.upsert(load, commit_name, part_of=name, first_id=first, last_id=last)

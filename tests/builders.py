@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from logcells.schema import LINE_SCHEMA
+from logcells.session import changed_settings
 from logcells.sinks.cell_table import Load
 from logcells.sinks.commit_log import CommitLog
 
@@ -62,6 +64,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the plan of every query run within the block, once the block has ended."""
+    plans, label = [], uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+    executions = map(latest.apply, range(latest.size()))
+    plans += (each.physicalPlanDescription() for each in executions if each.description() == label)
+
+
 def cells_by_file(folder: str) -> list[list[tuple[bytes, ...]]]:
     """The cells of each non-empty Parquet file below a folder, as bytes and in file order."""
     files = []
@@ -87,18 +105,3 @@ def killed_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(CommitLog, "commit", commit_or_die):
         yield
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -11,9 +11,10 @@ import pytest
 
 from logcells.errors import IncompleteStagingError
 from logcells.plans.loads import publish_staged
+from logcells.session import changed_settings
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
-from tests.builders import Killed, cell_load, cells_by_file, killed_at_commit, settings
+from tests.builders import Killed, cell_load, cells_by_file, killed_at_commit
 from tests.compare import assert_rows
 
 _TEXTS = ["0", "4", "a", "a b", "a!", "b", "jz", "k", "ｒ", "🌱"]
@@ -42,7 +43,7 @@ def assert_published_within_regions(table):
 
 
 def test_staged_files_are_in_byte_order_and_do_not_overlap(spark, load, tmp_path):
-    with settings(spark, MANY_FILES):
+    with changed_settings(spark, MANY_FILES):
         staged = bulk.stage(load, str(tmp_path))
     files = cells_by_file(staged.path(CELLS))
     assert len(files) > 4
@@ -60,7 +61,7 @@ def test_staged_cells_are_invisible_until_published_in_place(table, load):
 
 def test_a_crowded_row_is_written_by_many_tasks(spark, table):
     crowded = cell_load(spark, *(("guest", f"q{number}", "v") for number in range(400)))
-    with settings(spark, MANY_FILES):
+    with changed_settings(spark, MANY_FILES):
         files = cells_by_file(bulk.stage_for(table, crowded).path(CELLS))
     assert max(map(len, files)) < 100
     assert_one_order(files)
@@ -74,7 +75,7 @@ def test_files_are_cut_again_if_the_regions_changed_since_staging(table, load):
 
 
 def test_publishing_resumes_after_stops_and_happens_once(spark, table, load, tmp_path):
-    with settings(spark, MANY_FILES):
+    with changed_settings(spark, MANY_FILES):
         folder = bulk.stage(load, str(tmp_path / "staging")).folder
     steps = []
     options = {"files_per_step": 3, "on_step": lambda done, total: steps.append((done, total))}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -57,6 +58,26 @@ def test_parts_rank_as_one_load_until_another_load_comes_between(spark, table):
     assert value_after("after", "stream") == "after"
 
 
+@pytest.mark.parametrize("rewrite", [None, maintenance.compact, maintenance.sort_into_regions])
+def test_interleaved_writers_take_a_cell_over_but_keep_their_own_order(spark, table, rewrite):
+    dice, expected = random.Random(3), {}
+    for step, writer in enumerate(["a", "b", "a", None, "b", "b", "a"]):
+        rows = [
+            (f"k{no}", "q", str(step), dice.randrange(10**9)) for no in dice.sample(range(200), 80)
+        ]
+        cells = spark.createDataFrame(
+            rows, "row_key string, qualifier string, cell_value string, seq long"
+        )
+        table.upsert(Load(cells.coalesce(1)), part_of=writer)
+        for row_key, _, value, seq in rows:
+            held = expected.get(row_key)
+            if not held or held[0] != writer or held[1] < seq:
+                expected[row_key] = writer, seq, value
+        if rewrite and step == 4:
+            rewrite(table)
+    assert values(table.cells()) == {(key, "q"): held[2] for key, held in expected.items()}
+
+
 def test_a_table_can_be_copied_elsewhere(spark, table, tmp_path):
     table.upsert(cell_load(spark, ("k", "q", "v")))
     copy = CellTable(spark, str(shutil.copytree(tmp_path / "table", tmp_path / "a [copy]")))

@@ -11,9 +11,16 @@ from pyspark.errors import PythonException
 
 from logcells.operators import keyed_records
 from logcells.plans.loads import deliver_logs, deliver_records
-from logcells.sinks.client import RecordingClient, deliver, recorded_deliveries
+from logcells.sinks.client import (
+    RecordingClient,
+    as_writes,
+    create_table,
+    deliver,
+    recorded_definition,
+    recorded_deliveries,
+)
 from logcells.sources.literals import literal_records
-from tests.builders import write_logs
+from tests.builders import log_line, write_logs
 from tests.compare import assert_rows
 
 
@@ -41,7 +48,7 @@ def failing_client(folder: Path, failing_put: int):
 @pytest.fixture
 def cells(spark):
     records = literal_records(spark, [(f"k{no}", ("ext", "q", "v")) for no in range(10)])
-    return keyed_records.cells(records).repartition(1)
+    return as_writes(keyed_records.cells(records)).repartition(1)
 
 
 def test_every_valid_record_is_sent_and_the_others_are_quarantined(spark, tmp_path):
@@ -63,6 +70,24 @@ def test_of_logs_only_the_winning_values_are_sent(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/bad/*/rejects").select("content"), [("k|",)])
 
 
+def test_each_list_item_is_one_write_and_a_line_keeps_its_order(spark, tmp_path):
+    line = log_line(list=[{"pos": 3}, {"pos": 1}, {"pos": 1}])
+    folder, store = write_logs(
+        tmp_path / "json", {"a.log": [line, "torn"]}
+    ), str(tmp_path / "store")
+    connect = partial(RecordingClient, store)
+    create_table(connect, "t", ["b", "a"])
+    assert recorded_definition(spark, store, "t") == (["a", "b"], "ext", "snappy", 2)
+    with pytest.raises(FileExistsError):
+        create_table(connect, "t")
+
+    assert deliver_logs(spark, "json", folder, connect, "t", f"{tmp_path}/bad") == 3
+    shared = {"uid": "u1", "type": "show", "ip": "", "time": "2025-03-09T02:30:00"}
+    received = [row.cells for row in spark.read.parquet(f"{store}/t").collect()]
+    assert received == [{**shared, "list_pos": pos} for pos in "311"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad/*/rejects").select("content"), [("torn",)])
+
+
 def test_a_failed_batch_is_sent_again_and_every_connection_is_closed(cells, tmp_path):
     assert deliver(cells, failing_client(tmp_path, 3), "t", batch_size=2, backoff_seconds=0) == 10
     connections = [path.read_text().split() for path in tmp_path.glob("t-*")]

@@ -15,9 +15,10 @@ from logcells.plans.feeds import LoadOptions
 from logcells.plans.loads import LoadRequest
 from logcells.reports import load_audit
 from logcells.schema import AD_RECORD_SCHEMA
+from logcells.session import changed_settings
 from logcells.sources.literals import literal_records
 from tests import plain_model as model
-from tests.builders import Killed, killed_at_commit, log_line, settings, values, write_logs
+from tests.builders import Killed, cell_load, killed_at_commit, log_line, values, write_logs
 from tests.compare import assert_rows
 
 TWO_ITEMS = log_line(time="own", list=[{"pos": 9, "first": 1}, {"pos": 2}])
@@ -90,13 +91,14 @@ def test_the_greatest_file_and_then_the_later_line_wins(table, tmp_path):
         loads.upsert_pipe_logs(f"file:{folder}/missing", table)
     loads.upsert_pipe_logs(f"file://{folder}", table)
     assert values(table.cells()) == {("k", "q"): "1"}
-    assert_rows(table.rejects(), [("pipe", "a!log", None, "too_few_fields", "k|q|")])
+    assert_rows(table.rejects(), [("pipe", "a!log", None, "too_few_fields", "k|q|", 0)])
 
 
 def test_a_restart_goes_on_with_the_first_unfinished_load(spark, table, json_folder, tmp_path):
     records = [
         ("abc", ("ext", "type", "login")),
         ("ccc", ("ext", "n", 7)),
+        ("ccc", ("ext", "on", True)),
         ("x", ("other", "q", 1)),
     ]
     pipe_folder = write_logs(tmp_path / "pipe", {"log": ["abc|type|zzz", "abc|town|x"]})
@@ -116,6 +118,7 @@ def test_a_restart_goes_on_with_the_first_unfinished_load(spark, table, json_fol
             ("abc", "type", "login", "records"),
             ("abc", "town", "x", "pipe"),
             ("ccc", "n", "7", "records"),
+            ("ccc", "on", "true", "records"),
         ],
     )
     assert_rows(table.rejects().groupBy("feed").count(), [("json", 2), ("records", 1)])
@@ -130,6 +133,16 @@ def test_a_backfill_writes_the_devices_own_values_and_nothing_else(table, tmp_pa
     assert (table.versions_in([backfill]).count(), table.rejects().count()) == (2, 1)
 
 
+def test_a_backfill_empties_leftovers_and_leaves_cells_that_only_look_alike(spark, table, tmp_path):
+    line = log_line(data={"device": {"net": " "}}, device_id="sent", list=[{"net": "wifi"}])
+    folder = write_logs(tmp_path / "json", {"1.log": [line]})
+    loads.load(table, LoadRequest("json", "upsert", folder))
+    table.upsert(cell_load(spark, (KEY, "device_id", "corrected")))
+    loads.backfill_device_values(folder, table)
+    device_cells = values(table.cells().where("qualifier LIKE 'device%'"))
+    assert device_cells == {(KEY, "device_id"): "corrected", (KEY, "device_net"): ""}
+
+
 def test_rejected_ad_records_are_quarantined(spark, table):
     sound = {"uid": "u", "event_type": "show", "time_text": "2025-03-01T00:00:00"}
     changes = [{}, {"time_text": "2025-02-30T00:00:00"}, {"uid": " "}, {"event_type": None}]
@@ -199,7 +212,7 @@ def test_a_bad_line_refuses_its_file_until_it_is_mended(spark, table, tmp_path):
         "c.log": [],
     }
     folder = write_logs(tmp_path / "pipe", files)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         with killed_at_commit(2), pytest.raises(Killed):
             tracked_loads.load_pipe_logs_strictly(folder, table, files_per_commit=1)
     assert len(tracked_loads.load_pipe_logs_strictly(folder, table, files_per_commit=1)) == 1
@@ -216,3 +229,12 @@ def test_a_bad_line_refuses_its_file_until_it_is_mended(spark, table, tmp_path):
     )
     assert values(table.cells())["k1", "q"] == "b"
     assert tracked_loads.load_pipe_logs_strictly(folder, table) == []
+
+
+def test_an_unrelated_load_between_strict_runs_changes_no_winner(spark, table, tmp_path):
+    folder = write_logs(tmp_path / "pipe", {"z.log": ["k|q|z"]})
+    tracked_loads.load_pipe_logs_strictly(folder, table)
+    table.upsert(cell_load(spark, ("other", "q", "v")))
+    write_logs(tmp_path / "pipe", {"_a.log": ["k|q|a", "k|r|a"]})
+    tracked_loads.load_pipe_logs_strictly(folder, table)
+    assert values(table.cells()) == {("k", "q"): "z", ("k", "r"): "a", ("other", "q"): "v"}

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
+from logcells import storage
+from logcells.session import changed_settings
+from logcells.sources import log_files
 from logcells.sources.log_files import LogFiles
-from tests.builders import settings, write_logs
+from tests.builders import write_logs
 from tests.compare import assert_rows
 
 FILES = {
@@ -57,7 +61,7 @@ def test_a_missing_folder_is_an_error(spark, root):
 def test_positions_order_the_lines_of_a_file_that_many_tasks_read(spark, tmp_path):
     lines = [str(number * 7919 % 1000) for number in range(1000)]
     folder = write_logs(tmp_path, {"big.log": lines})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         read = LogFiles(spark, folder, ".log").lines().collect()
     assert len({row.position.block for row in read}) > 5
     assert [row.raw_line for row in sorted(read, key=lambda row: row.position)] == lines
@@ -67,3 +71,52 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     # The corrupted line is made up for the test.
     (tmp_path / "a.log").write_bytes(b"k|q|\xff\n")
     assert LogFiles(spark, str(tmp_path), ".log").lines().first().raw_line == "k|q|\ufffd"
+
+
+def test_names_that_spark_skips_or_fails_on_are_read_once_under_their_own_name(spark, tmp_path):
+    names = [
+        "a.log", "_b.log", ".c.log", "_n/d.log", "x-12:00.log", "1:2/e.log", "_k=v/f.log", ".log"
+    ]
+    root = write_logs(
+        tmp_path, {**{name: [name] for name in names}, "_empty.log": [], "_other": ["no"]}
+    )
+    files = LogFiles(spark, root, ".log")
+    expected = [(".log", name, 1, len(name)) for name in names]
+    assert_rows(files.sizes(), [*expected, (".log", "_empty.log", 0, 0)])
+    assert_rows(files.only(names[3:5]).lines().drop("position"), zip(names[3:5], names[3:5]))
+
+
+def test_byte_ranges_cut_a_file_into_the_same_lines_as_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "RANGE_BYTES", 7)
+    # The mixed line ends and the corrupted byte are made up for the test.
+    content = b"\xef\xbb\xbfone\r\n\n\rfour\nsixsix\nlonger than two ranges\r\xff\xc2\x85\r\nlast"
+    for name in ("a.log", "_a.log"):
+        (tmp_path / name).write_bytes(content)
+    rows = LogFiles(spark, str(tmp_path), ".log").lines().collect()
+    lines = [row.raw_line for row in sorted(rows, key=lambda row: (row.file_path, row.position))]
+    assert lines == 2 * [
+        "one", "", "", "four", "sixsix", "longer than two ranges", "\ufffd\x85", "last"
+    ]
+
+
+def test_an_unreadable_folder_is_an_error(spark, root, monkeypatch):
+    class Guarded(LocalFileSystem):
+        def get_file_info(self, wanted):
+            if getattr(wanted, "base_dir", "").endswith("/c"):
+                raise PermissionError(wanted.base_dir)
+            return super().get_file_info(wanted)
+
+    monkeypatch.setattr(
+        storage, "open_in_task", lambda path: (Guarded(), path.removeprefix("file:"))
+    )
+    with pytest.raises(PermissionError):
+        LogFiles(spark, root, ".log").lines()
+
+
+def test_hadoop_lists_a_file_system_that_arrow_does_not_know(spark, root, monkeypatch):
+    def refuse(path):
+        raise OSError(f"unknown scheme in {path}")
+
+    by_arrow = sorted(storage.walk(spark, root))
+    monkeypatch.setattr(storage, "open_in_task", refuse)
+    assert sorted(storage.walk(spark, root)) == by_arrow

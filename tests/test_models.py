@@ -73,6 +73,7 @@ def test_clicks_are_ranked_well_also_with_null_and_unseen_values(records, data_d
     assert area_under_roc(scores) >= 0.62
 
 
-def test_a_model_needs_something_to_learn_from(records, tmp_path):
-    with pytest.raises(ValueError, match="no labelled events"):
-        models.score_invalid_traffic(records.limit(0), TRAINING_CUTOFF, str(tmp_path))
+def test_without_anything_to_learn_from_every_score_is_the_prior(records, tmp_path):
+    scoring = models.score_invalid_traffic(records, TRAINING_CUTOFF.replace(year=1), str(tmp_path))
+    assert {row.p_invalid for row in scoring.scores.collect()} == {0.5}
+    assert scoring.quality["is_constant_prior"]

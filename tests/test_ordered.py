@@ -97,12 +97,16 @@ def test_a_hot_key_is_looked_up_and_totalled_by_all_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(3000).withColumn("key", F.expr("IF(id < 2990, -1, nullif(id, 2999))"))
-    table = session.createDataFrame([(-1, "hot"), (2990, "rare"), (7, "unused")], "key long, name string")
+    table = session.createDataFrame(
+        [(-1, "hot"), (2990, "rare"), (7, "unused")], "key long, name string"
+    )
     found = look_up(rows, table, ["key"], "id")
     totalled = with_group_totals(rows, ["key"], "id", {"size": (F.sum, F.lit(1))})
 
     assert Counter(row.name for row in found.collect()) == {"hot": 2990, "rare": 1, None: 9}
     assert Counter(row.size for row in totalled.collect()) == {2990: 2990, 1: 9, None: 1}
     for result in (found, totalled):
-        tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+        tasks = Counter(
+            row.task for row in result.withColumn("task", F.spark_partition_id()).collect()
+        )
         assert max(tasks.values()) < 1000

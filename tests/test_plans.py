@@ -6,27 +6,72 @@ import re
 
 import pytest
 
-from logcells.plans import feeds
-from logcells.queries import tables
-from logcells.sources.datasets import read_dataset
-from tests.builders import plan_of
+from logcells.plans import feeds, loads
+from logcells.plans.loads import LoadRequest
+from logcells.plans.tracked_loads import load_pipe_logs_strictly
+from logcells.queries import parsing, tables
+from logcells.session import changed_settings
+from logcells.sources.datasets import SPREAD_SETTING, read_dataset
+from tests import plain_model as model
+from tests.builders import executed_plans, line_rows, log_line, plan_of, values, write_logs
 
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize(
-    "to_load, expected_shuffles",
-    [(feeds.json_writes_load, 0), (feeds.json_load, 1), (feeds.json_versions_load, 1)],
-)
-def test_lines_are_judged_once_in_the_jvm(spark, data_dir, to_load, expected_shuffles):
-    plan = plan_of(to_load(read_dataset(spark, data_dir, "json_log_lines")).datasets()["cells"])
-    assert shuffles(plan) == expected_shuffles
+def test_lines_are_judged_once_in_the_jvm(spark, data_dir):
+    plan = plan_of(feeds.json_writes_load(read_dataset(spark, data_dir, "json_log_lines")).together)
+    assert shuffles(plan) == 0
     assert plan.count("parseJson") == plan.count("md5(") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("on_malformed", ["quarantine", "fail"])
+@pytest.mark.parametrize("style, write_shuffles", [("upsert", 0), ("bulk", 1), ("stage", 1)])
+def test_a_whole_json_load_reads_the_logs_once(
+    spark, table, tmp_path, style, write_shuffles, on_malformed
+):
+    lines = [*(log_line(no) for no in range(100)), log_line(type="")]
+    folder, options = write_logs(
+        tmp_path / "logs", {"a.log": lines}
+    ), feeds.LoadOptions(on_malformed)
+    with executed_plans(spark) as plans:
+        if style == "stage":
+            loads.stage_json_logs(spark, folder, str(tmp_path / "staging"), options)
+        else:
+            loads.load(table, LoadRequest("json", style, folder, options=options))
+    [reading] = [plan for plan in plans if "Scan text" in plan]
+    assert reading.count("parseJson") == reading.count("md5(") == 1
+    assert sum(shuffles(plan) for plan in plans if "WriteFiles" in plan) == write_shuffles
+    assert not re.search(r"Python|Arrow|Pandas|\) Sort", reading)
+
+
+def test_the_lines_of_a_hot_row_are_reduced_before_any_shuffle(spark):
+    lines = [log_line(no % 3 and no, n=no) for no in range(600)]
+    load = feeds.json_load(line_rows(spark, lines))
+    assert not load.ranged and "rangepartitioning" not in plan_of(load.cells)
+    assert values(load.cells) == model.latest_cells(lines)
+
+
+def test_a_strict_load_reads_the_logs_once(spark, table, tmp_path):
+    with executed_plans(spark) as plans:
+        load_pipe_logs_strictly(write_logs(tmp_path / "logs", {"log": ["k|q|v"]}), table)
+    assert len(re.findall(r"\) Scan text", "".join(plans))) == 1
+
+
+def test_the_history_scans_the_table_once(spark, odd_dir):
+    with executed_plans(spark) as plans:
+        tables.cell_value_history(spark, odd_dir).collect()
+    assert "".join(plans).count("stored_cells.parquet") == 1
+
+
+def test_lines_are_spread_only_on_request(spark, data_dir):
+    assert shuffles(plan_of(parsing.log_line_validation(spark, data_dir))) == 0
+    with changed_settings(spark, {SPREAD_SETTING: 4}):
+        assert shuffles(plan_of(parsing.log_line_validation(spark, data_dir))) == 1
+
+
 def test_versions_are_reduced_before_they_are_shuffled(spark, data_dir):
     plan = plan_of(tables.row_key_audit(spark, data_dir))
     assert shuffles(plan) == 1

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from logcells.operators import scans, versions
+from logcells.operators.regions import even_split_points
 from logcells.plans import id_index, maintenance
 from logcells.reports import load_audit
 from logcells.sinks.bulk import bulk_load
@@ -59,6 +61,8 @@ def test_rows_are_got_by_key(spark, table, monkeypatch, most_keys):
     wanted = spark.createDataFrame([("a",), ("a",), ("A",), (None,)], "row_key string")
     rows = scans.get_rows(wanted, table.versions()).drop("last_written_at")
     assert_rows(rows, [("a", {"q": "1", "": ""}, 2), ("A", None, 0)])
+    plan = plan_of(scans.get_rows(wanted, table.versions()))
+    assert plan.rindex("Join type: LeftSemi") < plan.index("collect_list")
 
 
 def test_a_key_range_reaches_the_files(table, base):
@@ -67,6 +71,15 @@ def test_a_key_range_reaches_the_files(table, base):
     assert "GreaterThanOrEqual(row_key,k10), LessThan(row_key,k11)" in plan_of(found)
 
 
+def test_a_key_range_opens_only_the_folders_of_its_regions(spark, table):
+    bulk_load(table, cell_load(spark, *((key, "q", "") for key in ("1", "4", "5", "b", "z"))))
+    table.set_split_points(["0"])
+    table.upsert(cell_load(spark, ("6", "q", ""), ("c", "q", "")))
+    found = table.versions_between("4", "b")
+    assert sorted(row.row_key for row in found.collect()) == ["4", "5", "6"]
+    assert set(re.findall(r"region=\d+", " ".join(found.inputFiles()))) == {"region=1"}
+
+
 def test_a_time_range_reaches_sorted_files_and_still_finds_upserts(spark, table):
     row_keys = [model.salted_key(f"u{no}", NOON + timedelta(minutes=20 * no)) for no in range(12)]
     bulk_load(table, cell_load(spark, *((key, "sorted", "") for key in [*row_keys, "guest"])))
@@ -76,14 +89,22 @@ def test_a_time_range_reaches_sorted_files_and_still_finds_upserts(spark, table)
     expected = [(key, qualifier) for key in row_keys[4:8] for qualifier in ("sorted", "upserted")]
     assert_rows(found.select("row_key", "qualifier"), expected)
     assert "GreaterThanOrEqual(key_hour,2025-03-09 13)" in plan_of(found)
+    assert "LessThan(row_key,ff|2025-03-09 14;)" in plan_of(found)
+    assert table.versions().where("key_hour IS NULL").isEmpty()
 
 
 def test_resplitting_evens_out_regions_but_never_cuts_a_prefix(spark, table):
     row_keys = [*(f"aa{no}" for no in range(6)), "ab0", "b00", "c00", "d00", "甲", "申"]
     table.upsert(cell_load(spark, *((key, "q", "v") for key in row_keys)))
     report = maintenance.resplit(table, 6).select("start_key", "row_count")
-    assert_rows(report, [("", 6), ("ab", 2), ("c0", 4)])
-    assert CellTable(spark, table.path).split_points == ("ab", "c0")
+    assert_rows(report, [("", 6), ("ab", 2), ("c0", 2), ("甀", 2)])
+    assert CellTable(spark, table.path).split_points == ("ab", "c0", "甀")
+
+
+def test_a_region_can_start_within_a_character(spark):
+    row_keys = [chr(0x5000 + 64 * no + 7) for no in range(256)]
+    cells = cell_load(spark, *((key, "q", "v") for key in row_keys)).cells
+    assert even_split_points(cells, 64) == tuple(chr(0x5000 + 256 * no) for no in range(1, 64))
 
 
 def test_the_index_leads_from_a_current_id_to_its_events(spark, table, tmp_path):
@@ -96,3 +117,7 @@ def test_the_index_leads_from_a_current_id_to_its_events(spark, table, tmp_path)
     assert_rows(id_index.event_keys(index, "uid", "x"), [(first,)])
     assert_rows(id_index.event_keys(index, "tid2", "x"), [(second,)])
     assert_rows(id_index.event_keys(index, "uid", "é"), [(third,)])
+
+    table.upsert(cell_load(spark, (third, "uid", "y")))
+    id_index.build_index(table.versions(), index)
+    assert_rows(id_index.event_keys(index, "uid", "é"), [])

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logcells.plans import maintenance
+from logcells.plans import maintenance, tracked_loads
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA
 from logcells.sources.streams import log_stream, parquet_stream
 from logcells.streaming import batches, click_match, dedup, hourly_counts, ingest
@@ -88,8 +88,28 @@ def test_text_logs_are_streamed_from_nested_folders(spark, table, tmp_path):
     assert values(table.cells()) == expected
     assert_rows(table.rejects().select("file_path", "content"), [("a/b c.log", "torn")])
 
-    dedup.deduplicate_lines(json_lines, str(tmp_path / "distinct")).awaitTermination()
-    assert dedup.read_distinct_lines(spark, str(tmp_path / "distinct")).count() == 1
+    distinct = str(tmp_path / "distinct")
+    dedup.deduplicate_lines(json_lines, distinct, state_partitions=2).awaitTermination()
+    assert dedup.read_distinct_lines(spark, distinct).count() == 1
+
+    write_logs(root / "json", {"_late/d.log": [log_line()]})
+    with pytest.raises(ValueError, match="_late/d.log"):
+        ingest.ingest_json_lines(json_lines, table)
+
+
+def test_a_stream_beats_a_strict_load_in_between_and_counts_an_id_once(table, inbox, tmp_path):
+    inbox.deliver_lines({7: "k|q|first", 8: "k|r|once", 9: "torn"})
+    ingest.ingest_pipe_lines(inbox.stream, table).awaitTermination()
+    tracked_loads.load_pipe_logs_strictly(
+        write_logs(tmp_path / "logs", {"log": ["k|q|second"]}), table
+    )
+    inbox.deliver_lines({8: "k|r|once", 9: "torn", 10: "k|q|third"})
+    ingest.ingest_pipe_lines(inbox.stream, table).awaitTermination()
+    expected = [("k", "q", "third", 10, 3), ("k", "r", "once", 8, 1)]
+    assert_rows(ingest.pipe_cell_states(table), expected)
+    maintenance.compact(table)
+    assert_rows(ingest.pipe_cell_states(table), expected)
+    assert table.rejects().count() == 1
 
 
 def test_hourly_counts_take_late_lines_and_survive_folding(spark, inbox, tmp_path, monkeypatch):
@@ -113,24 +133,26 @@ def test_a_line_is_passed_on_once_across_restarts(spark, inbox, tmp_path):
     path = tmp_path / "distinct"
     line, respaced = log_line(), f" {log_line()}"
     inbox.deliver_lines({0: line, 1: line, 2: "torn"})
-    dedup.deduplicate_lines(inbox.stream, str(path)).awaitTermination()
+    dedup.deduplicate_lines(inbox.stream, str(path), state_partitions=3).awaitTermination()
     # Without its note that the batch ended, Spark runs the batch again, as after a crash.
     for note in (path / "checkpoint" / "commits").iterdir():
         note.unlink()
     inbox.deliver_lines({3: line, 4: respaced})
-    dedup.deduplicate_lines(inbox.stream, str(path)).awaitTermination()
+    dedup.deduplicate_lines(inbox.stream, str(path), state_partitions=3).awaitTermination()
     passed_on = dedup.read_distinct_lines(spark, str(path))
     assert_rows(passed_on, [(line, model.row_key(line), 0), (respaced, model.row_key(line), 4)])
+    assert len(list(path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
 
+def event(event_id: int, event_type: str, second: int, uid: str = "u") -> dict:
+    time = datetime(2025, 3, 1, 23, 30) + timedelta(seconds=second)
+    kind = {"event_type": event_type, "time_text": time.isoformat()}
+    return {"ad_event_id": event_id, "uid": uid, "creative": "c", **kind}
 
-@pytest.mark.parametrize("listed_slots", [click_match.MAX_LISTED_SLOTS, 1])
-def test_a_late_show_improves_the_match_of_its_click(spark, tmp_path, monkeypatch, listed_slots):
-    def event(event_id: int, event_type: str, second: int, uid: str = "u") -> dict:
-        time = datetime(2025, 3, 1) + timedelta(seconds=second)
-        kind = {"event_type": event_type, "time_text": time.isoformat()}
-        return {"ad_event_id": event_id, "uid": uid, "creative": "c", **kind}
 
-    monkeypatch.setattr(click_match, "MAX_LISTED_SLOTS", listed_slots)
+@pytest.mark.parametrize("fold_at_parts", [batches.FOLD_AT_PARTS, 2])
+def test_a_late_show_improves_the_match_of_its_click(spark, tmp_path, monkeypatch, fold_at_parts):
+    monkeypatch.setattr(batches, "FOLD_AT_PARTS", fold_at_parts)
     inbox, path = Inbox(spark, tmp_path / "inbox", AD_RECORD_SCHEMA), str(tmp_path / "matches")
     inbox.deliver(event(1, "click", 1900), event(2, "show", 100), event(3, "click", 9000))
     inbox.deliver(event(4, "show", 7200), event(5, "click", 100, ""), event(6, "show", 100, ""))
@@ -140,3 +162,18 @@ def test_a_late_show_improves_the_match_of_its_click(spark, tmp_path, monkeypatc
         click_match.read_matches(spark, path),
         [(1, 7, 200), (3, 4, 1800), (5, None, None), (8, 2, 1599)],
     )
+
+
+def test_a_batch_of_clicks_neither_reads_nor_folds_other_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_AT_PARTS", 1)
+    inbox, path = Inbox(spark, tmp_path / "inbox", AD_RECORD_SCHEMA), tmp_path / "matches"
+    inbox.deliver(event(1, "show", 0), event(2, "click", 5))
+    click_match.match_clicks(inbox.stream, str(path)).awaitTermination()
+    history = {file: file.read_bytes() for file in path.rglob("*.parquet")}
+    for file in history:
+        file.write_bytes(b"spoiled for the test")
+    inbox.deliver(event(3, "show", 900_000), event(4, "click", 900_007))
+    click_match.match_clicks(inbox.stream, str(path)).awaitTermination()
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert_rows(click_match.read_matches(spark, str(path)), [(2, 1, 5), (4, 3, 7)])
