@@ -7,20 +7,34 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+from pkgutil import resolve_name
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logcells.errors import ConcurrentRewriteError, IncompleteStagingError
+from logcells.errors import ConcurrentRewriteError, IncompleteStagingError, VerificationError
 from logcells.functions.keys import SALTS
 from logcells.operators.scans import key_range_scan, time_range_scan
-from logcells.plans import feeds, id_index, loads, maintenance, tracked_loads
+from logcells.plans import (
+    backups,
+    copy_repair,
+    erasure,
+    feeds,
+    id_index,
+    loads,
+    maintenance,
+    replay,
+    tracked_loads,
+)
 from logcells.queries import ads, logs, parsing, records, tables
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA
 from logcells.session import build_session
+from logcells.sinks import client
 from logcells.sinks.cell_table import CellTable
 from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
 from logcells.sources.streams import FILES_PER_BATCH, log_stream, parquet_stream
+from logcells.storage import escape_glob
 from logcells.streaming import click_match, dedup, hourly_counts, ingest
 
 QUERIES = {
@@ -88,11 +102,64 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.job in ("json", "pipe"):
         start = ingest.ingest_json_lines if args.job == "json" else ingest.ingest_pipe_lines
         running = start(rows, CellTable(spark, args.target), _options(args), interval=args.interval)
+    elif args.job == "dedup":
+        if not args.state_partitions:
+            raise ValueError("dedup needs --state-partitions, which then holds for ever")
+        running = dedup.deduplicate_lines(
+            rows, args.target, args.interval, state_partitions=args.state_partitions
+        )
     else:
         running = _FOLDER_STREAMS[args.job](rows, args.target, args.interval)
     running.awaitTermination()
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Send logs or keyed records to an external store through a client; prints the writes sent."""
+    connect = partial(resolve_name(args.client), *args.client_args)
+    if args.create_table:
+        client.create_table(connect, args.table_name, args.split_points)
+    destination = connect, args.table_name, args.quarantine, _options(args)
+    if args.feed == "records":
+        print(loads.deliver_records(_parquet(spark, args.source), *destination))
+    else:
+        print(loads.deliver_logs(spark, args.feed, args.source, *destination))
+
+
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Load the mends of quarantined log lines, and release the lines whose mend is accepted."""
+    table, mends = CellTable(spark, args.table), _parquet(spark, args.mends)
+    _write_report(replay.replay_quarantine(table, mends, args.zone), args)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the rows of some accounts; prints the superseded paths that you must then delete."""
+    done = erasure.erase_accounts(_parquet(spark, args.requests), CellTable(spark, args.table))
+    logging.getLogger(__name__).info(
+        "rejected %d requests without an account", done.rejected.count()
+    )
+    _write_report(done.report, args)
+    print(*done.superseded, sep="\n")
+
+
+def repair_copy(spark: SparkSession, args: Namespace) -> None:
+    """Mend a copy of a table so that it agrees with the table."""
+    repair = copy_repair.repair_copy(CellTable(spark, args.table), CellTable(spark, args.copy))
+    repair.prefixes.orderBy("key_prefix").show()
+    _write_report(repair.cells, args)
+
+
+def back_up(spark: SparkSession, args: Namespace) -> None:
+    """Take the daily backups that are due up to a finished day; prints their days."""
+    for backup in backups.back_up(CellTable(spark, args.table), args.backups, args.day):
+        print(backup.details["day"])
+    _write_report(backups.backup_report(spark, args.backups), args)
+
+
+def restore_backup(spark: SparkSession, args: Namespace) -> None:
+    """Build a new table from the backups up to a day."""
+    backups.restore_backup(spark, args.backups, args.day, args.target)
+
+
 def backfill_device_values(spark: SparkSession, args: Namespace) -> None:
     """Give the device cells of JSON logs that were loaded before the device's own values."""
     print(loads.backfill_device_values(args.folder, CellTable(spark, args.table), args.zone).name)
@@ -144,7 +211,7 @@ def cells(spark: SparkSession, args: Namespace) -> None:
     """Read the current value of every cell, or of those in a key range."""
     table = CellTable(spark, args.table)
     if args.start_key or args.stop_key:
-        _output(key_range_scan(table.versions(), args.start_key, args.stop_key), args)
+        _output(key_range_scan(table.versions_between(args.start_key, args.stop_key)), args)
     else:
         _output(table.cells(), args)
 
@@ -165,13 +232,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _FOLDER_STREAMS = {
-    "dedup": dedup.deduplicate_lines,
     "hourly-counts": hourly_counts.count_hourly,
     "click-match": click_match.match_clicks,
 }
 
+_REFUSALS = (OSError, ValueError, ConcurrentRewriteError, IncompleteStagingError, VerificationError)
+
 _LOAD_OPTIONS = ("--on-malformed", "--zone", "--device-values")
-_STREAM_OPTIONS = ("--parquet", "--interval", "--files-per-batch")
+_DELIVERY_OPTIONS = ("--client-args", "--create-table", "--split-points", *_LOAD_OPTIONS)
+_STREAM_OPTIONS = ("--parquet", "--interval", "--files-per-batch", "--state-partitions")
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     create_table: ("table", "--split-points", "--adopt"),
@@ -182,6 +251,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     load_new_json: ("folder", "table", "--through", *_LOAD_OPTIONS),
     load_pipe_strictly: ("folder", "table", "--report"),
     stream: ("job", "inbox", "target", *_STREAM_OPTIONS, *_LOAD_OPTIONS),
+    deliver: ("feed", "source", "client", "table_name", "quarantine", *_DELIVERY_OPTIONS),
+    replay_quarantine: ("table", "mends", "--zone", "--report"),
+    erase: ("requests", "table", "--report"),
+    repair_copy: ("table", "copy", "--report"),
+    back_up: ("table", "backups", "day", "--report"),
+    restore_backup: ("backups", "day", "target"),
     backfill_device_values: ("folder", "table", "--zone"),
     resplit: ("table", "regions", "--report"),
     index_ids: ("table", "target"),
@@ -203,8 +278,14 @@ _TIME = {"type": datetime.fromisoformat, "help": "such as 2025-03-04T18:00"}
 _ARGUMENTS = {
     "kind": {"choices": loads.KINDS},
     "style": {"choices": loads.STYLES},
-    "job": {"choices": ["json", "pipe", *_FOLDER_STREAMS]},
+    "job": {"choices": ["json", "pipe", "dedup", *_FOLDER_STREAMS]},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of %(choices)s"},
+    "feed": {"choices": [*loads.LOG_SUFFIXES, "records"]},
+    "client": {"help": "what opens a client, given a table name; as module:name"},
+    "day": {"type": date.fromisoformat, "help": "such as 2025-03-04"},
+    "--client-args": {"nargs": "*", "default": (), "help": "passed ahead of the table name"},
+    "--create-table": {"action": "store_true", "help": "have the client create the table first"},
+    "--state-partitions": {"type": int, "help": "for dedup: one per 100 million lines to come"},
     "point": _TIME,
     "cutoff": _TIME,
     "start": _TIME,
@@ -249,7 +330,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("logcells").setLevel(logging.INFO)
     try:
         args.run(build_session(f"logcells {args.run.__name__}"), args)
-    except (OSError, ValueError, ConcurrentRewriteError, IncompleteStagingError) as refusal:
+    except _REFUSALS as refusal:
         parser.exit(1, f"logcells: {refusal}\n")
 
 
@@ -257,6 +338,10 @@ def _options(args: Namespace) -> feeds.LoadOptions:
     return feeds.LoadOptions(args.on_malformed, args.zone, args.device_values)
 
 
+def _parquet(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(escape_glob(path))
+
+
 def _write_report(report: DataFrame, args: Namespace) -> None:
     if args.report:
         report.write.parquet(args.report)

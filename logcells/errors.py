@@ -11,3 +11,7 @@ class IncompleteStagingError(RuntimeError):
 
 class ConcurrentRewriteError(RuntimeError):
     """Another job rewrote the table while this one was rewriting it."""
+
+
+class VerificationError(RuntimeError):
+    """A copy or a backup doesn't hold what it should."""

@@ -29,6 +29,12 @@ def ad_install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.install_attribution(read_dataset(spark, data_dir, "ad_records"))
 
 
+def ad_event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad event with its account's stored attributes as they stood at that time."""
+    records = read_dataset(spark, data_dir, "ad_records")
+    return ads.event_profiles(records, read_dataset(spark, data_dir, "stored_cells"))
+
+
 def approx_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that each advertiser reached per day and over the trailing week."""
     return estimates.ad_reach(read_dataset(spark, data_dir, "ad_records"))

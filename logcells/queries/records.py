@@ -1,17 +1,21 @@
-"""Loads of keyed records and ad records, each returning the state that it leaves."""
+"""Loads of keyed records, ad records and mended lines, each returning the state that it leaves."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logcells.operators.regions import with_region_start
+from logcells.plans import feeds
 from logcells.plans.loads import LoadRequest, deliver_records, load
+from logcells.plans.replay import replay_quarantine
 from logcells.queries.trial_tables import empty_table, store_split_points, stored_table
 from logcells.reports import load_audit
 from logcells.sinks.client import RecordingClient, recorded_deliveries
-from logcells.sources.datasets import read_dataset
+from logcells.sources.datasets import read_dataset, read_json_lines
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
 from logcells.storage import scratch_folder
 
 
@@ -42,3 +46,15 @@ def ad_record_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_table(spark)
     load(table, LoadRequest("ad_records", "bulk", read_dataset(spark, data_dir, "ad_records")))
     return table.cells()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both kinds of log, then replay their quarantine with the mends; each line's fate."""
+    table, file_path = empty_table(spark), F.col("file_path")
+    json_lines = read_json_lines(spark, data_dir).where(file_path.endswith(JSON_SUFFIX))
+    pipe_lines = read_dataset(spark, data_dir, "pipe_log_lines").where(
+        file_path.endswith(PIPE_SUFFIX)
+    )
+    table.upsert(feeds.json_writes_load(json_lines))
+    table.upsert(feeds.pipe_load(pipe_lines.withColumn("position", F.col("line_id"))))
+    return replay_quarantine(table, read_dataset(spark, data_dir, "line_mends"))

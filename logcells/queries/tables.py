@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logcells.functions.times import UTC
 from logcells.operators import scans, versions
-from logcells.plans import id_index, maintenance
+from logcells.plans import backups, copy_repair, erasure, id_index, maintenance
 from logcells.queries.trial_tables import empty_table, store_split_points, stored_table
 from logcells.reports import estimates, table_health
 from logcells.sources.datasets import read_dataset
-from logcells.storage import scratch_folder
+from logcells.storage import scratch_folder, scratch_scope
 
 SCAN_START = datetime(2025, 3, 3, 6)
 SCAN_END = datetime(2025, 3, 4, 18)
@@ -124,5 +124,28 @@ def row_key_zone_migration(
     return maintenance.migrate_zone(source, target, from_zone, to_zone)
 
 
+def table_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requested accounts; count what went for each, what went in all, and what stays."""
+    requests = read_dataset(spark, data_dir, "erasure_requests")
+    return erasure.erase_accounts(requests, stored_table(spark, data_dir)).report
+
+
+def table_copy_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the replica so that it agrees with the stored cells; list the cells that differed."""
+    replica = stored_table(spark, data_dir, dataset="replica_cells")
+    return copy_repair.repair_copy(stored_table(spark, data_dir), replica).cells
+
+
+def table_incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the table up day by day and prove the last backup by a restore; describe each backup."""
+    table, folder = stored_table(spark, data_dir), scratch_folder(spark, "backups")
+    if taken := backups.back_up(table, folder, through=date.max):
+        day = date.fromisoformat(taken[-1].details["day"])
+        with scratch_scope():
+            restored = backups.restore_backup(spark, folder, day, scratch_folder(spark, "restored"))
+            backups.verify_restored(restored, table, day)
+    return backups.backup_report(spark, folder)
+
+
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stored_cells")

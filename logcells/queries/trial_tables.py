@@ -19,11 +19,14 @@ def empty_table(spark: SparkSession, split_points: Iterable[str] = SALTS) -> Cel
 
 
 def stored_table(
-    spark: SparkSession, data_dir: str, split_points: Iterable[str] = SALTS
+    spark: SparkSession,
+    data_dir: str,
+    split_points: Iterable[str] = SALTS,
+    dataset: str = "stored_cells",
 ) -> CellTable:
-    """A table whose first load, named ``stored``, is the folder's ``stored_cells``, uncopied."""
+    """A table whose first load, named ``stored``, is a dataset of the folder, uncopied."""
     table = empty_table(spark, split_points)
-    table.adopt(dataset_path(data_dir, "stored_cells"), name="stored")
+    table.adopt(dataset_path(data_dir, dataset), name="stored")
     return table
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logcells.functions.text import not_empty
 from logcells.functions.times import epoch_seconds
 from logcells.operators import ad_records
-from logcells.operators.as_of import nearest_match
+from logcells.operators.as_of import nearest_match, rows_as_of
+from logcells.storage import materialize
 
 # The levels of an ad, from coarse to fine.
 AD_LEVELS = ("advertiser", "ad_plan", "ad_group", "creative")
@@ -95,6 +96,15 @@ def conversion_funnel(records: DataFrame) -> DataFrame:
     )
 
 
+def event_profiles(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each distinct event with the stored row of its ``uid`` as it then stood, and its age."""
+    events = ad_records.with_time(records).select(
+        F.col("ad_event_id").alias("event_id"), F.col("uid").alias("row_key"), "event_time"
+    )
+    profiles = rows_as_of(materialize(events.distinct(), "events"), versions)
+    return profiles.toDF("ad_event_id", "profile", "profile_at")
+
+
 def install_attribution(records: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """Credit each install to the last valid click of that user for that app, within a day."""
     is_install = F.col("event_type") == "install"

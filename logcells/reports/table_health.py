@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcells.functions import keys
@@ -90,16 +90,25 @@ def key_audit(versions: DataFrame) -> DataFrame:
 def checksums(versions: DataFrame) -> DataFrame:
     """A fingerprint of the current cells per two-character key prefix, to compare copies by.
 
-    It is the exclusive or of 60 bits of each cell's MD5, and so doesn't depend on any order.
+    It is the exclusive or of each :func:`cell_fingerprint`, and so doesn't depend on any order.
     """
-    digest = F.md5(F.concat_ws("\0", "row_key", "qualifier", "cell_value"))
-    fingerprint = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
     return (
         current_cells(versions)
-        .groupBy(F.substring("row_key", 1, 2).alias("key_prefix"))
+        .groupBy(checksum_prefix().alias("key_prefix"))
         .agg(
             F.count_distinct("row_key").alias("row_count"),
             F.count("*").alias("cell_count"),
-            F.bit_xor(fingerprint).alias("checksum"),
+            F.bit_xor(cell_fingerprint()).alias("checksum"),
         )
     )
+
+
+def checksum_prefix() -> Column:
+    """The part of a row key by which :func:`checksums` groups cells."""
+    return F.substring("row_key", 1, 2)
+
+
+def cell_fingerprint() -> Column:
+    """60 bits of the MD5 of a cell's key and value."""
+    digest = F.md5(F.concat_ws("\0", "row_key", "qualifier", "cell_value"))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")

@@ -29,6 +29,15 @@ def test_from_logs_to_a_scan_and_a_purge(spark, tmp_path, capsys):
     assert values(CellTable(spark, str(table)).cells()) == {("guest", "town"): "x"}
 
 
+def test_logs_are_delivered_through_a_named_client(spark, tmp_path, capsys):
+    logs, store = write_logs(tmp_path / "logs", {"a.log": [log_line()]}), tmp_path / "store"
+    client = "logcells.sinks.client:RecordingClient"
+    options = ["--create-table", "--client-args", str(store)]
+    cli.main(["deliver", "json", logs, client, "events", str(tmp_path / "bad"), *options])
+    assert capsys.readouterr().out == "1\n"
+    assert sorted(path.suffix for path in (store / "events").iterdir()) == [".json", ".parquet"]
+
+
 def test_a_missing_table_ends_the_job_with_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["compact", str(tmp_path)])

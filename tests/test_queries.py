@@ -26,6 +26,6 @@ def test_query_matches_its_sql_without_input(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
 
 
-def test_only_estimates_and_models_lack_sql():
-    without = QUERIES.keys() - sql.files().keys()
+def test_only_estimates_models_and_the_replay_lack_sql():
+    without = QUERIES.keys() - sql.files().keys() - {"quarantine_replay"}
     assert all(name.startswith("approx_") or name.endswith("_model") for name in without)
