@@ -9,7 +9,7 @@ from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs
 from logcells.plans import feeds
 from logcells.reports import audience, estimates, load_audit, log_quality
 from logcells.sources.datasets import read_dataset, read_json_lines
-from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, with_numbered_positions
 
 
 def sorted_cell_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def host_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe_lines = _of_files(read_dataset(spark, data_dir, "pipe_log_lines"), PIPE_SUFFIX)
     cells = {
         "json": log_cells.latest_cells(json_logs.events(json_lines)),
-        "pipe": feeds.pipe_load(pipe_lines.withColumn("position", F.col("line_id"))).cells,
+        "pipe": feeds.pipe_load(with_numbered_positions(pipe_lines)).cells,
         "records": feeds.record_load(read_dataset(spark, data_dir, "cell_records")).cells,
     }
     return load_audit.host_forecast(cells, read_dataset(spark, data_dir, "store_regions"))

@@ -15,7 +15,7 @@ from logcells.queries.trial_tables import empty_table, store_split_points, store
 from logcells.reports import load_audit
 from logcells.sinks.client import RecordingClient, recorded_deliveries
 from logcells.sources.datasets import read_dataset, read_json_lines
-from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, with_numbered_positions
 from logcells.storage import scratch_folder
 
 
@@ -56,5 +56,5 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         file_path.endswith(PIPE_SUFFIX)
     )
     table.upsert(feeds.json_writes_load(json_lines))
-    table.upsert(feeds.pipe_load(pipe_lines.withColumn("position", F.col("line_id"))))
+    table.upsert(feeds.pipe_load(with_numbered_positions(pipe_lines)))
     return replay_quarantine(table, read_dataset(spark, data_dir, "line_mends"))

@@ -212,6 +212,12 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", position).drop("block")
 
 
+def with_numbered_positions(lines: DataFrame) -> DataFrame:
+    """:func:`with_positions` for lines that have a running ``line_id`` and lie in no block."""
+    block = F.lit(None).cast("bigint").alias("block")
+    return lines.withColumn("position", F.struct(block, F.col("line_id").alias("line")))
+
+
 def _lines_in_range(uri: str, start: int, end: int) -> Iterator[bytes]:
     """The lines that begin after byte ``start`` and no later than ``end``, as in Spark's blocks.
 
