@@ -105,14 +105,17 @@ def fit_toxicity_model(
         found = map_texts("text", start, "map<string, int>")
         matched = sample.select(F.xxhash64("text").alias("draw"), "label", found)
         examples = matched.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
+    # Being close to a candidate is evidence in itself, so such words need only lean the same way.
+    variants = sorted(word for word, lean in _leanings(examples).items() if lean >= _MIN_SUPPORT)
+    candidates += [(word, False) for word in variants[: max_terms - len(candidates)]]
     return _fit_weights(_needed_terms(candidates, examples), examples)
 
 
 def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A whole text's ``score`` from 0 to 1, its ``used_words``, and its only ``quoted_words``.
 
-    A term counts once per kind of match, in its harshest context. A text without matches, such as
-    a null or empty one, gets the model's base score.
+    Each distinct word counts once, in its harshest context. A text without matches, such as a null
+    or empty one, gets the model's base score.
     """
     fields = "score double, used_words array<string>, quoted_words array<string>"
     return map_texts(text, partial(_assessor, model), fields)
@@ -124,13 +127,9 @@ def _assessor(model: ToxicityModel) -> Callable[[pa.Array], pa.Array]:
     fields = pa.struct({"score": pa.float64(), "used_words": words, "quoted_words": words})
 
     def assess(contexts: dict[str, int]) -> tuple[float, list[str], list[str]]:
-        contexts = {
-            word: contexts[word] for word in sorted(contexts) if find.entries[word] in model.weights
-        }
-        harshest = _harshest((find.entries[word], context) for word, context in contexts.items())
-        evidence = sum(
-            model.weights[entry] * model.context_factors[harshest[entry]] for entry in harshest
-        )
+        weights = {word: model.weights.get(find.entries[word], 0) for word in sorted(contexts)}
+        contexts = {word: contexts[word] for word, weight in weights.items() if weight}
+        evidence = sum(weights[word] * model.context_factors[contexts[word]] for word in contexts)
         used = [word for word, context in contexts.items() if context >= PLAIN]
         quoted = [word for word, context in contexts.items() if context < PLAIN]
         return sigmoid(model.bias + evidence), used, quoted
@@ -218,6 +217,14 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[tuple[str, bool]
     return sorted(((row.word, row.is_stem) for row in best.collect()), key=lambda term: term[1])
 
 
+def _leanings(examples: list[Example]) -> Counter:
+    """How many more toxic than clean examples use each matched word."""
+    lean = Counter()
+    for is_toxic, contexts in examples:
+        lean.update(dict.fromkeys(contexts, 1 if is_toxic else -1))
+    return lean
+
+
 def _needed_terms(candidates: list[tuple[str, bool]], examples: list[Example]) -> list[str]:
     """Leave out redundant stems, and the harmless words that near copies of a toxic text share."""
     unclaimed = defaultdict(set)
@@ -239,9 +246,7 @@ def _fit_weights(terms: list[str], examples: list[Example]) -> ToxicityModel:
     """Logistic regression, drawn towards each entry's own odds ratio and the assumed contexts."""
     entries = _closest_entries(Lexicon(terms), {word for _, found in examples for word in found})
     inexact = {word for word, (kind, _) in entries.items() if kind != EXACT}
-    lean = Counter()
-    for is_toxic, contexts in examples:
-        lean.update(dict.fromkeys(inexact.intersection(contexts), 1 if is_toxic else -1))
+    lean = _leanings(examples)
 
     known = sorted({(kind, term) for term in terms for kind in range(TWO_EDITS + 1)})
     index = {entry: number for number, entry in enumerate(known)}
@@ -250,8 +255,7 @@ def _fit_weights(terms: list[str], examples: list[Example]) -> ToxicityModel:
         # An example has no say in whether its own words are innocent, just as new text has none.
         own_lean = 1 if is_toxic else -1
         words = [w for w in contexts if w in entries and (w not in inexact or lean[w] >= own_lean)]
-        harshest = _harshest((entries[word], contexts[word]) for word in words)
-        hits += [(number, index[entry], context) for entry, context in harshest.items()]
+        hits += [(number, index[entries[word]], contexts[word]) for word in words]
     example, entry, context = np.array(hits, np.int64).reshape(-1, 3).T
     labels = np.array([is_toxic for is_toxic, _ in examples], float)
 
@@ -290,5 +294,5 @@ def _fit_weights(terms: list[str], examples: list[Example]) -> ToxicityModel:
         bias=bias,
         weights={entry: weight for entry, weight in zip(known, weights.tolist()) if weight > 0},
         context_factors=tuple(factors.tolist()),
-        innocent=frozenset(word for word, count in lean.items() if count < 0),
+        innocent=frozenset(word for word in inexact if lean[word] < 0),
     )
