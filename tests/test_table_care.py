@@ -12,12 +12,14 @@ from logcells.plans.copy_repair import repair_copy
 from logcells.plans.erasure import erase_accounts
 from logcells.plans.loads import LoadRequest
 from logcells.plans.replay import replay_quarantine
+from logcells.queries import sql
+from logcells.queries.records import quarantine_replay
 from logcells.schema import VERSION_SCHEMA
 from logcells.sinks.cell_table import CellTable
 from logcells.sources.datasets import SCHEMAS
 from tests import plain_model as model
 from tests.builders import Killed, cell_load, killed_at_commit, log_line, values, write_logs
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
@@ -148,3 +150,23 @@ def test_a_replay_releases_only_loaded_lines_and_then_changes_nothing(spark, tab
     commits = table.log.commits()
     replay_quarantine(table, mends)
     assert table.log.commits() == commits
+
+
+def test_the_trial_replay_accounts_for_every_rejected_line(spark, odd_dir):
+    rejected = f"""
+        SELECT feed, file_path, raw_line, verdict, count(*)
+        FROM (
+            SELECT 'json' AS feed, '.log' AS suffix, file_path, raw_line, verdict
+            FROM ({sql.statement("log_line_validation")}) JOIN json_log_lines USING (line_id)
+            UNION ALL
+            SELECT 'pipe', 'log', file_path, raw_line, verdict
+            FROM ({sql.statement("pipe_log_cells")}) JOIN pipe_log_lines USING (line_id)
+        )
+        WHERE verdict <> 'accepted' AND ends_with(file_path, suffix)
+        GROUP BY ALL"""
+    counts = {row[:4]: row[4] for row in run_sql(rejected, odd_dir)[1]}
+    rows = quarantine_replay(spark, odd_dir).collect()
+    assert_rows([row[:4] for row in rows], counts)
+    for row in rows:
+        assert row.held_lines == (0 if row.mend_verdict == "accepted" else counts[row[:4]])
+    assert {row.feed for row in rows if row.cells} == {"json", "pipe"}
