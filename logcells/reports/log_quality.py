@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logcells.functions import keys
 from logcells.functions.text import content_digest, not_blank, text_array
 from logcells.operators import json_logs, log_cells, pipe_logs
+from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import number_in_order
 from logcells.schema import CELL_KEY
 from logcells.sinks.sorted_files import CELL_ORDER
@@ -170,13 +171,15 @@ def late_arrivals(lines: DataFrame, log_files: DataFrame) -> DataFrame:
         "file_path", "row_key", F.col("event_time").cast("date").alias("event_day")
     )
     arrivals = log_files.select("file_path", F.col("modified_at").cast("date").alias("arrival_day"))
+    rows = materialize(events.groupBy(events.columns).count(), "rows-by-file")
     return (
-        events.join(arrivals, "file_path")
+        look_up(rows, arrivals, ["file_path"], "row_key")
+        .where(F.isnotnull("arrival_day"))
         .groupBy(
             "arrival_day", "event_day", F.datediff("arrival_day", "event_day").alias("days_late")
         )
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.count_distinct("row_key").alias("row_count"),
             F.count_distinct("file_path").alias("file_count"),
         )
