@@ -106,16 +106,20 @@ def fit_toxicity_model(
         matched = sample.select(F.xxhash64("text").alias("draw"), "label", found)
         examples = matched.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
     # Being close to a candidate is evidence in itself, so such words need only lean the same way.
-    variants = sorted(word for word, lean in _leanings(examples).items() if lean >= _MIN_SUPPORT)
+    variants = sorted(
+        word
+        for word, lean in _leanings(examples).items()
+        if lean >= _MIN_SUPPORT and len(word) <= MAX_TERM_LETTERS
+    )
     candidates += [(word, False) for word in variants[: max_terms - len(candidates)]]
     return _fit_weights(_needed_terms(candidates, examples), examples)
 
 
 def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """A whole text's ``score`` from 0 to 1, its ``used_words``, and its only ``quoted_words``.
+    """A whole text's ``score`` from 0 to 1, and the ``used_words`` and ``quoted_words`` behind it.
 
     Each distinct word counts once, in its harshest context. A text without matches, such as a null
-    or empty one, gets the model's base score.
+    or empty one, gets the model's base score. Each row is judged alone, by its text only.
     """
     fields = "score double, used_words array<string>, quoted_words array<string>"
     return map_texts(text, partial(_assessor, model), fields)
