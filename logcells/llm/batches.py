@@ -12,7 +12,20 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 20
-REMEMBERED_RESULTS = 1_000_000
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 48 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few megabytes, unless the user has set a limit.
+
+    Each task holds several copies of a batch outside the JVM's heap. Spark reads the limit when a
+    query runs, so it has to stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def valid_text(text: Column | str) -> Column:
@@ -30,8 +43,10 @@ def map_texts(
 
     ``start`` gives that function once per Python worker, so it can hold tables and caches.
     """
+    spark = SparkSession.active()
+    prefer_small_batches(spark)
     # A worker keeps its copy of a broadcast from task to task, until it is given other work.
-    started = SparkSession.active().sparkContext.broadcast([])
+    started = spark.sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -98,7 +113,7 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def distinct_stretches(
     data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray
-) -> tuple[list[str], np.ndarray, np.ndarray]:
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut :func:`flat_bytes` of texts after every byte but the last for which ``may_cut`` is set.
 
     Gives the distinct stretches, the sequence of their numbers, and the texts' bounds in it.
@@ -108,14 +123,37 @@ def distinct_stretches(
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+    return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+
+
+class StretchMemo:
+    """The results of a function for many short texts, kept in Arrow at a quarter of a dict's size.
+
+    ``compute`` gives the results for a sorted list of texts. When the memo is full, only the texts
+    that were last asked for stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType) -> None:
+        self._compute = compute
+        self._known = pa.schema({"text": pa.string(), "result": result_type}).empty_table()
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        known = self._known
+        found = known.filter(pc.is_in(known["text"], distinct)).combine_chunks()
+        new = distinct.filter(pc.invert(pc.is_in(distinct, found["text"]))).sort()
+        results = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+        added = pa.table([new, list(results)], schema=known.schema)
+        self._known = pa.concat_tables(
+            [known if known.nbytes < _REMEMBERED_BYTES else found, added]
+        )
+        answers = pa.concat_tables([found, added])
+        return answers["result"].combine_chunks().take(pc.index_in(distinct, answers["text"]))
 
 
 class Memo(dict):
     """The results of a function by its argument. Starts afresh when it holds ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int = REMEMBERED_RESULTS) -> None:
+    def __init__(self, compute: Callable, limit: int = 200_000) -> None:
         super().__init__()
         self._compute, self._limit = compute, limit
 

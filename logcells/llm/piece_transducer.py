@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -136,7 +136,7 @@ class PieceTransducer:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._fallback = 1.0 if model.is_bpe else max(model.costs.values()) + _FALLBACK_PENALTY
-        self._may_follow = Memo(self._survive_merging if model.is_bpe else lambda _: True, 300_000)
+        self._may_follow = Memo(self._survive_merging if model.is_bpe else lambda _: True)
         self._merge_steps = Memo(self._replay_merges)
         self._output = Memo(self._packed_ids)
 
@@ -149,12 +149,11 @@ class PieceTransducer:
                     state[character] = self._arc(piece[:length])
                 state = state[character][0]
 
-    def shortest_paths(self, texts: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each text with the ids along its cheapest path, packed as 32-bit integers.
+    def shortest_paths(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids along the cheapest path for each text, packed as 32-bit integers.
 
-        Texts are taken in sorted order, and share the composition of the start they have in common.
+        A text shares the composition of its start with the one before it, so sorting them pays.
         """
-        texts = sorted(texts)
         for character in set("".join(texts)).difference(self._start):
             self._start[character] = self._arc(character)
 
@@ -172,7 +171,7 @@ class PieceTransducer:
             while earlier:
                 ids.append(self._output[piece])
                 piece, earlier = earlier
-            yield text, b"".join(reversed(ids))
+            yield b"".join(reversed(ids))
 
     def _advance(self, frontier: list[tuple], character: str) -> list[tuple]:
         """Read a character in each state reached so far; the start state comes last.

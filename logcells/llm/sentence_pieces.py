@@ -10,14 +10,14 @@ import base64
 import json
 from collections.abc import Callable
 from functools import partial
-from itertools import filterfalse, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logcells.llm.batches import REMEMBERED_RESULTS, distinct_stretches, flat_bytes, map_texts
+from logcells.llm.batches import StretchMemo, distinct_stretches, flat_bytes, map_texts
 from logcells.llm.piece_transducer import Normaliser, PieceModel, PieceTransducer
 
 _PORTION_BYTES = 2 << 20
@@ -47,8 +47,8 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
-    normalise, transducer = Normaliser(model), PieceTransducer(model)
-    paths: dict[str, bytes] = {}
+    normalise = Normaliser(model)
+    paths = StretchMemo(PieceTransducer(model).shortest_paths, pa.large_binary())
     may_cut = np.ones((256, 256), bool)
     may_cut[:, 0x80:0xC0] = False
     for byte_pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
@@ -57,11 +57,7 @@ def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(pa.array(map(normalise, texts.to_pylist()), pa.string()))
         stretches, sequence, bounds = distinct_stretches(data, bounds, may_cut[data[:-1], data[1:]])
-        if len(paths) > REMEMBERED_RESULTS:
-            paths.clear()
-        paths.update(transducer.shortest_paths(filterfalse(paths.__contains__, stretches)))
-        packed = pa.array([paths[stretch] for stretch in stretches], pa.large_binary())
-        ids, id_bounds = flat_bytes(packed.take(sequence))
+        ids, id_bounds = flat_bytes(paths(stretches).take(sequence))
         ids = ids.view(np.int32)
         return pa.ListArray.from_arrays((id_bounds[bounds] // ids.itemsize).astype(np.int32), ids)
 

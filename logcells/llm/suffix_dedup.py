@@ -33,6 +33,7 @@ from logcells.llm.batches import (
     cut_bytes,
     flat_bytes,
     portions,
+    prefer_small_batches,
     ranges,
     whole_groups,
 )
@@ -66,6 +67,7 @@ def find_repeats(
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")
+    prefer_small_batches(docs.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("owner")
     body = _utf8("text").alias("body")
     anchors = docs.select(owner, body).mapInArrow(

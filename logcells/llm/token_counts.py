@@ -23,7 +23,7 @@ import regex
 import tokenizers
 from pyspark.sql import Column
 
-from logcells.llm.batches import Memo, distinct_stretches, flat_bytes, map_texts
+from logcells.llm.batches import StretchMemo, distinct_stretches, flat_bytes, map_texts
 
 # The two supported ways to find words: with the space before each, and without any white space.
 _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -107,7 +107,7 @@ class _TokenCounter:
         self._splitter = tokenizers.pre_tokenizers.Split(
             tokenizers.Regex(model.word_pattern), "removed", invert=True
         )
-        self._counts = Memo(self._count_text)
+        self._counts = StretchMemo(partial(map, self._count_text), pa.int64())
         # The rank by left and right symbol. The extra, empty entry is that of _NO_SYMBOL.
         self._ranks: list[dict[int, int]] = [{} for _ in range(model.symbol_count + 1)]
         for rank, (left, right, _) in enumerate(model.merges):
@@ -116,7 +116,7 @@ class _TokenCounter:
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         stretches, sequence, bounds = distinct_stretches(data, bounds, _word_ends(data))
-        counts = np.fromiter(map(self._counts.__getitem__, stretches), np.int64, len(stretches))
+        counts = self._counts(stretches).to_numpy()
         return pa.array(np.diff(np.append(0, counts[sequence].cumsum())[bounds]))
 
     def _count_text(self, text: str) -> int:

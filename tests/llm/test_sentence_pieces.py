@@ -37,7 +37,7 @@ def glued_pieces(model: PieceModel, count: int) -> list[str]:
 
 def encoder(model: PieceModel):
     normalise, transducer = Normaliser(model), PieceTransducer(model)
-    return lambda text: array("i", next(transducer.shortest_paths([normalise(text)]))[1]).tolist()
+    return lambda text: array("i", next(transducer.shortest_paths([normalise(text)]))).tolist()
 
 
 def test_the_shortest_path_of_a_bpe_model_is_its_merge_result(path):
