@@ -18,7 +18,7 @@ from logcells.schema import ACCEPTED, AD_QUALIFIERS, CELL_KEY, SPREAD
 from logcells.sinks.cell_table import CELLS, REJECTS, Load, stored_columns
 from logcells.sinks.commit_log import DATASET
 from logcells.sinks.sorted_files import CELL_ORDER
-from logcells.storage import materialize
+from logcells.storage import cached
 
 OnMalformed = Literal["quarantine", "drop", "fail"]
 
@@ -72,15 +72,14 @@ def json_writes_load(lines: DataFrame, options: LoadOptions = DEFAULTS) -> Load:
         parsed = _parsed_once(lines, options)
     else:
         parsed = json_logs.read_validated(json_logs.validate(lines), options.zone)
-    cells = log_cells.ranked_cells(parsed.where(_is_accepted()), options.device_values)
+    rows = log_cells.ranked_cells_and_rejects(parsed, options.device_values)
     together = None
     if options.on_malformed == "quarantine":
         dataset = F.when(_is_accepted(), CELLS).otherwise(REJECTS).alias(DATASET)
         fields = _reject_fields(parsed, "json", "line_id", F.col("raw_line"))
         if_rejected = (F.when(~_is_accepted(), field).alias(name) for name, field in fields.items())
-        rows = log_cells.ranked_cells_and_rejects(parsed, options.device_values)
         together = stored_columns(rows, [dataset, *if_rejected])
-    return Load(cells, _json_rejects(parsed, options), together=together)
+    return Load(rows.where(_is_accepted()), _json_rejects(parsed, options), together=together)
 
 
 def json_versions_load(
@@ -163,7 +162,7 @@ def _is_accepted() -> Column:
 
 
 def _parsed_once(lines: DataFrame, options: LoadOptions, by: Sequence[str] = ()) -> DataFrame:
-    """Judge and read JSON lines into scratch space. Only rejected ones keep their text."""
+    """Judge and read JSON lines for several uses. Only rejected ones keep their text."""
     parsed = json_logs.read_validated(json_logs.validate(lines), options.zone).withColumns(
         {
             "raw_line": F.when(~_is_accepted(), F.col("raw_line")),
@@ -171,7 +170,7 @@ def _parsed_once(lines: DataFrame, options: LoadOptions, by: Sequence[str] = ())
         }
     )
     kept = [name for name in lines.columns if name in (*_LINE_COLUMNS, *by)]
-    return materialize(parsed.select(*kept, "verdict", *log_cells.EVENT_COLUMNS), "parsed-lines")
+    return cached(parsed.select(*kept, "verdict", *log_cells.EVENT_COLUMNS))
 
 
 def _in_key_ranges(parsed: DataFrame) -> tuple[DataFrame, bool]:

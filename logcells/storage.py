@@ -14,6 +14,7 @@ from urllib.parse import quote
 
 from pyarrow import ArrowException
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -190,3 +191,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return read_parquet(spark, [path], rows.schema)
+
+
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors' disks until the enclosing :func:`scratch_scope` ends.
+
+    For nested rows that is much cheaper than :func:`materialize`. A lost part is computed again.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    if scope := _scope.get():
+        scope.callback(rows.unpersist)
+    return rows

@@ -20,6 +20,11 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def bytes_read(spark) -> int:
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    return sum(counters.getBytesRead() for counters in file_systems.getAllStatistics())
+
+
 def test_lines_are_judged_once_in_the_jvm(spark, data_dir):
     plan = plan_of(feeds.json_writes_load(read_dataset(spark, data_dir, "json_log_lines")).together)
     assert shuffles(plan) == 0
@@ -33,15 +38,18 @@ def test_a_whole_json_load_reads_the_logs_once(
     spark, table, tmp_path, style, write_shuffles, on_malformed
 ):
     lines = [*(log_line(no) for no in range(100)), log_line(type="")]
+    lines = [line.ljust(50_000) for line in lines]
     folder, options = write_logs(
         tmp_path / "logs", {"a.log": lines}
     ), feeds.LoadOptions(on_malformed)
+    before = bytes_read(spark)
     with executed_plans(spark) as plans:
         if style == "stage":
             loads.stage_json_logs(spark, folder, str(tmp_path / "staging"), options)
         else:
             loads.load(table, LoadRequest("json", style, folder, options=options))
-    [reading] = [plan for plan in plans if "Scan text" in plan]
+    assert bytes_read(spark) - before == pytest.approx(len("".join(lines)), rel=0.1)
+    reading = next(plan for plan in plans if "Scan text" in plan)
     assert reading.count("parseJson") == reading.count("md5(") == 1
     assert sum(shuffles(plan) for plan in plans if "WriteFiles" in plan) == write_shuffles
     assert not re.search(r"Python|Arrow|Pandas|\) Sort", reading)
