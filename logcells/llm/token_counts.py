@@ -32,8 +32,8 @@ _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin, Cyrillic, punctuation, symbols, kana, ideographs, Hangul and emoji: the characters whose
 # class, case and composition are the same in all Unicode versions in use.
 _SETTLED_TEXT = re.compile(
-    "[\x00-ɏЀ-џ‐-‧₠-₿☀-➿　-】ぁ-ゖ"
-    "ァ-ー一-龥가-힣！-～\U0001f300-\U0001faff]*"
+    "[\x00-\u024f\u0400-\u045f\u2010-\u2027\u20a0-\u20bf\u2600-\u27bf\u3000-\u3011"
+    "\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e\U0001f300-\U0001faff]*"
 )
 
 # Python also counts four ASCII separators as white space, which Unicode doesn't.

@@ -17,10 +17,10 @@ ODD_TEXTS = (
     " \t\n\r\x0b\x0c",
     "one",
     "Two WORDS",
-    "a\x00b \x1c \x85 \xa0   c",
+    "a\x00b \x1c \x85 \xa0 \u2028 c",
     "ÉCOLE İstanbul ΟΔΟΣ Straße ǅ",
-    "日本語のテキスト、句読点。 한국어 😀👩‍👩‍👧 𝔘",
-    "é ạ̇ Å ﬁ �",
+    "日本語のテキスト、句読点。 한국어 😀👩\u200d👩\u200d👧 𝔘",
+    "e\u0301 a\u0323\u0307 \u212b ﬁ \ufffd",
     "  lead and   trail  ",
     "it's 12,345.6 -- we'll <s> <unk> <0x41> </s>",
     "a" * 300,
