@@ -23,6 +23,9 @@ from logcells.session import default_settings
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Otherwise a query's shuffle files stay on the executors' disks until some garbage collection.
+_DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -189,7 +192,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, _DROP_SPENT_SHUFFLES):
+        rows.write.parquet(path)
     return read_parquet(spark, [path], rows.schema)
 
 
