@@ -63,9 +63,9 @@ def _differences(original: DataFrame, drifted: DataFrame, prefixes: DataFrame) -
     )
     suspects = matching(both.withColumn("key_prefix", checksum_prefix()), prefixes)
     wanted, found = F.col("cell_value"), F.col("copy_value")
-    difference = F.when(
-        found.isNull(), "missing"
-    ).when(wanted.isNull(), "extra").otherwise("changed")
+    difference = (
+        F.when(found.isNull(), "missing").when(wanted.isNull(), "extra").otherwise("changed")
+    )
     return (
         suspects.groupBy(*CELL_KEY)
         .agg(

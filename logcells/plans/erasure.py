@@ -47,11 +47,9 @@ def erase_accounts(requests: DataFrame, table: CellTable) -> Erasure:
     doomed = matching(versions, owned.select("row_key").distinct()).groupBy("row_key").count()
     doomed = storage.materialize(doomed, "doomed-rows")
     by_account = owned.join(doomed, "row_key").groupBy("account_id").agg(*_sizes())
+    counted = accounts.join(by_account, "account_id", "left").fillna(0)
     receipt = _total("removed", doomed).unionByName(
-        accounts.join(
-            by_account, "account_id", "left"
-        ).withColumn("scope", F.lit("account")).fillna(0),
-        allowMissingColumns=True,
+        counted.withColumn("scope", F.lit("account")), allowMissingColumns=True
     )
 
     rejected, name = requests.where(~has_account), f"erasure-{storage.new_job_id()}"

@@ -72,9 +72,8 @@ def test_of_logs_only_the_winning_values_are_sent(spark, tmp_path):
 
 def test_each_list_item_is_one_write_and_a_line_keeps_its_order(spark, tmp_path):
     line = log_line(list=[{"pos": 3}, {"pos": 1}, {"pos": 1}])
-    folder, store = write_logs(
-        tmp_path / "json", {"a.log": [line, "torn"]}
-    ), str(tmp_path / "store")
+    folder = write_logs(tmp_path / "json", {"a.log": [line, "torn"]})
+    store = str(tmp_path / "store")
     connect = partial(RecordingClient, store)
     create_table(connect, "t", ["b", "a"])
     assert recorded_definition(spark, store, "t") == (["a", "b"], "ext", "snappy", 2)

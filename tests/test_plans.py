@@ -39,9 +39,8 @@ def test_a_whole_json_load_reads_the_logs_once(
 ):
     lines = [*(log_line(no) for no in range(100)), log_line(type="")]
     lines = [line.ljust(50_000) for line in lines]
-    folder, options = write_logs(
-        tmp_path / "logs", {"a.log": lines}
-    ), feeds.LoadOptions(on_malformed)
+    folder = write_logs(tmp_path / "logs", {"a.log": lines})
+    options = feeds.LoadOptions(on_malformed)
     before = bytes_read(spark)
     with executed_plans(spark) as plans:
         if style == "stage":
