@@ -28,15 +28,18 @@ from logcells.plans import (
     tracked_loads,
 )
 from logcells.queries import ads, logs, parsing, records, tables
+from logcells.reports.rejected_lines import locate_rejects
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA
 from logcells.session import build_session
 from logcells.sinks import client
 from logcells.sinks.cell_table import CellTable
-from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX
+from logcells.sources.log_files import JSON_SUFFIX, PIPE_SUFFIX, LogFiles, even_shares
 from logcells.sources.streams import FILES_PER_BATCH, log_stream, parquet_stream
 from logcells.storage import escape_glob
 from logcells.streaming import click_match, dedup, hourly_counts, ingest
 
+logger = logging.getLogger(__name__)
+
 QUERIES = {
     name: function
     for module in (parsing, logs, records, tables, ads)
@@ -52,6 +55,13 @@ def create_table(spark: SparkSession, args: Namespace) -> None:
         table.adopt(args.adopt, name="stored")
 
 
+def check_logs(spark: SparkSession, args: Namespace) -> None:
+    """List the lines of a log folder that a load would reject, by file and line number."""
+    lines = LogFiles.in_folder(spark, args.folder, loads.LOG_SUFFIXES[args.format]).lines()
+    with even_shares(spark):
+        _output(locate_rejects(lines, args.format).orderBy("file_path", "line_no"), args)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load a log folder or Parquet records, by upsert or in bulk."""
     request = loads.LoadRequest(args.kind, args.style, args.source, args.name, _options(args))
@@ -134,9 +144,7 @@ def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Remove the rows of some accounts; prints the superseded paths that you must then delete."""
     done = erasure.erase_accounts(_parquet(spark, args.requests), CellTable(spark, args.table))
-    logging.getLogger(__name__).info(
-        "rejected %d requests without an account", done.rejected.count()
-    )
+    logger.info("rejected %d requests without an account", done.rejected.count())
     _write_report(done.report, args)
     print(*done.superseded, sep="\n")
 
@@ -244,6 +252,7 @@ _STREAM_OPTIONS = ("--parquet", "--interval", "--files-per-batch", "--state-part
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     create_table: ("table", "--split-points", "--adopt"),
+    check_logs: ("format", "folder", "--output"),
     load: ("kind", "style", "source", "table", "--name", *_LOAD_OPTIONS),
     upsert_pipe: ("folder", "table", *_LOAD_OPTIONS),
     stage_json: ("folder", "staging_root", "--cumulative", *_LOAD_OPTIONS),
@@ -277,6 +286,7 @@ _TIME = {"type": datetime.fromisoformat, "help": "such as 2025-03-04T18:00"}
 # Arguments that aren't listed here are plain text.
 _ARGUMENTS = {
     "kind": {"choices": loads.KINDS},
+    "format": {"choices": loads.LOG_SUFFIXES},
     "style": {"choices": loads.STYLES},
     "job": {"choices": ["json", "pipe", "dedup", *_FOLDER_STREAMS]},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of %(choices)s"},
