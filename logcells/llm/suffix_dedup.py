@@ -61,14 +61,16 @@ def find_repeats(
 
     A byte of the UTF-8 text is cut if it lies in a window of ``min_bytes`` that also starts
     earlier, under a smaller ``doc_id`` or in the same text. Null and short texts have no spans.
-    Rows without an id come last, and rows that share one are ordered by content, so a repeated row
-    is a copy like any other. All columns are kept, but for an earlier ``repeats``.
+    Rows that share an id are ordered by content, so a repeated row is a copy like any other. Rows
+    without one come last: their text's hash gives them one of the 2^32 greatest ids, which spreads
+    them over all tasks. All columns are kept, but for an earlier ``repeats``.
     ``runs_per_bucket`` bounds what one task sorts at a time, and doesn't change the result.
     """
     if min_bytes < _DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {_DIGIT_BYTES}")
     prefer_small_batches(docs.sparkSession)
-    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("owner")
+    late_id = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 32)
+    owner = F.coalesce(F.col("doc_id").cast("bigint"), late_id).alias("owner")
     body = _utf8("text").alias("body")
     anchors = docs.select(owner, body).mapInArrow(
         partial(_count_anchors, min_bytes), "anchor bigint, owner bigint, runs bigint"
@@ -344,9 +346,8 @@ def _later_suffixes(
 ) -> np.ndarray:
     """Which suffixes equal one before them in their ``group`` through ``depth`` bytes."""
     # The eight bytes from every offset, as one number.
-    digits = np.ndarray(
-        (len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,)
-    ).astype(np.uint64)
+    overlapping = np.ndarray((len(data) - _DIGIT_BYTES + 1,), ">u8", data, strides=(1,))
+    digits = overlapping.astype(np.uint64)
     order, is_first = suffixes.copy(), changes(group)
     for offset in [*range(0, depth - _DIGIT_BYTES, _DIGIT_BYTES), depth - _DIGIT_BYTES]:
         digit = digits[offset:][order]

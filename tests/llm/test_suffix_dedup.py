@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logcells.llm.suffix_dedup import find_repeats, kept_bytes, remove_repeats
+from logcells.session import changed_settings
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clutter
 
@@ -77,5 +80,15 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark):
     assert_rows(kept, [(*row, *["clutter"] * 5) for row in expected])
 
 
+def test_rows_without_an_id_come_last_and_are_shared_among_tasks(spark):
+    texts = [prose(seed, 40) for seed in range(200)]
+    rows = [(10**18, texts[0]), *((None, text) for text in [*texts, texts[1]])]
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = remove_repeats(documents(spark, rows)).withColumn("task", F.spark_partition_id())
+        kept = kept.collect()
+    assert_rows([row[:2] for row in kept], [rows[0], *rows[2:-1], (None, ""), (None, "")])
+    assert max(Counter(row.task for row in kept).values()) < len(rows) / 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
