@@ -33,10 +33,13 @@ def tempered_weights(
 
     No source is asked for more documents than it has. The weights add up to at most ``period``.
     Rows without a source, and sources too small for one slot of a period, are pooled under None.
+    If even the pool is too small for a slot, the smallest source joins it, so that it has a weight.
     """
     total = docs.count()
     by_source = docs.where(F.isnotnull("source")).groupBy("source").count()
     sizes = dict(sorted(by_source.where(F.col("count") * period >= total).collect()))
+    if 0 < (total - sum(sizes.values())) * period < total:
+        del sizes[min(sizes, key=sizes.get)]
     if pooled := total - sum(sizes.values()):
         sizes[None] = pooled
     tempered = sum(size**exponent for size in sizes.values())
@@ -138,14 +141,13 @@ def _in_buckets(
     listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
     streams = spark.range(1).select(F.posexplode(listed).alias("stream", "source"))
     buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    amount = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     rows = (
         docs.select(
             "source",
             F.struct("*").alias("row"),
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-            (
-                F.lit(1) if size is None else F.greatest(size, F.lit(1))
-            ).cast("bigint").alias("amount"),
+            amount.cast("bigint").alias("amount"),
         )
         .join(F.broadcast(streams), "source", "left")
         .withColumn(

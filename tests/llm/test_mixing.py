@@ -54,9 +54,8 @@ def test_slots_follow_earliest_deadline_first(spark):
 def test_the_mix_is_ordered_and_the_same_under_any_partitioning(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
-    sizes, weights = {"web": 200, "books": 30, "rare": 5, None: 5}, {
-        "web": 2, "books": 1, None: 1, "absent": 9
-    }
+    sizes = {"web": 200, "books": 30, "rare": 5, None: 5}
+    weights = {"web": 2, "books": 1, None: 1, "absent": 9}
     mixes = [mix_sources(corpus(session, sizes), weights).collect() for session in (spark, other)]
     assert mixes[0] == mixes[1]
     pooled = [row.source if row.source in weights else None for row in mixes[0]]
@@ -75,6 +74,13 @@ def test_tempered_weights_cut_only_the_large_source(spark):
     assert tempered_weights(docs, period=100) == {"hot": 78, "a": 7, "b": 7, None: 7}
 
 
+def test_a_few_stray_rows_are_not_left_out_of_the_mix(spark):
+    docs = corpus(spark, {"a": 300, "b": 298, "tiny": 1, None: 1})
+    weights = tempered_weights(docs, period=100)
+    assert weights == {"a": 50, None: 50}
+    assert_rows(mix_sources(docs, weights), docs)
+
+
 def test_odd_rows_clashing_columns_and_sources_without_weight(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, "zero"), (3, "unlisted"), (4, None)]
     docs = with_clutter(

@@ -43,9 +43,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_every_stage_takes_effect(spark, corpus_dir):
     rows = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert sorted(
-        row.doc_id for row in rows if row.source == "small"
-    ) == [*range(30), 400, *range(500, 504)]
+    of_small_source = sorted(row.doc_id for row in rows if row.source == "small")
+    assert of_small_source == [*range(30), 400, *range(500, 504)]
     assert 220 <= Counter(row.source for row in rows)["hot"] <= 235
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
     texts = SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).decode(
