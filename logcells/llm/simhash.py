@@ -101,9 +101,12 @@ def drop_near_duplicates(
     It is the one with the least id, where null comes last. Of repeated rows, one stays.
     """
     keepers = _members(docs, settings).groupBy("group").agg(F.min("identity").alias("identity"))
-    rows = docs.select(_identity(), F.struct("*").alias("row")).join(keepers, "identity", "semi")
+    identity = _identity().cast(keepers.schema["identity"].dataType)
+    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    distinct = rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    # Only an inner join on exactly the window's key, type included, reuses the window's shuffle.
+    return distinct.join(keepers, "identity").select("row.*")
 
 
 def _identity() -> Column:

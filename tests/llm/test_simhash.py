@@ -9,6 +9,8 @@ import pytest
 import xxhash
 
 from logcells.llm.simhash import SimHashSettings, drop_near_duplicates, near_duplicate_groups
+from logcells.session import changed_settings
+from tests.builders import executed_plans
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, least_reachable, prose, with_clutter
 
@@ -71,6 +73,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [(5, a), (5, b), (None, c), (None, d), (2, None)])
 
 
+def test_texts_are_shuffled_once_and_repeated_rows_are_thinned_before(spark):
+    kept = drop_near_duplicates(documents(spark, [(no % 3, prose(no % 3, 20)) for no in range(30)]))
+    no_broadcasts = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcasts, executed_plans(spark) as plans:
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", plans[-1])) == 1
+    assert re.search(r"row_number\(\), 1, Partial", plans[-1])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
 
