@@ -41,13 +41,15 @@ def test_a_whole_json_load_reads_the_logs_once(
     lines = [line.ljust(50_000) for line in lines]
     folder = write_logs(tmp_path / "logs", {"a.log": lines})
     options = feeds.LoadOptions(on_malformed)
+    # Spark would make one split per core, and each reads on into the next.
+    one_split = changed_settings(spark, {"spark.sql.files.minPartitionNum": 1})
     before = bytes_read(spark)
-    with executed_plans(spark) as plans:
+    with one_split, executed_plans(spark) as plans:
         if style == "stage":
             loads.stage_json_logs(spark, folder, str(tmp_path / "staging"), options)
         else:
             loads.load(table, LoadRequest("json", style, folder, options=options))
-    assert bytes_read(spark) - before == pytest.approx(len("".join(lines)), rel=0.1)
+    assert bytes_read(spark) - before == pytest.approx(len("".join(lines)), rel=0.01)
     reading = next(plan for plan in plans if "Scan text" in plan)
     assert reading.count("parseJson") == reading.count("md5(") == 1
     assert sum(shuffles(plan) for plan in plans if "WriteFiles" in plan) == write_shuffles
