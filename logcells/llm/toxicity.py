@@ -9,10 +9,11 @@ up to its log odds of being toxic. Scoring needs no shuffle.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from math import log
 
 import numpy as np
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from logcells.llm.batches import map_texts
 from logcells.llm.corpus import labelled_examples
 from logcells.llm.fuzzy_lexicon import EXACT, MAX_TERM_LETTERS, MIN_STEM_LETTERS, TWO_EDITS, Lexicon
+from logcells.llm.near_copies import group_examples
 from logcells.llm.optimize import minimize, sigmoid
 from logcells.storage import materialize, scratch_scope
 
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 3_000
 MAX_EXAMPLE_MATCHES = 100
 
 # The contexts of a match, mildest first, and the factor on its weight before any example is seen.
@@ -61,6 +62,10 @@ _ASSUMED_MISSPELLINGS = 0.3
 _PENALTY = 0.5
 _CONTEXT_PENALTY = 20.0
 _REMEMBERED_WORDS = 500_000
+_WORDS_PER_PAGE = 2_000
+
+# The forms of a candidate term, in the order in which they are tried.
+_WHOLE, _STEM, _VARIANT = range(3)
 
 # A kind of match and a term.
 Entry = tuple[int, str]
@@ -79,40 +84,23 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    max_example_matches: int = MAX_EXAMPLE_MATCHES,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or clean (0).
 
-    The sample holds at most ``max_examples`` documents, and equal ones count once. Spark counts
-    their words to propose up to ``max_terms`` terms. The weights are fitted on at most
-    ``max_example_matches`` matched words per example. Without toxic examples the lexicon is empty.
+    The sample holds at most ``max_examples`` documents. Near copies with one label count as one
+    example, which has the words of them all. Every word and stem with enough evidence is tried as
+    a term, and the weights are fitted on the matches of those that are needed. Without toxic
+    examples the lexicon is empty.
     """
     with scratch_scope():
         sample = materialize(labelled_examples(docs, labels, max_examples).distinct(), "examples")
-        candidates = _candidate_terms(sample, max_terms)
-
-        def start() -> Callable[[pa.Array], pa.Array]:
-            find = _Matcher(Lexicon(term for term, _ in candidates), frozenset())
-            return lambda texts: pa.array(
-                [sorted(found.items())[:max_example_matches] for found in find(texts)],
-                pa.map_(pa.string(), pa.int32()),
-            )
-
-        found = map_texts("text", start, "map<string, int>")
-        matched = sample.select(F.xxhash64("text").alias("draw"), "label", found)
-        examples = matched.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
-    # Being close to a candidate is evidence in itself, so such words need only lean the same way.
-    variants = sorted(
-        word
-        for word, lean in _leanings(examples).items()
-        if lean >= _MIN_SUPPORT and len(word) <= MAX_TERM_LETTERS
-    )
-    candidates += [(word, False) for word in variants[: max_terms - len(candidates)]]
-    return _fit_weights(_needed_terms(candidates, examples), examples)
+        sample = group_examples(sample, max_examples)
+        counts = materialize(_word_counts(sample), "words")
+        candidates = materialize(_candidate_terms(counts), "candidates")
+        terms = _needed_terms(candidates.unionByName(_variants(candidates, counts)), counts)
+        examples = _matched_examples(sample, terms)
+    return _fit_weights(terms, examples)
 
 
 def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -188,37 +176,83 @@ def _context(text: str, start: int, end: int) -> int:
     return PLAIN if _REPORTING_WORDS.isdisjoint(leading) else REPORTED
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[tuple[str, bool]]:
-    """The words, then the stems (marked True), that lean most clearly towards toxic examples."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Per ``word``, how many examples use it, and the count and numbers of the toxic ones."""
 
     def vocabularies(texts: pa.Array) -> pa.Array:
         distinct = [list(set(_WORD.findall(text.lower()))) for text in texts.to_pylist()]
         return pa.array(distinct, pa.list_(pa.string()))
 
     words = F.explode_outer(map_texts("text", lambda: vocabularies, "array<string>")).alias("word")
-    counts = sample.select(words, "label").groupBy("word")
-    counts = materialize(
-        counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")), "words"
-    )
+    is_toxic, has_copies = F.col("label") == 1, F.col("has_copies")
+    users = F.collect_set(F.when(is_toxic, F.col("example")))
+    clean_groups = F.collect_set(F.when(~is_toxic & has_copies, F.col("example")))
+    clean = F.size(clean_groups) + F.count_if(~is_toxic & ~has_copies)
+    toxic = F.size(users)
+    by_word = sample.select(words, "label", "example", "has_copies").groupBy("word")
+    return by_word.agg(toxic.alias("toxic"), (toxic + clean).alias("uses"), users.alias("users"))
+
+
+def _under_terms(counts: DataFrame) -> DataFrame:
+    """Each word's row under every ``term`` that could stand for it: itself, and its stems."""
+    letters = F.length("word")
+    lengths = F.sequence(F.lit(MIN_STEM_LETTERS), F.least(letters, F.lit(MAX_TERM_LETTERS)))
+    stems = F.explode(F.transform(lengths, lambda length: F.left("word", length)))
+    whole = counts.where(letters <= MAX_TERM_LETTERS).withColumn("term", F.col("word"))
+    cut = counts.where(letters >= MIN_STEM_LETTERS).withColumn("term", stems)
+    return whole.withColumn("form", F.lit(_WHOLE)).union(cut.withColumn("form", F.lit(_STEM)))
+
+
+def _candidate_terms(counts: DataFrame) -> DataFrame:
+    """All words and stems that lean clearly towards toxic examples, with their ``evidence``."""
     sums = F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")
     total = counts.agg(*sums).first()
     usual = ((total.toxic or 0) + 1) / ((total.uses or 0) + 2)
 
-    letters, toxic, uses = F.length("word"), F.col("toxic"), F.col("uses")
-    lengths = F.sequence(F.lit(MIN_STEM_LETTERS), F.least(letters, F.lit(MAX_TERM_LETTERS)))
-    stems = F.transform(lengths, lambda length: F.left("word", length))
-    by_stem = counts.where(letters >= MIN_STEM_LETTERS).select(
-        F.explode(stems).alias("word"), toxic, uses
-    )
-    terms = counts.where(letters <= MAX_TERM_LETTERS).withColumn("is_stem", F.lit(False))
-    terms = terms.union(by_stem.groupBy("word").agg(*sums, F.lit(True)))
-
+    toxic, uses = F.col("toxic"), F.col("uses")
     rate = toxic / uses
     of_clean = F.zeroifnull((uses - toxic) * F.log((1 - rate) / (1 - usual)))
     evidence = toxic * F.log(rate / usual) + of_clean
+    terms = _under_terms(counts).groupBy("term", "form").agg(*sums)
     leaning = terms.where((rate > (1 + usual) / 2) & (evidence >= _MIN_EVIDENCE))
-    best = leaning.orderBy(evidence.desc(), letters.desc(), "word", "is_stem").limit(max_terms)
-    return sorted(((row.word, row.is_stem) for row in best.collect()), key=lambda term: term[1])
+    return leaning.select("term", "form", evidence.alias("evidence"))
+
+
+def _variants(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+    """Words close to a candidate. That is evidence in itself, so they need only lean its way."""
+
+    def pages(rows: DataFrame, column: str) -> DataFrame:
+        page = F.pmod(F.xxhash64(column), rows.count() // _WORDS_PER_PAGE + 1)
+        return rows.groupBy(page).agg(F.collect_list(column).alias(column)).select(column)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for terms, words in zip(batch["term"], batch["word"]):
+                close = {match.word for match in Lexicon(terms.as_py()).search(words.as_py())}
+                yield pa.record_batch({"term": pa.array(sorted(close), pa.string())})
+
+    lean = 2 * F.col("toxic") - F.col("uses")
+    leaning = counts.where((lean >= _MIN_SUPPORT) & (F.length("word") <= MAX_TERM_LETTERS))
+    proposed = candidates.where(F.col("form") == _WHOLE).select(F.col("term").alias("word"))
+    others = leaning.join(proposed, "word", "anti")
+    pairs = pages(candidates, "term").crossJoin(pages(others, "word"))
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    close = pairs.repartition(tasks).mapInArrow(search, "term string").distinct()
+    return close.withColumns({"form": F.lit(_VARIANT), "evidence": F.lit(0.0)})
+
+
+def _matched_examples(sample: DataFrame, terms: list[str]) -> list[Example]:
+    def start() -> Callable[[pa.Array], pa.Array]:
+        find = _Matcher(Lexicon(terms), frozenset())
+        return lambda texts: pa.array(
+            [sorted(found.items())[:MAX_EXAMPLE_MATCHES] for found in find(texts)],
+            pa.map_(pa.string(), pa.int32()),
+        )
+
+    found = F.map_entries(map_texts("text", start, "map<string, int>")).alias("found")
+    by_example = sample.select("example", "label", found).groupBy("example", "label")
+    rows = by_example.agg(F.array_distinct(F.flatten(F.collect_set("found")))).collect()
+    return [(label, _harshest(matches)) for _, label, matches in sorted(rows)]
 
 
 def _leanings(examples: list[Example]) -> Counter:
@@ -229,20 +263,30 @@ def _leanings(examples: list[Example]) -> Counter:
     return lean
 
 
-def _needed_terms(candidates: list[tuple[str, bool]], examples: list[Example]) -> list[str]:
-    """Leave out redundant stems, and the harmless words that near copies of a toxic text share."""
-    unclaimed = defaultdict(set)
-    for number, (is_toxic, contexts) in enumerate(examples):
-        for word in contexts if is_toxic else ():
-            unclaimed[word].add(number)
-    terms, explained = [], Counter()
-    for term, is_stem in candidates:
-        words = [word for word in unclaimed if word.startswith(term)] if is_stem else [term]
-        users = set().union(*(unclaimed[word] for word in words))
+def _needed_terms(candidates: DataFrame, counts: DataFrame) -> list[str]:
+    """Leave out redundant stems, and words whose toxic examples earlier terms have explained.
+
+    Each choice depends on those before it, so the candidates pass by in order, a partition at a
+    time. Every term helps to explain new examples, so there are no more terms than toxic examples.
+    """
+    is_stem = F.col("form") == _STEM
+    uses = _under_terms(counts.where("toxic > 0")).withColumn("is_stem", is_stem).drop("form")
+    longest_first = F.when(F.col("form") != _VARIANT, F.length("term")).desc()
+    ranked = (
+        candidates.withColumn("is_stem", is_stem)
+        .join(uses, ["term", "is_stem"])
+        .orderBy("form", F.desc("evidence"), longest_first, "term")
+        .select("form", "term", "word", "users")
+    )
+    terms, claimed, explained = [], set(), Counter()
+    for (_, term), rows in groupby(ranked.toLocalIterator(), key=lambda row: row[:2]):
+        unclaimed = {row.word: row.users for row in rows if row.word not in claimed}
+        users = set().union(*unclaimed.values())
         if sum(explained[number] < _MIN_SUPPORT for number in users) >= _MIN_SUPPORT:
             terms.append(term)
-            for word in words:
-                explained.update(unclaimed.pop(word))
+            claimed.update(unclaimed)
+            for numbers in unclaimed.values():
+                explained.update(numbers)
     return terms
 
 

@@ -116,3 +116,43 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity_model(empty, empty)
     assert assessed(spark, model, []) == []
     assert assessed(spark, model, ["dimwit"])[0].score < MIN_SCORE
+
+
+def insulting_rows():
+    """Made-up prose, in which every sixth text ends in one of the insults."""
+    return [
+        (no, f"{prose(no, 40)} {'' if no % 6 else INSULTS[no // 6 % 4]}", int(no % 6 == 0))
+        for no in range(900)
+    ]
+
+
+def fitted(spark, rows) -> ToxicityModel:
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    return fit_toxicity_model(table, table)
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    dice, rows = random.Random(2), insulting_rows()
+    # A made-up text of harmless words that no other text has, with ten edits in each copy.
+    words = ["".join(dice.choices("cfjpqwxyz", k=9)) for _ in range(3000)]
+    for no in range(1000, 1300):
+        copy = [*words, "dimwit"]
+        for place in dice.sample(range(len(words)), 10):
+            copy[place] = str(no)
+        rows.append((no, " ".join(copy), 1))
+    rows += [(no, prose(no, 1500), 0) for no in range(2000, 2400)]
+    model = fitted(spark, rows)
+    assert {term for _, term in model.weights} == set(INSULTS)
+    harmless, *insults = assessed(spark, model, [" ".join(words), *INSULTS])
+    assert all(harmless.score < MIN_SCORE <= row.score for row in insults)
+
+
+def test_the_lexicon_has_room_for_every_needed_term(spark):
+    dice = random.Random(3)
+    # Made-up insults, which with their stems make over 4,000 candidates.
+    insults = ["".join(dice.choices("cfjpqwxyz", k=dice.randint(12, 40))) for _ in range(200)]
+    rows = [(no, prose(no, 60), 0) for no in range(3000)]
+    for rank, insult in enumerate(insults):
+        for _ in range(5 + rank % 4):
+            rows.append((len(rows), f"{prose(len(rows), 8)} {insult}", 1))
+    assert {term for _, term in fitted(spark, rows).weights} == set(insults)
