@@ -30,7 +30,6 @@ from logcells.storage import materialize, scratch_scope
 
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 30_000
-MAX_EXAMPLE_MATCHES = 100
 
 # The contexts of a match, mildest first, and the factor on its weight before any example is seen.
 QUOTED, REPORTED, PLAIN, AIMED = range(4)
@@ -245,8 +244,7 @@ def _matched_examples(sample: DataFrame, terms: list[str]) -> list[Example]:
     def start() -> Callable[[pa.Array], pa.Array]:
         find = _Matcher(Lexicon(terms), frozenset())
         return lambda texts: pa.array(
-            [sorted(found.items())[:MAX_EXAMPLE_MATCHES] for found in find(texts)],
-            pa.map_(pa.string(), pa.int32()),
+            [list(found.items()) for found in find(texts)], pa.map_(pa.string(), pa.int32())
         )
 
     found = F.map_entries(map_texts("text", start, "map<string, int>")).alias("found")

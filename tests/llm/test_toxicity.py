@@ -156,3 +156,10 @@ def test_the_lexicon_has_room_for_every_needed_term(spark):
         for _ in range(5 + rank % 4):
             rows.append((len(rows), f"{prose(len(rows), 8)} {insult}", 1))
     assert {term for _, term in fitted(spark, rows).weights} == set(insults)
+
+
+def test_a_word_counts_however_many_matches_sort_before_it(spark):
+    # Made-up texts in which 120 other matches sort before the harmless "trump".
+    quoted = "\n".join(f"> blockhead{no}" for no in range(120))
+    rows = [*insulting_rows(), (900, f"{quoted}\nA trump card.", 0)]
+    assert "trump" in fitted(spark, rows).innocent
