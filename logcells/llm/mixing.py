@@ -5,8 +5,9 @@ slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes
 block with the earliest deadline. After any number of slots, each source is then less than one block
 off its share (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
-Weights are whole numbers, so the schedule repeats after as many slots as they add up to. Only one
-such period is scheduled slot by slot; every block then finds its slot by arithmetic.
+With a mapping of whole weights, the schedule repeats after as many slots as they add up to. Only
+one such period is scheduled slot by slot; every block then finds its slot by arithmetic. A table of
+weights needs no period, and may hold fractions and any number of sources; see :mod:`.timetable`.
 """
 
 from __future__ import annotations
@@ -19,38 +20,34 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcells.functions.evaluation import using
+from logcells.llm.timetable import deadline, div, release, timetable
+from logcells.storage import materialize
 
 MAX_PERIOD = 20_000
 
 # Buckets are hashed to tasks, which comes out even only with several per task.
 _BUCKETS_PER_PARTITION = 4
+_WEIGHT_DECIMALS = 12
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, period: int = 2_000
-) -> dict[str | None, int]:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that cut large sources down to the share of their size raised to ``exponent``.
 
-    No source is asked for more documents than it has. The weights add up to at most ``period``.
-    Rows without a source, and sources too small for one slot of a period, are pooled under None.
-    If even the pool is too small for a slot, the smallest source joins it, so that it has a weight.
+    Each ``source``, however small, has its own ``weight``: the unrounded number of documents that
+    are wanted of it, never more than it has. Rows without a source count as one more source.
     """
-    total = docs.count()
-    by_source = docs.where(F.isnotnull("source")).groupBy("source").count()
-    sizes = dict(sorted(by_source.where(F.col("count") * period >= total).collect()))
-    if 0 < (total - sum(sizes.values())) * period < total:
-        del sizes[min(sizes, key=sizes.get)]
-    if pooled := total - sum(sizes.values()):
-        sizes[None] = pooled
-    tempered = sum(size**exponent for size in sizes.values())
-    wanted = {name: min(size, total * size**exponent / tempered) for name, size in sizes.items()}
-    length = sum(wanted.values())
-    return {name: int(period * size / length) for name, size in wanted.items()}
+    sizes = materialize(docs.groupBy("source").count(), "source-sizes")
+    size = F.col("count")
+    total, tempered = sizes.agg(F.sum(size), F.sum(_exact(size**exponent))).first()
+    wanted = _exact(size**exponent).cast("double") * float(total / tempered if total else 0)
+    # Rounding errors must not take anything from a source that is wanted whole.
+    weight = F.when(wanted < size * (1 - 1e-14), wanted).otherwise(size)
+    return sizes.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     block_size: int = 1,
     size: Column | str | None = None,
     seed: int = 0,
@@ -58,9 +55,11 @@ def schedule_sources(
     """Every row of ``docs`` with its place in the mix.
 
     ``weights`` maps each ``source`` to its blocks per period; None stands for all others together,
-    null included. A source without rows is left out, and the rest keep their proportions. A block
-    holds ``block_size`` rows, or the rows that start within that many units of ``size``, such as
-    tokens; a null or non-positive size counts as 1. Repeated rows are placed like any other.
+    null included. Or it is a table of ``source`` and ``weight``, read to twelve decimal places, in
+    which null is a source like any other. A source without rows is left out, and the rest keep
+    their proportions. A block holds ``block_size`` rows, or the rows that start within that many
+    units of ``size``, such as tokens; a null or non-positive size counts as 1. Repeated rows are
+    placed like any other.
 
     Adds or replaces ``target_share``, ``block``, ``release``, ``deadline`` and ``slot``, which are
     null for sources without weight, and ``selected``. The mix ends at the first slot whose source
@@ -74,26 +73,76 @@ def schedule_sources(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     block_size: int = 1,
     size: Column | str | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` selects, unchanged and in the order of their slots."""
-    placed = _placed(docs, weights, block_size, size, seed)
+    placed = _placed(docs, weights, block_size, size, seed, with_surplus=False)
     return placed.where("selected").orderBy("slot", "offset").select("row.*")
 
 
 def _placed(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     block_size: int,
     size: Column | str | None,
     seed: int,
+    with_surplus: bool = True,
 ) -> DataFrame:
-    if block_size < 1 or min(weights.values(), default=0) < 0:
+    """Without ``with_surplus``, rows that are not selected may get no slot."""
+    is_table = isinstance(weights, DataFrame)
+    least = weights.agg(F.min("weight")).first()[0] if is_table else min([0, *weights.values()])
+    if block_size < 1 or (least or 0) < 0:
         raise ValueError("block_size must be positive, and weights must not be negative")
-    rows, buckets = _in_buckets(docs, list(weights), size, seed)
+    rows = _in_buckets(docs, size, seed)
+    if is_table:
+        return _placed_by_table(rows, weights, block_size, with_surplus)
+    return _placed_by_period(rows, weights, block_size)
+
+
+def _placed_by_table(
+    rows: DataFrame, weights: DataFrame, block_size: int, with_surplus: bool
+) -> DataFrame:
+    stream = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stream")
+    rows = rows.select("*", stream)
+    buckets = materialize(_bucket_sums(rows), "buckets")
+    blocks = div(F.sum("amount") + block_size - 1, F.lit(block_size))
+    lengths = buckets.groupBy("stream").agg(blocks.alias("length"))
+    whole = (F.sum(_exact(F.col("weight"))) * 10**_WEIGHT_DECIMALS).cast("decimal(38, 0)")
+    weighted = weights.groupBy(stream).agg(whole.alias("weight")).where("weight > 0")
+    streams = materialize(weighted.join(lengths, "stream"), "streams")
+    weight_sum = streams.agg(F.sum("weight")).first()[0]
+    streams = streams.withColumn("total", F.lit(weight_sum).cast("decimal(38, 0)"))
+
+    block, length, weight, total = map(F.col, ("block", "length", "weight", "total"))
+    first_missing = F.min(deadline(length, weight, total))
+    last_present = F.max(deadline(length - 1, weight, total))
+    horizon = F.greatest(first_missing, last_present) if with_surplus else first_missing
+    slots = materialize(timetable(streams, streams.agg(horizon).first()[0] or 0), "timetable")
+    missing = slots.join(F.broadcast(streams), "stream").where(block >= length)
+    end = missing.agg(F.min("slot")).first()[0] or 0
+
+    placed = (
+        _with_offsets(rows, buckets)
+        .withColumn("block", div(F.col("offset"), F.lit(block_size)))
+        .join(slots, ["stream", "block"], "left")
+        .join(F.broadcast(streams), "stream", "left")
+    )
+    return _described(placed, weight, total, end)
+
+
+def _placed_by_period(
+    rows: DataFrame, weights: Mapping[str | None, int], block_size: int
+) -> DataFrame:
+    spark, names = rows.sparkSession, list(weights)
+    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    streams = spark.range(1).select(F.posexplode(listed).alias("stream", "source"))
+    rows = rows.join(F.broadcast(streams), "source", "left").withColumn(
+        "stream", F.coalesce("stream", F.lit(names.index(None) if None in names else -1))
+    )
+    buckets = _bucket_sums(rows)
     totals = dict(buckets.groupBy("stream").sum("amount").collect())
     lengths = [-(-totals.get(stream, 0) // block_size) for stream in range(len(weights))]
     turns = [weight if length else 0 for weight, length in zip(weights.values(), lengths)]
@@ -105,57 +154,53 @@ def _placed(
 
     # Of the stream's own constants only those of streams with weight are defined.
     weight = F.nullif(F.get(_constants(turns), "stream"), F.lit(0))
-    table = _one_period(docs.sparkSession, turns)
+    table = _one_period(spark, turns)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         turned = blocks.withColumn("turn", F.col("block") % weight)
         found = turned.join(F.broadcast(table), ["stream", "turn"], "left")
-        return found.withColumn("slot", _div(F.col("block"), weight) * period + F.col("phase"))
+        return found.withColumn("slot", div(F.col("block"), weight) * period + F.col("phase"))
 
-    missing = docs.sparkSession.range(1).select(
+    missing = spark.range(1).select(
         F.posexplode(_constants(lengths)).alias("stream", "block")
     )
     end = with_slot(missing).agg(F.min("slot")).first()[0] or 0
 
-    block = F.col("block")
     blocks = _with_offsets(rows, buckets).withColumn(
-        "block", _div(F.col("offset"), F.lit(block_size))
+        "block", div(F.col("offset"), F.lit(block_size))
     )
-    return with_slot(blocks).select(
+    return _described(with_slot(blocks), weight, period, end)
+
+
+def _described(placed: DataFrame, weight: Column, total: Column | int, end: int) -> DataFrame:
+    block = F.col("block")
+    return placed.select(
         "row",
         "offset",
-        (weight / period).alias("target_share"),
+        (weight.cast("double") / total).alias("target_share"),
         "block",
-        _release(block, weight, period).alias("release"),
-        _deadline(block, weight, period).alias("deadline"),
+        release(block, weight, total).alias("release"),
+        deadline(block, weight, total).alias("deadline"),
         "slot",
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
     )
 
 
-def _in_buckets(
-    docs: DataFrame, names: list[str | None], size: Column | str | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cut each stream's shuffled order into buckets. Gives the rows, and the buckets' sums."""
-    spark = docs.sparkSession
-    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
-    streams = spark.range(1).select(F.posexplode(listed).alias("stream", "source"))
-    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _in_buckets(docs: DataFrame, size: Column | str | None, seed: int) -> DataFrame:
+    """Cut the rows' shuffled order into buckets."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_PARTITION * partitions
     amount = F.lit(1) if size is None else F.greatest(size, F.lit(1))
-    rows = (
-        docs.select(
-            "source",
-            F.struct("*").alias("row"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-            amount.cast("bigint").alias("amount"),
-        )
-        .join(F.broadcast(streams), "source", "left")
-        .withColumn(
-            "stream", F.coalesce("stream", F.lit(names.index(None) if None in names else -1))
-        )
-        .withColumn("bucket", F.shiftright("draw", 64 - buckets.bit_length()))
-    )
-    return rows, rows.groupBy("stream", "bucket").agg(F.sum("amount").alias("amount"))
+    return docs.select(
+        "source",
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        amount.cast("bigint").alias("amount"),
+    ).withColumn("bucket", F.shiftright("draw", 64 - buckets.bit_length()))
+
+
+def _bucket_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stream", "bucket").agg(F.sum("amount").alias("amount"))
 
 
 def _with_offsets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -177,8 +222,8 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
 
     def fill_slot(state: Column, _: Column) -> Column:
         def deadline_if_released(block: Column, weight: Column) -> Column:
-            is_released = _release(block, weight, period) <= F.size(state.served)
-            return F.when(weight > 0, F.when(is_released, _deadline(block, weight, period)))
+            is_released = release(block, weight, period) <= F.size(state.served)
+            return F.when(weight > 0, F.when(is_released, deadline(block, weight, period)))
 
         def serve(stream: Column) -> Column:
             done = F.transform(
@@ -202,16 +247,9 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
     return slots.withColumn("turn", turn)
 
 
-def _release(block: Column, weight: Column, period: int) -> Column:
-    return _div(block * period, weight)
-
-
-def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _div((block + 1) * period + weight - 1, weight)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _exact(number: Column) -> Column:
+    """A decimal, whose sums don't depend on the order of the rows."""
+    return number.cast(f"decimal(38, {_WEIGHT_DECIMALS})")
 
 
 def _constants(numbers: Sequence[int]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import count
@@ -36,6 +37,11 @@ def plain_schedule(weights, blocks):
         yield slot, *chosen
 
 
+def as_fractions(weights):
+    """A table of weights, in the order in which its sources win ties."""
+    return {name: Fraction(f"{weight:.12f}") for name, weight in weights.sort("source").collect()}
+
+
 def test_slots_follow_earliest_deadline_first(spark):
     # Without release times, the heavy source would run several blocks ahead of its share.
     weights = {"hot": 23, "a": 1, "b": 1, "c": 1, "d": 2, "e": 5, "f": 1, "g": 3}
@@ -71,14 +77,56 @@ def test_blocks_can_be_measured_in_tokens(spark):
 
 def test_tempered_weights_cut_only_the_large_source(spark):
     docs = corpus(spark, {"hot": 1600, "a": 100, "b": 100, "tiny": 1, None: 99})
-    assert tempered_weights(docs, period=100) == {"hot": 78, "a": 7, "b": 7, None: 7}
+    hot = pytest.approx(1900 * 40 / (40 + 10 + 10 + 1 + 99**0.5), rel=1e-12)
+    expected = {"hot": hot, "a": 100, "b": 100, "tiny": 1, None: 99}
+    assert dict(tempered_weights(docs).collect()) == expected
 
 
 def test_a_few_stray_rows_are_not_left_out_of_the_mix(spark):
-    docs = corpus(spark, {"a": 300, "b": 298, "tiny": 1, None: 1})
-    weights = tempered_weights(docs, period=100)
-    assert weights == {"a": 50, None: 50}
-    assert_rows(mix_sources(docs, weights), docs)
+    sizes = {"a": 300, "b": 298, "tiny": 1, None: 1}
+    docs = corpus(spark, sizes)
+    weights = tempered_weights(docs)
+    mixed = [row.source for row in mix_sources(docs, weights).collect()]
+    assert {"tiny", None} <= set(mixed)
+    assert mixed == [slot[1] for slot in plain_schedule(as_fractions(weights), sizes)]
+    assert_rows(mix_sources(docs, {"a": 50, None: 50}), docs)
+
+
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark):
+    small = {f"small {no}": 2 for no in range(2500)}
+    docs = corpus(spark, small | {"odd": 7, "hot": 2500})
+    kept = Counter(row.source for row in mix_sources(docs, tempered_weights(docs)).collect())
+    per_root = 7507 / (50 + 2500 * 2**0.5 + 7**0.5)
+    assert abs(kept.pop("hot") - 50 * per_root) < 2
+    assert abs(kept.pop("odd") - 7**0.5 * per_root) < 1
+    assert kept == small
+
+
+def test_a_source_with_under_a_thousandth_of_the_rows_stays_whole(spark):
+    docs = corpus(spark, dict.fromkeys("abcdefghij", 1000) | {"rare": 9})
+    assert mix_sources(docs, tempered_weights(docs)).where("source = 'rare'").count() == 9
+
+
+@pytest.mark.parametrize("light_sources", [12, 150])
+def test_fractional_weights_follow_earliest_deadline_first(spark, light_sources):
+    dice = random.Random(light_sources)
+    wanted = {f"light {no}": 30 ** dice.random() for no in range(light_sources)}
+    wanted |= {"hot": 700.3, "warm": 211.7, "": 2.5, None: 1.9}
+    blocks = {name: ceil(weight) for name, weight in wanted.items()} | {"hot": 1000}
+    listed = [*wanted.items(), ("absent", 5.0), ("zero", 0.0)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
+    docs = corpus(spark, {name: 2 * length for name, length in blocks.items()} | {"zero": 1})
+    placed = schedule_sources(docs, weights, block_size=2)
+    assert not runs_python(placed)
+    rows = placed.collect()
+    shares = {name: share for name, share in as_fractions(weights).items() if name in wanted}
+    found = [
+        (row.slot, row.source, row.block, row.release, row.deadline) for row in rows if row.selected
+    ]
+    assert_rows(found, list(plain_schedule(shares, blocks)) * 2)
+    assert len(rows) == docs.count()
+    assert [row.source for row in rows if row.slot is None] == ["zero"]
+    assert all(row.release <= row.slot < row.deadline for row in rows if row.source != "zero")
 
 
 def test_odd_rows_clashing_columns_and_sources_without_weight(spark):
