@@ -77,14 +77,15 @@ def cells_with_load_day(table: CellTable) -> DataFrame:
 
 @storage.scratch_scope()
 def load_pipe_logs_strictly(
-    folder: str, table: CellTable, files_per_commit: int = FILES_PER_PASS
+    folder: str | LogFiles, table: CellTable, files_per_commit: int = FILES_PER_PASS
 ) -> list[Commit]:
-    """Load the pipe logs below ``folder``, but nothing of a file that has a bad line.
+    """Load the pipe logs below ``folder``, or those given, but nothing of a file that has a bad line.
 
     Files that were loaded before are skipped, and so are refused ones until they change. A cell
     goes to the greatest file path and then the later line, in whichever run the files came.
     """
-    files = LogFiles.in_folder(table.spark, folder, PIPE_SUFFIX)
+    is_picked = isinstance(folder, LogFiles)
+    files = folder if is_picked else LogFiles.in_folder(table.spark, folder, PIPE_SUFFIX)
     known = pipe_file_record(table)
     still_open = (
         files.listing()
