@@ -48,12 +48,20 @@ def with_group_totals(
     return salted.join(parts.withColumns(whole), [*keys, _SALT], "left").drop(_SALT)
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether, going by a sample of fixed size, one key has more rows than a partition should."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLED_PER_PARTITION / max(rows.count(), 1))
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    return not counts.where(F.col("count") > _SAMPLED_PER_PARTITION).isEmpty()
+def partition_sample(rows: DataFrame, row_count: int, partitions: int | None) -> DataFrame:
+    """A sample of a fixed size for each of so many ``partitions``, by default the session's."""
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sample(min(1.0, partitions * _SAMPLED_PER_PARTITION / max(row_count, 1)), seed=0)
+
+
+def hot_key_hashes(sample: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that outweigh a partition in a :func:`partition_sample`.
+
+    So there are hardly more of them than partitions.
+    """
+    counts = sample.groupBy(F.xxhash64(key).alias("key_hash")).count()
+    hot = counts.where(F.col("count") > _SAMPLED_PER_PARTITION)
+    return sorted(row.key_hash for row in hot.collect())
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

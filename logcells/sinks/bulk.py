@@ -78,7 +78,9 @@ def stage(load: Load, staging_root: str, split_points: Sequence[str] | None = No
     spark = load.cells.sparkSession
     job_id = storage.new_job_id()
     folder = storage.qualify(spark, f"{staging_root}/{job_id}")
-    write_cells = partial(write_sorted, split_points=split_points, ranged=load.ranged)
+    write_cells = partial(
+        write_sorted, split_points=split_points, ranged=load.ranged, tasks=load.tasks
+    )
     with small_writes_in_parallel(spark):
         written = write_datasets(folder, load.datasets(), {CELLS: write_cells})
     sizes = {dataset: storage.total_bytes(spark, path) for dataset, [path] in written.items()}

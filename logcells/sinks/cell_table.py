@@ -63,7 +63,7 @@ class Load:
     A load that is ``resolved`` promises a single version per cell, which makes reading cheaper.
     One that is ``ranged`` has its row keys range-partitioned, which spares a bulk load its shuffle.
     ``together`` may hold the rows of all datasets, each naming its ``dataset``, which lets an
-    upsert write them in one pass.
+    upsert write them in one pass. ``tasks`` may say how many tasks a sort of the cells needs.
     """
 
     cells: DataFrame
@@ -71,6 +71,7 @@ class Load:
     resolved: bool = False
     ranged: bool = False
     together: DataFrame | None = None
+    tasks: int | None = None
 
     def datasets(self, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
         """All that is to be written, by dataset; ``keep`` names further columns of the cells."""

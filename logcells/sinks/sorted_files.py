@@ -27,8 +27,17 @@ def small_writes_in_parallel(spark: SparkSession) -> AbstractContextManager[None
     )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Cut rows into consecutive ranges of ``order``, for so many ``tasks`` or as Spark sees fit."""
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def write_sorted(
-    cells: DataFrame, path: str, split_points: Sequence[str] | None = None, ranged: bool = False
+    cells: DataFrame,
+    path: str,
+    split_points: Sequence[str] | None = None,
+    ranged: bool = False,
+    tasks: int | None = None,
 ) -> None:
     """Sort cells by the bytes of row key, qualifier and value, and write them.
 
@@ -38,7 +47,7 @@ def write_sorted(
     """
     if not ranged:
         spread_by = [SPREAD] if SPREAD in cells.columns else []
-        cells = cells.repartitionByRange(*CELL_ORDER, *spread_by).drop(SPREAD)
+        cells = in_ranges(cells, [*CELL_ORDER, *spread_by], tasks).drop(SPREAD)
     if split_points is None:
         write_parquet(cells.sortWithinPartitions(*CELL_ORDER), path)
     else:
