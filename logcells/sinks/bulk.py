@@ -159,7 +159,7 @@ def _copy_into_regions(
         if progress.find(f"step-{step}"):
             continue
         files = parts[start : start + files_per_step]
-        datasets = {CELLS: storage.read_parquet(spark, files, STORED_SCHEMA)}
+        datasets = {CELLS: storage.read_in_splits(spark, files, STORED_SCHEMA)}
         if step == 1:
             for dataset in staged.sizes.keys() - {CELLS}:
                 datasets[dataset] = spark.read.parquet(storage.escape_glob(staged.path(dataset)))

@@ -142,8 +142,9 @@ class CommitLog:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a path that must not exist yet."""
-    rows.write.partitionBy(list(partition_by)).parquet(path, compression=COMPRESSION)
+    """Write to a path that must not exist yet, in row groups that fit into readers' splits."""
+    writer = rows.write.option("parquet.block.size", storage.ROW_GROUP_BYTES)
+    writer.partitionBy(list(partition_by)).parquet(path, compression=COMPRESSION)
 
 
 def write_by_value(rows: DataFrame, path: str, column: str) -> dict[str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logcells import storage
 from logcells.schema import AD_RECORD_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, VERSION_SCHEMA
 
 SCHEMAS = {
@@ -33,7 +34,11 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the datasets in :data:`SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    path = dataset_path(data_dir, name)
+    size = storage.total_bytes(spark, path) if storage.exists(spark, path) else 0
+    return storage.in_small_splits(
+        spark, size, lambda session: session.read.schema(SCHEMAS[name]).parquet(path)
+    )
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

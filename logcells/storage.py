@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
@@ -20,6 +20,10 @@ from pyspark.sql.types import StructType
 
 from logcells.session import default_settings
 
+# A cell takes about 5 bytes in Parquet and 200 in a sort, so Spark's 128 MB a task are too many.
+SPLIT_BYTES = 8 << 20
+ROW_GROUP_BYTES = SPLIT_BYTES // 2
+
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -159,6 +163,40 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | Struct
         return reader.parquet(*map(escape_glob, paths))
 
 
+def in_small_splits(
+    spark: SparkSession, size: int, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """``read(spark)`` of files with ``size`` bytes, in tasks of about :data:`SPLIT_BYTES`.
+
+    Splits are cut when a query runs, by the settings of the session that opened the files. So large
+    input is opened in a session of its own and handed over as a view. The result stays lazy, and
+    the caller's settings stay as they are.
+    """
+    splits = size // SPLIT_BYTES + 1
+    if splits <= spark.sparkContext.defaultParallelism:
+        return read(spark)
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            reading.conf.set(name, value)
+    reading.conf.set("spark.sql.files.minPartitionNum", splits)
+    reading.conf.set("spark.sql.files.openCostInBytes", SPLIT_BYTES // 256)
+    view = f"splits_{uuid.uuid4().hex}"
+    read(reading).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def read_in_splits(
+    spark: SparkSession, paths: Sequence[str], schema: str | StructType
+) -> DataFrame:
+    """:func:`read_parquet` for rows that are to be sorted or shuffled: :func:`in_small_splits`."""
+    size = sum(total_bytes(spark, path) for path in paths)
+    return in_small_splits(spark, size, lambda session: read_parquet(session, paths, schema))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint folder.
 

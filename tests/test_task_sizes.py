@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import chain
 
 import pytest
 
+from logcells import storage
 from logcells.operators import shares
 from logcells.plans import loads
+from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
+from logcells.sources.datasets import dataset_path, read_dataset
 from tests import builders
 from tests import plain_model as model
 from tests.builders import log_line, write_logs
+from tests.compare import assert_rows
 
 TASKS = 24
 
@@ -38,3 +43,28 @@ def test_staging_sorts_a_bounded_share_in_each_task(spark, lines, tmp_path):
     files, expected = builders.cells_by_file(staged.path(CELLS)), distinct_cells(lines)
     assert list(chain(*files)) == [tuple(map(str.encode, cell)) for cell in expected]
     assert max(map(len, files)) < 2 * len(expected) / TASKS
+
+
+def test_publishing_sorts_a_bounded_share_in_each_task(spark, table, tmp_path, monkeypatch):
+    file_count = 4 * spark.sparkContext.defaultParallelism
+    cells = [(f"c{no:05}", "q", "v") for no in range(20 * file_count)]
+    staged = bulk.stage(replace(builders.cell_load(spark, *cells), tasks=file_count), str(tmp_path))
+    monkeypatch.setattr(storage, "SPLIT_BYTES", staged.sizes[CELLS] // file_count)
+    [folder] = table.log.folders(CELLS, [bulk.publish(staged, table)])
+    assert max(map(len, builders.cells_by_file(folder))) <= 2 * 20
+    assert_rows(table.versions().select("row_key", "qualifier", "cell_value"), cells)
+
+
+def test_large_datasets_are_split_without_a_trace_in_the_session(spark, tmp_path, monkeypatch):
+    file_count = 4 * spark.sparkContext.defaultParallelism
+    rows = builders.line_rows(spark, map(log_line, range(20 * file_count)))
+    path = dataset_path(str(tmp_path), "json_log_lines")
+    rows.repartitionByRange(file_count, "line_id").write.parquet(path)
+    monkeypatch.setattr(storage, "SPLIT_BYTES", storage.total_bytes(spark, path) // file_count)
+    settings = spark.conf.getAll
+    read = read_dataset(spark, str(tmp_path), "json_log_lines")
+    assert read.rdd.getNumPartitions() >= file_count
+    assert_rows(read, rows)
+    assert "EqualTo(line_id,7)" in builders.plan_of(read.where("line_id = 7"))
+    assert read.sparkSession is spark and spark.conf.getAll == settings
+    assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
