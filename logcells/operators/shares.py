@@ -15,8 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A share that takes about 200 MB of a task's memory.
+from logcells.operators.hot_keys import hot_key_hashes, partition_sample
+
+# Shares that take about 200 MB of a task's memory.
 LINE_BYTES_PER_TASK = 8 << 20
+CELLS_PER_TASK = 500_000
 
 # A step that never combines records of different row keys.
 RowStep = Callable[[DataFrame], DataFrame]
@@ -44,6 +47,21 @@ class Shares:
         return step(usual).union(step(records.where(is_hot)))
 
 
+def reduce_cells(cells: DataFrame, step: RowStep) -> DataFrame:
+    """:meth:`Shares.reduce` for cells or versions, which are counted and sampled right away."""
+    count = cells.count()
+    tasks = tasks_for_cells(cells.sparkSession, count)
+    if not tasks:
+        return step(cells)
+    sample = partition_sample(cells.select("row_key"), count, tasks)
+    return Shares(tasks, hot_key_hashes(sample, "row_key")).reduce(cells, step)
+
+
+def tasks_for_cells(spark: SparkSession, count: int) -> int | None:
+    """The tasks that so many cells need; None if they are few enough to be left to Spark."""
+    return _tasks(spark, count / CELLS_PER_TASK)
+
+
 def tasks_for_lines(spark: SparkSession, line_bytes: int) -> int | None:
     """The tasks that so much JSON text needs; None if it is little enough to be left to Spark."""
     return _tasks(spark, line_bytes / LINE_BYTES_PER_TASK)

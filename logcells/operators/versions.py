@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import scan_in_order, with_slices
+from logcells.operators.shares import reduce_cells
 from logcells.schema import CELL_KEY, FAMILY, SPREAD
 from logcells.storage import materialize
 
@@ -34,7 +35,15 @@ def ranked_version(versions: DataFrame) -> Column:
 
 
 def current_cells(versions: DataFrame, **measures: Column) -> DataFrame:
-    """The current version of each cell, and any ``measures`` aggregated over all its versions."""
+    """The current version of each cell, and any ``measures`` aggregated over all its versions.
+
+    Counts ``versions`` right away, to give each task a bounded share of them.
+    """
+    return reduce_cells(versions, lambda share: current_in_share(share, **measures))
+
+
+def current_in_share(versions: DataFrame, **measures: Column) -> DataFrame:
+    """:func:`current_cells` as part of a step whose versions are shared out already."""
     return (
         versions.groupBy(*CELL_KEY)
         .agg(
@@ -55,7 +64,7 @@ def current_cells_over(resolved: DataFrame, others: DataFrame) -> DataFrame:
     if other_count > MAX_BROADCAST_KEYS:
         return current_cells(resolved.unionByName(others))
     if other_count == 0:
-        return resolved.select(current_cells(others).columns)
+        return resolved.select(current_in_share(others).columns)
     touched = _join_on_hash(resolved, others, "row_key", "semi")
     untouched = _join_on_hash(resolved, others, "row_key", "anti")
     merged = current_cells(touched.unionByName(others))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from itertools import chain
 
 import pytest
+from pyspark.sql import DataFrame
 
 from logcells import storage
-from logcells.operators import shares
+from logcells.operators import shares, versions
 from logcells.plans import loads
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
@@ -37,6 +39,12 @@ def distinct_cells(lines: list[str]) -> list[tuple[str, str, str]]:
     return sorted({cell[2:] for line in lines for cell in model.item_cells(line)})
 
 
+def tasks_by(key: str, rows: DataFrame) -> int:
+    """The most tasks that a plan asks for when it deals rows out by a key; 0 if it never does."""
+    pattern = rf"hashpartitioning\({key}#\d+, (\d+)\), REPARTITION_BY_NUM"
+    return max(map(int, re.findall(pattern, builders.plan_of(rows))), default=0)
+
+
 def test_staging_sorts_a_bounded_share_in_each_task(spark, lines, tmp_path):
     folder = write_logs(tmp_path / "logs", {"a.log": lines})
     staged = loads.stage_json_logs(spark, folder, str(tmp_path / "staging"))
@@ -68,3 +76,15 @@ def test_large_datasets_are_split_without_a_trace_in_the_session(spark, tmp_path
     assert "EqualTo(line_id,7)" in builders.plan_of(read.where("line_id = 7"))
     assert read.sparkSession is spark and spark.conf.getAll == settings
     assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
+
+
+def test_a_load_is_merged_with_a_large_table_in_bounded_shares(spark, table, monkeypatch):
+    older = [(key, f"q{no % 3}", f"{no:03}") for key in ("k1", "guest") for no in range(90)]
+    loaded = [(f"k{no}", "q0", str(no)) for no in range(100 * TASKS)]
+    table.upsert(builders.cell_load(spark, *older))
+    bulk.bulk_load(table, replace(builders.cell_load(spark, *loaded), resolved=True, tasks=TASKS))
+    monkeypatch.setattr(versions, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(shares, "CELLS_PER_TASK", 100)
+    cells = table.cells()
+    assert tasks_by("row_key", cells) >= TASKS
+    assert builders.values(cells) == {(key, name): value for key, name, value in older + loaded}
