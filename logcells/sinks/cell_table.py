@@ -322,8 +322,15 @@ class CellTable:
             "writes": F.lit(1),
         }
         columns = {name: F.coalesce(name, default) for name, default in defaults.items()}
-        stored = storage.read_parquet(self.spark, paths, STORED_SCHEMA)
-        return stored.withColumns({**columns, SPREAD: F.col("_metadata.row_index")})
+
+        def read(spark: SparkSession) -> DataFrame:
+            stored = storage.read_parquet(spark, paths, STORED_SCHEMA)
+            return stored.withColumns({**columns, SPREAD: F.col("_metadata.row_index")})
+
+        if keys != _ALL_KEYS:
+            return read(self.spark)
+        size = sum(commit.details["cell_bytes"] for commit in commits)
+        return storage.in_small_splits(self.spark, size, read)
 
 
 def _writer(commit: Commit) -> str:

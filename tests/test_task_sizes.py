@@ -88,3 +88,14 @@ def test_a_load_is_merged_with_a_large_table_in_bounded_shares(spark, table, mon
     cells = table.cells()
     assert tasks_by("row_key", cells) >= TASKS
     assert builders.values(cells) == {(key, name): value for key, name, value in older + loaded}
+
+
+def test_loads_of_both_styles_are_read_in_small_splits(spark, table, monkeypatch):
+    file_count = 4 * spark.sparkContext.defaultParallelism
+    loaded = [(f"c{no:05}", "q", "bulk") for no in range(20 * file_count)]
+    commit = bulk.bulk_load(table, replace(builders.cell_load(spark, *loaded), tasks=file_count))
+    table.upsert(builders.cell_load(spark, ("c00001", "q", "a later value")))
+    monkeypatch.setattr(storage, "SPLIT_BYTES", commit.details["cell_bytes"] // file_count)
+    assert max(table.versions().rdd.glom().map(len).collect()) <= 2 * 20
+    expected = {(key, name): value for key, name, value in loaded}
+    assert builders.values(table.cells()) == {**expected, ("c00001", "q"): "a later value"}
