@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import replace
+from datetime import date
 from itertools import chain
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from logcells import storage
 from logcells.operators import shares, versions
-from logcells.plans import loads
+from logcells.plans import loads, tracked_loads
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
 from logcells.sources.datasets import dataset_path, read_dataset
@@ -99,3 +101,22 @@ def test_loads_of_both_styles_are_read_in_small_splits(spark, table, monkeypatch
     assert max(table.versions().rdd.glom().map(len).collect()) <= 2 * 20
     expected = {(key, name): value for key, name, value in loaded}
     assert builders.values(table.cells()) == {**expected, ("c00001", "q"): "a later value"}
+
+
+def test_daily_loads_are_merged_in_bounded_shares(table, lines, tmp_path, monkeypatch):
+    folder = write_logs(tmp_path / "logs", {"1.log": lines, "2.log": lines[:9]})
+    for day in (1, 2):
+        os.utime(f"{folder}/{day}.log", (0, day * 86_400 - 60))
+    first, second = model.latest_cells(lines), model.latest_cells(lines[:9])
+    monkeypatch.setattr(shares, "CELLS_PER_TASK", len(first) // TASKS)
+    tracked_loads.load_new_json_logs(folder, table)
+    cells = tracked_loads.cells_with_load_day(table)
+    assert tasks_by("row_key", cells) >= TASKS
+    runs = {cell: 2 if cell in second else 1 for cell in first}
+    assert_rows(
+        cells,
+        [
+            (*cell, value, date(1970, 1, runs[cell]), runs[cell])
+            for cell, value in (first | second).items()
+        ],
+    )
