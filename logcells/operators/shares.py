@@ -15,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logcells.operators import json_logs
 from logcells.operators.hot_keys import hot_key_hashes, partition_sample
+from logcells.operators.log_cells import EVENT_COLUMNS
+from logcells.storage import materialize
 
 # Shares that take about 200 MB of a task's memory.
 LINE_BYTES_PER_TASK = 8 << 20
@@ -47,6 +50,30 @@ class Shares:
         return step(usual).union(step(records.where(is_hot)))
 
 
+def reduce_events(lines: DataFrame, step: RowStep, shares: Shares | None = None) -> DataFrame:
+    """:meth:`Shares.reduce` for the events of JSON lines, which move before they become cells.
+
+    ``step`` gets their ``EVENT_COLUMNS`` and ``identity_text``. Each line is parsed once, apart
+    from the sample of :func:`shares_of_lines`, which is called unless ``shares`` are given.
+    """
+    shares = shares or shares_of_lines(lines)
+    events = json_logs.events(lines).select(*EVENT_COLUMNS, "identity_text")
+    if shares.tasks:
+        ext = F.map_filter("ext", lambda key, _: key != json_logs.LIST_KEY)
+        events = events.withColumn("ext", ext)
+    return shares.reduce(materialize(events, "events") if shares.hot_rows else events, step)
+
+
+def shares_of_lines(lines: DataFrame) -> Shares:
+    """Measure JSON lines right away, and look for hot rows in a sample of them."""
+    count, line_bytes = lines.agg(F.count("*"), F.sum(F.octet_length("raw_line"))).first()
+    tasks = tasks_for_lines(lines.sparkSession, line_bytes or 0)
+    if not tasks:
+        return Shares()
+    sample = json_logs.events(partition_sample(lines, count, tasks))
+    return Shares(tasks, hot_key_hashes(sample, "row_key"))
+
+
 def reduce_cells(cells: DataFrame, step: RowStep) -> DataFrame:
     """:meth:`Shares.reduce` for cells or versions, which are counted and sampled right away."""
     count = cells.count()

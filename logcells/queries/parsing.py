@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logcells.functions import keys
 from logcells.operators import json_logs, log_cells, pipe_logs
+from logcells.operators.shares import reduce_events
 from logcells.schema import CELL_COLUMNS
 from logcells.sources.datasets import read_dataset, read_json_lines
 
@@ -71,7 +72,8 @@ def log_device_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one value that each cell of the JSON logs keeps."""
-    return log_cells.latest_cells(_events(spark, data_dir)).select(*CELL_COLUMNS)
+    cells = reduce_events(read_json_lines(spark, data_dir), log_cells.latest_cells)
+    return cells.select(*CELL_COLUMNS)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from logcells import storage
 from logcells.operators import shares, versions
 from logcells.plans import loads, tracked_loads
+from logcells.queries import parsing
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
 from logcells.sources.datasets import dataset_path, read_dataset
@@ -37,6 +38,13 @@ def lines(request, monkeypatch) -> list[str]:
     return lines
 
 
+@pytest.fixture
+def lines_dir(spark, lines, tmp_path) -> str:
+    """A data folder that holds the lines."""
+    builders.line_rows(spark, lines).write.parquet(dataset_path(str(tmp_path), "json_log_lines"))
+    return str(tmp_path)
+
+
 def distinct_cells(lines: list[str]) -> list[tuple[str, str, str]]:
     return sorted({cell[2:] for line in lines for cell in model.item_cells(line)})
 
@@ -120,3 +128,11 @@ def test_daily_loads_are_merged_in_bounded_shares(table, lines, tmp_path, monkey
             for cell, value in (first | second).items()
         ],
     )
+
+
+def test_latest_cells_are_shuffled_only_for_hot_rows(spark, lines, lines_dir):
+    cells = parsing.log_latest_cells(spark, lines_dir)
+    has_hot_row = model.row_key(lines[3]) == model.row_key(lines[0])
+    assert tasks_by("row_key", cells) >= TASKS
+    assert ("ENSURE_REQUIREMENTS" in builders.plan_of(cells)) == has_hot_row
+    assert builders.values(cells) == model.latest_cells(lines)
