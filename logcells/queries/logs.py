@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs
+from logcells.operators import keyed_records, log_cells, pipe_logs
+from logcells.operators.shares import reduce_events
 from logcells.plans import feeds
 from logcells.reports import audience, estimates, load_audit, log_quality
 from logcells.sources.datasets import read_dataset, read_json_lines
@@ -64,7 +65,7 @@ def host_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     json_lines = _of_files(read_json_lines(spark, data_dir), JSON_SUFFIX)
     pipe_lines = _of_files(read_dataset(spark, data_dir, "pipe_log_lines"), PIPE_SUFFIX)
     cells = {
-        "json": log_cells.latest_cells(json_logs.events(json_lines)),
+        "json": reduce_events(json_lines, log_cells.latest_cells),
         "pipe": feeds.pipe_load(with_numbered_positions(pipe_lines)).cells,
         "records": feeds.record_load(read_dataset(spark, data_dir, "cell_records")).cells,
     }

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from logcells import storage
 from logcells.operators import shares, versions
 from logcells.plans import loads, tracked_loads
-from logcells.queries import parsing
+from logcells.queries import logs, parsing, sql
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
 from logcells.sources.datasets import dataset_path, read_dataset
 from tests import builders
 from tests import plain_model as model
 from tests.builders import log_line, write_logs
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 TASKS = 24
 
@@ -45,6 +45,17 @@ def lines_dir(spark, lines, tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def large_dir(spark, odd_dir, monkeypatch) -> str:
+    """The odd datasets, with shares so small that they fill :data:`TASKS` tasks."""
+    logged = read_dataset(spark, odd_dir, "json_log_lines").collect()
+    size = sum(len(row.raw_line or "") for row in logged)
+    stored = read_dataset(spark, odd_dir, "stored_cells").count()
+    monkeypatch.setattr(shares, "LINE_BYTES_PER_TASK", size // (2 * TASKS))
+    monkeypatch.setattr(shares, "CELLS_PER_TASK", stored // TASKS)
+    return odd_dir
+
+
 def distinct_cells(lines: list[str]) -> list[tuple[str, str, str]]:
     return sorted({cell[2:] for line in lines for cell in model.item_cells(line)})
 
@@ -136,3 +147,9 @@ def test_latest_cells_are_shuffled_only_for_hot_rows(spark, lines, lines_dir):
     assert tasks_by("row_key", cells) >= TASKS
     assert ("ENSURE_REQUIREMENTS" in builders.plan_of(cells)) == has_hot_row
     assert builders.values(cells) == model.latest_cells(lines)
+
+
+def test_the_host_forecast_resolves_cells_in_bounded_shares(spark, large_dir):
+    forecast = logs.host_load_forecast(spark, large_dir)
+    assert tasks_by("row_key", forecast) >= TASKS
+    assert_matches_sql(forecast, sql.statement("host_load_forecast"), large_dir)
