@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from logcells.functions.keys import SALTED_KEY_LENGTH
 from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs, regions
-from logcells.operators.versions import cell_map, current_cells, value_among
+from logcells.operators.shares import reduce_cells
+from logcells.operators.versions import cell_map, current_cells, current_in_share, value_among
 from logcells.schema import ACCEPTED, CELL_COLUMNS, CELL_KEY
 from logcells.sinks.cell_table import CellTable
 from logcells.sinks.commit_log import Commit
@@ -113,9 +114,13 @@ def cells_after(table: CellTable, load: Commit) -> DataFrame:
 
 def written_rows(table: CellTable, load: Commit) -> DataFrame:
     """The whole rows that a load wrote to, their number of writes, and whether they existed."""
+    return reduce_cells(table.versions_around(load), lambda share: _written_rows(share, load))
+
+
+def _written_rows(versions: DataFrame, load: Commit) -> DataFrame:
     in_load = F.col("load_no") == load.number
-    cells = current_cells(
-        table.versions_around(load),
+    cells = current_in_share(
+        versions,
         new_writes=F.sum(F.when(in_load, F.col("writes"))),
         existed=F.bool_or(~in_load),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
 from itertools import chain
@@ -15,6 +16,7 @@ from logcells import storage
 from logcells.operators import shares, versions
 from logcells.plans import loads, tracked_loads
 from logcells.queries import logs, parsing, sql
+from logcells.reports import load_audit
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
 from logcells.sources.datasets import dataset_path, read_dataset
@@ -153,3 +155,18 @@ def test_the_host_forecast_resolves_cells_in_bounded_shares(spark, large_dir):
     forecast = logs.host_load_forecast(spark, large_dir)
     assert tasks_by("row_key", forecast) >= TASKS
     assert_matches_sql(forecast, sql.statement("host_load_forecast"), large_dir)
+
+
+def test_written_rows_are_gathered_in_bounded_shares(spark, table, lines, tmp_path, monkeypatch):
+    stored_key, latest = model.row_key(lines[0]), model.latest_cells(lines)
+    table.upsert(builders.cell_load(spark, (stored_key, "kept", "v"), ("other", "q", "v")))
+    folder = write_logs(tmp_path / "logs", {"a.log": lines})
+    commit = loads.load(table, loads.LoadRequest("json", "upsert", folder))
+    monkeypatch.setattr(shares, "CELLS_PER_TASK", len(latest) // TASKS)
+    rows = load_audit.written_rows(table, commit)
+    assert tasks_by("row_key", rows) >= TASKS
+    cells = defaultdict(dict, {stored_key: {"kept": "v"}})
+    for (key, qualifier), value in latest.items():
+        cells[key][qualifier] = value
+    counts = Counter(map(model.row_key, lines))
+    assert_rows(rows, [(key, cells[key], 2 * counts[key], key == stored_key) for key in counts])
