@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, suppress
+from itertools import islice
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -91,8 +92,7 @@ def deliver(
         with closing(_Sender(lambda: connect(table_name), attempts, backoff_seconds)) as sender:
             for batch in batches:
                 for start in range(0, len(batch), batch_size):
-                    rows = batch.slice(start, batch_size).to_pydict(maps_as_pydicts="strict")
-                    sender.send([Write(key, FAMILY, cells) for key, cells in zip(*rows.values())])
+                    sender.send(_unpacked(batch.slice(start, batch_size)))
                 sent += len(batch)
         yield pa.RecordBatch.from_pydict({"sent": [sent]})
 
@@ -100,6 +100,27 @@ def deliver(
     return counts.agg(F.sum("sent")).first()[0] or 0
 
 
+def _unpacked(batch: pa.RecordBatch) -> list[Write]:
+    """The writes of a batch. Converting whole columns spares an Arrow scalar for every text."""
+    maps = batch["cells"]
+    offsets = maps.offsets.to_numpy().tolist()
+    entries = slice(offsets[0], offsets[-1])
+    columns = zip(_as_list(maps.keys[entries]), _as_list(maps.items[entries]))
+    rows = zip(_as_list(batch["row_key"]), _as_list(maps.is_valid()), offsets, offsets[1:])
+    writes = []
+    for row_key, has_cells, start, end in rows:
+        cells = dict(islice(columns, end - start))
+        if len(cells) < end - start:
+            raise KeyError(f"a write to {row_key!r} names a qualifier twice")
+        writes.append(Write(row_key, FAMILY, cells if has_cells else None))
+    return writes
+
+
+def _as_list(values: pa.Array) -> list:
+    is_plain = values.type in (pa.string(), pa.large_string(), pa.bool_())
+    return values.to_numpy(zero_copy_only=False).tolist() if is_plain else values.to_pylist()
+
+
 class _Sender:
     """A client that is opened on first use and replaced after a failure."""
 

@@ -6,6 +6,7 @@ import uuid
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -13,6 +14,7 @@ from logcells.operators import keyed_records
 from logcells.plans.loads import deliver_logs, deliver_records
 from logcells.sinks.client import (
     RecordingClient,
+    _unpacked,
     as_writes,
     create_table,
     deliver,
@@ -99,3 +101,16 @@ def test_a_write_that_keeps_failing_fails_the_job(cells, tmp_path):
     with pytest.raises(PythonException, match="store unavailable"):
         deliver(cells, failing_client(tmp_path, 1), "t", attempts=2, backoff_seconds=0)
     assert [path.read_text() for path in tmp_path.glob("t-*")] == ["closed\n"] * 2
+
+
+def test_any_slice_of_a_batch_is_unpacked_unchanged():
+    cells = [{"a": "1", "": " ｒ🌱\0"}, {}, None, {"b": None}, {"b": "", "a": "2"}]
+    keys = ["k0", "k1", "k2", None, "k4"]
+    maps = pa.array([*cells, [("q", "1"), ("q", "2")]], pa.map_(pa.string(), pa.string()))
+    batch = pa.record_batch({"row_key": [*keys, "twice"], "cells": maps})
+    expected = [(key, "ext", columns) for key, columns in zip(keys, cells)]
+    for start in range(5):
+        for end in range(start + 1, 6):
+            assert _unpacked(batch[start:end]) == expected[start:end]
+    with pytest.raises(KeyError, match="twice"):
+        _unpacked(batch)
