@@ -61,7 +61,7 @@ def log_keyed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_cumulative_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the cumulative column lists hold each distinct cell."""
-    return log_cells.distinct_cells(_events(spark, data_dir)).drop("seq")
+    return reduce_events(read_json_lines(spark, data_dir), log_cells.distinct_cells).drop("seq")
 
 
 def log_device_cells(spark: SparkSession, data_dir: str) -> DataFrame:

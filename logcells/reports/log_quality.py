@@ -10,6 +10,7 @@ from logcells.functions.text import content_digest, not_blank, text_array
 from logcells.operators import json_logs, log_cells, pipe_logs
 from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import number_in_order
+from logcells.operators.shares import reduce_events
 from logcells.schema import CELL_KEY
 from logcells.sinks.sorted_files import CELL_ORDER
 from logcells.storage import materialize
@@ -115,11 +116,14 @@ def row_key_collisions(lines: DataFrame) -> DataFrame:
 
 def overwritten_values(lines: DataFrame) -> DataFrame:
     """Per qualifier, the values that a load loses because a cell keeps only one."""
+
+    def count_values(events: DataFrame) -> DataFrame:
+        by_cell = log_cells.line_cells(events).groupBy(*CELL_KEY)
+        return by_cell.agg(F.count_distinct("cell_value").alias("values"))
+
     values = F.col("values")
     return (
-        log_cells.line_cells(json_logs.events(lines))
-        .groupBy(*CELL_KEY)
-        .agg(F.count_distinct("cell_value").alias("values"))
+        reduce_events(lines, count_values)
         .groupBy("qualifier")
         .agg(
             F.count("*").alias("row_count"),

@@ -170,3 +170,10 @@ def test_written_rows_are_gathered_in_bounded_shares(spark, table, lines, tmp_pa
         cells[key][qualifier] = value
     counts = Counter(map(model.row_key, lines))
     assert_rows(rows, [(key, cells[key], 2 * counts[key], key == stored_key) for key in counts])
+
+
+@pytest.mark.parametrize("query", [parsing.log_cumulative_cells, logs.overwritten_value_report])
+def test_distinct_values_are_counted_in_bounded_shares(spark, large_dir, query):
+    counted = query(spark, large_dir)
+    assert tasks_by("row_key", counted) >= TASKS
+    assert_matches_sql(counted, sql.statement(query.__name__), large_dir)
