@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from logcells.functions.search import with_range_no
+from logcells.operators.shares import tasks_for_cells
 
 SLICE = "slice_no"
 
@@ -30,17 +31,21 @@ _SAMPLED_PER_SLICE = 20
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+) -> DataFrame:
     """Add the slice that each row falls into; without ``keys``, all rows are one group.
 
     Counts and samples ``rows`` right away, so costly input should be materialized first. The
     slice depends only on the row's ``keys``, which must not be null, and ``order``; so a retried
-    task assigns the same one.
+    task assigns the same one. ``count`` is the number of rows, if the caller has it.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = rows.count() if count is None else count
+    partitions = max(partitions, tasks_for_cells(rows.sparkSession, count) or 1)
     slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     place = F.struct(*keys, *order)
-    fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(rows.count(), 1))
+    fraction = min(1.0, slices * _SAMPLED_PER_SLICE / max(count, 1))
     sample = rows.select(place.alias("place")).sample(fraction, seed=0)
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list("place")),
@@ -119,7 +124,8 @@ def number_in_order(rows: DataFrame, order: Sequence[str], number: str, rank: st
 
     The two results are named ``number`` and ``rank``. Reads ``rows`` several times.
     """
-    sliced = with_slices(rows, [], order)
+    count = rows.count()
+    sliced = with_slices(rows, [], order, count)
     leading = order[0]
     over_slices = Window.orderBy(SLICE)
     goes_on = F.col("first").eqNullSafe(F.lag("last").over(over_slices)).cast("bigint")
@@ -140,6 +146,8 @@ def number_in_order(rows: DataFrame, order: Sequence[str], number: str, rank: st
             (F.sum("new_ranks").over(over_slices) - F.col("ranks")).alias("rank_offset"),
         )
     )
+    if tasks := tasks_for_cells(rows.sparkSession, count):
+        sliced = sliced.repartition(tasks, SLICE)
     in_slice = Window.partitionBy(SLICE)
     return (
         sliced.withColumn(number, F.row_number().over(in_slice.orderBy(*order)))

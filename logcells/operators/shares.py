@@ -61,7 +61,9 @@ def reduce_events(lines: DataFrame, step: RowStep, shares: Shares | None = None)
     if shares.tasks:
         ext = F.map_filter("ext", lambda key, _: key != json_logs.LIST_KEY)
         events = events.withColumn("ext", ext)
-    return shares.reduce(materialize(events, "events") if shares.hot_rows else events, step)
+    if shares.hot_rows:
+        events = materialize(events, "events", small_splits=True)
+    return shares.reduce(events, step)
 
 
 def shares_of_lines(lines: DataFrame) -> Shares:

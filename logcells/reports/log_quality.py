@@ -10,7 +10,7 @@ from logcells.functions.text import content_digest, not_blank, text_array
 from logcells.operators import json_logs, log_cells, pipe_logs
 from logcells.operators.hot_keys import look_up
 from logcells.operators.ordered import number_in_order
-from logcells.operators.shares import reduce_events
+from logcells.operators.shares import reduce_cells, reduce_events
 from logcells.schema import CELL_KEY
 from logcells.sinks.sorted_files import CELL_ORDER
 from logcells.storage import materialize
@@ -21,9 +21,14 @@ _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object"
 
 def sorted_cell_positions(json_lines: DataFrame, pipe_lines: DataFrame) -> DataFrame:
     """Number the distinct cells of both logs, and their rows, in the order of bulk files."""
-    from_json = log_cells.line_cells(json_logs.events(json_lines)).select(*CELL_ORDER)
-    from_pipe = pipe_logs.cells(pipe_lines).select(*CELL_ORDER)
-    cells = materialize(from_json.union(from_pipe).distinct(), "distinct-cells")
+
+    def distinct(cells: DataFrame) -> DataFrame:
+        return cells.select(*CELL_ORDER).distinct()
+
+    from_json = reduce_events(json_lines, lambda events: distinct(log_cells.line_cells(events)))
+    from_pipe = reduce_cells(pipe_logs.cells(pipe_lines), distinct)
+    # No cell is in both: a salted key holds the delimiter, at which the key of a pipe line ends.
+    cells = materialize(from_json.union(from_pipe), "distinct-cells", small_splits=True)
     return number_in_order(cells, CELL_ORDER, number="cell_no", rank="row_no")
 
 

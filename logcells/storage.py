@@ -226,13 +226,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
+def materialize(rows: DataFrame, label: str, small_splits: bool = False) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space, where they outlive any executor.
+
+    Rows that compress as well as cells do should be read back in ``small_splits``.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
+    options = {"parquet.block.size": ROW_GROUP_BYTES} if small_splits else {}
     with default_settings(spark, _DROP_SPENT_SHUFFLES):
-        rows.write.parquet(path)
-    return read_parquet(spark, [path], rows.schema)
+        rows.write.options(**options).parquet(path)
+    return (read_in_splits if small_splits else read_parquet)(spark, [path], rows.schema)
 
 
 def cached(rows: DataFrame) -> DataFrame:

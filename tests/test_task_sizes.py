@@ -16,7 +16,7 @@ from logcells import storage
 from logcells.operators import shares, versions
 from logcells.plans import loads, tracked_loads
 from logcells.queries import logs, parsing, sql
-from logcells.reports import load_audit
+from logcells.reports import load_audit, log_quality
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
 from logcells.sources.datasets import dataset_path, read_dataset
@@ -177,3 +177,15 @@ def test_distinct_values_are_counted_in_bounded_shares(spark, large_dir, query):
     counted = query(spark, large_dir)
     assert tasks_by("row_key", counted) >= TASKS
     assert_matches_sql(counted, sql.statement(query.__name__), large_dir)
+
+
+def test_cells_are_numbered_in_bounded_shares(spark, lines, monkeypatch):
+    pipe_lines = ["a|q|v", "a|q|v", f"{model.row_key(lines[0])}|uid|u1"]
+    cells = sorted({*distinct_cells(lines), *(tuple(line.split("|")[:3]) for line in pipe_lines)})
+    monkeypatch.setattr(shares, "CELLS_PER_TASK", len(cells) // TASKS)
+    numbered = log_quality.sorted_cell_positions(
+        builders.line_rows(spark, lines), builders.line_rows(spark, pipe_lines)
+    )
+    assert tasks_by("slice_no", numbered) >= TASKS
+    row_nos = {key: no for no, key in enumerate(sorted({cell[0] for cell in cells}), 1)}
+    assert_rows(numbered, [(no, row_nos[cell[0]], *cell) for no, cell in enumerate(cells, 1)])
