@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logcells.functions.keys import SALTED_KEY_LENGTH
 from logcells.operators import json_logs, keyed_records, log_cells, pipe_logs, regions
-from logcells.operators.shares import reduce_cells
+from logcells.operators.shares import reduce_cells, reduce_events, shares_of_lines, tasks_for_cells
 from logcells.operators.versions import cell_map, current_cells, current_in_share, value_among
 from logcells.schema import ACCEPTED, CELL_COLUMNS, CELL_KEY
 from logcells.sinks.cell_table import CellTable
@@ -44,15 +44,23 @@ def reconciliation(json_lines: DataFrame, pipe_lines: DataFrame, records: DataFr
 
 def change_preview(json_lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Per qualifier, the cells that loading JSON lines would insert, change or leave equal."""
-    planned = log_cells.latest_cells(json_logs.events(json_lines))
+    shares = shares_of_lines(json_lines)
+    planned = reduce_events(json_lines, log_cells.latest_cells, shares)
     same_key_length = versions.where(F.length("row_key") == SALTED_KEY_LENGTH)
-    stored = current_cells(same_key_length).select(*CELL_KEY, F.col("cell_value").alias("stored"))
-    stored_rows = same_key_length.select("row_key", F.lit(True).alias("row_exists")).distinct()
-    is_equal, row_exists = F.col("is_equal"), F.isnotnull("row_exists")
+    stored = current_cells(same_key_length).select(
+        *CELL_KEY, F.col("cell_value").alias("stored"), F.lit(True).alias("is_stored")
+    )
+    both = planned.select(*CELL_KEY, "cell_value").unionByName(stored, allowMissingColumns=True)
+    # Both sides are resolved, so even a hot row has at most two values for each of its columns.
+    stored_tasks = tasks_for_cells(versions.sparkSession, same_key_length.count())
+    tasks = (shares.tasks or 0) + (stored_tasks or 0)
+    by_row = both.repartition(tasks, "row_key") if tasks else both.repartition("row_key")
+    is_equal, row_exists = F.col("cell_value") == F.col("stored"), F.isnotnull("row_exists")
     return (
-        planned.join(stored, list(CELL_KEY), "left")
-        .select(*CELL_KEY, (F.col("cell_value") == F.col("stored")).alias("is_equal"))
-        .join(stored_rows, "row_key", "left")
+        by_row.groupBy(*CELL_KEY)
+        .agg(*(F.max(name).alias(name) for name in ("cell_value", "stored", "is_stored")))
+        .withColumn("row_exists", F.max("is_stored").over(Window.partitionBy("row_key")))
+        .where(F.isnotnull("cell_value"))
         .groupBy("qualifier")
         .agg(
             F.count_if(~row_exists).alias("new_row_cells"),

@@ -189,3 +189,10 @@ def test_cells_are_numbered_in_bounded_shares(spark, lines, monkeypatch):
     assert tasks_by("slice_no", numbered) >= TASKS
     row_nos = {key: no for no, key in enumerate(sorted({cell[0] for cell in cells}), 1)}
     assert_rows(numbered, [(no, row_nos[cell[0]], *cell) for no, cell in enumerate(cells, 1)])
+
+
+def test_the_preview_compares_cells_in_bounded_shares(spark, large_dir):
+    preview = logs.load_change_preview(spark, large_dir)
+    assert tasks_by("row_key", preview) >= TASKS
+    assert "Join" not in builders.plan_of(preview)
+    assert_matches_sql(preview, sql.statement("load_change_preview"), large_dir)
