@@ -34,13 +34,17 @@ def sorted_cell_positions(json_lines: DataFrame, pipe_lines: DataFrame) -> DataF
 
 def salt_balance(lines: DataFrame) -> DataFrame:
     """Lines and resolved cells under each of the 256 salts, and its busiest identity."""
-    is_line = F.isnull("qualifier")
-    counted = _lines_and_cells(lines).groupBy("salt", "owner", "qualifier").count()
-    busiest = F.min(F.when(is_line, F.struct((-F.col("count")).alias("minus_lines"), "owner")))
+    is_line = F.isnotnull("identity")
+    counted = (
+        reduce_events(lines, _lines_and_cells)
+        .groupBy(keys.salt(F.col("row_key")).alias("salt"), "identity")
+        .agg(F.sum("count").alias("count"), F.count("qualifier").alias("cells"))
+    )
+    busiest = F.min(F.when(is_line, F.struct((-F.col("count")).alias("minus_lines"), "identity")))
     used = counted.groupBy("salt").agg(
         F.sum(F.when(is_line, F.col("count"))).alias("line_count"),
-        F.count("qualifier").alias("cell_count"),
-        busiest.owner.alias("top_identity"),
+        F.sum("cells").alias("cell_count"),
+        busiest.identity.alias("top_identity"),
         (-busiest.minus_lines).alias("top_identity_lines"),
     )
     salts = lines.sparkSession.range(1, numPartitions=1).select(
@@ -61,14 +65,14 @@ def salt_balance(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines_and_cells(lines: DataFrame) -> DataFrame:
-    """In one pass, a row per cell, owned by its row key, and per line, owned by its identity.
+def _lines_and_cells(events: DataFrame) -> DataFrame:
+    """In one pass, count under each row key the writes per qualifier and the lines per identity.
 
     A line's row has no qualifier. It is made beside the ``time`` cell, of which a line has one, so
     a line without items borrows an empty item, whose cells are then left out.
     """
     has_cells, is_line = F.col("has_cells"), F.col("is_line")
-    events = json_logs.events(lines).withColumn("has_cells", F.col("item_count") > 0)
+    events = events.withColumn("has_cells", F.col("item_count") > 0)
     padded = events.withColumns(
         {
             "items": F.when(has_cells, F.col("items")).otherwise(F.array(F.create_map())),
@@ -81,11 +85,12 @@ def _lines_and_cells(lines: DataFrame) -> DataFrame:
         log_cells.line_cells(padded)
         .withColumn("is_line", F.explode(roles))
         .where(is_line | has_cells)
-        .select(
-            keys.salt(F.col("row_key")).alias("salt"),
-            F.when(is_line, F.col("identity_text")).otherwise(F.col("row_key")).alias("owner"),
+        .groupBy(
+            "row_key",
+            F.when(is_line, F.col("identity_text")).alias("identity"),
             F.when(~is_line, F.col("qualifier")).alias("qualifier"),
         )
+        .count()
     )
 
 

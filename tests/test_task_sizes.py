@@ -196,3 +196,9 @@ def test_the_preview_compares_cells_in_bounded_shares(spark, large_dir):
     assert tasks_by("row_key", preview) >= TASKS
     assert "Join" not in builders.plan_of(preview)
     assert_matches_sql(preview, sql.statement("load_change_preview"), large_dir)
+
+
+def test_salts_are_counted_in_bounded_shares(spark, large_dir):
+    balance = logs.salt_balance(spark, large_dir)
+    assert tasks_by("row_key", balance) >= TASKS
+    assert_matches_sql(balance, sql.statement("salt_balance"), large_dir)
