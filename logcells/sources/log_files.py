@@ -32,18 +32,25 @@ LISTING_SCHEMA = "file_path string, file_bytes bigint, modified_at timestamp_ntz
 
 RANGE_BYTES = 64 << 20
 
+# A task that shuffles parsed lines holds all of its split, at over twice the size of the text.
+TEXT_SPLIT_BYTES = 32 << 20
+
 # The relative paths that are not left to Spark's reader.
 _UNUSUAL_PATH = r"(^|/)[._]|:|\._COPYING_"
 _ROWS_AT_ONCE = 20_000
 
 
 def even_shares(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, tasks get equal shares of the bytes of log files.
+    """Within this block, tasks get equal shares of log files, of up to :data:`TEXT_SPLIT_BYTES`.
 
     Spark counts opening a file like reading 4 MB of it, and so gives one task all the large files
     of a folder. Parsing log lines is slow enough that only their bytes matter.
     """
-    return default_settings(spark, {"spark.sql.files.openCostInBytes": "32k"})
+    settings = {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.maxPartitionBytes": TEXT_SPLIT_BYTES,
+    }
+    return default_settings(spark, settings)
 
 
 class LogFiles:

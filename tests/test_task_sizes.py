@@ -19,6 +19,7 @@ from logcells.queries import logs, parsing, sql
 from logcells.reports import load_audit, log_quality
 from logcells.sinks import bulk
 from logcells.sinks.cell_table import CELLS
+from logcells.sources import log_files
 from logcells.sources.datasets import dataset_path, read_dataset
 from tests import builders
 from tests import plain_model as model
@@ -143,6 +144,21 @@ def test_daily_loads_are_merged_in_bounded_shares(table, lines, tmp_path, monkey
     )
 
 
+def test_daily_loads_parse_a_bounded_split_in_each_task(spark, table, tmp_path, monkeypatch):
+    split_count = 4 * spark.sparkContext.defaultParallelism
+    sound = [log_line(no) for no in range(10 * split_count)]
+    # The quarantine tells in which block each of the torn lines in between was read.
+    lines = [text for line in sound for text in (line, "{")]
+    folder = write_logs(tmp_path / "logs", {"a.log": lines})
+    size = os.path.getsize(f"{folder}/a.log")
+    monkeypatch.setattr(log_files, "TEXT_SPLIT_BYTES", size // split_count)
+    tracked_loads.load_new_json_logs(folder, table)
+    by_block = Counter(reject.block for reject in table.rejects().collect())
+    assert max(by_block.values()) <= 11
+    assert by_block.total() == len(sound)
+    assert builders.values(table.cells()) == model.latest_cells(sound)
+
+
 def test_latest_cells_are_shuffled_only_for_hot_rows(spark, lines, lines_dir):
     cells = parsing.log_latest_cells(spark, lines_dir)
     has_hot_row = model.row_key(lines[3]) == model.row_key(lines[0])
